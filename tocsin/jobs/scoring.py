@@ -66,15 +66,15 @@ def preview(export: DataFrame) -> DataFrame:
 
 def predict_records(
     spark: SparkSession,
-    records: Source | Iterable[Mapping[str, object]],
+    source: Source | Iterable[Mapping[str, object]],
     model: str,
     *,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Answer submitted records, given as a table or as dictionaries: see :func:`answer_requests`."""
-    if not isinstance(records, Source):
-        records = from_records(spark, records)
-    requests = read_input(spark, records, input_format, schema=REQUEST)
+    if not isinstance(source, Source):
+        source = from_records(spark, source)
+    requests = read_input(spark, source, input_format, schema=REQUEST)
     return answer_requests(validate_records(requests), load_model(spark, model))
 
 

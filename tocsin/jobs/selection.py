@@ -135,6 +135,14 @@ class Contest:
     def winner(self) -> Model:
         return self.candidate if self.promoted else self.saved
 
+    def summary(self) -> str:
+        """The outcome in one line."""
+        return (
+            f"Of {self.n_test} held-out incidents the candidate got {self.n_candidate_correct} right"
+            f" and the saved model {self.n_saved_correct}:"
+            f" {'promoted' if self.promoted else 'not promoted'}"
+        )
+
     def publish(self, location: str, load_id: str = "") -> None:
         """Save the winner, with both test accuracies in a ``promotion`` table beside it."""
         record = local_table(

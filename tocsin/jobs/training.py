@@ -1,7 +1,7 @@
 """Training jobs. Each fits on the ``train`` split, saves the model and predicts both splits."""
 
-import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from tocsin.sources.records import local_table
 from tocsin.sources.scratch import Measured
 from tocsin.sources.tables import Source, read_input
 
-_log = logging.getLogger(__name__)
-
 _SHARED_MODEL = 0
 _REGIONS = "model_regions"
 
@@ -33,12 +31,16 @@ class TrainingRun:
 
     predictions: DataFrame
 
+    @cached_property
     def test_accuracy(self) -> float | None:
-        """Measure and log the share of test rows predicted correctly; ``None`` without any."""
-        held_out = accuracy(side(self.predictions, TEST)).first()
-        if held_out.n:
-            _log.info("Accuracy on %d held-out incidents: %.4f", held_out.n, held_out.accuracy)
-        return held_out.accuracy
+        """The share of test rows predicted correctly; ``None`` if there are none."""
+        return accuracy(side(self.predictions, TEST)).first().accuracy
+
+    def summary(self) -> str:
+        """The outcome in one line."""
+        if self.test_accuracy is None:
+            return "No incident was held out, so the accuracy is unknown"
+        return f"Held-out accuracy: {self.test_accuracy:.4f}"
 
 
 def read_labelled(spark: SparkSession, source: Source, input_format: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that train, compare and save models."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tocsin.schema import FEATURES, INCIDENT_ID, TARGET
 from tocsin.sources.scratch import scratch_location
 from tocsin.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_incidents")
@@ -26,7 +30,8 @@ def _actual() -> Column:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier; return every prediction and the held-out accuracy."""
     run = training.train(spark, _history(spark, data_dir), scratch_location(spark, "model"))
-    test_accuracy = F.lit(run.test_accuracy()).cast("double").alias("test_accuracy")
+    _log.info(run.summary())
+    test_accuracy = F.lit(run.test_accuracy).cast("double").alias("test_accuracy")
     return run.predictions.select(INCIDENT_ID, SPLIT, _actual(), PREDICTED, test_accuracy)
 
 

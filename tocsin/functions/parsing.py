@@ -61,13 +61,16 @@ def whole_number(name: str, sql_type: str = "int", *, padded: bool = False) -> C
 
     With ``padded``, spaces around the number are accepted.
     """
+    return F.expr(whole_number_sql(name, sql_type, padded=padded))
+
+
+def whole_number_sql(name: str, sql_type: str = "int", *, padded: bool = False) -> str:
+    """:func:`whole_number` as SQL text, for use inside larger expressions."""
     pattern = f" *+{_INTEGER} *+" if padded else _INTEGER
-    return F.expr(
-        f"""CASE
-            WHEN CAST({quoted(name)} AS STRING) = '0' THEN CAST(0 AS {sql_type})
-            WHEN {_matches(name, pattern)} THEN try_cast({quoted(name)} AS {sql_type})
-        END"""
-    )
+    return f"""CASE
+        WHEN CAST({quoted(name)} AS STRING) = '0' THEN CAST(0 AS {sql_type})
+        WHEN {_matches(name, pattern)} THEN try_cast({quoted(name)} AS {sql_type})
+    END"""
 
 
 def calendar_date(year: str, month: str, day: str) -> Column:

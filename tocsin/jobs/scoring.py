@@ -18,7 +18,7 @@ from tocsin.model.evaluation import correct_predictions
 from tocsin.model.features import SLOTS
 from tocsin.model.storage import load_model
 from tocsin.operators.cleaning import project
-from tocsin.operators.validation import parse_integer_fields, validate_records
+from tocsin.operators.validation import validate_records
 from tocsin.schema import FORM_FIELDS, INCIDENT_ID, REQUEST, TARGET
 from tocsin.sources.csv_files import MALFORMED, read_export, read_incident_csv, write_csv
 from tocsin.sources.records import from_records
@@ -75,13 +75,13 @@ def predict_records(
     if not isinstance(source, Source):
         source = from_records(spark, source)
     requests = read_input(spark, source, input_format, schema=REQUEST)
-    return answer_requests(validate_records(requests), load_model(spark, model))
+    return answer_requests(requests, load_model(spark, model))
 
 
-def answer_requests(validated: DataFrame, model: Model) -> DataFrame:
-    """Replace the form fields of validated requests by their answer, which is null if invalid."""
+def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
+    """Replace each request's form fields by its errors and its answer, which is null if invalid."""
     answers = {
         name: F.expr(f"IF(valid, {name}, NULL)") for name in (PREDICTION, PREDICTED, CONFIDENCE)
     }
-    scored = score(parse_integer_fields(validated), model)
+    scored = score(validate_records(requests, parse=True), model)
     return scored.withColumns(answers).drop(*FORM_FIELDS, *SLOTS, MARGINS, PROBABILITIES)

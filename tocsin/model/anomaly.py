@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.parsing import measure_or_zero_sql
+from tocsin.functions.sql_text import compiled_apart
 from tocsin.model.classifier import ModelError, index_of_largest
 from tocsin.model.storage import current_folder, read_piece, save_tables
 from tocsin.operators.counting import count_by
@@ -70,25 +71,19 @@ def learn_profile(incidents: DataFrame, alert_rate: float = 0.005) -> AnomalyPro
 
 def score_anomalies(incidents: DataFrame, profile: AnomalyProfile) -> DataFrame:
     """Add ``anomaly_score`` and ``reason``. A missing value or an unknown context is no evidence."""
-    table = profile.surprises
-    rows = incidents.withColumns(
-        {
-            f"_{aspect}_{part}": F.expr(expression)
-            for aspect, expressions in ASPECTS.items()
-            for part, expression in zip(("value", "context"), expressions)
-        }
-    )
-    surprises = []
-    for aspect in ASPECTS:
-        value, context, seen, unseen = (
-            f"_{aspect}_{part}" for part in ("value", "context", "seen", "unseen")
-        )
-        own = table.rows.where(f"aspect = '{aspect}'").withColumnRenamed("context", context)
-        if_seen = own.selectExpr(context, f"value AS {value}", f"surprise AS {seen}")
-        if_unseen = own.where("value IS NULL").selectExpr(context, f"surprise AS {unseen}")
-        rows = lookup(rows, if_seen, [context, value], max_bytes=table.n_bytes)
-        rows = lookup(rows, if_unseen, [context], max_bytes=table.n_bytes)
-        surprises.append(f"IF({value} IS NULL, 0D, coalesce({seen}, {unseen}, 0D))")
+    # Under 64-bit fingerprints all lookups probe one compact table, which is broadcast only once.
+    table = profile.surprises.rows.selectExpr(_fingerprint("aspect", "context", "value"), "surprise")
+    probes, surprises = {}, []
+    for aspect, (_, context) in ASPECTS.items():
+        seen, unseen = f"_{aspect}_seen", f"_{aspect}_unseen"
+        probes[seen] = _fingerprint(f"'{aspect}'", context, f"_{aspect}")
+        probes[unseen] = _fingerprint(f"'{aspect}'", context, "string(NULL)")
+        surprises.append(f"IF(_{aspect} IS NULL, 0D, coalesce({seen}, {unseen}, 0D))")
+    rows = incidents.selectExpr("*", *(f"{value} AS _{name}" for name, (value, _) in ASPECTS.items()))
+    rows = rows.selectExpr("*", *(f"{compiled_apart(key)} AS {at}_key" for at, key in probes.items()))
+    for probe in probes:
+        found = table.toDF(f"{probe}_key", probe)
+        rows = lookup(rows, found, [f"{probe}_key"], max_bytes=profile.surprises.n_bytes)
     return rows.withColumn("_surprises", F.expr(f"array({', '.join(surprises)})")).select(
         *incidents.columns,
         F.array_max("_surprises").alias(SCORE),
@@ -110,6 +105,10 @@ def load_profile(spark: SparkSession, location: str) -> AnomalyProfile:
     return AnomalyProfile(Measured.of(read_piece(spark, folder, "surprises")), threshold)
 
 
+def _fingerprint(aspect: str, context: str, value: str) -> str:
+    return f"xxhash64({aspect}, isnull({context}), {context}, {value})"
+
+
 def _surprises(incidents: DataFrame) -> DataFrame:
     cells = ", ".join(f"'{name}', {value}, {context}" for name, (value, context) in ASPECTS.items())
     aspects = incidents.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (aspect, value, context)")

@@ -5,6 +5,7 @@ prune, compile and export them like any others.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.parsing import measure_or_zero_sql
 from tocsin.functions.sql_text import compiled_apart, double
-from tocsin.model.vocabulary import MODEL_NO, Vocabulary, code_column, encode_with_unseen
+from tocsin.model.vocabulary import Vocabulary, code_column, encode_with_unseen
 from tocsin.schema import CATEGORIES, DATE_FIELDS, FEATURES, MEASURES
 
 # The feature columns, in slot order.
@@ -34,24 +35,46 @@ def assemble_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A missing date field and an unreadable or negative measure are 0, and a category is its code.
     """
-    values = [
-        *(F.expr(f"nvl(try_cast({name} AS DOUBLE), 0D)") for name in DATE_FIELDS),
-        *(F.expr(compiled_apart(measure_or_zero_sql(name))) for name in MEASURES),
-        *(F.expr(f"double({code_column(name)})") for name in CATEGORIES),
-    ]
+    values = [*_numeric_features(), *(f"double({code_column(name)})" for name in CATEGORIES)]
+    features = {slot: F.expr(value) for slot, value in zip(SLOTS, values)}
     coded = encode_with_unseen(rows, vocabulary)
-    return coded.withColumns(dict(zip(SLOTS, values))).drop(*map(code_column, CATEGORIES))
+    return coded.withColumns(features).drop(*map(code_column, CATEGORIES))
 
 
-def fit_scaler(features: DataFrame) -> Scaler:
-    """Measure all slots in one pass."""
-    return _scaler(features.agg(*_moments()).collect()[0])
+def fit_scaler(rows: DataFrame, vocabulary: Vocabulary) -> Scaler:
+    """Measure the features of the raw rows on which ``vocabulary`` was fitted."""
+    without_rows = Scaler((None,) * len(SLOTS), (0.0,) * len(SLOTS))
+    return fit_scaler_per_model(rows, vocabulary).get(0, without_rows)
 
 
-def fit_scaler_per_model(features: DataFrame) -> dict[int, Scaler]:
-    """The scaler of each ``model_no``, all in one pass."""
-    figures = features.groupBy(MODEL_NO).agg(*_moments()).collect()
-    return {model_no: _scaler(moments) for model_no, *moments in figures}
+def fit_scaler_per_model(rows: DataFrame, vocabulary: Vocabulary) -> dict[int, Scaler]:
+    """The scaler of each model that ``vocabulary`` was fitted for.
+
+    Only the nine numeric columns are scanned. The moments of the codes follow from the counts in
+    the vocabulary, so the rows need not be coded for this.
+    """
+    scope = vocabulary.scope
+    numbers = (
+        rows.selectExpr(*scope, f"array({', '.join(_numeric_features())}) AS numbers")
+        .selectExpr(*scope, "posexplode_outer(numbers) AS (slot, value)")
+        .groupBy(*scope, "slot")
+        # Merging partial sums can leave a constant with a tiny variance, so that is tested apart.
+        .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_samp(value), 0D)"))
+    )
+    squares = "sum(n * code * code) - pow(sum(n * code), 2) / sum(n)"
+    codes = (
+        vocabulary.entries.where(f"feature IN {CATEGORIES}")
+        .withColumn("code", F.expr("double(code)"))
+        .groupBy(*scope, F.expr(f"array_position(array{FEATURES}, feature) - 1 AS slot"))
+        .agg(F.expr("sum(n * code) / sum(n)"), F.expr(f"sqrt(({squares}) / greatest(sum(n) - 1, 1))"))
+    )
+    means, std_devs = defaultdict(list), defaultdict(list)
+    for *number, _, mean, std_dev in sorted(numbers.union(codes).collect()):
+        (model_no,) = number or [0]
+        means[model_no].append(mean)
+        # A variance that overflows switches its feature off instead of spoiling the whole model.
+        std_devs[model_no].append(std_dev if math.isfinite(std_dev) else 0.0)
+    return {number: Scaler(tuple(means[number]), tuple(std_devs[number])) for number in means}
 
 
 def scale_features(features: DataFrame, std_devs: Sequence[float]) -> DataFrame:
@@ -69,15 +92,8 @@ def feature_vector() -> Column:
     return array_to_vector(F.array(*SLOTS))
 
 
-def _moments() -> list[Column]:
-    # Merging partial sums can leave a constant column with a tiny variance, so it is tested apart.
+def _numeric_features() -> list[str]:
     return [
-        F.expr(f"array(avg({slot}), IF(min({slot}) < max({slot}), stddev_samp({slot}), 0D))")
-        for slot in SLOTS
+        *(f"nvl(try_cast({name} AS DOUBLE), 0D)" for name in DATE_FIELDS),
+        *(compiled_apart(measure_or_zero_sql(name)) for name in MEASURES),
     ]
-
-
-def _scaler(moments: Sequence[Sequence[float]]) -> Scaler:
-    means, std_devs = zip(*moments)
-    # A variance that overflows switches its feature off instead of spoiling the whole model.
-    return Scaler(means, tuple(value if math.isfinite(value) else 0.0 for value in std_devs))

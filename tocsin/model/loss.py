@@ -1,7 +1,8 @@
-"""The softmax loss of a training matrix and its first two derivatives, summed by Spark.
+"""The softmax loss of the training rows and its first two derivatives, summed by Spark.
 
-Each task reduces its rows to one short vector per objective, and those vectors are added up in a
-tree. The rows are not shuffled, and all objectives share the same scan.
+The rows are packed once into small dense blocks. In each pass a task reduces its blocks to one
+short vector per objective, and those vectors are added up in a tree. Nothing else is shuffled, and
+all objectives share the same scan.
 """
 
 import math
@@ -18,29 +19,41 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.sources.scratch import checkpointed
+
 # The task functions travel with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BLOCKS = "model_no long, labels binary, terms binary"
 _SUMS = "objective long, part long, sums binary"
+# Rows per block, chosen so that the intermediates of its arithmetic stay in the CPU cache.
+_BLOCK_ROWS = 512
 # The most vectors of one objective that are added up in one place.
 _FAN_IN = 32
-# Rows per step of the array arithmetic, chosen so that its intermediates stay in the CPU cache.
-_BLOCK_ROWS = 512
+
+
+class Standardisation(NamedTuple):
+    """Features enter the loss as ``(value - mean) * factor``."""
+
+    means: np.ndarray
+    factors: np.ndarray
 
 
 @dataclass(frozen=True)
 class Objective:
-    """Class-weighted mean log loss on one model's rows, plus ``penalty / 2`` times the squared
-    coefficients. Features enter as ``(value - mean) * factor``.
-    """
+    """One model's class-weighted mean log loss plus ``penalty / 2`` times its squared slopes."""
 
     model_no: int
-    means: np.ndarray
-    factors: np.ndarray
+    standardisation: Standardisation
     class_counts: np.ndarray
     class_weights: np.ndarray
     penalty: float
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The shape of its weights: a row per class, with the intercept first."""
+        return len(self.class_counts), 1 + len(self.standardisation.means)
+
 
 class Evaluation(NamedTuple):
     """An objective at some weights. The derivatives are over the weights flattened by class."""
@@ -50,14 +63,23 @@ class Evaluation(NamedTuple):
     hessian: np.ndarray
 
 
-# An objective and the weights to evaluate it at: a row per class, the intercept first.
+# An objective and the weights to evaluate it at.
 Probe = tuple[Objective, np.ndarray]
 
 
-def evaluate(matrix: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evaluation]:
-    """Evaluate all probes in one pass over ``matrix``: model number, class index, features."""
-    sums = matrix.mapInArrow(partial(_sum_partition, probes), _SUMS)
-    n_parts = matrix.rdd.getNumPartitions()
+def pack(matrix: DataFrame, standardisations: Mapping[int, Standardisation]) -> DataFrame:
+    """Checkpoint rows of model number, class index and features as blocks for :func:`evaluate`.
+
+    Handing single rows to Python would take four times as long as the arithmetic on them, and this
+    way it happens once instead of in every pass.
+    """
+    return checkpointed(matrix.mapInArrow(partial(_pack_partition, standardisations), _BLOCKS))
+
+
+def evaluate(blocks: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evaluation]:
+    """Evaluate all probes in one pass over the blocks."""
+    sums = blocks.mapInArrow(partial(_sum_partition, probes), _SUMS)
+    n_parts = blocks.rdd.getNumPartitions()
     while n_parts > _FAN_IN:
         n_parts = math.ceil(n_parts / _FAN_IN)
         regrouped = sums.withColumn("part", F.expr(f"part div {_FAN_IN}"))
@@ -65,21 +87,41 @@ def evaluate(matrix: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evalua
     totals = defaultdict(float)
     for key, _, vector in sorted(sums.collect()):
         totals[key] = totals[key] + np.frombuffer(vector)
-    return {key: _unpack(totals[key], *probe) for key, probe in probes.items()}
+    return {key: _evaluation(totals[key], *probe) for key, probe in probes.items()}
+
+
+def _pack_partition(
+    standardisations: Mapping[int, Standardisation], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        model_nos, labels, *columns = (column.to_numpy() for column in batch.columns)
+        features = np.stack(columns)
+        blocks = []
+        for model_no in np.unique(model_nos).tolist():
+            means, factors = standardisations[model_no]
+            own_rows = np.flatnonzero(model_nos == model_no)
+            for rows in np.array_split(own_rows, math.ceil(len(own_rows) / _BLOCK_ROWS)):
+                terms = np.ones((1 + len(means), len(rows)), np.float32)
+                terms[1:] = (features.take(rows, axis=1) - means[:, None]) * factors[:, None]
+                packed_labels = labels[rows].astype(np.int16).tobytes()
+                blocks.append(dict(model_no=model_no, labels=packed_labels, terms=terms.tobytes()))
+        if blocks:
+            yield pa.RecordBatch.from_pylist(blocks)
 
 
 def _sum_partition(
     probes: Mapping[int, Probe], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    keys_of_model = defaultdict(list)
+    for key, (objective, _) in probes.items():
+        keys_of_model[objective.model_no].append(key)
     totals = defaultdict(float)
     for batch in batches:
-        model_nos, labels, *columns = (column.to_numpy() for column in batch.columns)
-        features = np.stack(columns)
-        for key, (objective, weights) in probes.items():
-            own_rows = np.flatnonzero(model_nos == objective.model_no)
-            for start in range(0, len(own_rows), _BLOCK_ROWS):
-                block = own_rows[start : start + _BLOCK_ROWS]
-                totals[key] += _sum_block(objective, weights, features.take(block, 1), labels[block])
+        for model_no, packed_labels, packed_terms in zip(*batch.columns):
+            labels = np.frombuffer(packed_labels.as_buffer(), np.int16)
+            terms = np.frombuffer(packed_terms.as_buffer(), np.float32).reshape(-1, len(labels))
+            for key in keys_of_model[model_no.as_py()]:
+                totals[key] += _sum_block(*probes[key], terms.astype(float), labels)
     if totals:
         parts = [TaskContext.get().partitionId()] * len(totals)
         vectors = [total.tobytes() for total in totals.values()]
@@ -92,14 +134,11 @@ def _sum_parts(parts: pa.Table) -> pa.Table:
 
 
 def _sum_block(
-    objective: Objective, weights: np.ndarray, features: np.ndarray, labels: np.ndarray
+    objective: Objective, weights: np.ndarray, terms: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
-    """The loss, gradient and curvature of some rows, which are the columns of ``features``."""
+    """The loss, gradient and curvature of some rows, which are the columns of ``terms``."""
     actual = labels, np.arange(len(labels))
     row_weights = objective.class_weights[labels]
-    terms = np.ones((len(features) + 1, len(labels)))
-    terms[1:] = (features - objective.means[:, None]) * objective.factors[:, None]
-
     margins = weights @ terms
     margins -= margins.max(axis=0)
     odds = np.exp(margins)
@@ -123,7 +162,7 @@ def _pair_products(rows: np.ndarray, min_gap: int) -> np.ndarray:
     return np.concatenate([row * rows[at + min_gap :] for at, row in enumerate(rows)])
 
 
-def _unpack(sums: np.ndarray, objective: Objective, weights: np.ndarray) -> Evaluation:
+def _evaluation(sums: np.ndarray, objective: Objective, weights: np.ndarray) -> Evaluation:
     n_classes, n_terms = weights.shape
     means = sums / (objective.class_counts @ objective.class_weights)
     (loss,), gradient, curvature = np.split(means, [1, 1 + weights.size])

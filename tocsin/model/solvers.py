@@ -8,6 +8,7 @@ Both return, per objective, a row of weights per class: the intercept, then the
 scaled but uncentred features.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tocsin.concurrency import run_concurrently
 from tocsin.model.features import feature_vector, scale_features
-from tocsin.model.loss import Evaluation, Objective, evaluate
+from tocsin.model.loss import Evaluation, Objective, evaluate, pack
 from tocsin.model.vocabulary import MODEL_NO
 
 MAX_NEWTON_CLASSES = 64
@@ -31,7 +32,8 @@ def solve_by_newton(
     matrix: DataFrame, objectives: Sequence[Objective], max_iterations: int, tolerance: float
 ) -> list[np.ndarray]:
     """Fit the objectives by damped Newton steps."""
-    largest = max(len(o.class_counts) * (len(o.means) + 1) for o in objectives)
+    blocks = pack(matrix, {o.model_no: o.standardisation for o in objectives})
+    largest = max(math.prod(objective.shape) for objective in objectives)
     at_once = max(1, _HESSIAN_BYTES_PER_PASS // (8 * largest**2))
     solutions = []
     for first in range(0, len(objectives), at_once):
@@ -40,7 +42,7 @@ def solve_by_newton(
             probes = {at: (s.objective, s.trial) for at, s in enumerate(searches) if not s.done}
             if not probes:
                 break
-            for at, evaluation in evaluate(matrix, probes).items():
+            for at, evaluation in evaluate(blocks, probes).items():
                 searches[at].advance(evaluation)
         solutions += [search.uncentred_weights() for search in searches]
     return solutions
@@ -53,9 +55,9 @@ def solve_by_lbfgs(
 
     def solve(objective: Objective) -> np.ndarray:
         if len(objective.class_counts) == 1:
-            return np.zeros((1, len(objective.means) + 1))
+            return np.zeros(objective.shape)
         own_rows = matrix.where(F.col(MODEL_NO) == objective.model_no)
-        std_devs = [1 / factor if factor else 0.0 for factor in objective.factors]
+        std_devs = [1 / factor if factor else 0.0 for factor in objective.standardisation.factors]
         examples = scale_features(own_rows, std_devs).select(
             "label",
             feature_vector().alias("features"),
@@ -90,7 +92,7 @@ class _Search:
         self.done = False
         shares = objective.class_counts * objective.class_weights
         shares = shares / shares.sum()
-        self.trial = np.zeros((len(shares), len(objective.means) + 1))
+        self.trial = np.zeros(objective.shape)
         self.trial[:, 0] = np.log(shares)
         self._tolerance = tolerance
         self._shares = np.repeat(shares, self.trial.shape[1])
@@ -116,6 +118,7 @@ class _Search:
         self.done = self._promised <= self._tolerance * max(loss, 1.0)
 
     def uncentred_weights(self) -> np.ndarray:
+        means, factors = self.objective.standardisation
         weights = self._weights.copy()
-        weights[:, 0] -= weights[:, 1:] @ (self.objective.means * self.objective.factors)
+        weights[:, 0] -= weights[:, 1:] @ (means * factors)
         return weights

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tocsin.model.classifier import MAX_CLASSES, Model, ModelError
 from tocsin.model.family import ModelFamily
 from tocsin.model.features import SLOTS, Scaler, assemble_features, fit_scaler_per_model
-from tocsin.model.loss import Objective
+from tocsin.model.loss import Objective, Standardisation
 from tocsin.model.solvers import MAX_NEWTON_CLASSES, solve_by_lbfgs, solve_by_newton
 from tocsin.model.vocabulary import (
     MODEL_NO,
@@ -23,7 +23,6 @@ from tocsin.model.vocabulary import (
 )
 from tocsin.operators.cleaning import drop_unlabeled
 from tocsin.schema import FEATURES, TARGET
-from tocsin.sources.scratch import spooled
 
 SOLVERS = {"newton": solve_by_newton, "l-bfgs": solve_by_lbfgs}
 
@@ -51,7 +50,7 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The coded rows of one or more models, stored so that they can be scanned many times.
+    """The coded rows of one or more models.
 
     Each model's vocabularies and scaler come from its own rows alone. ``class_counts`` lists each
     model's labels in the order of their codes.
@@ -70,7 +69,7 @@ class TrainingSet:
         class_counts = class_counts_per_model(vocabulary)
         n_rows = sum(sum(counts.values()) for counts in class_counts.values())
         matrix = training_matrix(rows, vocabulary, n_rows)
-        return cls(matrix, vocabulary, fit_scaler_per_model(matrix), class_counts)
+        return cls(matrix, vocabulary, fit_scaler_per_model(rows, vocabulary), class_counts)
 
     def n_rows(self, model_no: int) -> int:
         """How many rows a model learns from."""
@@ -106,8 +105,7 @@ class TrainingSet:
         factors = np.array([1 / std_dev if std_dev else 0.0 for std_dev in scaler.std_devs])
         return Objective(
             model_no=model_no,
-            means=np.where(factors > 0, scaler.means, 0.0),
-            factors=factors,
+            standardisation=Standardisation(np.where(factors > 0, scaler.means, 0.0), factors),
             class_counts=counts,
             class_weights=counts.mean() / counts if balanced else np.ones_like(counts),
             penalty=penalty,
@@ -129,13 +127,13 @@ def fit_classifier(rows: DataFrame, options: TrainingOptions = TrainingOptions()
 
 
 def training_matrix(rows: DataFrame, vocabulary: Vocabulary, n_rows: int) -> DataFrame:
-    """The ``label`` code and the features of ``n_rows`` labelled rows, stored for many passes."""
+    """The ``label`` code and the features of ``n_rows`` labelled rows, spread over the cores."""
     coded = encode_categories(assemble_features(rows, vocabulary), vocabulary, [TARGET])
     matrix = coded.selectExpr(*vocabulary.scope, f"{code_column(TARGET)} AS label", *SLOTS)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows <= n_cores * _MAX_ROWS_TO_REBALANCE:
-        matrix = matrix.repartition(min(n_cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
-    return spooled(matrix)
+    if n_rows > n_cores * _MAX_ROWS_TO_REBALANCE:
+        return matrix
+    return matrix.repartition(min(n_cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
 
 
 def class_counts_per_model(vocabulary: Vocabulary) -> dict[int, dict[str, int]]:

@@ -21,6 +21,7 @@ from tocsin.model.vocabulary import Vocabulary, fit_vocabulary
 from tocsin.operators.cleaning import drop_unlabeled
 from tocsin.schema import CATEGORIES, FEATURES, TARGET
 from tocsin.sources.filesystem import join_path
+from tocsin.sources.scratch import spooled
 from tocsin.sources.store import VersionedFolder
 from tocsin.sources.tables import table_location
 
@@ -60,7 +61,7 @@ def fit_tree(rows: DataFrame, *, max_values: int = 63, max_depth: int = 12) -> T
         minInstancesPerNode=math.ceil(math.sqrt(n_rows) / 3),
         seed=0,
     )
-    examples = _with_vector(training_matrix(rows, vocabulary, n_rows), vocabulary)
+    examples = _with_vector(spooled(training_matrix(rows, vocabulary, n_rows)), vocabulary)
     return TreeModel(vocabulary, list(class_counts), learner.fit(examples))
 
 

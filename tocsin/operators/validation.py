@@ -1,51 +1,49 @@
 """Checking submitted records, so that one bad record never stops the others."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.parsing import whole_number
+from tocsin.functions.parsing import whole_number_sql
+from tocsin.functions.sql_text import compiled_apart
 from tocsin.schema import DATE_FIELDS, FORM_FIELDS, MEASURES
 
-_INTEGER_FIELDS = DATE_FIELDS + MEASURES
+_NUMBER_OF = {name: f"_number_{name}" for name in DATE_FIELDS + MEASURES}
 
 
-def validate_records(records: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame, *, parse: bool = False) -> DataFrame:
     """Add ``valid``, ``n_errors`` and ``errors`` to records that hold the 16 form fields.
 
     A field is ``missing`` if it is null or empty. A date field or measure is ``not_integer`` unless
     it is a 32-bit integer, spaces around it aside. ``errors`` lists the findings in form order,
-    such as ``iyear:not_integer,city:missing``. The fields themselves stay as they were typed.
+    such as ``iyear:not_integer,city:missing``. The fields stay as they were typed, unless ``parse``
+    asks for the date fields and measures as integers.
     """
-    numbers = {f"_number_{name}": number for name, number in _integers(_INTEGER_FIELDS).items()}
-
-    def finding(name: str) -> str:
-        unreadable = f"_number_{name} IS NULL" if name in _INTEGER_FIELDS else "false"
-        return f"""CASE
-            WHEN nvl(string({name}), '') = '' THEN '{name}:missing'
-            WHEN {unreadable} THEN '{name}:not_integer'
-        END"""
-
-    errors = f"concat_ws(',', {', '.join(map(finding, FORM_FIELDS))})"
+    numbers = (
+        f"{compiled_apart(whole_number_sql(name, padded=True))} AS {number}"
+        for name, number in _NUMBER_OF.items()
+    )
+    findings = f"concat_ws(',', {', '.join(map(_finding, FORM_FIELDS))})"
     # As a generator's output the findings are computed once, however many filters follow.
-    return (
-        records.withColumns(numbers)
-        .selectExpr("*", f"explode(array({errors})) AS _errors")
-        .selectExpr(
-            "*",
-            "_errors = '' AS valid",
-            "IF(_errors = '', 0, regexp_count(_errors, ':')) AS n_errors",
-            "_errors AS errors",
+    checked = (
+        records.selectExpr("*", *numbers)
+        .selectExpr("*", f"{compiled_apart(findings)} AS _findings")
+        .selectExpr("*", "explode(array(_findings)) AS _errors")
+        .withColumns(
+            {
+                "valid": F.expr("_errors = ''"),
+                "n_errors": F.expr("IF(_errors = '', 0, regexp_count(_errors, ':'))"),
+                "errors": F.expr("_errors"),
+            }
         )
-        .drop("_errors", *numbers)
     )
+    if parse:
+        checked = checked.withColumns({name: F.expr(number) for name, number in _NUMBER_OF.items()})
+    return checked.drop("_findings", "_errors", *_NUMBER_OF.values())
 
 
-def parse_integer_fields(records: DataFrame) -> DataFrame:
-    """Turn the date fields and measures of form records into integers, null where invalid."""
-    return records.withColumns(_integers(_INTEGER_FIELDS))
-
-
-def _integers(names: Sequence[str]) -> dict[str, Column]:
-    return {name: whole_number(name, padded=True) for name in names}
+def _finding(name: str) -> str:
+    unreadable = f"{_NUMBER_OF[name]} IS NULL" if name in _NUMBER_OF else "false"
+    return f"""CASE
+        WHEN {name} IS NULL OR string({name}) = '' THEN '{name}:missing'
+        WHEN {unreadable} THEN '{name}:not_integer'
+    END"""

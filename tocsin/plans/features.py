@@ -9,7 +9,7 @@ from tocsin.model.vocabulary import code_column
 from tocsin.plans.preparation import drop_unlabeled
 from tocsin.schema import CATEGORIES, DATE_FIELDS, FEATURES, INCIDENT_ID, MEASURES, TARGET
 from tocsin.sources.records import local_table
-from tocsin.sources.scratch import scratch_location, spooled
+from tocsin.sources.scratch import scratch_location
 from tocsin.sources.store import replace_table
 from tocsin.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and standard deviation in the training data, as saved and read back."""
     labelled = drop_unlabeled(spark, data_dir)
     fitted = vocabulary.fit_vocabulary(labelled, CATEGORIES)
-    scaler = features.fit_scaler(features.assemble_features(labelled, fitted))
+    scaler = features.fit_scaler(labelled, fitted)
     table = local_table(
         spark,
         zip(range(len(FEATURES)), FEATURES, scaler.means, scaler.std_devs),
@@ -61,14 +61,13 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: each incident's label code and its features over their deviations."""
     labelled = drop_unlabeled(spark, data_dir)
     fitted = vocabulary.fit_vocabulary(labelled)
-    assembled = features.assemble_features(labelled, fitted)
-    matrix = spooled(
-        vocabulary.encode_categories(assembled, fitted, [TARGET]).select(
-            INCIDENT_ID, F.col(code_column(TARGET)).alias("label"), *features.SLOTS
-        )
+    scaler = features.fit_scaler(labelled, fitted)
+    scaled = features.scale_features(features.assemble_features(labelled, fitted), scaler.std_devs)
+    return (
+        vocabulary.encode_categories(scaled, fitted, [TARGET])
+        .select(INCIDENT_ID, F.col(code_column(TARGET)).alias("label"), *features.SLOTS)
+        .withColumnsRenamed(_SLOT_HEADINGS)
     )
-    scaled = features.scale_features(matrix, features.fit_scaler(matrix).std_devs)
-    return scaled.withColumnsRenamed(_SLOT_HEADINGS)
 
 
 def unseen_value_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tocsin.sources.filesystem import join_path
 from tocsin.sources.scratch import checkpointed
 from tocsin.sources.store import StoredTable, VersionedFolder
 from tocsin.sources.tables import Source, read_input
-from tocsin.streaming.runtime import Pace, append_to, for_each_batch, open_stream
+from tocsin.streaming.runtime import Pace, append_to, first_deliveries, for_each_batch, open_stream
 
 
 def stream_rule_alerts(
@@ -39,12 +39,9 @@ def stream_rule_alerts(
     The rules are read when the stream starts; restart it to apply new ones to new incidents.
     """
     incidents = _with_casualties(open_stream(spark, source, RECEIVED_INCIDENT, pace))
-    alerts = (
-        match_rules(incidents, read_input(spark, rules))
-        .select("rule_id", INCIDENT_ID, RECEIVED_AT, TOTAL_CASUALTIES)
-        .dropDuplicates(["rule_id", INCIDENT_ID])
-    )
-    return append_to(alerts, output, pace)
+    matches = match_rules(incidents, read_input(spark, rules))
+    alerts = matches.select("rule_id", INCIDENT_ID, RECEIVED_AT, TOTAL_CASUALTIES)
+    return append_to(first_deliveries(alerts, "rule_id", INCIDENT_ID), output, pace)
 
 
 def stream_casualty_alerts(
@@ -63,9 +60,8 @@ def stream_casualty_alerts(
         lookup(incidents, stored.read(), [TARGET])
         .where(f"{TOTAL_CASUALTIES} > fence_hi")
         .select(INCIDENT_ID, TARGET, TOTAL_CASUALTIES, "fence_hi")
-        .dropDuplicates([INCIDENT_ID])
     )
-    return append_to(alerts, output, pace)
+    return append_to(first_deliveries(alerts, INCIDENT_ID), output, pace)
 
 
 def stream_anomaly_alerts(
@@ -90,9 +86,8 @@ def stream_anomaly_alerts(
         .withColumn("threshold", F.lit(profile.threshold))
         .where(f"{SCORE} > threshold")
         .select(INCIDENT_ID, RECEIVED_AT, "country_txt", TARGET, SCORE, "threshold", "reason")
-        .dropDuplicates([INCIDENT_ID])
     )
-    return append_to(alerts, output, pace)
+    return append_to(first_deliveries(alerts, INCIDENT_ID), output, pace)
 
 
 def stream_country_surges(
@@ -112,8 +107,8 @@ def stream_country_surges(
     """
     incidents = open_stream(spark, source, RECEIVED_INCIDENT, pace)
     dated = incidents.select(INCIDENT_ID, "country_txt", calendar_date(*DATE_FIELDS).alias("day"))
-    first_deliveries = dated.dropna().dropDuplicates([INCIDENT_ID])
-    weekly = count_by(first_deliveries, "country_txt", week_start(F.col("day")).alias("week_start"))
+    counted = first_deliveries(dated, INCIDENT_ID).dropna()
+    weekly = count_by(counted, "country_txt", week_start(F.col("day")).alias("week_start"))
     table = StoredTable(spark, output)
 
     def publish(counts: DataFrame, _: str) -> None:

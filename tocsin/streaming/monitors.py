@@ -13,7 +13,7 @@ from tocsin.operators.cleaning import drop_unlabeled
 from tocsin.operators.validation import validate_records
 from tocsin.schema import RECEIVED_AT, RECEIVED_INCIDENT, REQUEST, REQUEST_ID
 from tocsin.sources.tables import Source
-from tocsin.streaming.runtime import Pace, keep_current, open_stream
+from tocsin.streaming.runtime import Pace, first_deliveries, keep_current, open_stream
 
 
 def stream_accuracy_monitor(
@@ -61,14 +61,13 @@ def stream_request_health(
     requests = open_stream(spark, source, REQUEST, pace).withColumn(
         "received_date", F.to_date(RECEIVED_AT)
     )
-    deliveries = requests.select("received_date")
-    first_deliveries = (
-        encode_with_unseen(validate_records(requests), vocabulary)
-        .select("received_date", REQUEST_ID, "valid", count_unseen(vocabulary).alias("n_unseen"))
-        .dropDuplicates([REQUEST_ID])
+    checked = encode_with_unseen(validate_records(requests), vocabulary).select(
+        "received_date", REQUEST_ID, "valid", count_unseen(vocabulary).alias("n_unseen")
     )
+    # Each request comes once with its verdict, and each delivery once without any.
     days = (
-        first_deliveries.unionByName(deliveries, allowMissingColumns=True)
+        first_deliveries(checked, REQUEST_ID)
+        .unionByName(requests.select("received_date"), allowMissingColumns=True)
         .groupBy("received_date")
         .agg(
             F.expr("count_if(valid IS NULL) AS n_rows"),

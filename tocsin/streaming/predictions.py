@@ -29,10 +29,9 @@ def stream_predict(
     answers, rejects = (StoredTable(spark, join_path(output, name)) for name in (ANSWERS, REJECTS))
 
     def answer(requests: DataFrame, load_id: str) -> None:
-        validated = validate_records(requests)
-        valid = answer_requests(validated.where("valid"), classifier)
+        valid = answer_requests(requests, classifier).where("valid")
         answered = valid.select(REQUEST_ID, RECEIVED_AT, PREDICTED, CONFIDENCE)
-        invalid = validated.where("NOT valid").drop("valid")
+        invalid = validate_records(requests).where("NOT valid").drop("valid")
         run_concurrently(
             spark,
             [lambda: answers.append(answered, load_id), lambda: rejects.append(invalid, load_id)],

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ _ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,6 +51,21 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType, pace: P
     return file_reader(spark, pace).schema(schema).parquet(location)
 
 
+def first_deliveries(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's row once, however often and however late its copies arrive.
+
+    Spark sends all copies of a key to the one task that remembers it. They are therefore thinned
+    out in the tasks that read them, so that a flood of one record cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 def append_to(rows: DataFrame, output: str, pace: Pace) -> StreamingQuery:
     """Append each row exactly once to the Parquet table at ``output``."""
     writer = rows.writeStream.format("parquet").option("path", output)

@@ -14,7 +14,13 @@ from tocsin.sources.filesystem import join_path
 from tocsin.sources.scratch import checkpointed
 from tocsin.sources.store import StoredTable
 from tocsin.sources.tables import Source
-from tocsin.streaming.runtime import Pace, for_each_batch, keep_current, open_stream
+from tocsin.streaming.runtime import (
+    Pace,
+    first_deliveries,
+    for_each_batch,
+    keep_current,
+    open_stream,
+)
 
 LIVE_REPORTS = ("top_attack_types", "region_attack_pivot", "casualty_correlation")
 
@@ -58,10 +64,10 @@ def stream_daily_casualties(
     """
     keys, measures = ["incident_date", "region_txt"], ["nkill", "nwound"]
     incidents = open_stream(spark, source, RECEIVED_INCIDENT, pace)
-    first_deliveries = (
+    deliveries = (
         coerce_measures(fill_unknown(incidents, ["region_txt"]), measures)
         .withColumn("incident_date", calendar_date(*DATE_FIELDS))
         .select(INCIDENT_ID, *keys, *measures)
-        .dropDuplicates([INCIDENT_ID])
     )
-    return keep_current(count_and_sum_by(first_deliveries, keys, measures), keys, output, pace)
+    days = count_and_sum_by(first_deliveries(deliveries, INCIDENT_ID), keys, measures)
+    return keep_current(days, keys, output, pace)

@@ -116,11 +116,9 @@ class Contest:
     def hold(cls, incidents: DataFrame, saved: Model) -> "Contest":
         """Fit the candidate on the training split of the distinct labelled incidents."""
         distinct = drop_unlabeled(incidents).select(INCIDENT_ID, TARGET, *FEATURES).distinct()
-        rows = with_split(spooled(distinct))
+        rows = with_split(spooled(_with_prediction(distinct, saved, "saved_label")))
         candidate = fit_classifier(side(rows, TRAIN))
-        for name, model in (("saved_label", saved), ("candidate_label", candidate)):
-            rows = score(rows, model).select(*rows.columns, F.col(PREDICTED).alias(name))
-        predictions = spooled(rows.drop(*FEATURES))
+        predictions = _with_prediction(rows, candidate, "candidate_label").drop(*FEATURES)
         tallies = side(predictions, TEST).selectExpr(
             "count(*)", f"count_if(saved_label = {TARGET})", f"count_if(candidate_label = {TARGET})"
         )
@@ -169,3 +167,7 @@ def retrain_and_promote(
     contest = Contest.hold(read_input(spark, source, input_format), load_model(spark, model))
     contest.publish(output)
     return contest
+
+
+def _with_prediction(rows: DataFrame, model: Model, name: str) -> DataFrame:
+    return score(rows, model).select(*rows.columns, F.col(PREDICTED).alias(name))

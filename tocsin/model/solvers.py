@@ -79,13 +79,14 @@ def solve_by_lbfgs(
 class _Search:
     """Levenberg-Marquardt search for one objective, starting from the class shares alone.
 
-    Damping is eased while the loss falls as the quadratic model promises, and tightened when it
-    does not. It is proportional to a class's share, so that rare classes move as fast as common
-    ones. The search ends when the next step promises less than ``tolerance`` of the loss.
+    Damping is eased while the loss falls as the quadratic model promises, and tightened sharply
+    when a step overshoots, as it can on a few mass-casualty rows. Rare classes have little
+    curvature and are damped less, so that they keep up with the common ones. The search ends when
+    a lightly damped step promises less than ``tolerance`` of the loss.
     """
 
-    _DAMPING_STEP = 4.0
-    _LEAST_DAMPING = 1e-6
+    _FIRST_DAMPING, _LEAST_DAMPING = 0.3, 1e-9
+    _EASING, _TIGHTENING = 5.0, 32.0
 
     def __init__(self, objective: Objective, tolerance: float):
         self.objective = objective
@@ -95,27 +96,29 @@ class _Search:
         self.trial = np.zeros(objective.shape)
         self.trial[:, 0] = np.log(shares)
         self._tolerance = tolerance
-        self._shares = np.repeat(shares, self.trial.shape[1])
-        self._damping = 1.0
+        self._stiffness = np.repeat(np.sqrt(shares), self.trial.shape[1])
+        self._damping = self._FIRST_DAMPING
         self._weights = self.trial
         self._best: Evaluation | None = None
         self._promised = 0.0
 
     def advance(self, at_trial: Evaluation) -> None:
         """Take in the evaluation of ``trial``, and choose the next one."""
-        gain = np.inf if self._best is None else self._best.loss - at_trial.loss
-        if self._best is not None and gain > 0.6 * self._promised:
-            self._damping = max(self._damping / self._DAMPING_STEP, self._LEAST_DAMPING)
-        elif not gain > 0.1 * self._promised:
-            self._damping *= self._DAMPING_STEP
-        if gain > 0:
+        if self._best is not None:
+            gain = self._best.loss - at_trial.loss
+            if gain > 0.8 * self._promised:
+                self._damping = max(self._damping / self._EASING, self._LEAST_DAMPING)
+            elif gain < 0.1 * self._promised:
+                self._damping *= self._TIGHTENING
+        if self._best is None or at_trial.loss < self._best.loss:
             self._weights, self._best = self.trial, at_trial
 
         loss, gradient, hessian = self._best
-        step = np.linalg.solve(hessian + np.diag(self._damping * self._shares), gradient)
+        step = np.linalg.solve(hessian + np.diag(self._damping * self._stiffness), gradient)
         self.trial = self._weights - step.reshape(self._weights.shape)
         self._promised = abs(step @ gradient - step @ hessian @ step / 2)
-        self.done = self._promised <= self._tolerance * max(loss, 1.0)
+        lightly_damped = self._damping <= self._FIRST_DAMPING
+        self.done = lightly_damped and self._promised <= self._tolerance * max(loss, 1.0)
 
     def uncentred_weights(self) -> np.ndarray:
         means, factors = self.objective.standardisation

@@ -36,3 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
         ours, theirs = (table[name].drop_null().to_numpy() for table in (actual, expected))
         np.testing.assert_allclose(ours, theirs, 1e-9, 1e-12, equal_nan=False, err_msg=name)
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as tuples in ascending order, null first."""
+    return [tuple(row) for row in table.orderBy(*range(1, len(table.columns) + 1)).collect()]

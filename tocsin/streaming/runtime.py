@@ -1,5 +1,6 @@
 """What all streaming jobs share: opening sources, pacing, checkpoints and sinks."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query takes a copy of the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.trigger(**trigger).start(checkpointLocation=join_path(output, "_checkpoint"))
 
 

@@ -1,12 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
 from tocsin import settings
+from tocsin.sources.filesystem import Location
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +64,24 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return samples.write_data_folder(tmp_path_factory.mktemp("empty"), samples.model_tables())
+
+
+@pytest.fixture
+def crash():
+    """``with crash("before")`` or ``"after"`` makes a job fail just as it commits a write."""
+
+    @contextmanager
+    def at_commit(moment):
+        create = Location.create
+
+        def failing(location, text=""):
+            if text or moment == "after":
+                create(location, text)
+            if not text:
+                raise OSError("simulated crash")
+
+        with mock.patch.object(Location, "create", failing):
+            with pytest.raises(Exception, match="simulated crash"):
+                yield
+
+    return at_commit

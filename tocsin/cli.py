@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.jobs import incremental, publishing, scoring, selection, training
+from tocsin.model.mllib_import import import_mllib_model
+from tocsin.model.storage import save_model
 from tocsin.model.training import SOLVERS, TrainingOptions
 from tocsin.plans.catalog import named_queries
 from tocsin.sources.csv_files import write_csv
@@ -24,7 +26,7 @@ from tocsin.streaming.runtime import Pace, await_all
 
 _ROWS_SHOWN = 40
 
-_OPTIONS: dict[str, dict[str, Any]] = {
+OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"required": True, "help": "location of the input"},
     "model": {"required": True, "help": "location of the model"},
     "output": {"required": True, "help": "location to write to"},
@@ -46,6 +48,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "window": {"type": int, "help": "number of recent micro-batches to learn from (8)"},
     "interval": {"help": "keep running, with a micro-batch this often, such as '30 seconds'"},
     "max_files": {"type": int, "help": "most files per micro-batch"},
+    "classifier": {"required": True, "help": "location of the LogisticRegressionModel"},
+    "scaler": {"required": True, "help": "location of the StandardScalerModel"},
+    "indexers": {"required": True, "nargs": "+", "help": "locations of the StringIndexerModels"},
     "record": {"required": True, "type": json.loads, "help": "the 16 fields as a JSON object"},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME"},
     "data_dir": {"required": True, "help": "folder that holds the tables"},
@@ -53,6 +58,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
+def import_model(spark: SparkSession, model: str, **stages: Any) -> None:
+    """Convert a classifier, scaler and indexers saved by MLlib into a model that the jobs load."""
+    save_model(import_mllib_model(spark, **stages), model)
+
+
 def predict_one(spark: SparkSession, record: dict, model: str) -> DataFrame:
     """Predict the attack type of a single record."""
     return scoring.predict_records(spark, [record], model)
@@ -81,7 +91,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 _BATCH = "source input_format"
 _STREAM = "source output interval max_files"
 
-_COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
+COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
     "clean": (publishing.publish_clean_table, f"{_BATCH} output"),
     "train": (training.train, f"{_BATCH} model penalty balanced solver"),
     "train-tree": (training.train_tree, f"{_BATCH} model"),
@@ -89,6 +99,7 @@ _COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
     "cross-validate": (selection.cross_validate_penalty, f"{_BATCH} model penalties n_folds"),
     "backtest": (selection.backtest_by_year, f"{_BATCH} n_years save"),
     "promote": (selection.retrain_and_promote, f"{_BATCH} model output"),
+    "import-model": (import_model, "classifier scaler indexers model"),
     "predict": (scoring.batch_predict, f"{_BATCH} model output"),
     "predict-records": (scoring.predict_records, f"{_BATCH} model save"),
     "predict-one": (predict_one, "record model"),
@@ -118,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. An option that is not given keeps the job's own default."""
     parser = argparse.ArgumentParser(prog="tocsin", description="Incident analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, options) in _COMMANDS.items():
+    for name, (job, options) in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -128,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         for option in options.split():
-            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     return parser
 
 

@@ -1,0 +1,50 @@
+"""Taking over a model that was trained and saved stage by stage with MLlib."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
+from pyspark.sql import SparkSession
+
+from tocsin.model.classifier import Model, ModelError
+from tocsin.model.vocabulary import CODED_COLUMNS, Vocabulary
+from tocsin.schema import FEATURES, MODEL_LABEL, TARGET
+from tocsin.sources.records import local_table
+
+
+def import_mllib_model(
+    spark: SparkSession, classifier: str, scaler: str, indexers: Sequence[str]
+) -> Model:
+    """A model that predicts what the saved MLlib stages predict, without retraining.
+
+    The locations hold a ``LogisticRegressionModel``, a ``StandardScalerModel`` over the 16 features
+    in slot order, and ``StringIndexerModel``s that together cover the categories and the label.
+    """
+    labels = {}
+    for indexer in map(StringIndexerModel.load, indexers):
+        columns = [indexer.getInputCol()] if indexer.isSet("inputCol") else indexer.getInputCols()
+        labels |= {name: list(values) for name, values in zip(columns, indexer.labelsArray)}
+    if missing := [name for name in CODED_COLUMNS if name not in labels]:
+        raise ModelError(f"None of the indexers codes {', '.join(missing)}")
+
+    regression, scaling = LogisticRegressionModel.load(classifier), StandardScalerModel.load(scaler)
+    if regression.numFeatures != len(FEATURES) or scaling.getWithMean() or not scaling.getWithStd():
+        raise ModelError(f"The stages must use the {len(FEATURES)} features, scaled but uncentred")
+    weights = np.column_stack([regression.interceptVector, regression.coefficientMatrix.toArray()])
+    if len(weights) < regression.numClasses:
+        # A two-class model stores only the margin of class 1 over class 0.
+        weights = np.vstack([np.zeros_like(weights), weights])
+
+    # Types too rare to occur in the rows that the regression saw have a code but no weights.
+    labels[TARGET] = labels[TARGET][: len(weights)]
+    entries = [
+        (name, label, code) for name in CODED_COLUMNS for code, label in enumerate(labels[name])
+    ]
+    return Model(
+        vocabulary=Vocabulary.of(local_table(spark, entries, MODEL_LABEL)),
+        std_devs=scaling.std.toArray().tolist(),
+        classes=labels[TARGET],
+        intercepts=weights[:, 0].tolist(),
+        coefficients=weights[:, 1:].tolist(),
+    )

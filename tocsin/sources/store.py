@@ -111,6 +111,12 @@ class StoredTable:
         )
         return _overlay(reader.parquet(paths[0]), changes, keys)
 
+    def declare(self, schema: StructType) -> None:
+        """Make an append-only table readable, as empty, before its first rows arrive."""
+        if not self.exists():
+            with self._folder.new_version() as path:
+                self._describe(path, schema, ())
+
     def replace(self, rows: DataFrame, load_id: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, (), full=True, load_id=load_id)
@@ -135,10 +141,13 @@ class StoredTable:
     def _write(self, rows: DataFrame, keys: Sequence[str], *, full: bool, load_id: str) -> None:
         if self.has_load(load_id):
             return
-        description = json.dumps({"schema": rows.schema.jsonValue(), "keys": list(keys)})
         with self._folder.new_version(full=full, load_id=load_id) as path:
             rows.write.parquet(path)
-            Location(self._spark, join_path(path, _DESCRIPTION)).create(description)
+            self._describe(path, rows.schema, keys)
+
+    def _describe(self, path: str, schema: StructType, keys: Sequence[str]) -> None:
+        description = json.dumps({"schema": schema.jsonValue(), "keys": list(keys)})
+        Location(self._spark, join_path(path, _DESCRIPTION)).create(description)
 
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:

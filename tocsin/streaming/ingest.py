@@ -22,27 +22,32 @@ def stream_csv_ingest(
     with their ``file``. ``load_log`` gets a row per file. It is written last and from the same
     parsed lines, so a file that it lists is complete in the other two.
     """
-    incidents, quarantine, load_log = (
-        StoredTable(spark, join_path(output, name)) for name in (INCIDENTS, QUARANTINE, LOAD_LOG)
-    )
+    lines = parse_lines(read_lines(file_reader(spark, pace), source))
+    tables = {}
+    for name, rows in _sorted_out(lines).items():
+        tables[name] = StoredTable(spark, join_path(output, name))
+        tables[name].declare(rows.schema)
 
     def load(parsed: DataFrame, load_id: str) -> None:
         parsed.persist()
         try:
-            incidents.append(parsed.where(f"NOT {MALFORMED}").drop(LINE, MALFORMED), load_id)
-            quarantine.append(parsed.where(MALFORMED).select(FILE, LINE), load_id)
-            load_log.append(_log_entries(parsed), load_id)
+            for name, rows in _sorted_out(parsed).items():
+                tables[name].append(rows, load_id)
         finally:
             parsed.unpersist()
 
-    lines = read_lines(file_reader(spark, pace), source)
-    return for_each_batch(parse_lines(lines), load, output, pace)
-
-
-def _log_entries(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy(FILE).agg(
-        F.expr(f"count_if(NOT {MALFORMED}) AS n_accepted"),
-        F.expr(f"count_if({MALFORMED}) AS n_rejected"),
-        F.expr(f"min({INCIDENT_ID}) FILTER (WHERE NOT {MALFORMED}) AS min_incident_id"),
-        F.expr(f"max({INCIDENT_ID}) FILTER (WHERE NOT {MALFORMED}) AS max_incident_id"),
-    )
+    return for_each_batch(lines, load, output, pace)
+
+
+def _sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
+    """What parsed lines add to each table, in the order of writing."""
+    return {
+        INCIDENTS: parsed.where(f"NOT {MALFORMED}").drop(LINE, MALFORMED),
+        QUARANTINE: parsed.where(MALFORMED).select(FILE, LINE),
+        LOAD_LOG: parsed.groupBy(FILE).agg(
+            F.expr(f"count_if(NOT {MALFORMED}) AS n_accepted"),
+            F.expr(f"count_if({MALFORMED}) AS n_rejected"),
+            F.expr(f"min({INCIDENT_ID}) FILTER (WHERE NOT {MALFORMED}) AS min_incident_id"),
+            F.expr(f"max({INCIDENT_ID}) FILTER (WHERE NOT {MALFORMED}) AS max_incident_id"),
+        ),
+    }

@@ -25,32 +25,34 @@ def running_total(
 
     A table that one task could hold takes a plain window. A longer one is cut into ranges of
     about equal length, right through its large groups. Each range is summed on its own and then
-    shifted by the totals of the ranges before it, of which a group has one row per range.
+    shifted by its group's totals in the ranges before it.
     """
     spark = table.rows.sparkSession
     n_ranges = math.ceil(table.n_rows / settings.rows_per_task(spark))
     if n_ranges <= 1:
         return table.rows.withColumn(BEFORE, _sum_before(weight, by, order))
 
-    # Range borders are sampled anew on every run, so the assignment is fixed before it is used.
+    # Range borders are sampled anew on every run, so the pieces are fixed before they are used.
     n_ranges = max(n_ranges, spark.sparkContext.defaultParallelism)
-    ranged = checkpointed(
-        table.rows.repartitionByRange(n_ranges, *by, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
+    piece = ["_range", *by]
+    pieces = checkpointed(
+        table.rows.repartitionByRange(n_ranges, *by, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(n_ranges, "_range")
+        .withColumn(BEFORE, _sum_before(weight, piece, order))
     )
-    piece = [*by, "_range"]
+    # Only a range's first group can have begun earlier, so there is at most one offset per range.
     offsets = (
-        ranged.groupBy(piece)
+        pieces.groupBy(piece)
         .agg(F.sum(weight).alias("_weight"))
-        .select(*piece, _sum_before(F.col("_weight"), by, ["_range"]).alias("_offset"))
+        .withColumn("_offset", _sum_before(F.col("_weight"), by, ["_range"]))
+        .where("_offset <> 0")
         .select(F.struct(*piece).alias("_piece"), "_offset")
     )
     return (
-        ranged.withColumn("_piece", F.struct(*piece))
-        .join(offsets, "_piece")
-        .withColumn(BEFORE, F.col("_offset") + _sum_before(weight, ["_piece"], order))
-        .drop("_piece", "_range", "_offset")
+        pieces.join(F.broadcast(offsets), F.struct(*piece) == F.col("_piece"), "left")
+        .withColumn(BEFORE, F.expr(f"{BEFORE} + nvl(_offset, 0)"))
+        .drop("_range", "_piece", "_offset")
     )
 
 

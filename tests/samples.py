@@ -34,7 +34,7 @@ _COUNTS = ["0", "1", "2", "7", "03", "2.5", ".5", "5.", "0.25", "40", "1000000"]
 _ODD_COUNTS = ["", "+3", "3e0", "-9", "-0", "12+", "1,200", "1.2.3", ".", "NaN", "Infinity", "1d"]
 _SPACED_COUNTS = [" 4", "4 ", "4\n", "\t4", "\xa04", "٣"]
 _TYPED_NUMBERS = [None, " 7", "+7", "007", "-7", "7.0", " ", "2147483647", "2147483648"]
-_SUMMARIES = [None, "", " padded ", 'a "quote", a comma', "back\\", "two\nlines", "\r\n", "z" * 20_000]
+_SUMMARIES = [None, "", " pad ", 'a "quote", too', "back\\", "two\nlines", "\r\n", "z" * 20_000]
 _BROKEN_LINES = [
     "",
     "   ",
@@ -72,7 +72,9 @@ def form(**fields) -> dict:
     return {name: str(incident(0)[name]) for name in FEATURES} | fields
 
 
-def frame(spark: SparkSession, rows: list[dict], schema: StructType = RECEIVED_INCIDENT) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict], schema: StructType = RECEIVED_INCIDENT
+) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 

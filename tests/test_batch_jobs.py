@@ -27,7 +27,8 @@ def test_the_scored_table_keeps_the_input_and_every_probability(spark, odd_data,
 
 def test_records_in_memory_are_answered_or_flagged(spark, odd_data):
     records = [form(nkill=0), form(nkill=-3), form(city="never seen"), form(city=None)]
-    zero, negative, unseen, invalid = sorted(scoring.predict_records(spark, records, odd_data).collect())
+    answers = scoring.predict_records(spark, records, odd_data)
+    zero, negative, unseen, invalid = sorted(answers.collect())
     assert zero[1:] == negative[1:]
     assert unseen.valid and unseen.confidence != zero.confidence
     assert (invalid.errors, invalid.predicted_label) == ("city:missing", None)

@@ -71,7 +71,7 @@ def predict_records(
     *,
     input_format: str = "parquet",
 ) -> DataFrame:
-    """Answer submitted records, given as a table or as dictionaries: see :func:`answer_requests`."""
+    """Answer submitted records, given as a table or as dictionaries, and flag the invalid ones."""
     if not isinstance(source, Source):
         source = from_records(spark, source)
     requests = read_input(spark, source, input_format, schema=REQUEST)

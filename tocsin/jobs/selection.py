@@ -136,8 +136,8 @@ class Contest:
     def summary(self) -> str:
         """The outcome in one line."""
         return (
-            f"Of {self.n_test} held-out incidents the candidate got {self.n_candidate_correct} right"
-            f" and the saved model {self.n_saved_correct}:"
+            f"Of {self.n_test} held-out incidents, the candidate got {self.n_candidate_correct}"
+            f" right and the saved model {self.n_saved_correct}:"
             f" {'promoted' if self.promoted else 'not promoted'}"
         )
 

@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.model.classifier import score
+from tocsin.model.classifier import ModelError, score
 from tocsin.model.evaluation import accuracy
-from tocsin.model.family import ModelFamily, predict_with_family
+from tocsin.model.family import MAX_MODELS, ModelFamily, predict_with_family
 from tocsin.model.storage import current_folder, load_family, read_piece, save_family, save_model
 from tocsin.model.training import TrainingOptions, TrainingSet, fit_classifier
 from tocsin.model.tree import fit_tree, predict_with_tree, save_tree
@@ -88,7 +88,10 @@ def train_per_region(
     """
     rows = fill_unknown(with_split(read_labelled(spark, source, input_format)), ["region_txt"])
     large = count_by(side(rows, TRAIN), "region_txt").where(F.col("n") >= min_rows)
-    numbered = enumerate(sorted(row.region_txt for row in large.collect()), _SHARED_MODEL + 1)
+    names = sorted(row.region_txt for row in large.take(MAX_MODELS))
+    if len(names) == MAX_MODELS:
+        raise ModelError(f"{MAX_MODELS} or more regions would get a model; raise min_rows")
+    numbered = enumerate(names, _SHARED_MODEL + 1)
     regions = Measured.of(local_table(spark, numbered, f"{MODEL_NO} int, region_txt string"))
 
     taught = f"IF(own_model, array({_SHARED_MODEL}, {MODEL_NO}), array({_SHARED_MODEL}))"

@@ -70,20 +70,23 @@ def learn_profile(incidents: DataFrame, alert_rate: float = 0.005) -> AnomalyPro
 
 
 def score_anomalies(incidents: DataFrame, profile: AnomalyProfile) -> DataFrame:
-    """Add ``anomaly_score`` and ``reason``. A missing value or an unknown context is no evidence."""
-    # Under 64-bit fingerprints all lookups probe one compact table, which is broadcast only once.
-    table = profile.surprises.rows.selectExpr(_fingerprint("aspect", "context", "value"), "surprise")
-    probes, surprises = {}, []
-    for aspect, (_, context) in ASPECTS.items():
+    """Add ``anomaly_score`` and ``reason``. A missing value or unknown context is no evidence."""
+    values, probes, surprises = [], {}, []
+    for aspect, (value, context) in ASPECTS.items():
         seen, unseen = f"_{aspect}_seen", f"_{aspect}_unseen"
-        probes[seen] = _fingerprint(f"'{aspect}'", context, f"_{aspect}")
-        probes[unseen] = _fingerprint(f"'{aspect}'", context, "string(NULL)")
+        values.append(f"{value} AS _{aspect}")
+        probes[seen] = compiled_apart(_fingerprint(f"'{aspect}'", context, f"_{aspect}"))
+        probes[unseen] = compiled_apart(_fingerprint(f"'{aspect}'", context, "string(NULL)"))
         surprises.append(f"IF(_{aspect} IS NULL, 0D, coalesce({seen}, {unseen}, 0D))")
-    rows = incidents.selectExpr("*", *(f"{value} AS _{name}" for name, (value, _) in ASPECTS.items()))
-    rows = rows.selectExpr("*", *(f"{compiled_apart(key)} AS {at}_key" for at, key in probes.items()))
+    keys = (f"{fingerprint} AS {probe}_key" for probe, fingerprint in probes.items())
+    rows = incidents.selectExpr("*", *values).selectExpr("*", *keys)
+
+    # Under 64-bit fingerprints all lookups probe one compact table, which is broadcast only once.
+    learned = profile.surprises
+    table = learned.rows.selectExpr(_fingerprint("aspect", "context", "value"), "surprise")
     for probe in probes:
         found = table.toDF(f"{probe}_key", probe)
-        rows = lookup(rows, found, [f"{probe}_key"], max_bytes=profile.surprises.n_bytes)
+        rows = lookup(rows, found, [f"{probe}_key"], max_bytes=learned.n_bytes)
     return rows.withColumn("_surprises", F.expr(f"array({', '.join(surprises)})")).select(
         *incidents.columns,
         F.array_max("_surprises").alias(SCORE),

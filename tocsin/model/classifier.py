@@ -47,7 +47,7 @@ class Model:
     coefficients: Sequence[Sequence[float]]
 
     def unscaled_coefficients(self) -> list[list[float]]:
-        """The coefficients with the scaling folded in, to be applied to the features as they are."""
+        """The coefficients with the scaling folded in, for use on unscaled features."""
         return [
             [weight / std_dev if std_dev else 0.0 for weight, std_dev in zip(row, self.std_devs)]
             for row in self.coefficients

@@ -41,7 +41,7 @@ def unseen_value_rates(rows: DataFrame, known_labels: DataFrame) -> DataFrame:
 
 
 def vocabulary_changes(old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
-    """Every label of either vocabulary: ``added``, ``removed``, ``moved`` or with the ``same`` code."""
+    """Every label of either vocabulary: is its code added, removed, moved or the same?"""
     old = old_entries.selectExpr("feature", "label", "int(code) AS old_code")
     new = new_entries.selectExpr("feature", "label", "int(code) AS new_code", "n")
     status = """CASE

@@ -36,7 +36,7 @@ def accuracy(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def accuracy_against_majority(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Accuracy beside the share of the commonest type, and the rows of types outside ``classes``."""
+    """Accuracy beside the commonest type's share, and the rows of types outside ``classes``."""
     unknown_rows = F.when(F.col(TARGET).isin(list(classes)), 0).otherwise(F.col("n"))
     return accuracy(scored, TARGET).agg(
         F.expr("nvl(sum(n), 0) AS n"),
@@ -73,7 +73,7 @@ def accuracy_breakdown(scored: DataFrame, dimensions: Mapping[str, str]) -> Data
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
-    """The count ``n`` of each pair of actual and predicted label, and its ``share`` of the actual."""
+    """Each pair of actual and predicted label: its ``n`` and its ``share`` of the actual one."""
     cells = count_by(scored, F.col(TARGET).alias(ACTUAL), PREDICTED)
     # A window holds at most one row per class of the model.
     return cells.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(ACTUAL)))

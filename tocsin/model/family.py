@@ -13,6 +13,9 @@ from tocsin.operators.lookup import lookup
 from tocsin.schema import TARGET
 from tocsin.sources.records import local_table
 
+# The weights of all models are held in memory, so a larger family is refused.
+MAX_MODELS = 10_000
+
 _TERMS = ("intercept", *SLOTS)
 
 

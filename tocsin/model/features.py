@@ -61,12 +61,12 @@ def fit_scaler_per_model(rows: DataFrame, vocabulary: Vocabulary) -> dict[int, S
         # Merging partial sums can leave a constant with a tiny variance, so that is tested apart.
         .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_samp(value), 0D)"))
     )
-    squares = "sum(n * code * code) - pow(sum(n * code), 2) / sum(n)"
+    variance = "(sum(n * code * code) - pow(sum(n * code), 2) / sum(n)) / greatest(sum(n) - 1, 1)"
     codes = (
         vocabulary.entries.where(f"feature IN {CATEGORIES}")
         .withColumn("code", F.expr("double(code)"))
         .groupBy(*scope, F.expr(f"array_position(array{FEATURES}, feature) - 1 AS slot"))
-        .agg(F.expr("sum(n * code) / sum(n)"), F.expr(f"sqrt(({squares}) / greatest(sum(n) - 1, 1))"))
+        .agg(F.expr("sum(n * code) / sum(n)"), F.expr(f"sqrt({variance})"))
     )
     means, std_devs = defaultdict(list), defaultdict(list)
     for *number, _, mean, std_dev in sorted(numbers.union(codes).collect()):

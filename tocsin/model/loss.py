@@ -78,7 +78,9 @@ def pack(matrix: DataFrame, standardisations: Mapping[int, Standardisation]) ->
 
 def evaluate(blocks: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evaluation]:
     """Evaluate all probes in one pass over the blocks."""
-    sums = blocks.mapInArrow(partial(_sum_partition, probes), _SUMS)
+    model_nos = ", ".join({str(objective.model_no) for objective, _ in probes.values()})
+    needed = blocks.where(f"model_no IN ({model_nos})")
+    sums = needed.mapInArrow(partial(_sum_partition, probes), _SUMS)
     n_parts = blocks.rdd.getNumPartitions()
     while n_parts > _FAN_IN:
         n_parts = math.ceil(n_parts / _FAN_IN)

@@ -1,7 +1,7 @@
 """Two ways to minimise the softmax loss. Every iteration of either is one pass over all rows.
 
-With 16 features and a dozen classes the Hessian is small, and Newton's method converges in about
-15 passes, shared by all the models being fitted. MLlib's L-BFGS uses up its 100 iterations for
+With 16 features and a dozen classes the Hessian is small, and Newton's method converges in 15 to
+40 passes, shared by all the models being fitted. MLlib's L-BFGS uses up its 100 iterations for
 each model, but its cost per row grows only linearly with the number of classes.
 
 Both return, per objective, a row of weights per class: the intercept, then the coefficients of the

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tocsin.concurrency import run_concurrently
-from tocsin.model.classifier import Model, ModelError
-from tocsin.model.family import ModelFamily
+from tocsin.model.classifier import MAX_CLASSES, Model, ModelError
+from tocsin.model.family import MAX_MODELS, ModelFamily
 from tocsin.model.vocabulary import CODED_COLUMNS, MODEL_NO, Vocabulary
 from tocsin.schema import FEATURES, TABLES, TARGET
 from tocsin.sources.filesystem import Location
@@ -109,7 +109,9 @@ def _tables(vocabulary: Vocabulary, models: Mapping[int, Model]) -> dict[str, Da
     return {name: table.to(_schema(name, family=family)) for name, table in tables.items()}
 
 
-def _read(spark: SparkSession, location: str, *, family: bool) -> tuple[Vocabulary, list[list[Row]]]:
+def _read(
+    spark: SparkSession, location: str, *, family: bool
+) -> tuple[Vocabulary, list[list[Row]]]:
     """The vocabularies as a table, and the few rows of the classes, the scales and the weights."""
     folder = current_folder(spark, location)
     labels, scales, weights = (
@@ -117,9 +119,11 @@ def _read(spark: SparkSession, location: str, *, family: bool) -> tuple[Vocabula
         for name in (LABELS, SCALES, WEIGHTS)
     )
     classes = labels.where(F.col("feature") == TARGET)
-    vocabulary, *pieces = run_concurrently(
-        spark, [partial(Vocabulary.of, labels), classes.collect, scales.collect, weights.collect]
-    )
+    max_rows = MAX_CLASSES * (MAX_MODELS if family else 1)
+    fetches = [partial(piece.take, max_rows + 1) for piece in (classes, scales, weights)]
+    vocabulary, *pieces = run_concurrently(spark, [partial(Vocabulary.of, labels), *fetches])
+    if max(map(len, pieces)) > max_rows:
+        raise ModelError(f"The model at {location} has more than {MAX_CLASSES} classes")
     return vocabulary, pieces
 
 

@@ -1,4 +1,4 @@
-"""Estimates from one scan with fixed memory per group, where exact answers cost too much."""
+"""Summaries that need only fixed memory per group, where a full count would cost too much."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,8 @@ from tocsin.sources.scratch import checkpointed
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+# One task merges a group's sketches, one from each scanning task, so these are limited in number.
+_MAX_SCANNING_TASKS = 10_000
 
 
 def approx_quantiles(
@@ -26,7 +28,8 @@ def approx_quantiles(
     """
     estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
     return (
-        rows.groupBy(*keys)
+        rows.coalesce(_MAX_SCANNING_TASKS)
+        .groupBy(*keys)
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
         .select(*keys, "n", *(F.get("estimates", at).alias(q) for at, q in enumerate(fractions)))
     )
@@ -42,7 +45,8 @@ def approx_distinct_by_period(rows: DataFrame, period: str, columns: Sequence[st
     sketches = [F.hll_sketch_agg(F.xxhash64(name), _HLL_PRECISION).alias(name) for name in columns]
     to_date = Window.partitionBy("feature").orderBy(period)
     return (
-        rows.groupBy(period)
+        rows.coalesce(_MAX_SCANNING_TASKS)
+        .groupBy(period)
         .agg(F.count("*").alias("n_rows"), *sketches)
         .unpivot([period, "n_rows"], list(columns), "feature", "sketch")
         .select(
@@ -65,8 +69,8 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], min_share: float) -> D
     shuffled, and ``n`` and ``n_total`` are exact.
     """
     fingerprint = F.xxhash64(*keys)
-    summary = rows.select(fingerprint.alias("fingerprint")).freqItems(["fingerprint"], min_share / 2)
-    (candidates,) = summary.first()
+    fingerprints = rows.select(fingerprint.alias("fingerprint")).coalesce(_MAX_SCANNING_TASKS)
+    (candidates,) = fingerprints.freqItems(["fingerprint"], min_share / 2).first()
     listed = ", ".join(["NULL", *(f"{candidate}L" for candidate in candidates)])
     # All other rows fall into one group of nulls, which counts only towards the total.
     is_candidate = F.expr(f"_fingerprint IN ({listed})")

@@ -69,8 +69,9 @@ CLEAN = f"clean AS (SELECT *, nkill + nwound AS total_casualties FROM ({filled(L
 CURRENT = f"recent AS (SELECT *, nkill + nwound AS total_casualties FROM ({filled('incidents')}))"
 RAW = f"raw AS (SELECT * REPLACE ({each(RAW_MEASURE + ' AS @', MEASURES)}) FROM incidents)"
 SCORED = f"{CURRENT}, {scored('recent')}"
-JUDGED = f"""{SCORED},
-judged AS (SELECT *, predicted_label = {TARGET} AS correct FROM scored WHERE {TARGET} IS NOT NULL)"""
+GRADED = f"""{SCORED},
+graded AS (
+    SELECT *, predicted_label = {TARGET} AS correct FROM scored WHERE {TARGET} IS NOT NULL)"""
 
 _FORM_INTEGER = "CASE WHEN regexp_full_match(@, ' *[+-]?[0-9]+ *') THEN try_cast(@ AS INT) END"
 _FINDING = f"""CASE

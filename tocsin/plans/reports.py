@@ -117,6 +117,16 @@ def wounds_box_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.wounds_box_by_attack_type(_raw(spark, data_dir))
 
 
+def deaths_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incidents whose number of killed is an outlier for their attack type."""
+    return dataset.measure_outliers(_raw(spark, data_dir), "nkill")
+
+
+def wounds_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incidents whose number of wounded is an outlier for their attack type."""
+    return dataset.measure_outliers(_raw(spark, data_dir), "nwound")
+
+
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bin histogram of the probability that the saved model gives class 1."""
     return dataset.probability_histogram(_raw(spark, data_dir), load_model(spark, data_dir))

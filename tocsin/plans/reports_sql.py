@@ -43,6 +43,12 @@ SELECT {key}, count(*) AS n, q1, median, q3,
 FROM {fenced(table, key, value)} GROUP BY {key}, q1, median, q3"""
 
 
+def _outliers(table: str, value: str) -> str:
+    return f"""
+SELECT incident_id, {TARGET}, {value}, fence_lo, fence_hi
+FROM {fenced(table, TARGET, value)} WHERE v < fence_lo OR v > fence_hi"""
+
+
 def _correlations(transform: str) -> str:
     cells = (
         f"""
@@ -96,10 +102,7 @@ CASUALTY_BOX_BY_ATTACK_TYPE = f"WITH {CLEAN} {_box('clean', TARGET, 'total_casua
 
 CASUALTY_BOX_BY_WEAPON = f"WITH {CLEAN} {_box('clean', 'weaptype1_txt', 'total_casualties')}"
 
-CASUALTY_OUTLIERS = f"""
-WITH {CLEAN}
-SELECT incident_id, {TARGET}, total_casualties, fence_lo, fence_hi
-FROM {fenced("clean", TARGET, "total_casualties")} WHERE v < fence_lo OR v > fence_hi"""
+CASUALTY_OUTLIERS = f"WITH {CLEAN} {_outliers('clean', 'total_casualties')}"
 
 CASUALTY_DENSITY_BY_WEAPON = f"""
 WITH {CLEAN},
@@ -143,6 +146,10 @@ DEATHS_BOX_BY_ATTACK_TYPE = f"WITH {RAW} {_box('raw', TARGET, 'nkill')}"
 
 WOUNDS_BOX_BY_ATTACK_TYPE = f"WITH {RAW} {_box('raw', TARGET, 'nwound')}"
 
+DEATHS_OUTLIERS = f"WITH {RAW} {_outliers('raw', 'nkill')}"
+
+WOUNDS_OUTLIERS = f"WITH {RAW} {_outliers('raw', 'nwound')}"
+
 PROBABILITY_HISTOGRAM = f"""
 WITH {SCORED},
 chances AS (SELECT IF(odds[2] * confidence < 1e-100, 0, odds[2] * confidence) AS p FROM scored),

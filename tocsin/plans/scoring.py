@@ -1,4 +1,4 @@
-"""Queries that apply the saved model and judge its predictions."""
+"""Queries that apply the saved model and evaluate its predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def _scored(spark: SparkSession, data_dir: str, model: Model | None = None) -> D
     return classifier.score(incidents, model or load_model(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+def _graded(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     return drop_unlabeled(_scored(spark, data_dir, model))
 
 
@@ -71,45 +71,45 @@ def correct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of labelled incidents that the saved model gets right."""
-    return evaluation.accuracy(_judged(spark, data_dir))
+    return evaluation.accuracy(_graded(spark, data_dir))
 
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's accuracy beside that of always guessing the commonest type."""
     model = load_model(spark, data_dir)
-    return evaluation.accuracy_against_majority(_judged(spark, data_dir, model), model.classes)
+    return evaluation.accuracy_against_majority(_graded(spark, data_dir, model), model.classes)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack types the saved model mistakes for which."""
-    return evaluation.confusion_matrix(_judged(spark, data_dir))
+    return evaluation.confusion_matrix(_graded(spark, data_dir))
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per attack type, which overall accuracy hides for rare types."""
-    return evaluation.class_metrics(_judged(spark, data_dir))
+    return evaluation.class_metrics(_graded(spark, data_dir))
 
 
 def accuracy_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy by region, by year, by both and overall, to find where the model fails."""
-    scored = _judged(spark, data_dir).fillna({"region_txt": UNKNOWN, "iyear": 0})
+    scored = _graded(spark, data_dir).fillna({"region_txt": UNKNOWN, "iyear": 0})
     return evaluation.accuracy_breakdown(scored, {"region": "region_txt", "year": "iyear"})
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether confidence can be trusted, and what accuracy a threshold on it would buy."""
-    return evaluation.confidence_calibration(_judged(spark, data_dir))
+    return evaluation.confidence_calibration(_graded(spark, data_dir))
 
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each class's probability separates that attack type from the rest."""
     model = load_model(spark, data_dir)
-    return evaluation.class_roc_auc(_judged(spark, data_dir, model), model.classes)
+    return evaluation.class_roc_auc(_graded(spark, data_dir, model), model.classes)
 
 
 def confident_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recorded type, the twenty incidents that the model gets wrong most confidently."""
-    return evaluation.confident_mistakes(_judged(spark, data_dir))
+    return evaluation.confident_mistakes(_graded(spark, data_dir))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`tocsin.plans.scoring`."""
 
-from tocsin.plans.common_sql import ANSWERED, JUDGED, SCORED, each, margins
+from tocsin.plans.common_sql import ANSWERED, GRADED, SCORED, each, margins
 from tocsin.schema import FEATURES, TARGET
 
 _HITS = """count(*) AS n, count(*) FILTER (correct) AS n_correct, avg(correct::INT) AS accuracy"""
@@ -35,57 +35,57 @@ SELECT request_id, valid, prediction, predicted_label, confidence FROM scored
 UNION ALL SELECT request_id, valid, NULL, NULL, NULL FROM validated WHERE NOT valid"""
 
 CORRECT_PREDICTIONS = f"""
-WITH {JUDGED}
-SELECT incident_id, {TARGET} AS actual_label, prediction, confidence FROM judged WHERE correct"""
+WITH {GRADED}
+SELECT incident_id, {TARGET} AS actual_label, prediction, confidence FROM graded WHERE correct"""
 
-ACCURACY = f"WITH {JUDGED} SELECT {_HITS} FROM judged"
+ACCURACY = f"WITH {GRADED} SELECT {_HITS} FROM graded"
 
 SAVED_MODEL_ACCURACY = f"""
-WITH {JUDGED}
+WITH {GRADED}
 SELECT {_HITS}, avg(({TARGET} = (SELECT mode({TARGET}) FROM incidents))::INT) AS majority_share,
     count(*) FILTER ({TARGET} NOT IN (SELECT label FROM model_labels WHERE feature = '{TARGET}'))
         AS n_unknown_class
-FROM judged"""
+FROM graded"""
 
 CONFUSION_MATRIX = f"""
-WITH {JUDGED}
+WITH {GRADED}
 SELECT {TARGET} AS actual_label, predicted_label, count(*) AS n,
     n / sum(n) OVER (PARTITION BY {TARGET}) AS share
-FROM judged GROUP BY 1, 2"""
+FROM graded GROUP BY 1, 2"""
 
 CLASS_METRICS = f"""
-WITH {JUDGED},
+WITH {GRADED},
 counts AS (
     SELECT label, coalesce(a, 0) AS n_actual, coalesce(p, 0) AS n_predicted,
         coalesce(c, 0) AS n_correct
     FROM (
         SELECT {TARGET} AS label, count(*) AS a, count(*) FILTER (correct) AS c
-        FROM judged GROUP BY 1)
-    FULL JOIN (SELECT predicted_label AS label, count(*) AS p FROM judged GROUP BY 1) USING (label))
+        FROM graded GROUP BY 1)
+    FULL JOIN (SELECT predicted_label AS label, count(*) AS p FROM graded GROUP BY 1) USING (label))
 SELECT *, n_correct / nullif(n_predicted, 0) AS precision,
     n_correct / nullif(n_actual, 0) AS recall, 2 * n_correct / (n_actual + n_predicted) AS f1
 FROM counts"""
 
 ACCURACY_BY_REGION_YEAR = f"""
-WITH {JUDGED}
+WITH {GRADED}
 SELECT ['region_year', 'region', 'year', 'all'][grouping(region_txt, x_iyear) + 1] AS scope,
     region_txt, x_iyear::INT AS iyear, {_HITS}
-FROM judged GROUP BY CUBE (region_txt, x_iyear) HAVING n > 0"""
+FROM graded GROUP BY CUBE (region_txt, x_iyear) HAVING n > 0"""
 
 CONFIDENCE_CALIBRATION = f"""
-WITH {JUDGED},
+WITH {GRADED},
 bins AS (
     SELECT least(floor(10 * confidence), 9)::INT AS bin, avg(confidence) AS mean_confidence, {_HITS}
-    FROM judged GROUP BY 1)
+    FROM graded GROUP BY 1)
 SELECT bin, n, mean_confidence, accuracy, (sum(n) OVER higher)::BIGINT AS n_at_least,
     sum(n_correct) OVER higher / n_at_least AS accuracy_at_least
 FROM bins WINDOW higher AS (ORDER BY bin DESC)"""
 
 CLASS_ROC_AUC = f"""
-WITH {JUDGED},
+WITH {GRADED},
 cells AS (
     SELECT {TARGET}, unnest(classes).label AS label, round(unnest(odds) * confidence, 9) AS score
-    FROM judged),
+    FROM graded),
 ranks AS (
     SELECT label, label = {TARGET} AS positive, rank() OVER (PARTITION BY label ORDER BY score)
         + (count(*) OVER (PARTITION BY label, score) - 1) / 2 AS mean_rank
@@ -97,11 +97,11 @@ SELECT code::INT AS class_index, label,
 FROM (FROM model_labels WHERE feature = '{TARGET}') LEFT JOIN ranks USING (label) GROUP BY 1, 2"""
 
 CONFIDENT_MISTAKES = f"""
-WITH {JUDGED},
+WITH {GRADED},
 mistakes AS (
     SELECT DISTINCT {TARGET} AS actual_label, incident_id, predicted_label,
         round(confidence, 9) AS confidence
-    FROM judged WHERE NOT correct)
+    FROM graded WHERE NOT correct)
 SELECT actual_label,
     row_number() OVER (PARTITION BY actual_label ORDER BY confidence DESC, incident_id)::INT
         AS rank,
@@ -109,11 +109,11 @@ SELECT actual_label,
 FROM mistakes QUALIFY rank <= 20"""
 
 FEATURE_ABLATION = f"""
-WITH {JUDGED},
+WITH {GRADED},
 variants AS (
     SELECT {TARGET}, classes, prediction, correct, slot,
         xs[:slot] || [means[slot + 1]] || xs[slot + 2:] AS held
-    FROM (SELECT *, (SELECT {_MEANS} FROM judged) AS means, unnest(range(16)) AS slot FROM judged)),
+    FROM (SELECT *, (SELECT {_MEANS} FROM graded) AS means, unnest(range(16)) AS slot FROM graded)),
 outcomes AS (
     SELECT *, list_position(shifted, list_max(shifted)) AS winner
     FROM (SELECT *, {margins("held")} AS shifted FROM variants))

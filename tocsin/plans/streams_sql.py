@@ -1,6 +1,6 @@
 """DuckDB statements of the final results of :mod:`tocsin.plans.streams`."""
 
-from tocsin.plans.common_sql import ANSWERED, CLEAN, CURRENT, JUDGED, VALIDATED, each
+from tocsin.plans.common_sql import ANSWERED, CLEAN, CURRENT, GRADED, VALIDATED, each
 from tocsin.plans.reports_sql import (
     CASUALTY_CORRELATION,
     REGION_ATTACK_PIVOT,
@@ -27,11 +27,11 @@ SELECT {_DAY} AS incident_date, region_txt,
 FROM (SELECT DISTINCT * FROM recent) GROUP BY 1, 2"""
 
 STREAM_ACCURACY_MONITOR = f"""
-WITH {JUDGED}
+WITH {GRADED}
 SELECT date_trunc('week', received_at)::DATE - days_back AS window_start, count(*) AS n,
     count(*) FILTER (correct) AS n_correct, n_correct / n AS accuracy,
     avg(confidence) AS mean_confidence
-FROM (SELECT received_at, correct, confidence, unnest([0, 7, 14, 21]) AS days_back FROM judged)
+FROM (SELECT received_at, correct, confidence, unnest([0, 7, 14, 21]) AS days_back FROM graded)
 GROUP BY 1"""
 
 _IS_UNSEEN = "@ NOT IN (SELECT label FROM model_labels WHERE feature = '@')"

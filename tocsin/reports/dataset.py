@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tocsin.model.classifier import Model, class_probability, score
-from tocsin.operators.boxes import box_stats
+from tocsin.operators.boxes import box_stats, outliers
 from tocsin.operators.cleaning import read_measures
 from tocsin.operators.correlation import correlation_matrix, rank_correlation_matrix
 from tocsin.operators.counting import count_by, most_frequent
 from tocsin.operators.distributions import histogram
 from tocsin.operators.grids import full_grid, wide_grid
-from tocsin.schema import MEASURES, TARGET
+from tocsin.schema import INCIDENT_ID, MEASURES, TARGET
 
 
 def top_attack_types(incidents: DataFrame, k: int = 10) -> DataFrame:
@@ -43,6 +43,12 @@ def wounds_box_by_attack_type(incidents: DataFrame) -> DataFrame:
     return box_stats(read_measures(incidents, ["nwound"]), TARGET, "nwound")
 
 
+def measure_outliers(incidents: DataFrame, measure: str) -> DataFrame:
+    """The single points of such a box plot: rows outside their attack type's fences."""
+    found = outliers(read_measures(incidents, [measure]), TARGET, measure)
+    return found.select(INCIDENT_ID, TARGET, measure, "fence_lo", "fence_hi")
+
+
 def probability_histogram(
     incidents: DataFrame, model: Model, class_index: int = 1, bins: int = 30
 ) -> DataFrame:

@@ -17,3 +17,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key or one sorted group that are left to a single task."""
     return int(spark.conf.get(ROWS_PER_TASK, str(1_000_000)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

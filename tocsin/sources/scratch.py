@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin import settings
 from tocsin.functions.sql_text import quoted
 from tocsin.sources.filesystem import join_path
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not settings.is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tocsin-"))
     return context.getCheckpointDir()

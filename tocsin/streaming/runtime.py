@@ -1,7 +1,7 @@
 """What all streaming jobs share: opening sources, pacing, checkpoints and sinks."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tocsin import settings
 from tocsin.sources.filesystem import Location, join_path
 from tocsin.sources.store import StoredTable
 from tocsin.sources.tables import Source
 
+# The ids that a stream has seen are kept for good, and would outgrow the executors' heaps.
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -109,21 +111,24 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
+) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _STARTING, _state_on_disk(spark):
+    defaults = dict(_ROCKSDB_STATE)
+    if settings.is_local(spark):
+        # Each shuffle partition is a state store, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _unless_set(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=join_path(output, "_checkpoint"))
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session has made its own choice.
-
-    The ids that a stream has seen are kept for good, and would outgrow the executors' heaps.
-    """
-    added = [key for key in _ROCKSDB_STATE if spark.conf.get(key, None) is None]
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the time of a block, except where the session has its own."""
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, _ROCKSDB_STATE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -1,5 +1,7 @@
 """Scoring, publishing and incremental jobs: what they store, and what a rerun does."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -36,8 +38,8 @@ def test_records_in_memory_are_answered_or_flagged(spark, odd_data):
 
 def test_the_export_holds_the_correct_rows_in_plain_columns(spark, odd_data, tmp_path):
     files = write_csv_files(tmp_path / "in", odd_tables()["incident_lines"])
-    output = str(tmp_path / "out")
-    export = scoring.export_correct_predictions(spark, files, odd_data, output, single_file=True)
+    run = partial(scoring.export_correct_predictions, spark, files, odd_data, str(tmp_path / "out"))
+    export = run(input_format="deliveries", single_file=True)
     expected = run_sql(
         odd_data,
         f"""WITH {PARSED_LINES}, records AS ({filled("(FROM parsed_lines WHERE NOT malformed)")}),
@@ -50,10 +52,26 @@ def test_the_export_holds_the_correct_rows_in_plain_columns(spark, odd_data, tmp
     header = set(file.read_text().splitlines()[0].split(","))
     assert header >= {*INCIDENT.names, *SLOTS, "prediction", "probability_0", "probability_3"}
     with pytest.raises(AnalysisException, match="already exists"):
-        scoring.export_correct_predictions(spark, files, odd_data, output)
+        run(input_format="deliveries")
     assert list(tmp_path.glob("out/*.csv")) == [file]
 
 
+def test_the_export_takes_csv_files_of_any_layout(spark, odd_data, tmp_path):
+    incidents = read_table(spark, odd_data, "incidents").replace("", None).drop("incident_id")
+    reordered = incidents.select(sorted(incidents.columns))
+    files, first, second = (str(tmp_path / name) for name in ("files", "first", "second"))
+    write_csv(reordered, files)
+    export = scoring.export_correct_predictions(spark, files, odd_data, first, input_format="csv")
+    assert_same_rows(export, scoring.export_correct_predictions(spark, reordered, odd_data, second))
+    assert scoring.preview(export).count() == scoring.PREVIEW_ROWS
+
+
+def test_scoring_names_the_columns_that_the_input_lacks(spark, odd_data, tmp_path):
+    rows = frame(spark, [incident(1)]).drop("city", "nkill")
+    with pytest.raises(ValueError, match="lacks the feature columns city, nkill"):
+        scoring.batch_predict(spark, rows, odd_data, str(tmp_path))
+
+
 def test_a_rerun_replaces_the_training_reports(spark, small_data, odd_data, tmp_path):
     for data in (small_data, odd_data):
         source = table_location(data, "training_incidents")

@@ -56,6 +56,11 @@ def test_an_export_serves_as_the_input_of_a_job(spark, tmp_path):
     assert_same_rows(read_input(spark, str(tmp_path / "out"), "csv"), rows)
 
 
+def test_whole_numbers_written_as_decimals_keep_their_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("iyear,imonth,iday\n2020.0, 10 ,1.5\n")
+    assert rows_of(csv_files.read_csv(spark, str(tmp_path), INCIDENT)) == [(2020, 10, None)]
+
+
 def test_columns_are_read_by_name_and_inferred_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"nkill,extra,iyear\r\n3,1,2020\r\n4,2,soon\r\n")
     declared = csv_files.read_csv(spark, str(tmp_path), INCIDENT)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.jobs import incremental, publishing, scoring, selection, training
+from tocsin.model.classifier import ModelError
 from tocsin.model.mllib_import import import_mllib_model
 from tocsin.model.storage import save_model
 from tocsin.model.training import SOLVERS, TrainingOptions
@@ -26,6 +27,15 @@ from tocsin.streaming.runtime import Pace, await_all
 
 _ROWS_SHOWN = 40
 
+
+def json_object(text: str) -> dict:
+    """Parse the value of an option that must be a JSON object."""
+    value = json.loads(text)
+    if not isinstance(value, dict):
+        raise ValueError(text)
+    return value
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"required": True, "help": "location of the input"},
     "model": {"required": True, "help": "location of the model"},
@@ -51,7 +61,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "classifier": {"required": True, "help": "location of the LogisticRegressionModel"},
     "scaler": {"required": True, "help": "location of the StandardScalerModel"},
     "indexers": {"required": True, "nargs": "+", "help": "locations of the StringIndexerModels"},
-    "record": {"required": True, "type": json.loads, "help": "the 16 fields as a JSON object"},
+    "record": {"required": True, "type": json_object, "help": "the 16 fields as a JSON object"},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME"},
     "data_dir": {"required": True, "help": "folder that holds the tables"},
     "save": {"help": "store the whole result at this location"},
@@ -69,7 +79,7 @@ def predict_one(spark: SparkSession, record: dict, model: str) -> DataFrame:
 
 
 def export_correct(spark: SparkSession, **arguments: Any) -> DataFrame:
-    """Score CSV files, export the correctly predicted rows as CSV and preview them."""
+    """Score incidents, export the correctly predicted rows as CSV and preview them."""
     return scoring.preview(scoring.export_correct_predictions(spark, **arguments))
 
 
@@ -103,7 +113,7 @@ COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
     "predict": (scoring.batch_predict, f"{_BATCH} model output"),
     "predict-records": (scoring.predict_records, f"{_BATCH} model save"),
     "predict-one": (predict_one, "record model"),
-    "export-correct": (export_correct, "source model output single_file"),
+    "export-correct": (export_correct, f"{_BATCH} model output single_file"),
     "export-csv": (export_csv, "source output single_file"),
     "training-reports": (publishing.publish_training_reports, f"{_BATCH} output"),
     "dataset-reports": (publishing.publish_dataset_reports, f"{_BATCH} model output"),
@@ -158,7 +168,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     job, save = arguments.pop("job"), arguments.pop("save", None)
     spark = SparkSession.builder.appName(f"tocsin {job.__name__}").getOrCreate()
-    outcome = job(spark, **arguments)
+    try:
+        outcome = job(spark, **arguments)
+    except ModelError as error:
+        raise SystemExit(f"tocsin: {error}") from error
     if isinstance(outcome, DataFrame):
         (replace_table(outcome, save) if save else outcome).show(_ROWS_SHOWN, truncate=40)
     elif isinstance(outcome, StreamingQuery):

@@ -20,7 +20,7 @@ from tocsin.model.storage import load_model
 from tocsin.operators.cleaning import project
 from tocsin.operators.validation import validate_records
 from tocsin.schema import FORM_FIELDS, INCIDENT_ID, REQUEST, TARGET
-from tocsin.sources.csv_files import MALFORMED, read_export, read_incident_csv, write_csv
+from tocsin.sources.csv_files import read_export, write_csv
 from tocsin.sources.records import from_records
 from tocsin.sources.store import replace_table
 from tocsin.sources.tables import Source, read_input
@@ -40,15 +40,21 @@ def batch_predict(
 
 
 def export_correct_predictions(
-    spark: SparkSession, source: str, model: str, output: str, *, single_file: bool = False
+    spark: SparkSession,
+    source: Source,
+    model: str,
+    output: str,
+    *,
+    input_format: str = "parquet",
+    single_file: bool = False,
 ) -> DataFrame:
-    """Score a folder of incident CSV files and export the correctly predicted rows as CSV.
+    """Score incident files and export the correctly predicted rows as CSV.
 
-    Malformed lines are left out. Beside the input columns, the export has a plain column for each
-    feature and each class's probability. It fails if ``output`` exists, and is returned as written.
+    Beside the input columns, the export has a plain column for each feature and each class's
+    probability. It fails if ``output`` exists, and is returned as written.
     """
     classifier = load_model(spark, model)
-    records = read_incident_csv(spark, source).where(~F.col(MALFORMED)).drop(MALFORMED)
+    records = read_input(spark, source, input_format)
     flattened = {
         f"probability_{index}": F.get(PROBABILITIES, index)
         for index in range(len(classifier.classes))
@@ -61,7 +67,8 @@ def export_correct_predictions(
 
 def preview(export: DataFrame) -> DataFrame:
     """The first rows of an export, cut down to what a person would check by eye."""
-    return project(export, [INCIDENT_ID, TARGET, PREDICTION, CONFIDENCE], limit=PREVIEW_ROWS)
+    ids = [INCIDENT_ID] if INCIDENT_ID in export.columns else []
+    return project(export, [*ids, TARGET, PREDICTION, CONFIDENCE], limit=PREVIEW_ROWS)
 
 
 def predict_records(

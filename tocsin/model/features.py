@@ -35,6 +35,8 @@ def assemble_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A missing date field and an unreadable or negative measure are 0, and a category is its code.
     """
+    if missing := set(FEATURES) - set(rows.columns):
+        raise ValueError(f"The input lacks the feature columns {', '.join(sorted(missing))}")
     values = [*_numeric_features(), *(f"double({code_column(name)})" for name in CATEGORIES)]
     features = {slot: F.expr(value) for slot, value in zip(SLOTS, values)}
     coded = encode_with_unseen(rows, vocabulary)

@@ -69,7 +69,14 @@ def read_csv(
         location, header=True, enforceSchema=False, multiLine=multiline, inferSchema=schema is None
     )
     declared = [field for field in _typed_fields(schema or []) if field.name in rows.columns]
-    return rows.withColumns({field.name: _converted(field) for field in declared})
+    # Many tools write the whole numbers of a column that has gaps as decimals, such as 2020.0.
+    without_fractions = {
+        field.name: F.regexp_replace(F.trim(quoted(field.name)), r"\.0*\z", "")
+        for field in declared
+        if isinstance(field.dataType, IntegralType)
+    }
+    typed = {field.name: _converted(field) for field in declared}
+    return rows.withColumns(without_fractions).withColumns(typed)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

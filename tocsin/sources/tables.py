@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tocsin.schema import RECEIVED_INCIDENT, TABLES
-from tocsin.sources.csv_files import read_csv
+from tocsin.sources.csv_files import MALFORMED, read_csv, read_incident_csv
 from tocsin.sources.filesystem import join_path
 from tocsin.sources.scratch import spooled
 from tocsin.sources.store import read_stored
@@ -12,8 +12,10 @@ from tocsin.sources.store import read_stored
 # A location, or rows that the caller has opened some other way.
 Source = str | DataFrame
 
-# "csv" allows line breaks inside quotes; "csv-lines" does not, and can split large files.
-INPUT_FORMATS = ("parquet", "csv", "csv-lines")
+# "csv" finds columns by the names in the header and allows line breaks inside quotes.
+# "csv-lines" is the same without such line breaks, so that large files can be split.
+# "deliveries" are CSV files with exactly the incident columns; malformed lines are left out.
+INPUT_FORMATS = ("parquet", "csv", "csv-lines", "deliveries")
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -44,5 +46,8 @@ def read_input(
         return source
     if input_format == "parquet":
         return read_stored(spark, source)
-    rows = read_csv(spark, source, schema, multiline=input_format == "csv")
+    if input_format == "deliveries":
+        rows = read_incident_csv(spark, source).where(f"NOT {MALFORMED}").drop(MALFORMED)
+    else:
+        rows = read_csv(spark, source, schema, multiline=input_format == "csv")
     return spooled(rows) if scanned_often else rows

@@ -78,7 +78,7 @@ def test_a_rerun_replaces_the_training_reports(spark, small_data, odd_data, tmp_
         summary = publishing.publish_training_reports(spark, source, str(tmp_path))
     names = sorted(row.report for row in summary.collect())
     assert names == sorted(path.name for path in tmp_path.iterdir())
-    for name in ("count_by_year", "country_attack_crosstab"):
+    for name in names:
         stored = read_stored(spark, str(tmp_path / name))
         assert_same_rows(stored, getattr(reports, name)(spark, odd_data))
 

@@ -79,6 +79,14 @@ def test_an_exact_half_of_a_percentage_goes_up(any_session):
     assert [tuple(row) for row in shares.collect()] == [("b", 1977, 98.9, 1), ("a", 23, 1.2, 2)]
 
 
+def test_condensed_tables_count_like_their_rows(spark):
+    values = [("a", 1, 2), ("a", 1, 3), ("a", None, 4), (None, None, 5), (None, 1, 6)]
+    rows = local_table(spark, values, "g string, h int, v long")
+    by_g, by_both = counting.condense(rows, [["g"], ["g", "h"]], summed=["v"])
+    assert rows_of(counting.count_and_sum_by(by_g, ["g"], ["v"])) == [(None, 2, 11), ("a", 3, 9)]
+    assert rows_of(counting.count_by(by_both, "h")) == [(None, 2), (1, 3)]
+
+
 @pytest.fixture
 def pair_counts(spark):
     counts = [("a", "p", 1), ("b", "P", 2), ("b", "", 3), (None, "r", 4), ("c", None, 5)]

@@ -48,7 +48,15 @@ def test_grids_are_built_without_cross_joins(spark, plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["predict_records", "confidence_calibration", "class_roc_auc", "feature_ablation"],
+    [
+        "predict_records",
+        "correct_predictions",
+        "confidence_calibration",
+        "class_probabilities",
+        "class_roc_auc",
+        "feature_ablation",
+        "explain_predictions",
+    ],
 )
 def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, plan_of, name):
     session = spark.newSession()

@@ -23,13 +23,3 @@ def sum_of(terms: Sequence[str]) -> str:
         return terms[0]
     half = len(terms) // 2
     return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})"
-
-
-def compiled_apart(expression: str) -> str:
-    """The same value, computed in a generated Java method of its own.
-
-    Spark compiles a whole stage into one method, and the JVM only interprets methods of over 8,000
-    bytes, which makes scoring four times slower. An expression that occurs twice in a projection
-    is moved out of that method, and is still evaluated only once.
-    """
-    return f"greatest({expression}, {expression})"

@@ -2,20 +2,27 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.concurrency import run_concurrently
 from tocsin.model.storage import load_model
-from tocsin.operators.cleaning import clean_incidents
+from tocsin.operators.cleaning import clean_incidents, total_casualties
+from tocsin.operators.counting import condense
 from tocsin.reports import dataset, training
-from tocsin.schema import TOTAL_CASUALTIES
+from tocsin.schema import MEASURES, TARGET, TOTAL_CASUALTIES
 from tocsin.sources.filesystem import join_path
 from tocsin.sources.store import replace_table
 from tocsin.sources.tables import Source, read_input
 
-# How to build a report, and the column whose sum serves as its control total.
-Report = tuple[Callable[[DataFrame], DataFrame], str]
+
+class _Report(NamedTuple):
+    """How to build a report, from which rows, and the column whose sum is its control total."""
+
+    build: Callable[[DataFrame], DataFrame]
+    rows: DataFrame
+    control: str = "n"
 
 
 def publish_clean_table(
@@ -30,25 +37,36 @@ def publish_training_reports(
 ) -> DataFrame:
     """Clean the training incidents and store their ten reports, each as ``output/<report>``.
 
-    Returns each stored table's row count and control total.
+    The input is scanned once. Returns each stored table's row count and control total.
     """
+    by_date, by_place, by_toll = condense(
+        clean_incidents(read_input(spark, source, input_format)),
+        [
+            ["iyear", "imonth"],
+            ["region_txt", "country_txt", TARGET],
+            [TARGET, "weaptype1_txt", TOTAL_CASUALTIES],
+        ],
+        summed=["nkill", "nwound"],
+    )
     reports = {
-        "count_by_year": (training.count_by_year, "n"),
-        "count_by_month": (training.count_by_month, "n"),
-        "top_countries": (training.top_countries, "n"),
-        "top_weapons": (training.top_weapons, "n"),
-        "attack_type_share": (training.attack_type_share, "n"),
-        "country_attack_crosstab": (training.country_attack_crosstab, "n"),
-        "top_attack_types_by_casualties": (
-            training.top_attack_types_by_casualties,
-            TOTAL_CASUALTIES,
+        "count_by_year": _Report(training.count_by_year, by_date),
+        "count_by_month": _Report(training.count_by_month, by_date),
+        "top_countries": _Report(training.top_countries, by_place),
+        "top_weapons": _Report(training.top_weapons, by_toll),
+        "attack_type_share": _Report(training.attack_type_share, by_place),
+        "country_attack_crosstab": _Report(training.country_attack_crosstab, by_place),
+        "top_attack_types_by_casualties": _Report(
+            training.top_attack_types_by_casualties, total_casualties(by_place), TOTAL_CASUALTIES
+        ),
+        "casualties_by_region": _Report(training.casualties_by_region, by_place, "nkill"),
+        "casualty_box_by_attack_type": _Report(
+            training.casualty_box_by_attack_type, by_toll, "n_outliers"
+        ),
+        "casualty_density_by_weapon": _Report(
+            training.casualty_density_by_weapon, by_toll, "density"
         ),
-        "casualties_by_region": (training.casualties_by_region, "nkill"),
-        "casualty_box_by_attack_type": (training.casualty_box_by_attack_type, "n_outliers"),
-        "casualty_density_by_weapon": (training.casualty_density_by_weapon, "density"),
     }
-    incidents = read_input(spark, source, input_format, scanned_often=True)
-    return _publish(clean_incidents(incidents), reports, output)
+    return _publish(spark, reports, output)
 
 
 def publish_dataset_reports(
@@ -56,26 +74,33 @@ def publish_dataset_reports(
 ) -> DataFrame:
     """Store the six reports on a data set and its scores, each as ``output/<report>``.
 
-    Returns each stored table's row count and control total.
+    The input is scanned twice: for its values and for its scores. Returns each stored table's row
+    count and control total.
     """
     histogram = partial(dataset.probability_histogram, model=load_model(spark, model))
+    incidents = read_input(spark, source, input_format)
+    by_region, by_toll = condense(incidents, [["region_txt", TARGET], [TARGET, *MEASURES]])
     reports = {
-        "top_attack_types": (dataset.top_attack_types, "n"),
-        "region_attack_pivot": (dataset.region_attack_pivot, "n"),
-        "casualty_correlation": (dataset.casualty_correlation, "corr"),
-        "deaths_box_by_attack_type": (dataset.deaths_box_by_attack_type, "n_outliers"),
-        "wounds_box_by_attack_type": (dataset.wounds_box_by_attack_type, "n_outliers"),
-        "probability_histogram": (histogram, "n"),
+        "top_attack_types": _Report(dataset.top_attack_types, by_region),
+        "region_attack_pivot": _Report(dataset.region_attack_pivot, by_region),
+        "casualty_correlation": _Report(dataset.casualty_correlation, by_toll, "corr"),
+        "deaths_box_by_attack_type": _Report(
+            dataset.deaths_box_by_attack_type, by_toll, "n_outliers"
+        ),
+        "wounds_box_by_attack_type": _Report(
+            dataset.wounds_box_by_attack_type, by_toll, "n_outliers"
+        ),
+        "probability_histogram": _Report(histogram, incidents),
     }
-    return _publish(read_input(spark, source, input_format, scanned_often=True), reports, output)
+    return _publish(spark, reports, output)
 
 
-def _publish(incidents: DataFrame, reports: Mapping[str, Report], output: str) -> DataFrame:
+def _publish(spark: SparkSession, reports: Mapping[str, _Report], output: str) -> DataFrame:
     def publish(name: str) -> DataFrame:
-        build, control = reports[name]
-        return replace_table(build(incidents), join_path(output, name)).selectExpr(
+        build, rows, control = reports[name]
+        return replace_table(build(rows), join_path(output, name)).selectExpr(
             f"'{name}' AS report", "count(*) AS n_rows", f"nvl(sum(double({control})), 0D) AS total"
         )
 
     actions = [partial(publish, name) for name in reports]
-    return reduce(DataFrame.union, run_concurrently(incidents.sparkSession, actions))
+    return reduce(DataFrame.union, run_concurrently(spark, actions))

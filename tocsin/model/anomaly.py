@@ -13,8 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation_hints import compiled_apart
 from tocsin.functions.parsing import measure_or_zero_sql
-from tocsin.functions.sql_text import compiled_apart
 from tocsin.model.classifier import ModelError, index_of_largest
 from tocsin.model.storage import current_folder, read_piece, save_tables
 from tocsin.operators.counting import count_by

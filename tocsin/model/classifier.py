@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.sql_text import compiled_apart, double, sum_of
+from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
+from tocsin.functions.sql_text import double, sum_of
 from tocsin.model.features import SLOTS, assemble_features
 from tocsin.model.vocabulary import Vocabulary
 from tocsin.schema import FEATURES
@@ -85,10 +86,8 @@ def score_features(features: DataFrame, model: Model) -> DataFrame:
     # Measured from the largest margin, no exponential can overflow.
     odds = [f"exp(get({MARGINS}, {index}) - _largest)" for index in range(len(model.classes))]
     shares = ", ".join(compiled_apart(f"{odd} / _total") for odd in odds)
-    # As a generator's output the margins are computed once, however many filters follow.
     return (
-        features.selectExpr("*", f"array({margins}) AS _margins")
-        .withColumn(MARGINS, F.expr("explode(array(_margins))"))
+        with_settled_column(features, MARGINS, f"array({margins})")
         .selectExpr("*", f"array_max({MARGINS}) AS _largest")
         .selectExpr("*", f"{compiled_apart(sum_of(odds))} AS _total")
         .withColumn(PREDICTION, index_of_largest(MARGINS))
@@ -99,7 +98,7 @@ def score_features(features: DataFrame, model: Model) -> DataFrame:
                 PROBABILITIES: F.expr(f"array({shares})"),
             }
         )
-        .drop("_margins", "_largest", "_total")
+        .drop("_largest", "_total")
     )
 
 
@@ -108,15 +107,14 @@ def index_of_largest(array: str) -> Column:
     return F.expr(f"int(array_position({array}, array_max({array})) - 1)")
 
 
-def decode_prediction(classes: Sequence[str], index: str = PREDICTION) -> Column:
+def decode_prediction(classes: Sequence[str], index: Column | str = PREDICTION) -> Column:
     """The name of the class whose index a column holds."""
     return F.get(F.lit(list(classes)), index)
 
 
-def class_probability(class_index: int | str) -> Column:
-    """A scored row's probability of one class, given as a number or as a column name."""
-    probability = f"get({PROBABILITIES}, {class_index})"
-    return F.expr(f"IF({probability} < {double(_NEGLIGIBLE_PROBABILITY)}, 0D, {probability})")
+def class_probability(class_index: int) -> Column:
+    """A scored row's probability of one class."""
+    return _unless_negligible(f"get({PROBABILITIES}, {class_index})")
 
 
 def per_class(scored: DataFrame, model: Model, *kept: str) -> DataFrame:
@@ -130,16 +128,21 @@ def per_class(scored: DataFrame, model: Model, *kept: str) -> DataFrame:
         f" get({MARGINS}, {other}) > margin))"
         for other in range(len(model.classes))
     ]
+    probability = f"exp(margin - array_max({MARGINS})) * {CONFIDENCE}"
     return scored.selectExpr("*", f"posexplode({MARGINS}) AS (class_index, margin)").select(
         *kept,
         "class_index",
         decode_prediction(model.classes, "class_index").alias("label"),
         "margin",
-        class_probability("class_index").alias("probability"),
+        _unless_negligible(probability).alias("probability"),
         F.expr(f"1 + {compiled_apart(sum_of(ahead))} AS rank"),
     )
 
 
+def _unless_negligible(probability: str) -> Column:
+    return F.expr(f"IF({probability} < {double(_NEGLIGIBLE_PROBABILITY)}, 0D, {probability})")
+
+
 def _margin(intercept: float, coefficients: Sequence[float]) -> str:
     products = (f"{double(weight)} * {slot}" for weight, slot in zip(coefficients, SLOTS))
     return " + ".join([double(intercept), *products])

@@ -5,59 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.sql_text import compiled_apart, double
+from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
+from tocsin.functions.sql_text import double
 from tocsin.model.classifier import (
     MARGINS,
     PREDICTED,
     PREDICTION,
     Model,
+    decode_prediction,
     index_of_largest,
+    score,
     score_features,
 )
+from tocsin.model.evaluation import IS_CORRECT
 from tocsin.model.features import SLOTS, assemble_features
 from tocsin.operators.counting import sum_by
 from tocsin.schema import FEATURES, TARGET
 from tocsin.sources.scratch import spooled
 
+_MEANS = [f"nvl(avg({slot}), 0D)" for slot in SLOTS]
+
 
 def feature_ablation(labelled: DataFrame, model: Model) -> DataFrame:
     """Hold each feature in turn at its mean, and count how predictions and accuracy change.
 
     Margins are linear in the features, so each variant is a shift of the margins that are already
-    there: all sixteen come out of one scoring pass.
+    there. It is worked out only where the shift could be large enough to undo the winner's lead.
     """
-    actual = F.array_position(F.lit(list(model.classes)), F.col(TARGET)) - 1
-    features = spooled(
-        assemble_features(labelled, model.vocabulary).select(actual.alias("actual"), *SLOTS)
-    )
+    scored = score(labelled, model)
+    [(n, n_correct, *means)] = scored.selectExpr(
+        "count(*)", f"count_if({IS_CORRECT})", *_MEANS
+    ).collect()
+    weights = model.unscaled_coefficients()
+    spans = _array([max(of_slot) - min(of_slot) for of_slot in zip(*weights)])
     shifted = ", ".join(
-        compiled_apart(f"get({MARGINS}, {index}) - excess * get({_array(weights)}, slot)")
-        for index, weights in enumerate(model.unscaled_coefficients())
+        compiled_apart(f"get({MARGINS}, {index}) - excess * get({_array(of_class)}, slot)")
+        for index, of_class in enumerate(weights)
     )
-    figures = ["n", "n_changed", "n_correct", "n_correct_before"]
-    outcomes = (
-        score_features(features, model)
-        .selectExpr("*", f"posexplode(array({', '.join(_excesses(features))})) AS (slot, excess)")
-        .selectExpr("slot", "actual", PREDICTION, f"array({shifted}) AS shifted")
-        .withColumn("ablated", index_of_largest("shifted"))
-        .groupBy("slot")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"count_if(ablated <> {PREDICTION}) AS n_changed"),
-            F.expr("count_if(ablated = actual) AS n_correct"),
-            F.expr(f"count_if({PREDICTION} = actual) AS n_correct_before"),
+    effects = (
+        _with_runner_up(scored, model)
+        .selectExpr("*", f"posexplode(array({', '.join(_excesses(means))})) AS (slot, excess)")
+        .where(f"abs(excess) * get({spans}, slot) >= 0.99D * lead")
+        .selectExpr("slot", TARGET, PREDICTED, f"array({shifted}) AS shifted")
+        .withColumn("ablated", decode_prediction(model.classes, index_of_largest("shifted")))
+        .selectExpr(
+            "slot",
+            f"int(ablated <> {PREDICTED}) AS n_changed",
+            f"int(ablated = {TARGET}) - int({IS_CORRECT}) AS gain",
         )
     )
-    no_rows = labelled.sparkSession.range(0, len(SLOTS), 1, 1).selectExpr(
-        "int(id) AS slot", *(f"0L AS {name}" for name in figures)
-    )
-    return sum_by(outcomes.unionByName(no_rows), ["slot"], figures).select(
+    no_effect = labelled.sparkSession.range(0, len(SLOTS), 1, 1).selectExpr("int(id)", "0", "0")
+    return sum_by(effects.union(no_effect), ["slot"], ["n_changed", "gain"]).select(
         "slot",
         F.get(F.lit(list(FEATURES)), "slot").alias("feature"),
-        "n",
+        F.expr(f"{n}L AS n"),
         "n_changed",
-        F.expr("try_divide(n_correct, n) AS accuracy"),
-        F.expr("try_divide(n_correct_before, n) AS base_accuracy"),
+        F.expr(f"try_divide({n_correct}L + gain, {n}L) AS accuracy"),
+        F.expr(f"try_divide({n_correct}L, {n}L) AS base_accuracy"),
     )
 
 
@@ -70,34 +74,39 @@ def explain_predictions(rows: DataFrame, model: Model, key: str) -> DataFrame:
     """
     assembled = assemble_features(rows, model.vocabulary)
     features = spooled(assembled.select(key, *SLOTS).dropDuplicates([key]))
-    rivals = ", ".join(
-        f"IF({PREDICTION} = {index}, NULL, get({MARGINS}, {index}))"
-        for index in range(len(model.classes))
-    )
+    [means] = features.selectExpr(*_MEANS).collect()
     weights_by_slot = map(_array, zip(*model.unscaled_coefficients()))
     parts = ", ".join(
         compiled_apart(f"(get({weights}, {PREDICTION}) - get({weights}, runner_up)) * ({excess})")
-        for weights, excess in zip(weights_by_slot, _excesses(features))
+        for weights, excess in zip(weights_by_slot, _excesses(means))
     )
     return (
-        score_features(features, model)
-        .selectExpr("*", f"array({rivals}) AS rivals")
-        .withColumn("runner_up", index_of_largest("rivals"))
+        _with_runner_up(score_features(features, model), model)
         .selectExpr("*", f"array({parts}) AS parts")
         .select(
             key,
             PREDICTED,
-            F.get(F.lit(list(model.classes)), "runner_up").alias("runner_up_label"),
-            F.expr(f"array_max({MARGINS}) - array_max(rivals) AS lead"),
+            decode_prediction(model.classes, "runner_up").alias("runner_up_label"),
+            "lead",
             F.get(F.lit(list(FEATURES)), index_of_largest("parts")).alias("top_feature"),
             F.expr("array_max(parts) AS top_contribution"),
         )
     )
 
 
-def _excesses(features: DataFrame) -> list[str]:
-    """Per slot, the expression for how far a row lies above the mean of all rows."""
-    (means,) = features.selectExpr(*(f"nvl(avg({slot}), 0D)" for slot in SLOTS)).collect()
+def _with_runner_up(scored: DataFrame, model: Model) -> DataFrame:
+    """Add the second best class, ``runner_up``, and the winner's ``lead`` over it."""
+    rivals = ", ".join(
+        f"IF({PREDICTION} = {index}, NULL, get({MARGINS}, {index}))"
+        for index in range(len(model.classes))
+    )
+    contested = scored.selectExpr("*", f"array({rivals}) AS rivals")
+    leading = with_settled_column(contested, "lead", f"array_max({MARGINS}) - array_max(rivals)")
+    return leading.withColumn("runner_up", index_of_largest("rivals"))
+
+
+def _excesses(means: Sequence[float]) -> list[str]:
+    """Per slot, the expression for how far a row lies above the mean."""
     return [f"{slot} - {double(mean)}" for slot, mean in zip(SLOTS, means)]
 
 

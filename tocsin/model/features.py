@@ -13,8 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation_hints import compiled_apart
 from tocsin.functions.parsing import measure_or_zero_sql
-from tocsin.functions.sql_text import compiled_apart, double
+from tocsin.functions.sql_text import double
 from tocsin.model.vocabulary import Vocabulary, code_column, encode_with_unseen
 from tocsin.schema import CATEGORIES, DATE_FIELDS, FEATURES, MEASURES
 

@@ -7,6 +7,8 @@ those counts, so no task ever gathers a group's values, as ``percentile`` would.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.sql_text import quoted
+from tocsin.operators.counting import row_count
 from tocsin.operators.lookup import lookup
 from tocsin.operators.ranking import BEFORE, running_total
 from tocsin.sources.scratch import Measured, measured
@@ -18,9 +20,9 @@ _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def value_counts(rows: DataFrame, key: str, value: str) -> Measured:
     """``key``, ``value`` and their count ``n``, leaving out rows in which either is null."""
-    present = rows.select(key, F.col(value).cast("double").alias("value"))
+    groups = rows.groupBy(key, F.col(value).cast("double").alias("value"))
     # Filtering the counts instead of the rows keeps the value from being computed twice.
-    counts = present.groupBy(key, "value").agg(F.count("value").alias("n"))
+    counts = groups.agg(row_count(rows, f"{quoted(value)} IS NOT NULL"))
     return measured(counts.where(F.isnotnull(key)).where("n > 0"))
 
 

@@ -20,7 +20,7 @@ from tocsin.sources.scratch import checkpointed, measured
 def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The count and centred second moments of each pair of numeric columns, in one pass.
 
-    The result has a fixed number of rows, so it also serves as the state of a stream. A moment is
+    The result has a fixed number of rows, so it can be the state of a stream. A moment is
     exactly 0 for a constant column, whatever error the merging of partial sums has left.
     """
     return (
@@ -57,8 +57,18 @@ def matrix_from_moments(moments: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every pair of columns."""
-    return matrix_from_moments(pair_moments(rows, columns), columns)
+    """Pearson's correlation of every pair of columns.
+
+    Counts repeat heavily, so rows are reduced to distinct combinations before pairs are formed.
+    """
+    pairs = _pairs(count_by(rows, *columns), columns, "n")
+    means = pairs.groupBy("pair").agg(
+        F.expr("sum(n * x) / sum(n) AS mean_x"), F.expr("sum(n * y) / sum(n) AS mean_y")
+    )
+    centred = _with_pair_figures(pairs, means).selectExpr(
+        "pair", "n", "x - mean_x AS centred_x", "y - mean_y AS centred_y"
+    )
+    return matrix_from_moments(_weighted_moments(centred), columns)
 
 
 def rank_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,21 +82,31 @@ def rank_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFram
     by_axis = joint.unpivot(["pair", "n"], ["x", "y"], "axis", "value")
     margins = measured(sum_by(by_axis, ["pair", "axis", "value"], ["n"]))
     placed = running_total(margins, ["value"], F.col("n"), by=["pair", "axis"])
-    # One row per pair of columns, whatever the input holds.
-    sizes = F.broadcast(joint.groupBy("pair").agg(F.sum("n").alias("size")))
-    centred_ranks = placed.join(sizes, "pair").withColumn(
-        "rank", F.expr(f"{BEFORE} + (n - size) / 2")
-    )
+    sizes = joint.groupBy("pair").agg(F.sum("n").alias("size"))
+    ranks = _with_pair_figures(placed, sizes).selectExpr("*", f"{BEFORE} + (n - size) / 2 AS rank")
     for axis in ("x", "y"):
-        ranks = centred_ranks.where(F.col("axis") == axis).selectExpr(
-            "pair", f"value AS {axis}", f"rank AS rank_{axis}"
+        own_ranks = ranks.where(F.col("axis") == axis).selectExpr(
+            "pair", f"value AS {axis}", f"rank AS centred_{axis}"
         )
-        joint = lookup(joint, ranks, ["pair", axis], max_bytes=margins.n_bytes)
-    moments = joint.groupBy("pair").agg(
+        joint = lookup(joint, own_ranks, ["pair", axis], max_bytes=margins.n_bytes)
+    return matrix_from_moments(_weighted_moments(joint), columns)
+
+
+def _with_pair_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join a table that has one row per pair of columns, however large the input is."""
+    return rows.join(F.broadcast(figures), "pair")
+
+
+def _weighted_moments(centred: DataFrame) -> DataFrame:
+    def squares(value: str) -> str:
+        return f"IF(min({value}) < max({value}), sum(n * {value} * {value}), 0D)"
+
+    return centred.groupBy("pair").agg(
         F.expr("sum(n) AS n"),
-        *(F.expr(f"sum(n * rank_{a} * rank_{b}) AS {a}{b}") for a, b in ("xy", "xx", "yy")),
+        F.expr("sum(n * centred_x * centred_y) AS xy"),
+        F.expr(f"{squares('centred_x')} AS xx"),
+        F.expr(f"{squares('centred_y')} AS yy"),
     )
-    return matrix_from_moments(moments, columns)
 
 
 def _pairs(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:

@@ -10,12 +10,45 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.lookup import lookup
 from tocsin.operators.ranking import RANK, ranked, top_k, top_k_per_group
-from tocsin.sources.scratch import measured
+from tocsin.sources.scratch import checkpointed, measured
+
+# In a condensed table, the number of rows that a row stands for.
+WEIGHT = "_rows"
+
+
+def condense(
+    rows: DataFrame, groupings: Sequence[Sequence[str]], summed: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Scan once, and keep for each grouping its distinct combinations with the ``summed`` columns.
+
+    Whatever counts through :func:`count_by` gives the same result on such a table as on the rows
+    themselves, so many reports can share the scan.
+    """
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    is_grouped = F.array(*(F.grouping(key) == 0 for key in keys)).alias("_is_grouped")
+    groups = checkpointed(
+        rows.groupingSets(groupings, *keys).agg(
+            is_grouped, F.count("*").alias(WEIGHT), *_sums(summed)
+        )
+    )
+
+    def part(grouping: Sequence[str]) -> DataFrame:
+        own = F.col("_is_grouped") == F.lit([key in grouping for key in keys])
+        return groups.where(own).select(*grouping, *summed, WEIGHT)
+
+    return [part(grouping) for grouping in groupings]
+
+
+def row_count(rows: DataFrame, condition: str = "true") -> Column:
+    """The aggregate ``n``: how many original rows of a group meet a SQL condition."""
+    if WEIGHT in rows.columns:
+        return F.expr(f"sum(IF({condition}, {WEIGHT}, 0L)) AS n")
+    return F.expr(f"count_if({condition}) AS n")
 
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The row count ``n`` of each combination of keys. Null is a group."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    return rows.groupBy(*keys).agg(row_count(rows))
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -25,7 +58,7 @@ def sum_by(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataF
 
 def count_and_sum_by(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The row count ``n`` and the sums of ``values`` per group."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"), *_sums(values))
+    return rows.groupBy(*keys).agg(row_count(rows), *_sums(values))
 
 
 def largest_first(value: str, key: str) -> list[Column]:

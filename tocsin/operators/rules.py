@@ -24,11 +24,10 @@ def match_rules(incidents: DataFrame, rules: DataFrame) -> DataFrame:
     keys = ["_shape", *tested]
     shaped = rules.withColumn("_shape", F.expr(shape))
     floors = shaped.groupBy("_shape").agg(F.expr("min(nvl(min_casualties, double('-inf')))"))
-    floor_of = dict(floors.collect())
     # Most incidents have too few casualties for any rule of a shape, and skip its lookup.
-    floor = F.get(F.lit(list(floor_of.values())).cast("array<double>"), "_place")
-    shapes = F.posexplode(F.lit(list(floor_of)).cast("array<int>")).alias("_place", "_shape")
-    probes = incidents.select("*", shapes).where(F.col(TOTAL_CASUALTIES) >= floor).drop("_place")
+    in_reach = [F.when(F.col(TOTAL_CASUALTIES) >= floor, used) for used, floor in floors.collect()]
+    shapes = F.explode(F.array(*in_reach).cast("array<int>"))
+    probes = incidents.withColumn("_shape", shapes).where("_shape IS NOT NULL")
     demands = shaped.withColumns(tested).select(*keys, "rule_id", "min_casualties")
     return (
         lookup(probes.withColumns(tested), demands, keys)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
 from tocsin.functions.parsing import whole_number_sql
-from tocsin.functions.sql_text import compiled_apart
 from tocsin.schema import DATE_FIELDS, FORM_FIELDS, MEASURES
 
 _NUMBER_OF = {name: f"_number_{name}" for name in DATE_FIELDS + MEASURES}
@@ -22,23 +22,13 @@ def validate_records(records: DataFrame, *, parse: bool = False) -> DataFrame:
         f"{compiled_apart(whole_number_sql(name, padded=True))} AS {number}"
         for name, number in _NUMBER_OF.items()
     )
-    findings = f"concat_ws(',', {', '.join(map(_finding, FORM_FIELDS))})"
-    # As a generator's output the findings are computed once, however many filters follow.
-    checked = (
-        records.selectExpr("*", *numbers)
-        .selectExpr("*", f"{compiled_apart(findings)} AS _findings")
-        .selectExpr("*", "explode(array(_findings)) AS _errors")
-        .withColumns(
-            {
-                "valid": F.expr("_errors = ''"),
-                "n_errors": F.expr("IF(_errors = '', 0, regexp_count(_errors, ':'))"),
-                "errors": F.expr("_errors"),
-            }
-        )
-    )
+    findings = compiled_apart(f"concat_ws(',', {', '.join(map(_finding, FORM_FIELDS))})")
+    checked = with_settled_column(records.selectExpr("*", *numbers), "errors", findings)
+    outputs = {"valid": "errors = ''", "n_errors": "IF(errors = '', 0, regexp_count(errors, ':'))"}
     if parse:
-        checked = checked.withColumns({name: F.expr(number) for name, number in _NUMBER_OF.items()})
-    return checked.drop("_findings", "_errors", *_NUMBER_OF.values())
+        outputs |= _NUMBER_OF
+    columns = {name: F.expr(expression) for name, expression in outputs.items()}
+    return checked.withColumns(columns).drop(*_NUMBER_OF.values())
 
 
 def _finding(name: str) -> str:

@@ -1,8 +1,11 @@
-"""Size bounds that choose between plans, read from the Spark session's configuration.
+"""What the library reads from the Spark session's configuration.
 
-No bound changes a result: beyond it an operator takes a plan that spreads the work further.
+No size bound changes a result: beyond it an operator takes a plan that spreads the work further.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tocsin.broadcastBytes"
@@ -22,3 +25,16 @@ def rows_per_task(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the time of a block, except where the session has its own."""
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

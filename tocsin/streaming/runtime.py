@@ -1,8 +1,7 @@
 """What all streaming jobs share: opening sources, pacing, checkpoints and sinks."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -119,18 +118,5 @@ def _start(
     if settings.is_local(spark):
         # Each shuffle partition is a state store, and one machine gains nothing from 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING, _unless_set(spark, defaults):
+    with _STARTING, settings.unless_set(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=join_path(output, "_checkpoint"))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the time of a block, except where the session has its own."""
-    added = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

@@ -28,7 +28,7 @@ HEADER = ",".join(INCIDENT.names)
 START = datetime.datetime(2024, 1, 1)
 
 # The last two come in a different order by code point than by UTF-16 unit.
-_TEXTS = ["a", "b", "A", "a ", "", " ", "Unknown", "\xe9", "é", 'x,"y"', "ﬁ", "\U0001f525"]
+_TEXTS = ["a", "b", "A", "a ", "", " ", "Unknown", "é", "e\u0301", 'x,"y"', "ﬁ", "\U0001f525"]
 _LABELS = ["raid", "blast", "hoax", "Unknown", "Raid", "", "novel"]
 _COUNTS = ["0", "1", "2", "7", "03", "2.5", ".5", "5.", "0.25", "40", "1000000"]
 _ODD_COUNTS = ["", "+3", "3e0", "-9", "-0", "12+", "1,200", "1.2.3", ".", "NaN", "Infinity", "1d"]
@@ -141,6 +141,25 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """Odd incidents whose type follows from the weapon. Some are entered again as ``-id``."""
+    draw = random.Random(3)
+
+    def labelled(number: int) -> dict:
+        weapon, label = draw.choice([("gun", "raid")] * 4 + [(None, "blast")] * 2 + [("", "")])
+        label = draw.choice([label] * 19 + [None])
+        return _odd_incident(draw, number) | {"weaptype1_txt": weapon, TARGET: label}
+
+    def table(first_id: int) -> list[dict]:
+        rows = [labelled(number) for number in range(first_id, first_id + 500)]
+        return rows + [row | {"incident_id": -row["incident_id"]} for row in rows[:50]]
+
+    return model_tables() | {
+        "training_incidents": table(1),
+        "incidents": _with_copies(draw, table(1000)),
+    }
+
+
 def _pool(name: str) -> list[str]:
     return _LABELS if name == TARGET else _TEXTS
 

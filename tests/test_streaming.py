@@ -13,7 +13,7 @@ from tocsin.model.storage import load_model
 from tocsin.plans import reports_sql, streams, streams_sql
 from tocsin.plans.common_sql import PARSED_LINES, VALIDATED
 from tocsin.schema import TABLES
-from tocsin.sources.store import read_stored
+from tocsin.sources.store import read_stored, replace_table
 from tocsin.sources.tables import read_table, table_location
 from tocsin.streaming import alerts, ingest, learning, monitors, predictions, totals
 from tocsin.streaming.runtime import Pace, await_all
@@ -237,6 +237,12 @@ def test_the_stream_learns_a_new_pattern_only_after_scoring_it(spark, feed, odd_
     assert sorted(load_model(spark, str(feed.output / "model")).classes) == ["deadly", "quiet"]
 
 
+def test_a_versioned_table_is_refused_as_a_source(spark, feed):
+    replace_table(frame(spark, [incident(1)]), str(feed.inbox))
+    with pytest.raises(ValueError, match="versioned table"):
+        feed.run(totals.stream_daily_casualties)
+
+
 def test_a_running_stream_keeps_state_on_disk_and_leaves_the_session_as_it_was(spark, feed):
     feed.deliver([incident(1)])
     inbox, output = str(feed.inbox), str(feed.output)

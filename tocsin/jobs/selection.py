@@ -1,14 +1,17 @@
 """Choosing and checking models: cross-validation, backtests and promotion."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.jobs.training import read_labelled
 from tocsin.model.classifier import PREDICTED, Model, score
-from tocsin.model.family import predict_features, predict_with_family
+from tocsin.model.evaluation import accuracy
+from tocsin.model.family import ModelFamily, predict_features, predict_with_family
 from tocsin.model.features import assemble_features
 from tocsin.model.storage import load_model, save_model
 from tocsin.model.training import TrainingOptions, TrainingSet, fit_classifier
@@ -42,26 +45,29 @@ def cross_validate_penalty(
     rows = with_fold(read_labelled(spark, source, input_format), n_folds)
     copies = rows.withColumn(MODEL_NO, F.expr(f"explode(sequence(0, {n_folds - 1}))"))
     training_set = TrainingSet.prepare(copies.where(f"{MODEL_NO} <> fold"))
-
+    trials = list(product(penalties, range(n_folds)))
+    families = dict(zip(penalties, training_set.fit_penalties(penalties)))
+    models = {
+        number: families[penalty].models[fold]
+        for number, (penalty, fold) in enumerate(trials)
+        if fold in families[penalty].models
+    }
+
+    # A row is coded once, by the vocabularies that have not seen it, and tried with every penalty.
     held_out = assemble_features(rows.withColumn(MODEL_NO, F.col("fold")), training_set.vocabulary)
-    for at, family in enumerate(training_set.fit_penalties(penalties)):
-        held_out = predict_features(held_out, family, f"predicted_{at}")
-    hits = [F.expr(f"count_if(predicted_{at} = {TARGET})") for at in range(len(penalties))]
-    n_test = [0] * n_folds
-    n_correct = {penalty: [0] * n_folds for penalty in penalties}
-    for fold, n_rows, *n_hits in held_out.groupBy("fold").agg(F.count("*"), *hits).collect():
-        n_test[fold] = n_rows
-        for penalty, count in zip(penalties, n_hits):
-            n_correct[penalty][fold] = count
-
-    chosen = max(penalties, key=lambda penalty: (sum(n_correct[penalty]), penalty))
+    own_trials = F.expr(f"explode(sequence(fold, {len(trials) - 1}, {n_folds}))")
+    predicted = predict_features(
+        held_out.withColumn(MODEL_NO, own_trials), ModelFamily(training_set.vocabulary, models)
+    )
+    n_test, n_correct = Counter(), Counter()
+    for number, n, n_hits, _ in accuracy(predicted, MODEL_NO).collect():
+        penalty, fold = trials[number]
+        n_test[fold], n_correct[penalty, fold] = n, n_hits
+
+    _, chosen = max((sum(n_correct[p, fold] for fold in range(n_folds)), p) for p in penalties)
     scores = local_table(
         spark,
-        [
-            (penalty, fold, sum(n_test), n_test[fold], n_correct[penalty][fold])
-            for penalty in penalties
-            for fold in range(n_folds)
-        ],
+        [(p, fold, n_test.total(), n_test[fold], n_correct[p, fold]) for p, fold in trials],
         "penalty double, fold int, n_labelled bigint, n_test bigint, n_correct bigint",
     ).withColumns(
         {"accuracy": F.try_divide("n_correct", "n_test"), "chosen": F.col("penalty") == chosen}

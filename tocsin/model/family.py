@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
+from tocsin.functions.sql_text import sum_of
 from tocsin.model.classifier import MARGINS, PREDICTED, Model, index_of_largest
 from tocsin.model.features import SLOTS, assemble_features
 from tocsin.model.vocabulary import MODEL_NO, Vocabulary
@@ -16,7 +18,8 @@ from tocsin.sources.records import local_table
 # The weights of all models are held in memory, so a larger family is refused.
 MAX_MODELS = 10_000
 
-_TERMS = ("intercept", *SLOTS)
+# What the weights of a class are multiplied by.
+_TERMS = ("1D", *SLOTS)
 
 
 @dataclass(frozen=True)
@@ -35,28 +38,28 @@ def predict_with_family(rows: DataFrame, family: ModelFamily) -> DataFrame:
     return predict_features(assemble_features(rows, family.vocabulary), family).drop(*SLOTS)
 
 
-def predict_features(features: DataFrame, family: ModelFamily, name: str = PREDICTED) -> DataFrame:
-    """Like :func:`predict_with_family`, for assembled features and into the column ``name``."""
-    entries = [
-        (model_no, list(model.classes), _terms_per_class(model))
-        for model_no, model in family.models.items()
-    ]
-    term_types = ", ".join(f"{term}: double" for term in _TERMS)
-    weights = local_table(
-        features.sparkSession,
-        entries,
-        f"{MODEL_NO} int, _classes array<string>, _weights array<struct<{term_types}>>",
+def predict_features(features: DataFrame, family: ModelFamily) -> DataFrame:
+    """Like :func:`predict_with_family`, for rows whose features are assembled."""
+    entries = [(number, m.classes, _flat_weights(m)) for number, m in family.models.items()]
+    schema = f"{MODEL_NO} int, _classes array<string>, _weights array<double>"
+    table = local_table(features.sparkSession, entries, schema)
+    n_weights = [len(weights) for _, _, weights in entries]
+    n_bytes = 8 * sum(n_weights) + family.vocabulary.n_bytes[TARGET]
+
+    # A model with fewer classes than the largest gets null margins for the rest, which never win.
+    margins = ", ".join(
+        compiled_apart(sum_of([f"get(_weights, {at}) * {x}" for at, x in enumerate(_TERMS, first)]))
+        for first in range(0, max(n_weights), len(_TERMS))
     )
-    n_classes = sum(len(model.classes) for model in family.models.values())
-    n_bytes = 8 * len(_TERMS) * n_classes + family.vocabulary.n_bytes[TARGET]
-    margin = " + ".join(["class.intercept", *(f"class.{slot} * {slot}" for slot in SLOTS)])
+    weighted = lookup(features, table, [MODEL_NO], max_bytes=n_bytes)
     return (
-        lookup(features, weights, [MODEL_NO], max_bytes=n_bytes)
-        .withColumn(MARGINS, F.expr(f"transform(_weights, class -> {margin})"))
-        .withColumn(name, F.get("_classes", index_of_largest(MARGINS)))
+        with_settled_column(weighted, MARGINS, f"array({margins})")
+        .withColumn(PREDICTED, F.get("_classes", index_of_largest(MARGINS)))
         .drop("_classes", "_weights", MARGINS)
     )
 
 
-def _terms_per_class(model: Model) -> list[tuple[float, ...]]:
-    return [(first, *rest) for first, rest in zip(model.intercepts, model.unscaled_coefficients())]
+def _flat_weights(model: Model) -> list[float]:
+    """Class by class, the weight of each of ``_TERMS``."""
+    per_class = zip(model.intercepts, model.unscaled_coefficients())
+    return [weight for intercept, slopes in per_class for weight in (intercept, *slopes)]

@@ -124,9 +124,12 @@ FROM model_scales LEFT JOIN outcomes USING (slot) GROUP BY ALL"""
 
 EXPLAIN_PREDICTIONS = f"""
 WITH {SCORED},
-once AS (SELECT DISTINCT ON (incident_id) * FROM scored),
+once AS (
+    SELECT DISTINCT ON (incident_id) *,
+        list_transform(margins, lambda m, k: IF(k = prediction + 1, NULL, m)) AS others
+    FROM scored),
 duels AS (
-    SELECT *, (SELECT {_MEANS} FROM once) AS means, list_grade_up(margins, 'DESC')[2] AS rival
+    SELECT *, (SELECT {_MEANS} FROM once) AS means, list_position(others, list_max(others)) AS rival
     FROM once),
 explained AS (
     SELECT *, list_transform(range(1, 17), lambda s:

@@ -48,6 +48,8 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType, pace: P
     """The Parquet files that land at a location, or a stream that the caller has opened."""
     if isinstance(source, DataFrame):
         return source
+    if StoredTable(spark, source).exists():
+        raise ValueError(f"{source} is a versioned table; a stream needs a folder of plain files")
     # Spark follows folders and patterns but not a lone file, unless it is spelled as a pattern.
     folder, separator, name = source.rstrip("/").rpartition("/")
     is_file = Location(spark, source).is_file()

@@ -82,16 +82,11 @@ class StoredTable:
         self._folder = VersionedFolder(spark, location)
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self._folder.live_paths())
 
-    def has_load(self, load_id: str) -> bool:
-        return self._folder.has_load(load_id)
-
     def read(self, *, last_writes: int | None = None) -> DataFrame:
-        """The table's rows, or only those of its ``last_writes`` writes.
-
-        Filters on key columns reach the Parquet files, also beneath pending upserts.
-        """
+        """The table's rows, or only those of its ``last_writes`` appends."""
         paths = self._folder.live_paths()[-last_writes if last_writes else 0 :]
         if not paths:
             raise FileNotFoundError(f"No table has been written to {self._location}")
@@ -125,9 +120,7 @@ class StoredTable:
         """Add ``rows`` to a table without keys."""
         self._write(rows, (), full=False, load_id=load_id)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], load_id: str = "", *, max_pending: int = 32
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, max_pending: int = 32) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same (nullable) keys.
 
         Only ``rows`` are written, and readers lay them over the older ones. Once ``max_pending``
@@ -136,10 +129,10 @@ class StoredTable:
         fold = len(self._folder.live_paths()) > max_pending
         if fold:
             rows = _overlay(self.read(), rows, keys)
-        self._write(rows, keys, full=fold or not self.exists(), load_id=load_id)
+        self._write(rows, keys, full=fold or not self.exists(), load_id="")
 
     def _write(self, rows: DataFrame, keys: Sequence[str], *, full: bool, load_id: str) -> None:
-        if self.has_load(load_id):
+        if self._folder.has_load(load_id):
             return
         with self._folder.new_version(full=full, load_id=load_id) as path:
             rows.write.parquet(path)
@@ -163,14 +156,8 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(location)
 
 
-def rows_with_keys(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, present: bool = True
-) -> DataFrame:
-    """The rows whose keys are (or are not) ``present`` in ``others``; null equals null."""
-    wanted = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    same_keys = [F.equal_null(key, f"_other_{key}") for key in keys]
-    return rows.join(wanted, same_keys, "left_semi" if present else "left_anti")
-
-
 def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows_with_keys(older, newer, keys, present=False).unionByName(newer)
+    """The newer rows, and those older ones whose keys they lack; null equals null."""
+    replaced = newer.select([F.col(key).alias(f"_newer_{key}") for key in keys])
+    same_keys = [F.equal_null(key, f"_newer_{key}") for key in keys]
+    return older.join(replaced, same_keys, "left_anti").unionByName(newer)

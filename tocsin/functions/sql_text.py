@@ -12,6 +12,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, columns: Sequence[str]) -> str:
+    """A name for a working column that clashes with none of ``columns``, in any letter case."""
+    taken = {name.lower() for name in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def double(value: float) -> str:
     """A finite number as a SQL literal that reads back as exactly the same double."""
     return f"{float(value)!r}D"

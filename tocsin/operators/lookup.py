@@ -1,4 +1,4 @@
-"""Attaching one row of a lookup table to each row of a large table, whatever their size or skew."""
+"""Attaching the rows of a lookup table to those of a large table, whatever their size or skew."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin import settings
-from tocsin.sources.scratch import checkpointed, measured
+from tocsin.functions.sql_text import unused_name
+from tocsin.sources.scratch import Measured, checkpointed, measured
 
-# A key outside the heaviest this many holds less than a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
-# The keys of a stream cannot be counted beforehand, so all of them are spread alike.
-_STREAM_SPREAD = 16
+# So many keys get a spread of their own. All others share that of the next heaviest key.
+_LISTED_KEYS = 10_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, max_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """Left-join ``table`` to ``rows`` on ``keys``.
+    """Join ``table`` to ``rows`` on ``keys``; ``how`` is left, inner, semi or anti.
 
     The table is broadcast if it is known to fit, which leaves ``rows`` unshuffled. ``max_bytes``
     is an upper bound of its size that the caller already has; if that does not settle the matter,
@@ -25,38 +29,44 @@ def lookup(
     """
     keys = list(keys)
     limit = settings.broadcast_bytes(rows.sparkSession)
-    if max_bytes is None or max_bytes > limit:
-        stored = measured(table)
-        table = stored.rows
-        if stored.n_bytes > limit:
-            return _salted_join(rows, table, keys)
-    return rows.join(F.broadcast(table), keys, "left")
+    if isinstance(table, DataFrame):
+        if max_bytes is not None and max_bytes <= limit:
+            return rows.join(F.broadcast(table), keys, how)
+        table = measured(table)
+    if table.n_bytes <= limit:
+        return rows.join(F.broadcast(table.rows), keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: Measured, keys: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each key over as many tasks as its rows need.
 
     The salt comes from a row's input partition. Unlike a random number it is the same when a lost
     task is run again, and unlike a hash of the row it also spreads identical copies.
     """
+    spark, entries = rows.sparkSession, table.rows
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread, salt = (unused_name(n, rows.columns + entries.columns) for n in ("_spread", "_salt"))
     if rows.isStreaming:
-        rows, table = (part.withColumn("_spread", F.lit(_STREAM_SPREAD)) for part in (rows, table))
+        # The keys of a stream cannot be counted beforehand, so any of them may need every task.
+        unlisted = n_tasks
+        rows, entries = (part.withColumn(spread, F.lit(unlisted)) for part in (rows, entries))
     else:
-        hot_keys = F.broadcast(_hot_keys(rows, keys))
-        rows, table = (part.join(hot_keys, keys, "left") for part in (rows, table))
-    salted = rows.withColumn("_salt", F.expr("pmod(spark_partition_id(), nvl(_spread, 1))"))
-    copies = table.withColumn("_salt", F.expr("explode(sequence(0, nvl(_spread, 1) - 1))"))
-    return (
-        salted.drop("_spread")
-        .join(copies.drop("_spread").hint("merge"), [*keys, "_salt"], "left")
-        .drop("_salt")
-    )
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and over how many tasks to spread each."""
+        listed, unlisted = _spreads(rows, keys, spread)
+        rows, entries = (part.join(F.broadcast(listed), keys, "left") for part in (rows, entries))
+    n_salts = f"nvl({spread}, {unlisted})"
+    salted = rows.withColumn(salt, F.expr(f"pmod(spark_partition_id(), {n_salts})"))
+    copies = entries.withColumn(salt, F.expr(f"explode(sequence(0, {n_salts} - 1))"))
+    # Hashing a task's share of the table saves sorting the rows, but that share cannot spill.
+    fits = table.n_bytes * unlisted / n_tasks <= settings.broadcast_bytes(spark)
+    copies = copies.drop(spread).hint("shuffle_hash" if fits else "merge")
+    return salted.drop(spread).join(copies, [*keys, salt], how).drop(salt)
+
+
+def _spreads(rows: DataFrame, keys: list[str], spread: str) -> tuple[DataFrame, int]:
+    """Over how many tasks to spread each of the heaviest keys, and any key that is not listed."""
     tasks_needed = F.ceil(F.count("*") / settings.rows_per_task(rows.sparkSession))
-    spreads = rows.groupBy(keys).agg(tasks_needed.cast("int").alias("_spread"))
-    return checkpointed(
-        spreads.where("_spread > 1").orderBy(F.desc("_spread")).limit(_MAX_HOT_KEYS)
-    )
+    spreads = rows.groupBy(keys).agg(tasks_needed.cast("int").alias(spread))
+    listed = checkpointed(spreads.where(f"{spread} > 1").orderBy(F.desc(spread)).limit(_LISTED_KEYS))
+    [(n_listed, least)] = listed.agg(F.count("*"), F.min(spread)).collect()
+    return listed, least if n_listed == _LISTED_KEYS else 1

@@ -14,7 +14,7 @@ ROWS_PER_TASK = "spark.tocsin.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest lookup table that is sent to every executor instead of being shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

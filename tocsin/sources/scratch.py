@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import settings
@@ -54,10 +54,14 @@ def spooled(rows: DataFrame) -> DataFrame:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size that a row of numbers and text takes up once broadcast."""
-    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)
-    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{fixed}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]))
+    """The size that a row of numbers, arrays of numbers, text and bytes takes up once broadcast."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"nvl(octet_length({quoted(name)}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"{_FIELD_BYTES}L * nvl(array_size({quoted(name)}), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 @dataclass(frozen=True)
@@ -78,3 +82,11 @@ class Measured:
 def measured(rows: DataFrame) -> Measured:
     """Checkpoint a table and measure it, so that later steps can choose a plan that fits."""
     return Measured.of(checkpointed(rows))
+
+
+def measured_spool(rows: DataFrame) -> Measured:
+    """Like :func:`measured`, for long tables: spooled, and measured while they are written."""
+    size = Observation()
+    n_bytes = F.sum(row_bytes(rows)).alias("n_bytes")
+    stored = spooled(rows.observe(size, F.count("*").alias("n_rows"), n_bytes))
+    return Measured(stored, size.get["n_rows"], size.get["n_bytes"] or 0)

@@ -81,5 +81,6 @@ class BlockMaxIndex:
 
 
 def _ranking(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    units = np.rint(scores * _SCORE_UNIT).astype(np.int64)
+    # No cosine exceeds 1, but a bound on it may.
+    units = np.rint(np.minimum(scores, 1) * _SCORE_UNIT).astype(np.int64)
     return np.where(units > 0, units << _ROW_BITS | (~rows & _ROW_MASK), 0)

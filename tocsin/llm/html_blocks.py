@@ -55,7 +55,9 @@ def split_blocks(html: str) -> list[Block]:
     """The visible text of a page, with references decoded and white space as single spaces."""
     parser = _BlockParser()
     parser.feed(html)
-    parser.close()
+    # Closing would turn a tag or comment that the page breaks off in into text.
+    if not parser.rawdata.startswith("<"):
+        parser.close()
     return parser.blocks()
 
 

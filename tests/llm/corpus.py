@@ -43,7 +43,9 @@ def plain_words(text: str | None) -> list[str]:
 def documents(spark: SparkSession, texts, *, ids=None, langs=None, sources=None) -> DataFrame:
     n = len(texts)
     rows = zip(ids or range(n), texts, langs or [None] * n, sources or [None] * n, strict=True)
-    return local_table(spark, rows, "doc_id long, text string, lang string, source string").coalesce(2)
+    return local_table(
+        spark, rows, "doc_id long, text string, lang string, source string"
+    ).coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

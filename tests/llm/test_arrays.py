@@ -79,7 +79,9 @@ def test_the_index_finds_exactly_what_brute_force_finds(k):
     def vectors(n):
         dense = draw.integers(1, 3, (n, 12)) * (draw.random((n, 12)) < 0.15)
         dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
-        return dense, SparseRows(bounds_of((dense > 0).sum(axis=1)), dense.nonzero()[1], dense[dense > 0])
+        return dense, SparseRows(
+            bounds_of((dense > 0).sum(axis=1)), dense.nonzero()[1], dense[dense > 0]
+        )
 
     (stored, rows), (asked, queries) = vectors(400), vectors(60)
     found, cosines = BlockMaxIndex(rows, 12, block_rows=16).search(queries, k)

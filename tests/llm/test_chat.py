@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
-from tocsin.llm.chat import conversation_digests, format_conversations, read_loss_text, read_messages
+from tocsin.llm.chat import (
+    conversation_digests,
+    format_conversations,
+    read_loss_text,
+    read_messages,
+)
 from tocsin.sources.records import local_table
 
 
 def conversations(spark, rows):
-    return with_clashing_columns(local_table(spark, rows, "conv_id long, turn long, role string, text string"))
+    return with_clashing_columns(
+        local_table(spark, rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def sha256(text):
@@ -21,7 +28,9 @@ def sha256(text):
 
 
 def test_adjacent_rows_of_a_role_share_a_turn_without_python(spark, capsys):
-    rows = [(1, 2, "assistant", "\U0001f525 </turn>"), (1, 0, "user", "Hi"), (1, 1, "user", "### a: ")]
+    rows = [
+        (1, 2, "assistant", "\U0001f525 </turn>"), (1, 0, "user", "Hi"), (1, 1, "user", "### a: ")
+    ]
     formatted = format_conversations(conversations(spark, rows))
     (row,) = formatted.collect()
     assert row.text == "### user: Hi<more>##\\# a: </turn>\n### assistant: \U0001f525 <\\/turn></turn>\n"
@@ -33,7 +42,7 @@ def test_adjacent_rows_of_a_role_share_a_turn_without_python(spark, capsys):
 def test_every_short_text_of_control_strings_reads_back(spark):
     pieces = ["#", "##", "# ", "\\", "<", "more>", "/turn>", "\n", ": "]
     texts = ["".join(parts) for n in range(5) for parts in itertools.product(pieces, repeat=n)]
-    rows = [(n, at, role, t) for n, t in enumerate(texts) for at, role in enumerate([t, *["assistant"] * 2])]
+    rows = [(n, at, "assistant" if at else t, t) for n, t in enumerate(texts) for at in range(3)]
     read = format_conversations(conversations(spark, rows)).select(
         "conv_id", read_messages(F.col("text")), read_loss_text(F.col("text"), F.col("loss_spans"))
     )
@@ -44,7 +53,9 @@ def test_every_short_text_of_control_strings_reads_back(spark):
 @pytest.mark.parametrize("segment_rows", [1024, 2])
 def test_odd_rows_have_one_digest_however_they_are_segmented(any_session, segment_rows):
     long = prose(1, 70_000)
-    ordered = [(0, None, "x"), (1, "assistant", None), *[(1, "assistant", "é")] * 2, (1, "user", long)]
+    ordered = [
+        (0, None, "x"), (1, "assistant", None), *[(1, "assistant", "é")] * 2, (1, "user", long)
+    ]
     ordered += [(7, "assistant", "z"), (None, "user", "")]
     rows = [(None, *row) for row in ordered[::-1]] + [(3, 0, "user", "alone")]
     formatted = format_conversations(conversations(any_session, rows), segment_rows=segment_rows)

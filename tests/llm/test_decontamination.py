@@ -45,13 +45,18 @@ def test_an_edited_copy_is_found_however_often_it_has_leaked(spark):
 
 
 def test_the_sample_corpus_agrees_with_a_search_for_every_item(spark, small_data):
-    docs, items = (queries.read_corpus_table(spark, small_data, n).collect() for n in ("documents", "benchmark"))
+    docs, items = (
+        queries.read_corpus_table(spark, small_data, n).collect()
+        for n in ("documents", "benchmark")
+    )
 
     def holds(doc, item):
         return " ".join(item.text.split()) in " ".join(doc.text.split())
 
     expected = [(doc.doc_id, [item.item_id for item in items if holds(doc, item)]) for doc in docs]
-    assert rows_of(queries.benchmark_leaks(spark, small_data).select("doc_id", "item_ids")) == expected
+    assert rows_of(
+        queries.benchmark_leaks(spark, small_data).select("doc_id", "item_ids")
+    ) == expected
 
 
 @pytest.mark.parametrize("texts, items", [([], [(1, ITEM)]), ([ITEM], [])])

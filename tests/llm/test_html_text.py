@@ -15,13 +15,14 @@ FIRST, SECOND, NOISE = prose(1, 90), prose(2, 80), prose(3, 45)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a><li><a href=/c>Contact</a></ul>"
 ARTICLE = f"<h1>A title</h1><p>{FIRST}<p>Yes.</p><p>{SECOND}</p>"
 LAYOUTS = [
-    f"<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}<footer>Tags</footer></article>"
-    f"<section id=comments><article><p>{NOISE}</p></article></section></main><aside><p>{NOISE}</aside>",
-    f"<div class='cookieBanner'><p>{NOISE}</p></div><div class='page has-sidebar'><div class=entry-content>"
-    f"{ARTICLE}<div class=share-bar>Share this</div></div><div id=sidebar><p>{NOISE}</p></div></div>",
-    f"<form><nav>{MENU}</nav><div role=main>{ARTICLE}<p hidden>{NOISE}</p></div></form>"
-    f"<form><label>Name</label><button>Send</button></form><script>let p = '<p>{NOISE}</p>'</script>",
-    f"<table><tr><td>{MENU}<td>{ARTICLE}</table><div><a href=/t>Terms</a> | <a href=/p>Privacy</a></div>",
+    f"""<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}<footer>Tags</footer></article>
+    <section id=comments><article><p>{NOISE}</article></section></main><aside><p>{NOISE}</aside>""",
+    f"""<div class="cookieBanner"><p>{NOISE}</p></div><div class="page has-sidebar">
+    <div class=entry-content>{ARTICLE}<div class=share-bar>Share this</div></div>
+    <div id=sidebar><p>{NOISE}</p></div></div>""",
+    f"""<form><nav>{MENU}</nav><div role=main>{ARTICLE}<p hidden>{NOISE}</p></div></form>
+    <form><label>Name</label><button>Send</button></form><script>p = '<p>{NOISE}</p>'</script>""",
+    f"<table><tr><td>{MENU}<td>{ARTICLE}</table><div><a>Terms</a> | <a>Privacy</a></div>",
 ]
 
 
@@ -33,7 +34,9 @@ def tree(spark):
 @pytest.fixture
 def extract(spark, tree):
     def texts(*pages):
-        table = with_clashing_columns(local_table(spark, [(p, 1) for p in pages], "html string, text int"))
+        table = with_clashing_columns(
+            local_table(spark, [(p, 1) for p in pages], "html string, text int")
+        )
         return [row.text for row in extract_main_text(table, tree).collect()]
 
     return texts
@@ -44,14 +47,18 @@ def test_the_article_is_found_in_any_layout(extract):
 
 
 def test_references_white_space_and_inline_markup(extract):
-    page = "<article><p> a&nbsp;&amp;\n <b>b</b>c &lt;p&gt; &#233;<!-- no --><br>next<p>next</article>"
+    page = (
+        "<article><p> a&nbsp;&amp;\n <b>b</b>c &lt;p&gt; &#233;<!-- no --><br>next<p>next</article>"
+    )
     assert extract(page) == ["a & bc <p> é\nnext\nnext"]
 
 
 def test_odd_long_and_repeated_pages(extract):
     long = "<article>" + "<div><b>" * 20_000 + f"<p>{FIRST}" * 1000
     broken = ["</p></div><", "<![bogus]><a href='", "<script>never closed"]
-    assert extract(None, "", MENU, *broken, long, long) == [""] * 6 + ["\n".join([FIRST] * 1000)] * 2
+    assert extract(None, "", MENU, *broken, long, long) == [""] * 6 + [
+        "\n".join([FIRST] * 1000)
+    ] * 2
     assert extract() == []
 
 

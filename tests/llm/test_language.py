@@ -33,7 +33,9 @@ def test_the_model_is_interpolated_kneser_ney():
     taught, asked = prose(0, 60), prose(1, 8) + " xyz"
     model = CharacterModel(*np.unique(character_grams(pa.array([taught]))[0], return_counts=True))
     grams, bounds = character_grams(pa.array(["before", "...", asked.upper() + "!?"]))
-    expected = [-math.log2(probability(gram, Counter(grams_of(taught)))) for gram in grams_of(asked)]
+    expected = [
+        -math.log2(probability(gram, Counter(grams_of(taught)))) for gram in grams_of(asked)
+    ]
     assert list(model.bits(grams[bounds[2] :])) == pytest.approx(expected, abs=1e-5)
 
 
@@ -55,7 +57,9 @@ def fitted(spark):
 
 def test_rejection_keeps_its_rate_and_catches_an_unknown_language(spark, fitted):
     texts = [prose(-n, 20, SYLLABLES["south"]) for n in range(5000, 6000)]
-    rows = identify_languages(documents(spark, [*texts, prose(1, 20), "привет мир"]), fitted).toPandas()
+    rows = identify_languages(
+        documents(spark, [*texts, prose(1, 20), "привет мир"]), fitted
+    ).toPandas()
     assert fitted.languages == ["north", "south"]
     assert set(rows.lang_pred[:1000]) == {"south"} and rows.rejected[:1000].mean() < 0.08
     assert rows.rejected[1000:].all()

@@ -54,7 +54,10 @@ def test_sources_meet_their_targets_in_even_shuffled_shards(any_session):
 def test_odd_rows_give_the_same_plan_in_any_layout(spark):
     texts = [*ODD_TEXTS, prose(1, 70_000), "twice", "twice", "same id"]
     docs = documents(spark, texts, ids=[None] * 9 + [1, 2, 2, 2])
-    first, second = (plan_mix(d, weights(spark, [(None, 1)]), block_words=8, shard_blocks=16) for d in (docs, docs.repartition(3)))
+    first, second = (
+        plan_mix(d, weights(spark, [(None, 1)]), block_words=8, shard_blocks=16)
+        for d in (docs, docs.repartition(3))
+    )
     assert_same_rows(first.placements, second.placements)
     mixed = apply_mix(docs, first).select("text", "taken").collect()
     assert sorted(mixed) == sorted({(t, len(plain_words(t))) for t in texts if plain_words(t)})
@@ -73,6 +76,8 @@ def test_the_sample_corpus_is_mixed_by_cycling_weights(spark, small_data):
     sources = rows.groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
     cycle = [at % 3 + 1 for at in range(len(sources))]
     level = (sources.target / cycle).max()
-    assert list(sources.target) == pytest.approx([min(level * w, 3 * n) for w, n in zip(cycle, sources["size"])])
+    assert list(sources.target) == pytest.approx(
+        [min(level * w, 3 * n) for w, n in zip(cycle, sources["size"])]
+    )
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), abs=0.5)

@@ -31,11 +31,15 @@ def least_connected(n_nodes, links):
 def tangled_texts():
     """Clouds of copies about the threshold, a drifting chain, and texts with a shared passage."""
     draw = random.Random(0)
-    clouds = [edited(prose(n % 3, 120), *draw.sample(range(120), draw.randint(1, 3))) for n in range(120)]
+    clouds = [
+        edited(prose(n % 3, 120), *draw.sample(range(120), draw.randint(1, 3))) for n in range(120)
+    ]
     chain = [" ".join(prose(7, 400).split()[at : at + 100]) for at in range(0, 300, 8)]
     boilerplate = [f"{prose(8, 60)} {prose(100 + n, draw.randint(3, 25))}" for n in range(60)]
     repeats = [" ".join([prose(9, 10)] * times) for times in (2, 10, 11)]
-    texts = clouds + chain + boilerplate + repeats + clouds[:10] + [prose(n, 50) for n in range(20, 40)]
+    texts = clouds + chain + boilerplate + repeats + clouds[:10] + [
+        prose(n, 50) for n in range(20, 40)
+    ]
     draw.shuffle(texts)
     return texts
 
@@ -49,7 +53,9 @@ def test_classes_are_those_of_comparing_all_pairs(any_session):
 
 def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
     texts = tangled_texts()
-    rows = local_table(spark, [(n, n % 7, t) for n, t in enumerate(texts)], "node long, root long, text string")
+    rows = local_table(
+        spark, [(n, n % 7, t) for n, t in enumerate(texts)], "node long, root long, text string"
+    )
     found = {tuple(sorted(pair)) for pair in possible_pairs(rows, 5, 0.8).collect()}
     links = {(a, b) for a, b in similar_pairs(texts) if a % 7 != b % 7}
     assert links <= found and len(found) < len(texts) ** 2 / 40
@@ -57,7 +63,17 @@ def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
 
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     long = prose(1, 70_000)
-    texts = [*ODD_TEXTS, long, long + " tail", long[:200_000] + prose(2, 40_000), "A!", "b", "b", "c", "c"]
+    texts = [
+        *ODD_TEXTS,
+        long,
+        long + " tail",
+        long[:200_000] + prose(2, 40_000),
+        "A!",
+        "b",
+        "b",
+        "c",
+        "c",
+    ]
     docs = with_clashing_columns(documents(spark, texts, ids=[*range(13), 20, 20, None, None]))
     kept = drop_duplicates(docs, duplicate_classes(docs))
     assert kept.columns == docs.columns
@@ -73,4 +89,6 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(40), 40)
     links = [*itertools.pairwise(path), *((99, n) for n in range(50, 99)), (45, 45)]
     expected = [(n, root) for n, root in enumerate(least_connected(100, links)) if n != root]
-    assert rows_of(connected_components(local_table(spark, links, "a long, b long")).rows) == expected
+    assert rows_of(
+        connected_components(local_table(spark, links, "a long, b long")).rows
+    ) == expected

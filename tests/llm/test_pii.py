@@ -15,7 +15,9 @@ KEY = b"made up for these tests"
 VALUES = {
     "email": ["ann.lee+7@mail.example.org", "Éloïse@EXAMPLE.COM"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": [
+        "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    ],
     "ssn": ["123-45-6789"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
     "ipv4": ["192.0.2.17", "10.20.30.255"],
@@ -63,7 +65,13 @@ def test_any_list_of_values_is_restored(values):
 
 
 def test_odd_rows_stay_and_equal_values_stay_linked(spark):
-    texts = [*ODD_TEXTS, INVALID, "1" * 300_000, "a" * 300_000 + "@", *[prose(1, 70_000) + " 192.0.2.17"] * 2]
+    texts = [
+        *ODD_TEXTS,
+        INVALID,
+        "1" * 300_000,
+        "a" * 300_000 + "@",
+        *[prose(1, 70_000) + " 192.0.2.17"] * 2,
+    ]
     docs = with_clashing_columns(documents(spark, [*texts, "192.0.2.17"], ids=[None] * 15))
     *rows, alone = pseudonymise(docs, KEY).collect()
     assert [row.text for row in rows] == [t and t.replace("192.0.2.17", alone.text) for t in texts]
@@ -78,4 +86,6 @@ def test_the_sample_corpus_is_restored_exactly(spark, medium_data):
     changed = queries.pseudonymised_texts(spark, medium_data)
     n_changed = changed.select(original.columns).subtract(original).count()
     assert 0 < n_changed == changed.where("n_replaced > 0").count()
-    assert_same_rows(restore(changed, queries.pseudonym_key(spark)).select(original.columns), original)
+    assert_same_rows(
+        restore(changed, queries.pseudonym_key(spark)).select(original.columns), original
+    )

@@ -26,7 +26,9 @@ def test_each_stage_acts_on_its_case_and_keeps_all_else(spark, tmp_path):
         45: f"{prose(45, 200)} 192.0.2.17",
     }
     ids, texts = zip(*clean.items(), *planted.items(), (2, clean[2]))
-    langs, sources = [None if n == 42 else "own" for n in ids], ["b" if n == 30 else None for n in ids]
+    langs, sources = [None if n == 42 else "own" for n in ids], [
+        "b" if n == 30 else None for n in ids
+    ]
     docs = with_clashing_columns(documents(spark, texts, ids=ids, langs=langs, sources=sources))
     folder, left = write_tables(docs, tmp_path), dict(zip(ids, texts))
 

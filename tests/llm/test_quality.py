@@ -39,8 +39,15 @@ def test_odd_rows_get_exact_counts_and_only_the_base_rules(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_data):
-    docs, labels = (queries.read_corpus_table(spark, medium_data, n) for n in ("documents", "labels"))
-    rows = queries.quality_verdicts(spark, medium_data).join(docs, "doc_id").join(labels, "doc_id").toPandas()
+    docs, labels = (
+        queries.read_corpus_table(spark, medium_data, n) for n in ("documents", "labels")
+    )
+    rows = (
+        queries.quality_verdicts(spark, medium_data)
+        .join(docs, "doc_id")
+        .join(labels, "doc_id")
+        .toPandas()
+    )
     for _, row in rows.iterrows():
         assert base_by_hand(row.text).items() <= row.to_dict().items()
     judged = rows[~rows.base_failed]
@@ -60,7 +67,9 @@ def test_the_fit_is_that_of_concentration_steps_on_the_whole_group(spark):
     draw = np.random.default_rng(0)
     usual = draw.multivariate_normal([1, -2], [[1, 0.8], [0.8, 1]], 4000)
     points = np.vstack([usual, draw.normal([6, -7], 1, (700, 2))])
-    vectors = local_table(spark, [("all", list(x)) for x in points], "scope string, x array<double>")
+    vectors = local_table(
+        spark, [("all", list(x)) for x in points], "scope string, x array<double>"
+    )
     (fit,) = fit_mcd(vectors, [0, 0]).rows.collect()
 
     inner = usual

@@ -44,5 +44,7 @@ def test_scores_follow_the_density_of_a_word_family_in_the_whole_text(spark):
 
 def test_without_examples_everything_scores_zero(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
-    assert score_toxicity(documents(spark, ["word", None]), model).toPandas().score.tolist() == [0, 0]
+    assert score_toxicity(
+        documents(spark, ["word", None]), model
+    ).toPandas().score.tolist() == [0, 0]
     assert score_toxicity(documents(spark, []), model).isEmpty()

@@ -64,7 +64,9 @@ class BlockMaxIndex:
         best = best[:, ::-1]
         return np.where(best > 0, ~best & _ROW_MASK, -1), (best >> _ROW_BITS) / _SCORE_UNIT
 
-    def _score_blocks(self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    def _score_blocks(
+        self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray
+    ) -> np.ndarray:
         """Score all rows of one block for each active query."""
         asker, place = expand(np.diff(queries.bounds)[active])
         entries = queries.bounds[active][asker] + place

@@ -44,7 +44,10 @@ def format_conversations(
         F.struct(
             F.col("turn").isNull().alias("unnumbered"),
             "turn",
-            *(F.nvl(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+            *(
+                F.nvl(F.col(name).cast("string"), F.lit("")).alias(name)
+                for name in ("role", "text")
+            ),
         ).alias("message"),
     )
     keys = ["conv_id", "segment", "n_segments"]
@@ -103,7 +106,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("segment", "messages", "loss"))).alias("parts"),
             F.sum("formatted_chars").alias("formatted_chars"),
         )
-        .selectExpr("conv_id", "flatten(parts.messages)", "array_join(parts.loss, '')", "formatted_chars")
+        .selectExpr(
+            "conv_id", "flatten(parts.messages)", "array_join(parts.loss, '')", "formatted_chars"
+        )
     )
     whole = read.where("n_segments = 1").drop("segment", "n_segments").union(rejoined)
     lines = F.transform("messages", lambda row: F.concat_ws("\n", row.role, row.text, F.lit("")))

@@ -2,7 +2,8 @@
 
 1. Seeds are the rare word n-grams of the items. Rarity is the surprise of an n-gram's words in the
    whole corpus, less that of being shared by several items. A count of the n-gram itself would
-   hide precisely the items that have leaked most often.
+   hide precisely the items that have leaked most often. For the same reason, a word that only one
+   item uses counts as rare, whatever the corpus says.
 2. A scan keeps the passages around possible seeds, told by a Bloom filter of bounded size. Nothing
    else of the corpus is stored or shuffled.
 3. Passages are joined to items on their seeds, and each such pair is aligned word by word.
@@ -60,15 +61,17 @@ def find_leaks(
     """
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("doc_key"), whole_text())
     items = _items(benchmark, seed_words)
-    n_item_words, longest = items.rows.selectExpr("sum(size(item))", "max(size(item))").first()
-    seeds = _seeds(items.rows, _word_counts(texts, items.rows, n_item_words or 0), seed_words, min_seed_bits)
+    (longest,) = items.rows.selectExpr("max(size(item))").first()
+    seeds = _seeds(items.rows, _word_counts(texts, items.rows), seed_words, min_seed_bits)
 
     # No alignment that scores above 0 is longer than this.
     reach = (MATCH + 1) * (longest or 1)
     possible = shipped(docs.sparkSession, bloom_filter(seeds.rows.select("gram"), seeds.n_rows))
     cut = scan(texts, lambda chunk: _passages(chunk, possible.value, seed_words, reach), _PASSAGES)
     passages = spooled(cut.dropDuplicates(["doc_key", "tile"]))
-    hits = passages.selectExpr("doc_key", "tile", "inline(arrays_zip(grams, places)) AS (gram, place)")
+    hits = passages.selectExpr(
+        "doc_key", "tile", "inline(arrays_zip(grams, places)) AS (gram, place)"
+    )
     pairs = (
         lookup(hits, seeds, ["gram"], "inner")
         .groupBy("doc_key", "tile", "item_key")
@@ -120,9 +123,11 @@ def _items(benchmark: DataFrame, seed_words: int) -> Measured:
     return measured_spool(described.drop("text"))
 
 
-def _word_counts(texts: DataFrame, items: DataFrame, n_item_words: int) -> DataFrame:
-    """How often the corpus uses each word of the benchmark, and any word at all."""
-    wanted = shipped(texts.sparkSession, bloom_filter(items.select(F.explode("item")), n_item_words))
+def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """How often the corpus uses each word that several items share, and any word at all."""
+    users = items.selectExpr("explode(array_distinct(item)) AS word").groupBy("word").count()
+    shared = measured_spool(users.where("count > 1").select("word"))
+    wanted = shipped(texts.sparkSession, bloom_filter(shared.rows, shared.n_rows))
 
     def count(chunk: pa.RecordBatch) -> Columns:
         hashes = Words.folded(chunk["text"]).hashes()
@@ -130,7 +135,9 @@ def _word_counts(texts: DataFrame, items: DataFrame, n_item_words: int) -> DataF
         kept = wanted.value.passing(words)
         return np.append(words[kept], np.uint64(_ANY_WORD)), np.append(counts[kept], len(hashes))
 
-    return spooled(summed(texts.select("text"), count, "word long, n long", ["word"]))
+    counts = summed(texts.select("text"), count, "word long, n long", ["word"])
+    asked = shared.rows.union(texts.sparkSession.range(_ANY_WORD, _ANY_WORD + 1, 1, 1))
+    return spooled(counts.join(asked, "word", "semi"))
 
 
 def _seeds(items: DataFrame, word_counts: DataFrame, seed_words: int, min_bits: float) -> Measured:
@@ -142,7 +149,9 @@ def _seeds(items: DataFrame, word_counts: DataFrame, seed_words: int, min_bits:
         items.selectExpr("item_key", "posexplode(arrays_zip(item, item_grams)) AS (place, at)")
         .selectExpr("item_key", "place", "at.item AS word", "at.item_grams AS gram")
         .join(word_counts, "word", "left")
-        .withColumn("bits", F.sum(word_bits).over(in_item.orderBy("place").rowsBetween(0, seed_words - 1)))
+        .withColumn(
+            "bits", F.sum(word_bits).over(in_item.orderBy("place").rowsBetween(0, seed_words - 1))
+        )
     )
     owners = items.selectExpr("explode(array_distinct(item_grams)) AS gram").groupBy("gram").count()
     rated = grams.join(owners, "gram").withColumn("bits", F.expr("bits - log2(count)"))
@@ -188,7 +197,9 @@ def _align(pairs: pa.RecordBatch) -> Columns:
         first = max(first_seed.as_py() - reach, 0)
         passage = words.values.to_numpy()[first : last_seed.as_py() + reach]
         score, start, end = smith_waterman(item.values.to_numpy(), passage)
-        found.append((len(item), score, starts[first + start].as_py(), ends[first + end - 1].as_py()))
+        found.append(
+            (len(item), score, starts[first + start].as_py(), ends[first + end - 1].as_py())
+        )
     return pairs["doc_id"], pairs["doc_key"], pairs["item_id"], *zip(*found)
 
 

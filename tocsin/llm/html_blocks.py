@@ -28,8 +28,8 @@ _FRAME = frozenset("banner header logo masthead topbar".split())
 _BESIDE = frozenset(
     "ad ads advert advertisement alert alertdialog aside breadcrumb breadcrumbs byline comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog foot footer form "
-    "menu meta modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply search share side sidebar social sponsor sponsored subscribe tags widget".split()
+    "menu meta modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply search share side sidebar social sponsor sponsored subscribe tags widget".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -133,7 +133,9 @@ class _BlockParser(HTMLParser):
             return element
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         hints = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        element.is_frame = bool(hints & _FRAME) and not (parent.in_content or hints & _CONTENT - {"main"})
+        element.is_frame = bool(hints & _FRAME) and not (
+            parent.in_content or hints & _CONTENT - {"main"}
+        )
         if element.is_frame or hints & _BESIDE:
             element.furniture = element
         element.in_content |= bool(hints & _CONTENT)
@@ -142,7 +144,9 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
             element = self._open[-1]
-            heading, paragraph = (any(map(self._n_open.get, tags)) for tags in (_HEADINGS, _PARAGRAPHS))
+            heading, paragraph = (
+                any(map(self._n_open.get, tags)) for tags in (_HEADINGS, _PARAGRAPHS)
+            )
             counts = len(words), self._link_chars / sum(map(len, words))
             marks = heading, paragraph, element.in_content, element.furniture
             self._found.append((" ".join(words), *counts, *marks))

@@ -45,7 +45,9 @@ class _Page:
                 self._maybe(0.6, sidebar),
                 self._maybe(0.5, self._comments()),
                 self._maybe(0.3, self._notice()),
-                self._region("footer", "footer", self._maybe(0.5, self._links(1, 3)) + self._notice()),
+                self._region(
+                    "footer", "footer", self._maybe(0.5, self._links(1, 3)) + self._notice()
+                ),
             ]
         )
 

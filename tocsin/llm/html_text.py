@@ -29,7 +29,7 @@ FEATURES = (
     "int(block.heading)",
     "int(block.paragraph)",
     # From furniture, over the outside of marked content and unmarked pages, to marked content.
-    "CASE WHEN block.in_furniture THEN 0 WHEN block.in_content THEN 3 WHEN page.marked THEN 1 ELSE 2 END",
+    "IF(block.in_furniture, 0, IF(block.in_content, 3, IF(page.marked, 1, 2)))",
 )
 
 

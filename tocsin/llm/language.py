@@ -59,7 +59,9 @@ def fit_languages(
     if not languages:
         return LanguageModels([], [], np.empty(0), 1.0)
 
-    trials = _calibration_counts(labelled.where(aside), languages, _models(counts, languages, "n_fit"))
+    trials = _calibration_counts(
+        labelled.where(aside), languages, _models(counts, languages, "n_fit")
+    )
     models = _models(counts, languages, "n")
     max_bits = [
         _rejection_limit(trials.filter(pc.field("lang") == language), model, false_rejections)

@@ -73,7 +73,10 @@ def plan_mix(
     """
     sized = spooled(
         docs.select(
-            document_key("source").alias("doc_key"), "doc_id", _source_key(), word_count(F.col("text")).alias("size")
+            document_key("source").alias("doc_key"),
+            "doc_id",
+            _source_key(),
+            word_count(F.col("text")).alias("size"),
         ).distinct()
     )
     sources = _targets(sized, weights, share, max_epochs)
@@ -110,7 +113,9 @@ def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
 def _source_key() -> Column:
     """The source as text that is never null, so that it can be joined on."""
-    return F.nvl(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
+    return F.nvl(
+        F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")
+    ).alias("source_key")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> Measured:
@@ -127,7 +132,9 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     level = 0.0
     while True:
         full = F.col("weight") * level >= ceiling
-        sums = F.sum("source_size"), F.sum(F.when(full, ceiling)), F.sum(F.when(~full, F.col("weight")))
+        sums = F.sum("source_size"), F.sum(F.when(full, ceiling)), F.sum(
+            F.when(~full, F.col("weight"))
+        )
         all_words, full_words, open_weight = (value or 0 for value in sources.agg(*sums).first())
         raised = (share * all_words - full_words) / open_weight if open_weight else level
         if raised <= level:
@@ -138,7 +145,7 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 
 def _copies(documents: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """A row for each ``epoch`` in which a document's ``start`` in its stream is within the quota."""
+    """A row per ``epoch`` in which a document's ``start`` in its stream is within the quota."""
     n_buckets = F.ceil(F.col("n_docs") / _BUCKET_DOCS)
     bucketed = documents.withColumn("bucket", F.pmod(F.xxhash64("doc_key", F.lit(seed)), n_buckets))
     bucket = ["source_key", "bucket"]
@@ -151,7 +158,9 @@ def _copies(documents: DataFrame, max_epochs: int, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("start", F.expr("epoch * source_size + offset"))
         .where("start < quota")
-        .selectExpr("doc_key", "source_key", "epoch", "start", "least(size, quota - start) AS taken")
+        .selectExpr(
+            "doc_key", "source_key", "epoch", "start", "least(size, quota - start) AS taken"
+        )
     )
 
 
@@ -162,10 +171,9 @@ def _deal_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     """
     quotas = sources.where("quota > 0").withColumn("n_blocks", F.ceil(F.col("quota") / block_words))
     n_shards = max(1, math.ceil((quotas.agg(F.sum("n_blocks")).first()[0] or 0) / shard_blocks))
+    all_slots = "struct(source_key, n_blocks, 0L AS first, n_blocks AS n)"
     nodes = quotas.selectExpr(
-        "0L AS shard",
-        f"{n_shards}L AS n_shards",
-        "sort_array(collect_list(struct(source_key, n_blocks, 0L AS first, n_blocks AS n))) AS slots",
+        "0L AS shard", f"{n_shards}L AS n_shards", f"sort_array(collect_list({all_slots})) AS slots"
     )
     children = F.inline(_children(seed))
     for level in range(1, (n_shards - 1).bit_length() + 1):
@@ -193,10 +201,14 @@ def _children(seed: int) -> Column:
     def halves(drawn: Column) -> Column:
         left = F.zip_with(slots, drawn, lambda own, n: own.withField("n", n))
         right = F.zip_with(
-            slots, drawn, lambda own, n: own.withField("first", own.first + n).withField("n", own.n - n)
+            slots,
+            drawn,
+            lambda own, n: own.withField("first", own.first + n).withField("n", own.n - n),
         )
         return F.array(node(shard, half, left), node(shard + half, n_shards - half, right))
 
-    n_left = let(total(slots.n), lambda n: F.floor(n / n_shards) * half + F.least(n % n_shards, half))
+    n_left = let(
+        total(slots.n), lambda n: F.floor(n / n_shards) * half + F.least(n % n_shards, half)
+    )
     drawn = multivariate_hypergeometric(slots.n, n_left, F.xxhash64(F.lit(seed), shard, n_shards))
     return F.when(half > 0, let(drawn, halves)).otherwise(F.array(node(shard, n_shards, slots)))

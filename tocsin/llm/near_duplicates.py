@@ -56,14 +56,18 @@ def duplicate_classes(
 
     copies = signed.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     members = lookup(signed, measured_spool(copies.where("n > 1").drop("n")), ["digest"])
-    members = members.withColumns({"repeated": F.isnotnull("node"), "node": F.coalesce("node", "row")})
+    members = members.withColumns(
+        {"repeated": F.isnotnull("node"), "node": F.coalesce("node", "row")}
+    )
     roots = _linked(members.where("node = row"), texts, shingle_words, threshold)
     return _classes(to_roots(members.select("doc_id", "doc_key", "node"), roots, "node"))
 
 
 def drop_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of each class, with all its columns: that of the document which is ``kept``."""
-    key, kept, number = (unused_name(name, docs.columns) for name in ("_doc_key", "_kept", "_number"))
+    key, kept, number = (
+        unused_name(name, docs.columns) for name in ("_doc_key", "_kept", "_number")
+    )
     verdicts = classes.where("class_size > 1").groupBy("doc_key", "kept").count()
     # Listed are the documents that go, and those that stay but have several rows.
     listed = verdicts.where("NOT kept OR count > 1").drop("count").toDF(key, kept)
@@ -91,7 +95,9 @@ def _buckets(shingle_words: int, n_bands: int, band_coordinates: int, texts: pa.
 
 def _linked(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> Measured:
     """The root of each node that is linked to a lesser one."""
-    postings = nodes.select("node", F.explode("buckets").alias("bucket"), F.hash("digest").alias("lot"))
+    postings = nodes.select(
+        "node", F.explode("buckets").alias("bucket"), F.hash("digest").alias("lot")
+    )
     crowded = measured_spool(postings.groupBy("bucket").count().where("count > 1"))
     postings = spooled(lookup(postings, crowded, ["bucket"], "inner"))
     # The text that others were copied from is in the fullest buckets most often.
@@ -116,7 +122,9 @@ def _linked(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: f
     unsettled = lookup(classed, divided, ["bucket"], "semi").select("node", "root").distinct()
     unsettled_texts = lookup(compared.rows, measured_spool(unsettled), ["node"], "inner")
     links = verified(possible_pairs(unsettled_texts, shingle_words, threshold))
-    return merged_roots(roots, connected_components(to_roots(to_roots(links, roots, "a"), roots, "b")))
+    return merged_roots(
+        roots, connected_components(to_roots(to_roots(links, roots, "a"), roots, "b"))
+    )
 
 
 def _similar(texts: Measured, shingle_words: int, threshold: float, pairs: DataFrame) -> DataFrame:

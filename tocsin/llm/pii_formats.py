@@ -190,4 +190,6 @@ def _alphabet(char: str) -> str:
     if not char.isalpha():
         return char
     block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
-    return "".join(other for other in block if other.isalpha() and other.isupper() == char.isupper())
+    return "".join(
+        other for other in block if other.isalpha() and other.isupper() == char.isupper()
+    )

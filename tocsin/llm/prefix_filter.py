@@ -26,12 +26,16 @@ _SLACK = 1e-9
 
 
 def possible_pairs(texts: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """Of rows with ``node``, ``root`` and ``text``: nodes ``a`` and ``b`` that have different roots.
+    """Of rows with ``node``, ``root`` and ``text``: nodes ``a`` and ``b`` with different roots.
 
     Every such pair with a similarity of at least ``threshold`` is among them.
     """
-    counts = summed(texts.select("text"), partial(_count, n_words), "shingle long, n long", ["shingle"])
-    common = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_ORDERED_SHINGLES).toArrow()
+    counts = summed(
+        texts.select("text"), partial(_count, n_words), "shingle long, n long", ["shingle"]
+    )
+    common = (
+        counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_ORDERED_SHINGLES).toArrow()
+    )
     frequencies = HashTable(common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy(), 1)
     shared = shipped(texts.sparkSession, frequencies)
     prefixes = spooled(
@@ -45,7 +49,11 @@ def possible_pairs(texts: DataFrame, n_words: int, threshold: float) -> DataFram
         prefixes.groupBy("shingle", "root")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"))
         .groupBy("shingle")
-        .agg(F.expr("max(struct(n, root)).root AS major"), F.expr("min(size) AS least"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr("max(struct(n, root)).root AS major"),
+            F.expr("min(size) AS least"),
+            F.expr("count(*) AS n"),
+        )
         .where("n > 1")
     )
     # Similar texts share at least this part of the sum of their sizes.
@@ -69,7 +77,9 @@ def _count(n_words: int, chunk: pa.RecordBatch) -> Columns:
     return np.unique(occurrences(chunk["text"], n_words)[0], return_counts=True)
 
 
-def _prefixes(chunk: pa.RecordBatch, frequencies: HashTable, n_words: int, threshold: float) -> Columns:
+def _prefixes(
+    chunk: pa.RecordBatch, frequencies: HashTable, n_words: int, threshold: float
+) -> Columns:
     shingles, owners = occurrences(chunk["text"], n_words)
     shingles = shingles[np.lexsort((shingles, frequencies[shingles], owners))]
     sizes = np.bincount(owners)

@@ -47,7 +47,9 @@ def judge_quality(
     """
     labels = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = spooled(text_statistics(docs.select("doc_id", *labels, "text")).drop("text"))
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = (
+        f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    )
     described = counted.selectExpr(
         "doc_id",
         *STATISTICS,
@@ -55,7 +57,9 @@ def judge_quality(
         f"IF({failed}, NULL, array({', '.join(FEATURES)})) AS x",
         f"{_SCOPES} AS scopes",
     )
-    vectors = described.where("NOT base_failed").select(F.explode("scopes").alias("scope"), "x")
+    vectors = described.where("NOT base_failed").select(
+        F.explode("scopes").alias("scope"), "x", "n_words"
+    )
     floors = list(FEATURES.values())
     fits = fit_mcd(spooled(vectors.distinct()), floors, support=support, min_rows=min_group_docs)
 
@@ -67,7 +71,9 @@ def judge_quality(
         .agg(F.min(F.struct("breadth", "centre", "whitening")).alias("fit"))
         .select("own", "fit.centre", "fit.whitening")
     )
-    fitted = lookup(described.withColumn("own", F.get("scopes", 0)), measured_spool(narrowest), ["own"])
+    fitted = lookup(
+        described.withColumn("own", F.get("scopes", 0)), measured_spool(narrowest), ["own"]
+    )
     distance = F.sqrt(squared_distance(len(FEATURES))).alias("distance")
     radius = chi_square_quantile(coverage, len(FEATURES)) ** 0.5
     return fitted.select("doc_id", *STATISTICS, "base_failed", distance).withColumn(

@@ -30,7 +30,7 @@ _CONTEXT_TOKENS = 512
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by :func:`cycling_weights` takes, and into which shards."""
+    """The words that a mix by :func:`cycling_weights` takes of each document, and their shards."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycling_weights(docs))
     used = plan.placements.groupBy("doc_key").agg(
@@ -65,7 +65,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     identified = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return identified.select("doc_id", held_out(), "lang_pred", "score", "bits_per_char", "rejected")
+    return identified.select(
+        "doc_id", held_out(), "lang_pred", "score", "bits_per_char", "rejected"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

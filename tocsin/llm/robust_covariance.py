@@ -94,12 +94,14 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 4 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        low, high = (middle, high) if chi_square_cdf(
+            middle, degrees
+        ) < probability else (low, middle)
     return high
 
 
 def _moments(n_features: int) -> Column:
-    """The sums of the products of each two of 1 and the features, as ``np.triu_indices`` has them."""
+    """The summed products of each two of 1 and the features, in ``np.triu_indices`` order."""
     terms = ["1D", *(f"x[{at}]" for at in range(n_features))]
     sums = (f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(len(terms))))
     return F.expr(f"array({', '.join(sums)})").alias("sums")

@@ -55,11 +55,13 @@ def annotate(
 
 
 def keeping_columns(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows and texts that ``apply`` leaves of ``doc_id`` and ``text``, in the columns of ``docs``.
+    """The rows and texts that ``apply`` leaves, in the columns of ``docs``.
 
-    The other columns travel in a struct, so nothing that ``apply`` adds can replace them.
+    It sees ``doc_id`` and ``text``. The rest travel in a struct, so nothing it adds replaces them.
     """
-    packed = docs.select("doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("rest"))
+    packed = docs.select(
+        "doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("rest")
+    )
     columns = (F.col("text") if name == "text" else F.col("rest")[name] for name in docs.columns)
     return apply(packed).select(*columns).toDF(*docs.columns)
 

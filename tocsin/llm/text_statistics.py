@@ -43,7 +43,9 @@ def _count(texts: pa.Array) -> Columns:
         for test in (_SYMBOLS.__contains__, lambda char: folded_code(char, "LM") > 0, str.isupper)
     )
     lines = [
-        [line for line in text.split("\n") if line.strip(WHITE_SPACE)] for text in characters.strings
+        [
+            line for line in text.split("\n") if line.strip(WHITE_SPACE)
+        ] for text in characters.strings
     ]
     return (
         words.counts,

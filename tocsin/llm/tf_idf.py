@@ -58,7 +58,9 @@ class Vocabulary:
 def telling_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     """The terms that mark the ``positive`` rows among some ``text``; the most significant ones."""
     schema = "term long, n_positive long, n_negative long, n_texts long"
-    uses = spooled(summed(examples, _count_uses, schema, ["term"]).where(f"n_texts >= {_MIN_TEXTS}"))
+    uses = spooled(
+        summed(examples, _count_uses, schema, ["term"]).where(f"n_texts >= {_MIN_TEXTS}")
+    )
     totals = uses.where(f"term = {_ANY_WORD}").first()
     if not totals or not totals.n_negative:
         return Vocabulary(np.empty(0, np.uint64))
@@ -102,7 +104,9 @@ def _count_uses(examples: pa.RecordBatch) -> Columns:
     used = np.zeros(len(owners), bool)
     used[order[starts]] = True
     found = [(owners[used], np.full(len(starts), _ANY_WORD, np.uint64))]
-    found += [(owners[having][used[having]], hashes[used[having]]) for having, hashes in _terms(words)]
+    found += [
+        (owners[having][used[having]], hashes[used[having]]) for having, hashes in _terms(words)
+    ]
     texts, terms = map(np.concatenate, zip(*found))
     order, starts, n_uses = distinct_per_run(terms, texts)
     positive = examples["positive"].to_numpy(zero_copy_only=False)[texts[order[starts]]]

@@ -47,7 +47,9 @@ def count_tokens(
     counts = wanted.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cached")
     misses = measured_spool(wanted.where("n_tokens IS NULL").select("digest", "repeated"))
     if misses.n_rows:
-        cache.append(_encode(texts, misses, tokenizer).select(F.lit(version).alias("tokenizer"), "*"))
+        cache.append(
+            _encode(texts, misses, tokenizer).select(F.lit(version).alias("tokenizer"), "*")
+        )
         appended = cache.read(last_writes=1)
         counts = counts.union(appended.selectExpr("digest", "n_tokens", "false AS cached"))
     counted = lookup(keyed, Measured.of(counts), ["digest"])

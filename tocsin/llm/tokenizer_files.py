@@ -74,7 +74,8 @@ def _adds_up_by_word(config: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not any(
-            " " in token["content"] or token.get("rstrip") for token in config.get("added_tokens", [])
+            " " in token["content"] or token.get("rstrip")
+            for token in config.get("added_tokens", [])
         )
     )
 

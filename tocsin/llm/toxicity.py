@@ -120,7 +120,9 @@ def _score(texts: pa.Array, model: ToxicityModel) -> Columns:
 def _sample(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
     """Both broadcasts here hold at most ``2 * max_examples`` ids."""
     draws = (
-        marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        marks.where(F.col("toxic") == label)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_examples)
         for label in (0, 1)
     )
     drawn = texts.join(F.broadcast(reduce(DataFrame.union, draws)), "doc_id")

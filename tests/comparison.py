@@ -7,14 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tocsin.schema import TABLES
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = os.path.join(data_dir, f"{name}.parquet")
+        for file in os.listdir(data_dir):
+            name, path = file.removesuffix(".parquet"), os.path.join(data_dir, file)
             files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
@@ -24,8 +22,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Equal column names, types and rows, in any order; doubles to nine significant digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    actual, expected = _without_lists_of_doubles(actual), _without_lists_of_doubles(expected)
+    assert actual.schema.types == expected.schema.types
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.schema.names if name not in doubles]
     order = [(name, "ascending") for name in exact + doubles]
@@ -38,6 +37,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         np.testing.assert_allclose(ours, theirs, 1e-9, 1e-12, equal_nan=False, err_msg=name)
 
 
+def _without_lists_of_doubles(table: pa.Table) -> pa.Table:
+    """Replace each such column by its lengths and a column per position."""
+    for field in table.schema:
+        if pa.types.is_list(field.type) and pa.types.is_floating(field.type.value_type):
+            lists = table[field.name].to_pylist()
+            lengths = [-1 if values is None else len(values) for values in lists]
+            table = table.drop_columns(field.name).append_column(
+                field.name, pa.array(lengths, "int64")
+            )
+            for at in range(max(lengths, default=0)):
+                cells = [values[at] if at < n else None for values, n in zip(lists, lengths)]
+                table = table.append_column(f"{field.name}_{at}", pa.array(cells, "double"))
+    return table
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as tuples in ascending order, null first."""
     return [tuple(row) for row in table.orderBy(*range(1, len(table.columns) + 1)).collect()]

@@ -51,6 +51,10 @@ _BROKEN_LINES = [
     "25,2147483648, 1,1,a,b,c,d,,raid,a,a,a,0,0,0,0,0,0",
     "#" + "," * 18,
     "," * 18,
+    "\t",
+    "  \t ",
+    "\f",
+    "\x1f",
 ]
 
 

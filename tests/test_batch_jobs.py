@@ -12,7 +12,7 @@ from tocsin.model.features import SLOTS
 from tocsin.plans import reports
 from tocsin.plans.common_sql import CLEAN, PARSED_LINES, SCORED, filled, scored
 from tocsin.schema import INCIDENT
-from tocsin.sources.csv_files import write_csv
+from tocsin.sources.csv_files import read_csv, write_csv
 from tocsin.sources.store import read_stored
 from tocsin.sources.tables import read_table, table_location
 
@@ -34,6 +34,8 @@ def test_records_in_memory_are_answered_or_flagged(spark, odd_data):
     assert zero[1:] == negative[1:]
     assert unseen.valid and unseen.confidence != zero.confidence
     assert (invalid.errors, invalid.predicted_label) == ("city:missing", None)
+    assert unseen.features[:4] == [2024, 1, 1, 0] and sum(unseen.probabilities) == pytest.approx(1)
+    assert invalid.features is invalid.probabilities is None
 
 
 def test_the_export_holds_the_correct_rows_in_plain_columns(spark, odd_data, tmp_path):
@@ -47,7 +49,10 @@ def test_the_export_holds_the_correct_rows_in_plain_columns(spark, odd_data, tmp
         FROM scored WHERE predicted_label = attacktype1_txt""",
     )
     assert 0 < expected.num_rows <= scoring.PREVIEW_ROWS
-    assert_same_rows(scoring.preview(export), expected)
+    preview = scoring.preview(export)
+    assert_same_rows(preview.drop("features", "probabilities"), expected)
+    for row in preview.collect():
+        assert (len(row.features), max(row.probabilities)) == (16, row.confidence)
     (file,) = tmp_path.glob("out/*.csv")
     header = set(file.read_text().splitlines()[0].split(","))
     assert header >= {*INCIDENT.names, *SLOTS, "prediction", "probability_0", "probability_3"}
@@ -61,7 +66,9 @@ def test_the_export_takes_csv_files_of_any_layout(spark, odd_data, tmp_path):
     reordered = incidents.select(sorted(incidents.columns))
     files, first, second = (str(tmp_path / name) for name in ("files", "first", "second"))
     write_csv(reordered, files)
-    export = scoring.export_correct_predictions(spark, files, odd_data, first, input_format="csv")
+    export = scoring.export_correct_predictions(
+        spark, files, odd_data, first, input_format="csv-multiline"
+    )
     assert_same_rows(export, scoring.export_correct_predictions(spark, reordered, odd_data, second))
     assert scoring.preview(export).count() == scoring.PREVIEW_ROWS
 
@@ -88,11 +95,31 @@ def test_dataset_reports_are_the_same_from_csv(spark, odd_data, tmp_path):
     files, output = str(tmp_path / "files"), str(tmp_path / "reports")
     write_csv(incidents, files)
     assert_same_rows(
-        publishing.publish_dataset_reports(spark, files, odd_data, output, input_format="csv"),
+        publishing.publish_dataset_reports(
+            spark, files, odd_data, output, input_format="csv-multiline"
+        ),
         publishing.publish_dataset_reports(spark, incidents, odd_data, output),
     )
 
 
+def test_dataset_reports_parse_csv_once(spark, odd_data, tmp_path, monkeypatch):
+    files, n_parsed = str(tmp_path / "files"), spark.sparkContext.accumulator(0)
+    write_csv(frame(spark, [incident(1), incident(2)]), files)
+
+    def counting(batches):
+        for batch in batches:
+            n_parsed.add(len(batch))
+            yield batch
+
+    def counted_read(*arguments, **options):
+        rows = read_csv(*arguments, **options)
+        return rows.mapInArrow(counting, rows.schema)
+
+    monkeypatch.setattr("tocsin.sources.tables.read_csv", counted_read)
+    publishing.publish_dataset_reports(spark, files, odd_data, str(tmp_path), input_format="csv")
+    assert n_parsed.value == 2
+
+
 def test_overlapping_and_repeated_loads_give_one_prediction_each(spark, odd_data, tmp_path):
     incidents = read_table(spark, odd_data, "incidents")
     for load in ("incident_id >= 100", "incident_id < 150", "incident_id >= 100"):
@@ -111,6 +138,34 @@ def test_a_load_scored_by_a_new_model_updates_only_its_rows(spark, odd_data, sma
     assert [old == new for old, new in zip(before, after, strict=True)] == [True, False]
 
 
+def test_a_rollout_replaces_all_predictions_once(spark, odd_data, small_data, tmp_path, crash):
+    incidents, table = read_table(spark, odd_data, "incidents"), str(tmp_path)
+    incremental.upsert_predictions(spark, incidents, odd_data, table)
+    before = read_stored(spark, table).toArrow()
+    rollout = partial(incremental.rescore_predictions, spark, incidents, small_data, table)
+    with crash("before"):
+        rollout()
+    with pytest.raises(ValueError, match="lacks stored incidents"):
+        incremental.rescore_predictions(
+            spark, incidents.where("incident_id > 0"), small_data, table
+        )
+    assert_same_rows(read_stored(spark, table), before)
+
+    first = rollout().toArrow()
+    previous = first.select(["incident_id", "previous_label"]).rename_columns(
+        ["incident_id", "predicted_label"]
+    )
+    assert_same_rows(previous, before.select(["incident_id", "predicted_label"]))
+    assert_same_rows(rollout(), first)
+    assert len(list(tmp_path.glob("_commits/0*"))) == 2
+
+
+def test_loads_whose_ids_repeat_are_told_apart(spark, tmp_path):
+    for number in (1, 2):
+        incremental.merge_report_totals(spark, frame(spark, [incident(number)] * 2), str(tmp_path))
+    assert read_stored(spark, str(tmp_path)).first().n == 4
+
+
 def test_totals_count_each_load_once_through_reruns_and_a_crash(spark, odd_data, tmp_path, crash):
     incidents = read_table(spark, odd_data, "training_incidents")
     early, late = incidents.where("incident_id < 1100"), incidents.where("incident_id >= 1100")

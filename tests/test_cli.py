@@ -12,7 +12,13 @@ from tocsin.model.training import TrainingOptions
 from tocsin.sources.store import read_stored
 from tocsin.streaming.runtime import Pace
 
-SAMPLE_VALUES = {"input_format": "csv", "solver": "newton", "name": "accuracy", "record": "{}"}
+SAMPLE_VALUES = {
+    "input_format": "csv",
+    "solver": "newton",
+    "fit_on": "all",
+    "name": "accuracy",
+    "record": "{}",
+}
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -40,7 +46,8 @@ def test_train_then_predict_one_record(spark, tmp_path, capsys):
     cli.main(["train", "--source", source, "--model", model, "--penalty", "0.1"])
     assert capsys.readouterr().out == "Held-out accuracy: 1.0000\n"
     cli.main(["predict-one", "--model", model, "--record", json.dumps(form(nkill=1))])
-    assert "type1" in capsys.readouterr().out
+    answer = json.loads(capsys.readouterr().out)
+    assert (answer["predicted_label"], len(answer["probabilities"])) == ("type1", 2)
 
 
 def test_a_stream_is_worked_off_before_the_command_ends(spark, tmp_path):

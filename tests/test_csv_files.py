@@ -1,6 +1,7 @@
 """CSV exports and deliveries. The broken lines are made up for the tests."""
 
 import datetime
+import gzip
 import itertools
 
 import pytest
@@ -53,7 +54,46 @@ def test_an_export_serves_as_the_input_of_a_job(spark, tmp_path):
     received = datetime.datetime(2024, 5, 6, 7, 8, 9, 123456)
     rows = frame(spark, [incident(1, summary='two\n"lines"', nkill=" 03", received_at=received)])
     csv_files.write_csv(rows, str(tmp_path / "out"))
-    assert_same_rows(read_input(spark, str(tmp_path / "out"), "csv"), rows)
+    assert_same_rows(read_input(spark, str(tmp_path / "out"), "csv-multiline"), rows)
+    with pytest.raises(Exception, match="spans lines"):
+        read_input(spark, str(tmp_path / "out"), "csv").select("iyear").collect()
+
+
+def test_one_large_file_is_read_in_parallel_by_default(spark, odd_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    rows = read_table(session, odd_data, "incidents").replace("", None)
+    rows = rows.where(r"NOT concat_ws('', *) RLIKE '[\r\n]'")
+    csv_files.write_csv(rows, str(tmp_path / "out"), single_file=True)
+    records = read_input(session, str(tmp_path / "out"), "csv")
+    assert records.rdd.getNumPartitions() > 1
+    assert_same_rows(records, rows)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_may_differ_in_their_columns(spark, tmp_path, multiline):
+    (tmp_path / "a [1].csv").write_text('city,iyear\n"x,y",2020\n', encoding="utf-8-sig")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"iyear,extra,city\n2021,5,z\n"))
+    (tmp_path / "empty.csv").touch()
+    records = csv_files.read_csv(spark, str(tmp_path), INCIDENT, multiline=multiline)
+    assert rows_of(records) == [("x,y", 2020, None), ("z", 2021, "5")]
+
+
+def test_a_column_gets_one_type_over_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("small,large,real,text,void\n1,2,3,4,\n")
+    (tmp_path / "b.csv").write_text("small,large,real,text,void\n-1,3000000000, 1e1,four,\n")
+    records = read_input(spark, str(tmp_path), "csv-inferred")
+    assert [kind for _, kind in records.dtypes] == ["int", "bigint", "double", "string", "string"]
+    assert rows_of(records) == [(-1, 3000000000, 10.0, "four", None), (1, 2, 3.0, "4", None)]
+
+
+def test_only_the_first_line_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    (tmp_path / "a.csv").write_text("\nfirst\n" + "\t\n  \n\f\n" * 9)
+    lines = csv_files.read_lines(session.read, str(tmp_path)).groupBy("line_text").count()
+    assert rows_of(lines) == [("\t", 9), ("\f", 9), ("first", 1)]
 
 
 def test_whole_numbers_written_as_decimals_keep_their_value(spark, tmp_path):

@@ -1,19 +1,29 @@
 """Vocabularies, scaling, scoring and saved models, against MLlib and NumPy."""
 
+import shutil
+
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import (
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import frame, incident, model_tables, write_data_folder, write_parquet
-from tocsin.model import features
+from tocsin.jobs.training import import_model
+from tocsin.model import features, storage
 from tocsin.model.classifier import ModelError, score
-from tocsin.model.mllib_import import import_mllib_model
+from tocsin.model.mllib_stages import export_stages, import_mllib_model, import_stages
 from tocsin.model.storage import load_model, save_model
 from tocsin.model.vocabulary import encode_categories, encode_with_unseen, fit_vocabulary
 from tocsin.operators.cleaning import clean_incidents
+from tocsin.plans import scoring, scoring_sql
 from tocsin.plans.preparation import drop_unlabeled
 from tocsin.schema import CATEGORIES, DATE_FIELDS, MEASURES, TABLES, TARGET
 from tocsin.sources.tables import read_table
@@ -63,6 +73,37 @@ def test_scaling_does_not_centre_and_zeroes_a_constant(spark, killed, scaled):
     assert rows_of(matrix.select("feature_nkill", "feature_iyear")) == [(x, 0) for x in scaled]
 
 
+def test_a_huge_measure_is_scaled_to_deviation_one(spark):
+    rows = frame(spark, [incident(1, nkill=value) for value in ("1" + "0" * 200, "0", "0", "7")])
+    scaler = features.fit_scaler(rows, fit_vocabulary(rows))
+    assert (scaler.means[3], scaler.std_devs[3]) == pytest.approx((2.5e199, 5e199))
+
+
+def test_measures_of_hundreds_of_digits_give_finite_probabilities(spark, small_data):
+    rows = frame(spark, [incident(n, **dict.fromkeys(MEASURES, "9" * n)) for n in (100, 308)])
+    answers = score(rows, load_model(spark, small_data)).select("prediction", "probabilities")
+    large, largest = answers.collect()
+    assert large == largest and sum(largest.probabilities) == 1
+
+
+@pytest.mark.parametrize("name", ["class_probabilities", "feature_ablation", "explain_predictions"])
+def test_looping_over_the_classes_gives_the_same_scores(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr("tocsin.functions.loops.WRITTEN_OUT", 1)
+    expected = run_sql(odd_data, getattr(scoring_sql, name.upper()))
+    assert_same_rows(getattr(scoring, name)(spark, odd_data), expected)
+
+
+def test_a_vocabulary_and_a_scaler_load_on_their_own(spark, odd_data, tmp_path):
+    rows = drop_unlabeled(spark, odd_data)
+    vocabulary = fit_vocabulary(rows)
+    scaler = features.fit_scaler(rows, vocabulary)
+    storage.save_vocabulary(vocabulary, str(tmp_path / "codes"))
+    storage.save_scaler(spark, scaler, str(tmp_path / "scales"))
+    loaded = storage.load_vocabulary(spark, str(tmp_path / "codes"))
+    assert_same_rows(encode_categories(rows, loaded), encode_categories(rows, vocabulary))
+    assert storage.load_scaler(spark, str(tmp_path / "scales")) == scaler
+
+
 def test_scores_are_the_softmax_of_the_margins_and_ties_go_to_the_lower_class(spark, odd_data):
     model = load_model(spark, odd_data)
     scored = score(read_table(spark, odd_data, "incidents"), model).toPandas()
@@ -158,3 +199,27 @@ def test_an_imported_mllib_model_gives_the_same_probabilities(spark, odd_data, t
         np.testing.assert_allclose(probabilities, expected[incident_id], atol=1e-9)
     with pytest.raises(ModelError, match=TARGET):
         import_mllib_model(spark, classifier, scaler, indexers[:1])
+
+
+def test_exported_stages_load_in_mllib_and_import_only_if_complete(spark, odd_data, tmp_path):
+    model, raw = load_model(spark, odd_data), drop_unlabeled(spark, odd_data)
+    folder = export_stages(model, str(tmp_path / "stages"))
+    codes = [f"{name}_index" for name in CATEGORIES]
+    stages = [
+        *(StringIndexerModel.load(f"{folder}/{name}").setHandleInvalid("keep") for name in codes),
+        VectorAssembler(inputCols=[*DATE_FIELDS, *MEASURES, *codes], outputCol="features"),
+        StandardScalerModel.load(f"{folder}/scaler_model"),
+        LogisticRegressionModel.load(f"{folder}/classifier_model"),
+    ]
+    theirs = PipelineModel(stages).transform(clean_incidents(raw).fillna(0))
+    expected = dict(theirs.select("incident_id", "probability").collect())
+    for incident_id, ours in score(raw, model).select("incident_id", "probabilities").collect():
+        np.testing.assert_allclose(ours, expected[incident_id], atol=1e-9)
+    imported = import_stages(spark, str(tmp_path / "stages"))
+    assert storage.fingerprint(imported) == storage.fingerprint(model)
+
+    for lost, message in (("city_index", "codes city"), ("scaler_model", "StandardScalerModel")):
+        shutil.copytree(folder, tmp_path / lost, ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(ModelError, match=message):
+            import_model(spark, str(tmp_path / lost), str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()

@@ -36,13 +36,16 @@ def test_lookup_keeps_every_row_once(any_session):
     ]
 
 
-def test_lookup_spreads_identical_copies_of_a_hot_key(spark):
+@pytest.mark.parametrize("hotter_rows", [0, 6500])
+def test_lookup_spreads_identical_copies_of_a_hot_key(spark, monkeypatch, hotter_rows):
+    monkeypatch.setattr("tocsin.operators.lookup._LISTED_KEYS", 1)
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set(settings.ROWS_PER_TASK, "100")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(0, 6400, 1, 64).selectExpr("IF(id < 0, 'cold', 'hot') AS key")
-    found = lookup(rows, keys(session, "hot"), ["key"])
+    hotter = session.range(hotter_rows).selectExpr("IF(id < 0, 'cold', 'hotter') AS key")
+    found = lookup(rows.union(hotter), keys(session, "hot"), ["key"], "inner")
     assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) <= 2000
 
 
@@ -96,7 +99,7 @@ def pair_counts(spark):
 @pytest.mark.parametrize("max_columns", [1000, 2])
 @pytest.mark.parametrize("empty", [0, None])
 def test_the_full_grid_has_no_limit_on_columns(pair_counts, monkeypatch, max_columns, empty):
-    monkeypatch.setattr(grids, "MAX_COLUMNS", max_columns)
+    monkeypatch.setattr(grids, "LISTED_COLUMNS", max_columns)
     known = {("a", "p"): 1, ("b", "P"): 2, ("b", ""): 3}
     assert rows_of(grids.full_grid(pair_counts, "row", "col", empty=empty)) == [
         (*cell, known.get(cell, empty)) for cell in itertools.product("ab", ["", "P", "p"])
@@ -111,10 +114,13 @@ def test_the_wide_grid_can_be_stored_whatever_its_keys(spark, pair_counts, tmp_p
     assert rows_of(grids.wide_grid(pair_counts, "row", "col"))[0] == ("a", None, None, 1)
 
 
-def test_the_wide_grid_refuses_too_many_columns(pair_counts, monkeypatch):
-    monkeypatch.setattr(grids, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="long form"):
-        grids.wide_grid(pair_counts, "row", "col")
+def test_the_wide_grid_is_limited_only_by_the_session(spark):
+    session = spark.newSession()
+    counts = session.range(1001).selectExpr("'a' AS row", "string(id + 1000) AS col", "id AS n")
+    assert grids.wide_grid(counts, "row", "col").collect() == [("a", *range(1001))]
+    session.conf.set("spark.sql.pivotMaxValues", "1000")
+    with pytest.raises(ValueError, match="pivotMaxValues"):
+        grids.wide_grid(counts, "row", "col")
 
 
 def test_a_trend_counts_absent_years_as_zero(spark):

@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows
+from tocsin import settings
+from tocsin.model.vocabulary import encode_with_unseen, fit_vocabulary
 from tocsin.plans.catalog import named_queries
 
 QUERIES = named_queries()
@@ -36,6 +39,26 @@ def test_vocabularies_over_the_bound_are_joined_with_a_salt(cramped, plan_of):
     assert len(re.findall(r"SortMergeJoin \[.*_salt", plan_of(cramped, "assemble_features"))) == 7
 
 
+def test_only_rows_with_rare_values_are_shuffled_to_a_large_vocabulary(spark, capsys):
+    session = spark.newSession()
+    rows = session.range(3000).selectExpr("string(IF(id < 2000, id % 5, id)) AS city")
+    vocabulary = fit_vocabulary(rows, ["city"])
+    expected = encode_with_unseen(rows, vocabulary, ["city"]).toArrow()
+    session.conf.set(settings.BROADCAST_BYTES, "1000")
+    coded = encode_with_unseen(rows, vocabulary, ["city"])
+    coded.explain()
+    frequent, rare = re.split(r"\n   \+- ", capsys.readouterr().out)
+    assert "BroadcastHashJoin" in frequent and "Exchange hashpartitioning" not in frequent
+    assert re.search(r"Exchange hashpartitioning.*Filter isnull\(_city_code", rare, re.DOTALL)
+    assert_same_rows(coded, expected)
+
+
+@pytest.mark.parametrize("name, key", [("count_by_year", "iyear"), ("count_by_month", "imonth")])
+def test_counts_over_time_come_in_ascending_order(spark, small_data, name, key):
+    keys = [row[key] for row in QUERIES[name](spark, small_data).collect() if row[key] is not None]
+    assert len(keys) > 10 and keys == sorted(keys)
+
+
 @pytest.mark.parametrize("name", ["top_cities_per_country", "confident_mistakes"])
 def test_groups_are_cut_down_before_they_are_ranked(spark, plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, name))

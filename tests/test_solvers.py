@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.samples import frame, incident
 from tocsin.model import loss
 from tocsin.model.classifier import ModelError, score
+from tocsin.model.features import SLOTS
+from tocsin.model.storage import load_model, save_model
 from tocsin.model.training import TrainingOptions, TrainingSet, fit_classifier
 from tocsin.sources.records import local_table
 from tocsin.sources.tables import read_table
@@ -31,7 +32,7 @@ def test_loss_and_derivatives_match_finite_differences_through_the_tree(spark, m
     objective = loss.Objective(7, standardisation, np.bincount(labels), class_weights, penalty=0.1)
     weights = draw.normal(size=(3, 3))
     blocks = loss.pack(matrix.repartition(5), {7: standardisation, 8: standardisation})
-    found = loss.evaluate(blocks, {0: (objective, weights)})[0]
+    found = loss.evaluate(blocks, {0: loss.Probe(objective, weights)})[0]
 
     def at(shift):
         standardised = (features - standardisation.means) * standardisation.factors
@@ -43,18 +44,28 @@ def test_loss_and_derivatives_match_finite_differences_through_the_tree(spark, m
     np.testing.assert_allclose(found.gradient, [(at(a) - at(-a)) / 2e-3 for a in steps], atol=1e-5)
     np.testing.assert_allclose(found.hessian, np.array(curvature) / 4e-6, atol=1e-5)
 
+    monkeypatch.setattr(loss, "COUPLED_CLASSES", 1)
+    direction = draw.normal(size=(3, 3))
+    in_parts = loss.evaluate(blocks, {0: loss.Probe(objective, weights, [direction])})[0]
+    blocks_on_diagonal = [found.hessian[at : at + 3, at : at + 3] for at in (0, 3, 6)]
+    np.testing.assert_allclose(
+        [in_parts.hessian, *in_parts.own_blocks], blocks_on_diagonal, atol=1e-5
+    )
+    np.testing.assert_allclose(in_parts.products, [found.hessian @ direction.ravel()], atol=1e-5)
+
 
 @pytest.fixture(scope="module")
 def training_set(spark, small_data):
     rows = read_table(spark, small_data, "training_incidents")
-    return TrainingSet.prepare(rows.withColumn("model_no", F.lit(0)))
+    return TrainingSet.prepare(rows)
 
 
 def reached(training_set, **options):
     options = TrainingOptions(**options)
-    model = training_set.fit(options).models[0]
+    model = training_set.fit(options)[0]
     matrix = training_set.matrix.toPandas()
-    labels, features = matrix.label.to_numpy(), matrix.iloc[:, 2:].to_numpy() / model.std_devs
+    factors = [1 / std_dev if std_dev else 0 for std_dev in model.std_devs]
+    labels, features = matrix.label.to_numpy(), matrix.iloc[:, 2:].to_numpy() * factors
     class_weights = 1 / np.bincount(labels) if options.balanced else np.ones(len(model.classes))
     weights = np.column_stack([model.intercepts, model.coefficients])
     return objective_by_hand(weights, features, labels, class_weights, options.penalty)
@@ -86,16 +97,34 @@ def test_separable_rows_and_an_absurd_measure_give_finite_weights(spark):
     assert score(rows, model).where("predicted_label <> attacktype1_txt").isEmpty()
 
 
-def test_many_classes_are_fitted_and_scored(spark):
-    rows = frame(spark, [incident(n, nkill=str(n), attacktype1_txt=f"t{n}") for n in range(70)])
-    model = fit_classifier(rows, TrainingOptions(max_iterations=5))
-    probabilities = np.array(rows_of(score(rows, model).select("probabilities")))
-    assert probabilities.shape == (70, 1, 70)
-    np.testing.assert_allclose(probabilities.sum(axis=2), 1)
-
-
-def test_training_needs_labels_that_are_classes(spark):
+@pytest.mark.parametrize("n_classes", [64, 65])
+def test_many_classes_are_fitted_to_the_optimum(spark, n_classes):
+    """With three kinds of rows and three free terms, the best loss is the conditional entropy."""
+    draw = np.random.default_rng(n_classes)
+    counts = draw.integers(1, 30, (3, n_classes))
+    rows = [
+        incident(0, nkill=str(kind % 2), nwound=str(kind // 2), attacktype1_txt=f"t{label}")
+        for (kind, label), n in np.ndenumerate(counts)
+        for _ in range(n)
+    ]
+    optimum = -(counts * np.log(counts / counts.sum(axis=1, keepdims=True))).sum() / counts.sum()
+    assert reached(TrainingSet.prepare(frame(spark, rows))) == pytest.approx(optimum, rel=1e-5)
+
+
+def test_over_a_thousand_classes_are_trained_loaded_and_scored(spark, tmp_path):
+    rows = frame(
+        spark, [incident(n, nkill=str(n % 2), attacktype1_txt=str(n)) for n in range(1001)]
+    )
+    save_model(fit_classifier(rows, TrainingOptions(max_iterations=8)), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    scored = score(rows.where("incident_id < 4"), model).toPandas()
+    margins = scored[list(SLOTS)].to_numpy() @ np.transpose(model.unscaled_coefficients())
+    odds = np.exp(margins + model.intercepts)
+    np.testing.assert_allclose(np.stack(scored.probabilities), odds / odds.sum(axis=1)[:, None])
+    assert list(scored.predicted_label.astype(int) % 2) == list(scored.incident_id % 2)
+    assert list(scored.confidence) == pytest.approx([1 / 500] * 4, rel=0.05)
+
+
+def test_training_needs_labels(spark):
     with pytest.raises(ModelError, match="no labelled rows"):
         fit_classifier(frame(spark, [incident(1, attacktype1_txt=None)]))
-    with pytest.raises(ModelError, match="1001 values"):
-        fit_classifier(frame(spark, [incident(n, attacktype1_txt=str(n)) for n in range(1001)]))

@@ -10,7 +10,12 @@ from tests.comparison import rows_of
 from tocsin.operators import sketches
 from tocsin.operators.boxes import box_stats, outliers
 from tocsin.operators.cleaning import clean_incidents
-from tocsin.operators.correlation import correlation_matrix, rank_correlation_matrix
+from tocsin.operators.correlation import (
+    correlation_matrix,
+    matrix_from_moments,
+    pair_moments,
+    rank_correlation_matrix,
+)
 from tocsin.operators.distributions import density, histogram
 from tocsin.plans import reports
 from tocsin.schema import CATEGORIES
@@ -93,6 +98,21 @@ def test_correlations_match_pandas_pair_by_pair(any_session, matrix, method):
         assert cell["corr"] == pytest.approx(table.corr(method)[a][b], abs=1e-6, nan_ok=True)
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_correlations_hold_for_values_of_any_size(spark, streamed):
+    plain = pd.DataFrame(
+        {"spike": [1, 0, 0], "usual": [0, 5, 6], "tiny": [0, 1, 3], "huge": [1, 1, -1]}
+    )
+    values = [(1e200, 0, 0, 1.7e308), (0, 5, 1e-250, 1.7e308), (1, 6, 3e-250, -1.7e308)]
+    rows = local_table(spark, values, ", ".join(f"{name} double" for name in plain))
+    if streamed:
+        matrix = matrix_from_moments(pair_moments(rows, list(plain)), list(plain))
+    else:
+        matrix = correlation_matrix(rows, list(plain))
+    for a, b, _, corr in matrix.collect():
+        assert corr == pytest.approx(plain.corr()[a][b]), (a, b)
+
+
 def assert_within_rank_error(estimate, values, fraction):
     assert estimate in values
     assert (values < estimate).mean() <= fraction + 0.01

@@ -53,6 +53,19 @@ def test_the_latest_upsert_wins_before_and_after_folding(table, stored, pairs):
         assert stored() == sorted(expected.items(), key=lambda item: item[0] or "")
 
 
+def test_a_fold_rewrites_only_the_partitions_that_changed(table, stored, pairs):
+    def upsert(*rows):
+        table.upsert(pairs(*rows), ["key"], partition=F.length("key"), max_pending=1)
+        return set(table.folders())
+
+    before = upsert(("a", 0), ("bb", 0), ("cc", 0), ("ddd", 0))
+    upsert(("bb", 1))
+    after = upsert(("eeee", 2))
+    assert stored() == [("a", 0), ("bb", 1), ("cc", 0), ("ddd", 0), ("eeee", 2)]
+    assert sorted(folder[-1] for folder in after & before) == ["1", "3"]
+    assert sorted(folder[-1] for folder in after - before) == ["2", "4"]
+
+
 def test_a_write_that_fails_midway_changes_nothing(spark, table, stored, pairs):
     table.replace(pairs(("a", 1)))
     fails_in_one_task = spark.range(0, 4, 1, 4).select(

@@ -12,10 +12,13 @@ from tocsin.model.anomaly import learn_profile, score_anomalies
 from tocsin.model.storage import load_model
 from tocsin.plans import reports_sql, streams, streams_sql
 from tocsin.plans.common_sql import PARSED_LINES, VALIDATED
+from tocsin.reports import dataset
 from tocsin.schema import TABLES
+from tocsin.sources.filesystem import Location
+from tocsin.sources.scratch import shared_folder
 from tocsin.sources.store import read_stored, replace_table
 from tocsin.sources.tables import read_table, table_location
-from tocsin.streaming import alerts, ingest, learning, monitors, predictions, totals
+from tocsin.streaming import alerts, ingest, learning, monitors, predictions, service, totals
 from tocsin.streaming.runtime import Pace, await_all
 
 
@@ -32,8 +35,7 @@ class Feed:
         self.n_files += 1
         return write_parquet(self.inbox / f"{self.n_files}.parquet", rows, TABLES[table])
 
-    def run(self, job, *inputs, **options):
-        pace = Pace(max_files=1)
+    def run(self, job, *inputs, pace=Pace(max_files=1), **options):
         started = job(self.spark, str(self.inbox), *inputs, str(self.output), pace=pace, **options)
         await_all(*(started if isinstance(started, list) else [started]))
 
@@ -90,6 +92,48 @@ def test_live_reports_equal_the_batch_reports(feed, run_through_a_crash, assert_
         assert_matches(feed.result(name), getattr(reports_sql, name.upper()))
 
 
+def test_a_huge_value_does_not_spoil_the_live_correlation(feed):
+    for delivery in ([("1e200", "0"), ("0", "5")], [("1", "6")]):
+        feed.deliver([incident(0, nkill=killed, nwound=wounded) for killed, wounded in delivery])
+        feed.run(totals.stream_reports)
+    cell = feed.result("casualty_correlation").where("col_a = 'nkill' AND col_b = 'nwound'").first()
+    assert cell.corr == pytest.approx(-0.988, abs=1e-3)
+
+
+def test_a_backlog_is_worked_off_in_batches_that_leave_no_scratch(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    feed, scratch = Feed(session, tmp_path), Location(spark, shared_folder(spark))
+    for number in range(20):
+        file = feed.deliver([incident(number)])
+    before = scratch.names()
+    feed.run(alerts.stream_country_surges, pace=Pace(max_bytes=os.path.getsize(file)))
+    assert len(list(feed.output.glob("_checkpoint/commits/[0-9]*"))) == 20
+    assert scratch.names() == before
+
+
+def test_the_live_service_loses_and_doubles_nothing_in_a_crash(feed, odd_data, crash):
+    lines, inputs = odd_tables()["incident_lines"], (
+        odd_data, table_location(odd_data, "watch_rules")
+    )
+    write_csv_files(feed.inbox, [line for line in lines if line["file_id"] == 1])
+    feed.run(service.stream_live_service, *inputs)
+    write_csv_files(feed.inbox, [line for line in lines if line["file_id"] > 1])
+    feed.run(ingest.stream_csv_ingest, pace=Pace())
+    with crash("after"):
+        feed.run(service.stream_live_service, *inputs, pace=Pace())
+    feed.run(service.stream_live_service, *inputs, pace=Pace())
+
+    accepted = feed.result("incidents")
+    answers = service.alerted_predictions(feed.spark, str(feed.output))
+    identity = ["file", "incident_id", "received_at"]
+    assert accepted.where("received_at IS NULL").isEmpty()
+    assert_same_rows(answers.select(identity), accepted.select(identity))
+    raised = feed.result("alerts")
+    assert 0 < raised.count() == raised.distinct().count() == answers.toPandas().n_alerts.sum()
+    assert_same_rows(feed.result("reports/top_attack_types"), dataset.top_attack_types(accepted))
+
+
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_daily_totals_count_each_incident_once(feed, run_through_a_crash, assert_matches, moment):
     run_through_a_crash(moment, "incidents", totals.stream_daily_casualties)
@@ -152,7 +196,7 @@ def test_ingest_loads_each_file_once_and_its_log_agrees(feed, crash, assert_matc
 
     accepted, rejected = feed.result("incidents"), feed.result("quarantine")
     assert_matches(
-        accepted.drop("file"),
+        accepted.drop("file", "received_at"),
         f"""WITH {PARSED_LINES}
         SELECT * EXCLUDE (file_id, fields, malformed) FROM parsed_lines WHERE NOT malformed""",
     )

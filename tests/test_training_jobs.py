@@ -7,10 +7,10 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.samples import frame, incident
 from tocsin.jobs import selection
 from tocsin.jobs import training as jobs
+from tocsin.jobs.scoring import predict
 from tocsin.model.classifier import score
 from tocsin.model.storage import current_folder, load_model, read_piece
 from tocsin.model.training import TrainingOptions, fit_classifier
-from tocsin.model.tree import load_tree, predict_with_tree
 from tocsin.operators.splitting import train_test_split
 from tocsin.plans import features_sql, scoring_sql, training
 from tocsin.plans.preparation import drop_unlabeled
@@ -149,7 +149,7 @@ def test_training_from_csv_saves_the_model_that_it_evaluated(spark, odd_data, tm
     rows = drop_unlabeled(spark, odd_data).replace("", "blank")
     files, model = str(tmp_path / "files"), str(tmp_path / "model")
     write_csv(rows, files)
-    run = jobs.train(spark, files, model, input_format="csv")
+    run = jobs.train(spark, files, model, input_format="csv-multiline")
     assert_same_rows(labels_of(score(rows, load_model(spark, model))), labels_of(run.predictions))
     assert run.summary() == f"Held-out accuracy: {run.test_accuracy:.4f}"
 
@@ -157,14 +157,40 @@ def test_training_from_csv_saves_the_model_that_it_evaluated(spark, odd_data, tm
 def test_a_saved_tree_predicts_the_same(spark, odd_data, tmp_path):
     rows = drop_unlabeled(spark, odd_data)
     run = jobs.train_tree(spark, rows, str(tmp_path))
-    reloaded = predict_with_tree(rows, load_tree(spark, str(tmp_path)))
+    reloaded = predict(rows, str(tmp_path))
     assert_same_rows(labels_of(reloaded), labels_of(run.predictions))
 
 
+def test_the_tree_learns_from_values_of_any_rank(spark, tmp_path):
+    cities = [city for city in range(200) for _ in range(60 if city < 63 else 45)]
+    types = ["usual" if city < 63 else "abc"[city % 3] for city in range(200)]
+    rows = [
+        incident(n, city=str(city), attacktype1_txt=types[city]) for n, city in enumerate(cities)
+    ]
+    assert jobs.train_tree(spark, frame(spark, rows), str(tmp_path)).test_accuracy >= 0.97
+
+
+def test_regions_are_fitted_group_after_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_MODELS_AT_ONCE", 2)
+    rows = [incident(n, region_txt=str(n % 4), attacktype1_txt="abba"[n % 4]) for n in range(80)]
+    run = jobs.train_per_region(spark, frame(spark, rows), str(tmp_path), min_rows=5)
+    assert run.predictions.where("own_model AND predicted_label = attacktype1_txt").count() == 80
+
+
+def test_codes_and_scales_may_come_from_all_rows(spark, small_data):
+    rows = training.train_and_export_stages(spark, small_data).toPandas().sort_values("incident_id")
+    matrix = run_sql(small_data, features_sql.SCALE_FEATURES).to_pandas().sort_values("incident_id")
+    assert list(rows.label) == list(matrix.label)
+    np.testing.assert_allclose(np.stack(rows.scaled_features), matrix.iloc[:, 2:])
+    test = held_out(rows).rename(columns={"label": "actual_label"})
+    assert set(rows.test_accuracy) == {accuracy(test, "prediction")}
+    assert gain_over_majority(test, "prediction") > 0
+
+
 def test_a_regional_model_equals_one_fitted_on_that_region_alone(spark, medium_data, tmp_path):
     rows = drop_unlabeled(spark, medium_data)
     run = jobs.train_per_region(spark, rows, str(tmp_path), min_rows=1000)
-    reloaded = jobs.predict_by_region(rows, str(tmp_path))
+    reloaded = predict(rows, str(tmp_path))
     assert_same_rows(labels_of(reloaded), labels_of(run.predictions))
 
     (largest,) = rows.selectExpr("mode(region_txt)").first()

@@ -15,14 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.jobs import incremental, publishing, scoring, selection, training
 from tocsin.model.classifier import ModelError
-from tocsin.model.mllib_import import import_mllib_model
-from tocsin.model.storage import save_model
 from tocsin.model.training import SOLVERS, TrainingOptions
+from tocsin.model.tree import TreeOptions
 from tocsin.plans.catalog import named_queries
 from tocsin.sources.csv_files import write_csv
 from tocsin.sources.store import read_stored, replace_table
 from tocsin.sources.tables import INPUT_FORMATS, read_input
-from tocsin.streaming import alerts, ingest, learning, monitors, predictions, totals
+from tocsin.streaming import alerts, ingest, learning, monitors, predictions, service, totals
 from tocsin.streaming.runtime import Pace, await_all
 
 _ROWS_SHOWN = 40
@@ -46,7 +45,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "single_file": {"action": "store_true", "help": "write one file instead of many"},
     "penalty": {"type": float, "help": "strength of the L2 penalty (0)"},
     "balanced": {"action": "store_true", "help": "give every attack type the same weight"},
-    "solver": {"choices": list(SOLVERS), "help": "how to fit (chosen by the number of types)"},
+    "solver": {"choices": list(SOLVERS), "help": "how to fit (newton)"},
+    "fit_on": {"choices": training.FIT_ON, "help": "rows that give the codes and scales (train)"},
+    "stages": {"help": "also export the model as MLlib stage folders at this location"},
+    "min_value_rows": {"type": int, "help": "rows below which a value counts as unseen (20)"},
+    "min_leaf_rows": {"type": int, "help": "fewest rows in a leaf (a third of the root of all)"},
+    "max_depth": {"type": int, "help": "most levels of the tree (12)"},
     "penalties": {"type": float, "nargs": "+", "help": "penalties to compare (0 0.001 0.01)"},
     "n_folds": {"type": int, "help": "number of folds (3)"},
     "n_years": {"type": int, "help": "number of years to test (5)"},
@@ -58,9 +62,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "window": {"type": int, "help": "number of recent micro-batches to learn from (8)"},
     "interval": {"help": "keep running, with a micro-batch this often, such as '30 seconds'"},
     "max_files": {"type": int, "help": "most files per micro-batch"},
-    "classifier": {"required": True, "help": "location of the LogisticRegressionModel"},
-    "scaler": {"required": True, "help": "location of the StandardScalerModel"},
-    "indexers": {"required": True, "nargs": "+", "help": "locations of the StringIndexerModels"},
+    "max_bytes": {"type": int, "help": "most bytes per micro-batch, without --max-files (64 GiB)"},
     "record": {"required": True, "type": json_object, "help": "the 16 fields as a JSON object"},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME"},
     "data_dir": {"required": True, "help": "folder that holds the tables"},
@@ -68,14 +70,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-def import_model(spark: SparkSession, model: str, **stages: Any) -> None:
-    """Convert a classifier, scaler and indexers saved by MLlib into a model that the jobs load."""
-    save_model(import_mllib_model(spark, **stages), model)
-
-
-def predict_one(spark: SparkSession, record: dict, model: str) -> DataFrame:
-    """Predict the attack type of a single record."""
-    return scoring.predict_records(spark, [record], model)
+def predict_one(spark: SparkSession, record: dict, model: str) -> None:
+    """Print the full answer for a single record as JSON, with the probability of every class."""
+    answer = scoring.predict_records(spark, [record], model).first()
+    print(json.dumps(answer.asDict(), ensure_ascii=False))
 
 
 def export_correct(spark: SparkSession, **arguments: Any) -> DataFrame:
@@ -99,17 +97,17 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 _BATCH = "source input_format"
-_STREAM = "source output interval max_files"
+_STREAM = "source output interval max_files max_bytes"
 
 COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
     "clean": (publishing.publish_clean_table, f"{_BATCH} output"),
-    "train": (training.train, f"{_BATCH} model penalty balanced solver"),
-    "train-tree": (training.train_tree, f"{_BATCH} model"),
+    "train": (training.train, f"{_BATCH} model penalty balanced solver fit_on stages"),
+    "train-tree": (training.train_tree, f"{_BATCH} model min_value_rows min_leaf_rows max_depth"),
     "train-per-region": (training.train_per_region, f"{_BATCH} model min_rows"),
     "cross-validate": (selection.cross_validate_penalty, f"{_BATCH} model penalties n_folds"),
     "backtest": (selection.backtest_by_year, f"{_BATCH} n_years save"),
     "promote": (selection.retrain_and_promote, f"{_BATCH} model output"),
-    "import-model": (import_model, "classifier scaler indexers model"),
+    "import-model": (training.import_model, "source model"),
     "predict": (scoring.batch_predict, f"{_BATCH} model output"),
     "predict-records": (scoring.predict_records, f"{_BATCH} model save"),
     "predict-one": (predict_one, "record model"),
@@ -118,8 +116,10 @@ COMMANDS: dict[str, tuple[Callable[..., Any], str]] = {
     "training-reports": (publishing.publish_training_reports, f"{_BATCH} output"),
     "dataset-reports": (publishing.publish_dataset_reports, f"{_BATCH} model output"),
     "upsert-predictions": (incremental.upsert_predictions, f"{_BATCH} model output"),
+    "rescore": (incremental.rescore_predictions, f"{_BATCH} model output"),
     "merge-totals": (incremental.merge_report_totals, f"{_BATCH} output"),
     "stream-ingest": (ingest.stream_csv_ingest, _STREAM),
+    "stream-service": (service.stream_live_service, f"{_STREAM} model rules"),
     "stream-predict": (predictions.stream_predict, f"{_STREAM} model"),
     "stream-reports": (totals.stream_reports, _STREAM),
     "stream-daily-casualties": (totals.stream_daily_casualties, _STREAM),
@@ -156,7 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
 def parse_arguments(argv: Sequence[str] | None) -> dict[str, Any]:
     """The ``job`` to run, where to ``save`` its result if anywhere, and its keyword arguments."""
     arguments = vars(build_parser().parse_args(argv))
-    for parameter, bundle in (("pace", Pace), ("options", TrainingOptions)):
+    for parameter, bundle in {
+        "pace": Pace, "options": TrainingOptions, "growth": TreeOptions
+    }.items():
         given = [name for name in inspect.signature(bundle).parameters if name in arguments]
         if given:
             arguments[parameter] = bundle(**{name: arguments.pop(name) for name in given})
@@ -173,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ModelError as error:
         raise SystemExit(f"tocsin: {error}") from error
     if isinstance(outcome, DataFrame):
-        (replace_table(outcome, save) if save else outcome).show(_ROWS_SHOWN, truncate=40)
+        (replace_table(outcome, save) if save else outcome).show(_ROWS_SHOWN, truncate=400)
     elif isinstance(outcome, StreamingQuery):
         await_all(outcome)
     elif isinstance(outcome, list):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,9 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     """Run the actions at once and return their results in order.
 
     Small jobs leave most of a cluster idle, so overlapping them hides their latency. The actions
-    inherit the caller's job group and scheduler pool, and the first failure is raised.
+    inherit the caller's context, job group and scheduler pool, and the first failure is raised.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS_IN_FLIGHT) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

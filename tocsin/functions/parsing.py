@@ -14,6 +14,9 @@ _DIGITS_AND_DOT = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _DECIMAL = rf" *+[+-]?{_DIGITS_AND_DOT}(?:[eE][+-]?[0-9]++)? *+"
 _INTEGER = r"[+-]?[0-9]++"
 
+# The types that a CSV column may be inferred to have. Each holds every value of those before it.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
+
 
 def _matches(name: str, pattern: str) -> str:
     return rf"CAST({quoted(name)} AS STRING) RLIKE r'\A(?:{pattern})\z'"
@@ -51,9 +54,15 @@ def decimal_number(name: str) -> Column:
     return F.expr(_finite_number(name, _DECIMAL))
 
 
-def reads_as_double(name: str) -> Column:
-    """Whether a CSV reader would accept the text as a double, which includes ``NaN``."""
-    return F.expr(_matches(name, f"{_DECIMAL}| *+NaN *+"))
+def narrowest_type(name: str) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first type that holds the text; null for null."""
+    return (
+        F.when(F.isnull(quoted(name)), None)
+        .when(F.isnotnull(whole_number(name, "int")), INFERRED_TYPES.index("int"))
+        .when(~F.expr(_matches(name, f"{_DECIMAL}| *+NaN *+")), INFERRED_TYPES.index("string"))
+        .when(F.isnotnull(whole_number(name, "bigint")), INFERRED_TYPES.index("bigint"))
+        .otherwise(INFERRED_TYPES.index("double"))
+    )
 
 
 def whole_number(name: str, sql_type: str = "int", *, padded: bool = False) -> Column:

@@ -1,17 +1,33 @@
 """Keeping tables current load by load, at a cost that does not grow with earlier loads."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.model.classifier import CONFIDENCE, PREDICTED, PREDICTION, decode_prediction, score
-from tocsin.model.storage import load_model
+from tocsin.model.classifier import (
+    CONFIDENCE,
+    PREDICTED,
+    PREDICTION,
+    Model,
+    decode_prediction,
+    score,
+)
+from tocsin.model.storage import fingerprint, load_model
 from tocsin.operators.cleaning import clean_incidents
 from tocsin.operators.counting import sum_by
 from tocsin.schema import INCIDENT_ID, RECEIVED_AT, TARGET
-from tocsin.sources.scratch import checkpointed
+from tocsin.sources.filesystem import join_path
+from tocsin.sources.scratch import checkpointed, spooled
 from tocsin.sources.store import StoredTable
 from tocsin.sources.tables import Source, read_input
 
+# Where a prediction table keeps the log of what its rollouts changed.
+CHANGES = "_changes"
+
+_PREDICTIONS = (INCIDENT_ID, RECEIVED_AT, PREDICTED, CONFIDENCE)
+# Loads are mostly recent, so merging them leaves the months before untouched.
+_MONTH = f"nvl(100 * year({RECEIVED_AT}) + month({RECEIVED_AT}), 0)"
 _TOTAL_KEYS = ("iyear", "region_txt", "country_txt", TARGET)
 
 
@@ -20,17 +36,59 @@ def upsert_predictions(
 ) -> None:
     """Score one load and merge it into the prediction table at ``output`` by ``incident_id``.
 
-    Loads may overlap, come in any order and be run again.
+    Loads may overlap, come in any order and be run again. The table notes which model scored each.
     """
     classifier = load_model(spark, model)
-    scored = score(read_input(spark, source, input_format), classifier)
-    predictions = (
-        scored.select(INCIDENT_ID, RECEIVED_AT, PREDICTION, CONFIDENCE)
+    predictions = _predictions(read_input(spark, source, input_format), classifier)
+    note = {"model": fingerprint(classifier)}
+    StoredTable(spark, output).upsert(
+        predictions, [INCIDENT_ID], partition=F.expr(_MONTH), note=note
+    )
+
+
+def rescore_predictions(
+    spark: SparkSession, source: Source, model: str, output: str, *, input_format: str = "parquet"
+) -> DataFrame:
+    """Roll ``model`` out over the prediction table at ``output``, whose incidents ``source`` holds.
+
+    The table is replaced in one commit, so readers never see a mix of two models. Incidents whose
+    label changed are logged under ``output/_changes/<rollout>``, and the table notes the rollout
+    and the model. A table that already comes from this model is left as it is.
+
+    Returns the table with each row's ``previous_label`` and whether the rollout ``changed`` it.
+    """
+    classifier, table = load_model(spark, model), StoredTable(spark, output)
+    earlier = table.read().select(INCIDENT_ID, F.col(PREDICTED).alias("previous_label"))
+    note = {"model": fingerprint(classifier), "rollout": uuid.uuid4().hex}
+    if any(known.get("model") != note["model"] for known in table.notes()):
+        later = _predictions(read_input(spark, source, input_format), classifier)
+        both = spooled(earlier.join(later, INCIDENT_ID, "left"))
+        if lost := both.where(F.isnull(PREDICTED)).first():
+            raise ValueError(f"The source lacks stored incidents, such as {lost[INCIDENT_ID]}")
+        changes = both.where(f"{PREDICTED} <> previous_label").select(
+            INCIDENT_ID, "previous_label", PREDICTED
+        )
+        changes.write.parquet(join_path(output, CHANGES, note["rollout"]))
+        rescored = both.select(*_PREDICTIONS)
+        table.upsert(rescored, [INCIDENT_ID], partition=F.expr(_MONTH), replace_all=True, note=note)
+
+    rollout = table.notes()[0].get("rollout")
+    log = spark.read.parquet(join_path(output, CHANGES, rollout)) if rollout else earlier.limit(0)
+    return table.read().join(log.drop(PREDICTED), INCIDENT_ID, "left").selectExpr(
+        *_PREDICTIONS,
+        f"nvl(previous_label, {PREDICTED}) AS previous_label",
+        "previous_label IS NOT NULL AS changed",
+    )
+
+
+def _predictions(incidents: DataFrame, model: Model) -> DataFrame:
+    return (
+        score(incidents, model)
+        .select(INCIDENT_ID, RECEIVED_AT, PREDICTION, CONFIDENCE)
         .dropDuplicates([INCIDENT_ID])
-        .withColumn(PREDICTED, decode_prediction(classifier.classes))
-        .select(INCIDENT_ID, RECEIVED_AT, PREDICTED, CONFIDENCE)
+        .withColumn(PREDICTED, decode_prediction(model.classes))
+        .select(*_PREDICTIONS)
     )
-    StoredTable(spark, output).upsert(predictions, [INCIDENT_ID])
 
 
 def merge_report_totals(
@@ -48,10 +106,10 @@ def merge_report_totals(
             F.count("*").alias("n"),
             F.sum("nkill").alias("nkill"),
             F.sum("nwound").alias("nwound"),
-            F.bit_xor(F.xxhash64(INCIDENT_ID)).alias("ids"),
+            F.sum(F.xxhash64(INCIDENT_ID).cast("decimal(28, 0)")).alias("ids"),
         )
     )
-    (load_id,) = groups.selectExpr("concat_ws('-', 'load', sum(n), hex(bit_xor(ids)))").first()
+    (load_id,) = groups.selectExpr("concat_ws('-', 'load', sum(n), sum(ids))").first()
     table = StoredTable(spark, output)
     parts = groups.drop("ids")
     if table.exists():

@@ -74,11 +74,11 @@ def publish_dataset_reports(
 ) -> DataFrame:
     """Store the six reports on a data set and its scores, each as ``output/<report>``.
 
-    The input is scanned twice: for its values and for its scores. Returns each stored table's row
-    count and control total.
+    The input is scanned twice: for its values and for its scores. CSV is parsed only once. Returns
+    each stored table's row count and control total.
     """
     histogram = partial(dataset.probability_histogram, model=load_model(spark, model))
-    incidents = read_input(spark, source, input_format)
+    incidents = read_input(spark, source, input_format, scanned_often=True)
     by_region, by_toll = condense(incidents, [["region_txt", TARGET], [TARGET, *MEASURES]])
     reports = {
         "top_attack_types": _Report(dataset.top_attack_types, by_region),

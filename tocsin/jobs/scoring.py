@@ -1,10 +1,12 @@
 """Applying a saved model to incident tables, delivered CSV files and submitted records."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.jobs.training import REGIONS, predict_by_region
 from tocsin.model.classifier import (
     CONFIDENCE,
     MARGINS,
@@ -12,18 +14,21 @@ from tocsin.model.classifier import (
     PREDICTION,
     PROBABILITIES,
     Model,
+    reported_probabilities,
     score,
 )
 from tocsin.model.evaluation import correct_predictions
 from tocsin.model.features import SLOTS
-from tocsin.model.storage import load_model
+from tocsin.model.storage import current_folder, load_model
+from tocsin.model.tree import TREE, load_tree, predict_with_tree
 from tocsin.operators.cleaning import project
 from tocsin.operators.validation import validate_records
 from tocsin.schema import FORM_FIELDS, INCIDENT_ID, REQUEST, TARGET
 from tocsin.sources.csv_files import read_export, write_csv
+from tocsin.sources.filesystem import Location, join_path
 from tocsin.sources.records import from_records
 from tocsin.sources.store import replace_table
-from tocsin.sources.tables import Source, read_input
+from tocsin.sources.tables import Source, read_input, table_location
 
 PREVIEW_ROWS = 20
 
@@ -33,10 +38,24 @@ def batch_predict(
 ) -> DataFrame:
     """Score every incident, labelled or not, and return the table stored at ``output``.
 
-    It keeps all input columns and adds the prediction and every class's probability.
+    It keeps all input columns and adds what :func:`predict` adds.
     """
-    scored = score(read_input(spark, source, input_format), load_model(spark, model))
-    return replace_table(scored.drop(MARGINS, *SLOTS), output)
+    return replace_table(predict(read_input(spark, source, input_format), model), output)
+
+
+def predict(incidents: DataFrame, model: str) -> DataFrame:
+    """Add ``predicted_label`` from whichever kind of model is saved at ``model``.
+
+    A logistic regression also gives ``prediction``, ``confidence`` and all ``probabilities``, and
+    regional models say who has an ``own_model``.
+    """
+    spark = incidents.sparkSession
+    folder = current_folder(spark, model)
+    if Location(spark, join_path(folder, TREE)).exists():
+        return predict_with_tree(incidents, load_tree(spark, folder))
+    if Location(spark, table_location(folder, REGIONS)).exists():
+        return predict_by_region(incidents, folder)
+    return score(incidents, load_model(spark, folder)).drop(MARGINS, *SLOTS)
 
 
 def export_correct_predictions(
@@ -66,9 +85,12 @@ def export_correct_predictions(
 
 
 def preview(export: DataFrame) -> DataFrame:
-    """The first rows of an export, cut down to what a person would check by eye."""
+    """The first rows of an export: what the model saw and answered, beside the recorded type."""
     ids = [INCIDENT_ID] if INCIDENT_ID in export.columns else []
-    return project(export, [*ids, TARGET, PREDICTION, CONFIDENCE], limit=PREVIEW_ROWS)
+    shares = [name for name in export.columns if re.fullmatch(r"probability_\d+", name)]
+    lists = export.withColumns({"features": F.array(*SLOTS), PROBABILITIES: F.array(*shares)})
+    shown = [*ids, TARGET, PREDICTION, CONFIDENCE, "features", PROBABILITIES]
+    return project(lists, shown, limit=PREVIEW_ROWS)
 
 
 def predict_records(
@@ -86,9 +108,13 @@ def predict_records(
 
 
 def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
-    """Replace each request's form fields by its errors and its answer, which is null if invalid."""
-    answers = {
-        name: F.expr(f"IF(valid, {name}, NULL)") for name in (PREDICTION, PREDICTED, CONFIDENCE)
-    }
+    """Replace each request's form fields by its errors and its answer, which is null if invalid.
+
+    The answer is the winning class, the ``probabilities`` of all classes, and the 16 unscaled
+    ``features`` that the model saw.
+    """
+    answers = {name: F.col(name) for name in (PREDICTION, PREDICTED, CONFIDENCE)}
+    answers |= {PROBABILITIES: reported_probabilities(), "features": F.array(*SLOTS)}
     scored = score(validate_records(requests, parse=True), model)
-    return scored.withColumns(answers).drop(*FORM_FIELDS, *SLOTS, MARGINS, PROBABILITIES)
+    if_valid = {name: F.when(F.col("valid"), answer) for name, answer in answers.items()}
+    return scored.withColumns(if_valid).drop(*FORM_FIELDS, *SLOTS, MARGINS)

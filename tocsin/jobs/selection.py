@@ -15,7 +15,7 @@ from tocsin.model.family import ModelFamily, predict_features, predict_with_fami
 from tocsin.model.features import assemble_features
 from tocsin.model.storage import load_model, save_model
 from tocsin.model.training import TrainingOptions, TrainingSet, fit_classifier
-from tocsin.model.vocabulary import MODEL_NO
+from tocsin.model.vocabulary import MODEL_NO, MODEL_NOS
 from tocsin.operators.cleaning import drop_unlabeled
 from tocsin.operators.splitting import TEST, TRAIN, side, with_fold, with_split
 from tocsin.schema import FEATURES, INCIDENT_ID, TARGET
@@ -43,21 +43,21 @@ def cross_validate_penalty(
     if n_folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}")
     rows = with_fold(read_labelled(spark, source, input_format), n_folds)
-    copies = rows.withColumn(MODEL_NO, F.expr(f"explode(sequence(0, {n_folds - 1}))"))
-    training_set = TrainingSet.prepare(copies.where(f"{MODEL_NO} <> fold"))
+    other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
+    training_set = TrainingSet.prepare(rows.withColumn(MODEL_NOS, other_folds))
     trials = list(product(penalties, range(n_folds)))
     families = dict(zip(penalties, training_set.fit_penalties(penalties)))
     models = {
-        number: families[penalty].models[fold]
+        number: families[penalty][fold]
         for number, (penalty, fold) in enumerate(trials)
-        if fold in families[penalty].models
+        if fold in families[penalty]
     }
 
     # A row is coded once, by the vocabularies that have not seen it, and tried with every penalty.
     held_out = assemble_features(rows.withColumn(MODEL_NO, F.col("fold")), training_set.vocabulary)
     own_trials = F.expr(f"explode(sequence(fold, {len(trials) - 1}, {n_folds}))")
     predicted = predict_features(
-        held_out.withColumn(MODEL_NO, own_trials), ModelFamily(training_set.vocabulary, models)
+        held_out.withColumn(MODEL_NO, own_trials), ModelFamily.of(training_set.vocabulary, models)
     )
     n_test, n_correct = Counter(), Counter()
     for number, n, n_hits, _ in accuracy(predicted, MODEL_NO).collect():
@@ -72,7 +72,8 @@ def cross_validate_penalty(
     ).withColumns(
         {"accuracy": F.try_divide("n_correct", "n_test"), "chosen": F.col("penalty") == chosen}
     )
-    refitted = fit_classifier(rows, TrainingOptions(penalty=chosen))
+    of_a_fold = next(iter(families[chosen].values()))
+    refitted = fit_classifier(rows, TrainingOptions(penalty=chosen), start=of_a_fold)
     save_model(refitted, model, notes={"cross_validation": scores})
     return scores
 
@@ -92,13 +93,15 @@ def backtest_by_year(
         blanks = {"n_train": F.expr("bigint(NULL)"), PREDICTED: F.expr("string(NULL)")}
         return rows.where("false").withColumns(blanks)
 
-    copies = rows.select("*", F.posexplode(F.lit(test_years)).alias(MODEL_NO, "test_year"))
-    training_set = TrainingSet.prepare(copies.where("iyear < test_year"))
+    # The years are in falling order, so a row teaches the first few models.
+    n_taught = F.expr(" + ".join(f"int(iyear < {year})" for year in test_years))
+    taught = F.slice(F.lit(list(range(len(test_years)))), 1, n_taught)
+    training_set = TrainingSet.prepare(rows.withColumn(MODEL_NOS, taught))
     n_train = [training_set.n_rows(model_no) for model_no in range(len(test_years))]
     own_model = F.array_position(F.lit(test_years), F.col("iyear")).cast("int") - 1
     tested = rows.where(F.col("iyear").isin(test_years)).withColumn(MODEL_NO, own_model)
     return (
-        predict_with_family(tested, training_set.fit())
+        predict_with_family(tested, ModelFamily.of(training_set.vocabulary, training_set.fit()))
         .withColumn("n_train", F.get(F.lit(n_train), MODEL_NO).cast("bigint"))
         .drop(MODEL_NO)
     )

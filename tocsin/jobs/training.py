@@ -1,35 +1,48 @@
 """Training jobs. Each fits on the ``train`` split, saves the model and predicts both splits."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.model.classifier import ModelError, score
+from tocsin.model.classifier import Model, score
 from tocsin.model.evaluation import accuracy
-from tocsin.model.family import MAX_MODELS, ModelFamily, predict_with_family
+from tocsin.model.family import predict_with_family
+from tocsin.model.mllib_stages import export_stages, import_stages
 from tocsin.model.storage import current_folder, load_family, read_piece, save_family, save_model
 from tocsin.model.training import TrainingOptions, TrainingSet, fit_classifier
-from tocsin.model.tree import fit_tree, predict_with_tree, save_tree
-from tocsin.model.vocabulary import MODEL_NO
-from tocsin.operators.cleaning import drop_unlabeled, fill_unknown
+from tocsin.model.tree import TreeOptions, fit_tree, predict_with_tree, save_tree
+from tocsin.model.vocabulary import MODEL_NO, MODEL_NOS, Vocabulary
+from tocsin.operators.cleaning import drop_unlabeled
 from tocsin.operators.counting import count_by
 from tocsin.operators.lookup import lookup
+from tocsin.operators.ranking import RANK, ranked
 from tocsin.operators.splitting import TEST, TRAIN, side, with_split
-from tocsin.sources.records import local_table
-from tocsin.sources.scratch import Measured
+from tocsin.schema import FEATURES, TARGET, UNKNOWN
+from tocsin.sources.scratch import Measured, measured, spooled
 from tocsin.sources.tables import Source, read_input
 
+# Whose rows the codes and scales are fitted on.
+FIT_ON = ("train", "all")
+REGIONS = "model_regions"
+
 _SHARED_MODEL = 0
-_REGIONS = "model_regions"
+_REGION = f"nvl(string(region_txt), '{UNKNOWN}')"
+# So many regional models are in memory at a time, and share their passes.
+_MODELS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """``predictions`` holds the labelled incidents with their ``split`` and ``predicted_label``."""
+    """``predictions`` holds the labelled incidents with their ``split`` and ``predicted_label``.
+
+    ``classifier`` is the model that made them, if that is a single logistic regression.
+    """
 
     predictions: DataFrame
+    classifier: Model | None = None
 
     @cached_property
     def test_accuracy(self) -> float | None:
@@ -55,20 +68,47 @@ def train(
     *,
     input_format: str = "parquet",
     options: TrainingOptions = TrainingOptions(),
+    fit_on: str = "train",
+    stages: str | None = None,
 ) -> TrainingRun:
-    """Train the logistic regression and save it at ``model``, in place of an earlier one."""
+    """Train the logistic regression and save it at ``model``, in place of an earlier one.
+
+    With ``fit_on="all"`` the codes and scales, but not the weights, also see the test rows. With
+    ``stages``, the model is also exported there for services that load MLlib stages, and it is
+    that copy, loaded back, which is evaluated.
+    """
+    if fit_on not in FIT_ON:
+        raise ValueError(f"fit_on must be one of {FIT_ON}, not {fit_on!r}")
     rows = with_split(read_labelled(spark, source, input_format))
-    classifier = fit_classifier(side(rows, TRAIN), options)
+    if fit_on == "all":
+        classifier = TrainingSet.prepare(rows).restricted_to(side(rows, TRAIN)).fit(options)[0]
+    else:
+        classifier = fit_classifier(side(rows, TRAIN), options)
     save_model(classifier, model)
-    return TrainingRun(score(rows, classifier))
+    if stages:
+        classifier = import_stages(spark, export_stages(classifier, stages))
+    return TrainingRun(score(rows, classifier), classifier)
+
+
+def import_model(spark: SparkSession, source: str, model: str) -> None:
+    """Convert the MLlib stage folders at ``source`` into a model that the jobs load.
+
+    Nothing is written if a folder is missing or the pieces do not fit together.
+    """
+    save_model(import_stages(spark, source), model)
 
 
 def train_tree(
-    spark: SparkSession, source: Source, model: str, *, input_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    model: str,
+    *,
+    input_format: str = "parquet",
+    growth: TreeOptions = TreeOptions(),
 ) -> TrainingRun:
     """Train the decision tree, which treats categories as unordered, and save it at ``model``."""
     rows = with_split(read_labelled(spark, source, input_format))
-    tree = fit_tree(side(rows, TRAIN))
+    tree = fit_tree(side(rows, TRAIN), growth)
     save_tree(tree, model)
     return TrainingRun(predict_with_tree(rows, tree))
 
@@ -83,37 +123,48 @@ def train_per_region(
 ) -> TrainingRun:
     """Train a model for each region with ``min_rows`` training rows, and a shared one for the rest.
 
-    All are fitted in the same passes. Rows are never grouped by region, so a dominant region is
-    spread over the cluster like any other. The predictions also say who has an ``own_model``.
+    Any number of regions is fitted, a group at a time. Rows are never gathered by region, so a
+    dominant one is spread over the cluster. The predictions also say who has an ``own_model``.
     """
-    rows = fill_unknown(with_split(read_labelled(spark, source, input_format)), ["region_txt"])
-    large = count_by(side(rows, TRAIN), "region_txt").where(F.col("n") >= min_rows)
-    names = sorted(row.region_txt for row in large.take(MAX_MODELS))
-    if len(names) == MAX_MODELS:
-        raise ModelError(f"{MAX_MODELS} or more regions would get a model; raise min_rows")
-    numbered = enumerate(names, _SHARED_MODEL + 1)
-    regions = Measured.of(local_table(spark, numbered, f"{MODEL_NO} int, region_txt string"))
-
-    taught = f"IF(own_model, array({_SHARED_MODEL}, {MODEL_NO}), array({_SHARED_MODEL}))"
-    examples = _route(side(rows, TRAIN), regions).withColumn(MODEL_NO, F.explode(F.expr(taught)))
-    family = TrainingSet.prepare(examples).fit()
-    save_family(family, model, notes={_REGIONS: regions.rows})
-    return TrainingRun(_predict_by_region(rows, regions, family))
+    rows = with_split(read_labelled(spark, source, input_format))
+    examples = side(rows, TRAIN).select(TARGET, *FEATURES)
+    large = count_by(examples, F.expr(f"{_REGION} AS region")).where(F.col("n") >= min_rows)
+    regions = measured(
+        ranked(measured(large), ["region"]).selectExpr("region", f"{RANK} AS {MODEL_NO}")
+    )
+    groups = _regional_models(_route(examples, regions), regions.n_rows + 1)
+    save_family(spark, groups, model, {REGIONS: regions.rows})
+    return TrainingRun(predict_by_region(rows, model))
 
 
 def predict_by_region(incidents: DataFrame, model: str) -> DataFrame:
     """Add ``own_model`` and ``predicted_label`` from the models of :func:`train_per_region`."""
     spark = incidents.sparkSession
     folder = current_folder(spark, model)
-    regions = Measured.of(read_piece(spark, folder, _REGIONS))
-    rows = fill_unknown(incidents, ["region_txt"])
-    return _predict_by_region(rows, regions, load_family(spark, folder))
+    routed = _route(incidents, Measured.of(read_piece(spark, folder, REGIONS)))
+    return predict_with_family(routed, load_family(spark, folder)).drop(MODEL_NO)
+
+
+def _regional_models(
+    routed: DataFrame, n_models: int
+) -> Iterator[tuple[Vocabulary, Mapping[int, Model]]]:
+    """The shared model needs all rows and joins the first group. The others read only their own."""
 
+    def fitted(rows: DataFrame, taught: str) -> tuple[Vocabulary, Mapping[int, Model]]:
+        training_set = TrainingSet.prepare(rows.withColumn(MODEL_NOS, F.expr(taught)))
+        return training_set.vocabulary, training_set.fit()
 
-def _predict_by_region(rows: DataFrame, regions: Measured, family: ModelFamily) -> DataFrame:
-    return predict_with_family(_route(rows, regions), family).drop(MODEL_NO)
+    routed = routed.withColumn("group_no", F.expr(f"{MODEL_NO} div {_MODELS_AT_ONCE}"))
+    both, shared = f"array({_SHARED_MODEL}, {MODEL_NO})", f"array({_SHARED_MODEL})"
+    yield fitted(routed, f"IF(own_model AND group_no = 0, {both}, {shared})")
+    if n_models > _MODELS_AT_ONCE:
+        later = spooled(routed.where("group_no > 0"), partition_by=["group_no"])
+        for group_no in range(1, (n_models - 1) // _MODELS_AT_ONCE + 1):
+            yield fitted(later.where(F.col("group_no") == group_no), f"array({MODEL_NO})")
 
 
 def _route(rows: DataFrame, regions: Measured) -> DataFrame:
-    routed = lookup(rows, regions.rows, ["region_txt"], max_bytes=regions.n_bytes)
+    numbers = regions.rows.withColumnRenamed("region", "_region")
+    named = rows.withColumn("_region", F.expr(_REGION))
+    routed = lookup(named, numbers, ["_region"], max_bytes=regions.n_bytes).drop("_region")
     return routed.withColumn("own_model", F.isnotnull(MODEL_NO)).fillna({MODEL_NO: _SHARED_MODEL})

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
-from tocsin.functions.sql_text import double, sum_of
+from tocsin.functions.loops import for_each_index, for_each_row, sum_over_indices, with_loop_input
+from tocsin.functions.sql_text import double
 from tocsin.model.features import SLOTS, assemble_features
 from tocsin.model.vocabulary import Vocabulary
-from tocsin.schema import FEATURES
+from tocsin.schema import FEATURES, MEASURES
 from tocsin.sources.records import local_table
 
 MARGINS = "margins"
@@ -23,8 +24,8 @@ PREDICTION = "prediction"
 PREDICTED = "predicted_label"
 CONFIDENCE = "confidence"
 
-# Classes and their weights are held in memory, so a label with more values is refused.
-MAX_CLASSES = 1_000
+# No measure adds more than this to a margin, so that margins and their differences stay finite.
+_LARGEST_TERM = 1e300
 # Reports give smaller probabilities as 0.
 _NEGLIGIBLE_PROBABILITY = 1e-100
 
@@ -54,6 +55,12 @@ class Model:
             for row in self.coefficients
         ]
 
+    def unscaled_weights(self) -> list[list[float]]:
+        """Per class, the intercept followed by the unscaled coefficients."""
+        return [
+            [first, *rest] for first, rest in zip(self.intercepts, self.unscaled_coefficients())
+        ]
+
 
 def weight_table(model: Model) -> DataFrame:
     """The weights for a reader: ``class_index``, ``label``, ``term`` and ``weight``."""
@@ -79,23 +86,22 @@ def score_features(features: DataFrame, model: Model) -> DataFrame:
     ``prediction`` is the class with the largest margin, the lowest one on ties; ``predicted_label``
     is its name and ``confidence`` its probability. Spark computes only the columns that are used.
     """
-    margins = ", ".join(
-        compiled_apart(_margin(intercept, coefficients))
-        for intercept, coefficients in zip(model.intercepts, model.unscaled_coefficients())
-    )
+    n_classes = len(model.classes)
+
     # Measured from the largest margin, no exponential can overflow.
-    odds = [f"exp(get({MARGINS}, {index}) - _largest)" for index in range(len(model.classes))]
-    shares = ", ".join(compiled_apart(f"{odd} / _total") for odd in odds)
+    def odds(index: str) -> str:
+        return f"exp(get({MARGINS}, {index}) - _largest)"
+
+    scored = _with_margins(features, model)
+    scored = with_loop_input(scored, "_largest", f"array_max({MARGINS})", n_classes)
+    scored = with_loop_input(scored, "_total", sum_over_indices(n_classes, odds), n_classes)
     return (
-        with_settled_column(features, MARGINS, f"array({margins})")
-        .selectExpr("*", f"array_max({MARGINS}) AS _largest")
-        .selectExpr("*", f"{compiled_apart(sum_of(odds))} AS _total")
-        .withColumn(PREDICTION, index_of_largest(MARGINS))
+        scored.withColumn(PREDICTION, index_of_largest(MARGINS))
         .withColumns(
             {
                 PREDICTED: decode_prediction(model.classes),
                 CONFIDENCE: F.expr("1 / _total"),
-                PROBABILITIES: F.expr(f"array({shares})"),
+                PROBABILITIES: F.expr(for_each_index(n_classes, lambda at: f"{odds(at)} / _total")),
             }
         )
         .drop("_largest", "_total")
@@ -117,17 +123,24 @@ def class_probability(class_index: int) -> Column:
     return _unless_negligible(f"get({PROBABILITIES}, {class_index})")
 
 
+def reported_probabilities() -> Column:
+    """A scored row's probabilities of all classes, with negligible ones as 0."""
+    return F.expr(
+        f"transform({PROBABILITIES}, p -> IF(p < {double(_NEGLIGIBLE_PROBABILITY)}, 0D, p))"
+    )
+
+
 def per_class(scored: DataFrame, model: Model, *kept: str) -> DataFrame:
     """A row per scored row and class: ``class_index``, ``label``, ``margin``, ``probability``.
 
     ``rank`` orders a row's classes by falling margin. It is counted within the row, so it needs no
     window.
     """
-    ahead = [
-        f"int(IF({other} < class_index, get({MARGINS}, {other}) >= margin,"
-        f" get({MARGINS}, {other}) > margin))"
-        for other in range(len(model.classes))
-    ]
+
+    def is_ahead(other: str) -> str:
+        rival = f"get({MARGINS}, {other})"
+        return f"int(IF({other} < class_index, {rival} >= margin, {rival} > margin))"
+
     probability = f"exp(margin - array_max({MARGINS})) * {CONFIDENCE}"
     return scored.selectExpr("*", f"posexplode({MARGINS}) AS (class_index, margin)").select(
         *kept,
@@ -135,7 +148,7 @@ def per_class(scored: DataFrame, model: Model, *kept: str) -> DataFrame:
         decode_prediction(model.classes, "class_index").alias("label"),
         "margin",
         _unless_negligible(probability).alias("probability"),
-        F.expr(f"1 + {compiled_apart(sum_of(ahead))} AS rank"),
+        F.expr(f"1 + int({sum_over_indices(len(model.classes), is_ahead)}) AS rank"),
     )
 
 
@@ -143,6 +156,20 @@ def _unless_negligible(probability: str) -> Column:
     return F.expr(f"IF({probability} < {double(_NEGLIGIBLE_PROBABILITY)}, 0D, {probability})")
 
 
-def _margin(intercept: float, coefficients: Sequence[float]) -> str:
-    products = (f"{double(weight)} * {slot}" for weight, slot in zip(coefficients, SLOTS))
-    return " + ".join([double(intercept), *products])
+def _with_margins(features: DataFrame, model: Model) -> DataFrame:
+    """Measures so large that a margin would overflow are all shrunk by one factor.
+
+    That keeps the order of the classes, and the winner is certain at either size.
+    """
+    steepest = (max(map(abs, slopes)) for slopes in zip(*model.unscaled_coefficients()))
+    measures = {slot: w for name, slot, w in zip(FEATURES, SLOTS, steepest) if name in MEASURES}
+    excesses = ", ".join(f"{slot} * {double(w / _LARGEST_TERM)}" for slot, w in measures.items())
+    excess = compiled_apart(f"greatest(1D, {excesses})")
+
+    def margin(weights: Sequence[str]) -> str:
+        values = (f"({slot} * _shrink)" if slot in measures else slot for slot in SLOTS)
+        return " + ".join([weights[0], *(f"{w} * {x}" for w, x in zip(weights[1:], values))])
+
+    bounded = features.selectExpr("*", f"1 / {excess} AS _shrink")
+    margins = for_each_row(model.unscaled_weights(), margin)
+    return with_settled_column(bounded, MARGINS, margins).drop("_shrink")

@@ -14,7 +14,7 @@ from tocsin.operators.ranking import RANK, top_k_per_group
 from tocsin.schema import INCIDENT_ID, TARGET
 
 ACTUAL = "actual_label"
-IS_CORRECT = f"{PREDICTED} = {TARGET}"
+IS_CORRECT = f"{PREDICTED} = string({TARGET})"
 
 # Probabilities are compared to nine decimals, so that noise in the last bits breaks no tie.
 _SCORE_STEPS = 10**9

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
+from tocsin.functions.loops import for_each_index, for_each_row
 from tocsin.functions.sql_text import double
 from tocsin.model.classifier import (
     MARGINS,
@@ -38,15 +39,17 @@ def feature_ablation(labelled: DataFrame, model: Model) -> DataFrame:
     ).collect()
     weights = model.unscaled_coefficients()
     spans = _array([max(of_slot) - min(of_slot) for of_slot in zip(*weights)])
-    shifted = ", ".join(
-        compiled_apart(f"get({MARGINS}, {index}) - excess * get({_array(of_class)}, slot)")
-        for index, of_class in enumerate(weights)
-    )
+
+    def shifted_margin(numbered: Sequence[str]) -> str:
+        index, *slopes = numbered
+        return f"get({MARGINS}, int({index})) - excess * get(array({', '.join(slopes)}), slot)"
+
+    shifted = for_each_row([[at, *slopes] for at, slopes in enumerate(weights)], shifted_margin)
     effects = (
         _with_runner_up(scored, model)
         .selectExpr("*", f"posexplode(array({', '.join(_excesses(means))})) AS (slot, excess)")
         .where(f"abs(excess) * get({spans}, slot) >= 0.99D * lead")
-        .selectExpr("slot", TARGET, PREDICTED, f"array({shifted}) AS shifted")
+        .selectExpr("slot", TARGET, PREDICTED, f"{shifted} AS shifted")
         .withColumn("ablated", decode_prediction(model.classes, index_of_largest("shifted")))
         .selectExpr(
             "slot",
@@ -96,11 +99,10 @@ def explain_predictions(rows: DataFrame, model: Model, key: str) -> DataFrame:
 
 def _with_runner_up(scored: DataFrame, model: Model) -> DataFrame:
     """Add the second best class, ``runner_up``, and the winner's ``lead`` over it."""
-    rivals = ", ".join(
-        f"IF({PREDICTION} = {index}, NULL, get({MARGINS}, {index}))"
-        for index in range(len(model.classes))
+    rivals = for_each_index(
+        len(model.classes), lambda at: f"IF({PREDICTION} = {at}, NULL, get({MARGINS}, {at}))"
     )
-    contested = scored.selectExpr("*", f"array({rivals}) AS rivals")
+    contested = scored.selectExpr("*", f"{rivals} AS rivals")
     leading = with_settled_column(contested, "lead", f"array_max({MARGINS}) - array_max(rivals)")
     return leading.withColumn("runner_up", index_of_largest("rivals"))
 

@@ -1,4 +1,4 @@
-"""Several classifiers side by side, such as one per region, fold or year."""
+"""Any number of classifiers side by side, such as one per region, fold or year."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.evaluation_hints import compiled_apart, with_settled_column
+from tocsin.functions.evaluation_hints import with_settled_column
+from tocsin.functions.loops import for_each_index
 from tocsin.functions.sql_text import sum_of
 from tocsin.model.classifier import MARGINS, PREDICTED, Model, index_of_largest
 from tocsin.model.features import SLOTS, assemble_features
@@ -14,9 +15,7 @@ from tocsin.model.vocabulary import MODEL_NO, Vocabulary
 from tocsin.operators.lookup import lookup
 from tocsin.schema import TARGET
 from tocsin.sources.records import local_table
-
-# The weights of all models are held in memory, so a larger family is refused.
-MAX_MODELS = 10_000
+from tocsin.sources.scratch import Measured, measured
 
 # What the weights of a class are multiplied by.
 _TERMS = ("1D", *SLOTS)
@@ -24,42 +23,66 @@ _TERMS = ("1D", *SLOTS)
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """Models by ``model_no``, and all their vocabularies as one table."""
+    """The vocabularies of all models as one table, and their weights as another.
+
+    ``weights`` has a row per ``model_no``: its ``_classes``, of which no model has more than
+    ``n_classes``, and class by class the ``_weights`` of the intercept and the unscaled features.
+    """
 
     vocabulary: Vocabulary
-    models: Mapping[int, Model]
+    weights: Measured
+    n_classes: int
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, models: Mapping[int, Model]) -> "ModelFamily":
+        """The family of some models that are in memory."""
+        entries = [
+            (number, model.classes, [weight for row in model.unscaled_weights() for weight in row])
+            for number, model in models.items()
+        ]
+        schema = f"{MODEL_NO} int, _classes array<string>, _weights array<double>"
+        table = local_table(vocabulary.entries.sparkSession, entries, schema)
+        n_bytes = 8 * sum(len(weights) for *_, weights in entries) + vocabulary.n_bytes[TARGET]
+        n_classes = max(len(model.classes) for model in models.values())
+        return cls(vocabulary, Measured(table, len(entries), n_bytes), n_classes)
+
+    @classmethod
+    def of_tables(cls, labels: DataFrame, scales: DataFrame, weights: DataFrame) -> "ModelFamily":
+        """The family in three model tables with ``model_no``. No model is read into memory."""
+        std_devs = F.expr("sort_array(collect_list(struct(slot, std_dev))).std_dev AS std_devs")
+        names = labels.where(F.col("feature") == TARGET).withColumnRenamed("code", "class_index")
+        unscaled = "zip_with(coefficients, std_devs, (weight, sd) -> IF(sd = 0, 0D, weight / sd))"
+        of_class = f"struct(class_index, label, concat(array(intercept), {unscaled}) AS terms)"
+        table = measured(
+            weights.join(names, [MODEL_NO, "class_index"])
+            .join(scales.groupBy(MODEL_NO).agg(std_devs), MODEL_NO)
+            .groupBy(MODEL_NO)
+            .agg(F.expr(f"sort_array(collect_list({of_class})) AS classes"))
+            .selectExpr(MODEL_NO, "classes.label AS _classes", "flatten(classes.terms) AS _weights")
+        )
+        (n_classes,) = table.rows.agg(F.max(F.size("_classes"))).first()
+        return cls(Vocabulary.of(labels), table, n_classes)
 
 
 def predict_with_family(rows: DataFrame, family: ModelFamily) -> DataFrame:
     """Add the ``predicted_label`` of the model that each row names in ``model_no``.
 
-    It takes one scan and one plan of fixed size, whatever the number of models.
+    It takes one scan and one plan of bounded size, whatever the number of models and classes.
     """
     return predict_features(assemble_features(rows, family.vocabulary), family).drop(*SLOTS)
 
 
 def predict_features(features: DataFrame, family: ModelFamily) -> DataFrame:
     """Like :func:`predict_with_family`, for rows whose features are assembled."""
-    entries = [(number, m.classes, _flat_weights(m)) for number, m in family.models.items()]
-    schema = f"{MODEL_NO} int, _classes array<string>, _weights array<double>"
-    table = local_table(features.sparkSession, entries, schema)
-    n_weights = [len(weights) for _, _, weights in entries]
-    n_bytes = 8 * sum(n_weights) + family.vocabulary.n_bytes[TARGET]
 
     # A model with fewer classes than the largest gets null margins for the rest, which never win.
-    margins = ", ".join(
-        compiled_apart(sum_of([f"get(_weights, {at}) * {x}" for at, x in enumerate(_TERMS, first)]))
-        for first in range(0, max(n_weights), len(_TERMS))
-    )
-    weighted = lookup(features, table, [MODEL_NO], max_bytes=n_bytes)
+    def margin(index: str) -> str:
+        first = f"{index} * {len(_TERMS)}"
+        return sum_of([f"get(_weights, {first} + {at}) * {x}" for at, x in enumerate(_TERMS)])
+
+    weighted = lookup(features, family.weights, [MODEL_NO])
     return (
-        with_settled_column(weighted, MARGINS, f"array({margins})")
+        with_settled_column(weighted, MARGINS, for_each_index(family.n_classes, margin))
         .withColumn(PREDICTED, F.get("_classes", index_of_largest(MARGINS)))
         .drop("_classes", "_weights", MARGINS)
     )
-
-
-def _flat_weights(model: Model) -> list[float]:
-    """Class by class, the weight of each of ``_TERMS``."""
-    per_class = zip(model.intercepts, model.unscaled_coefficients())
-    return [weight for intercept, slopes in per_class for weight in (intercept, *slopes)]

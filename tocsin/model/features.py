@@ -10,13 +10,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tocsin.functions.evaluation_hints import compiled_apart
+from tocsin.functions.magnitude import unit_for
 from tocsin.functions.parsing import measure_or_zero_sql
 from tocsin.functions.sql_text import double
-from tocsin.model.vocabulary import Vocabulary, code_column, encode_with_unseen
+from tocsin.model.vocabulary import (
+    MODEL_NO,
+    MODEL_NOS,
+    Vocabulary,
+    code_column,
+    encode_with_unseen,
+)
 from tocsin.schema import CATEGORIES, DATE_FIELDS, FEATURES, MEASURES
 
 # The feature columns, in slot order.
@@ -38,7 +45,7 @@ def assemble_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     if missing := set(FEATURES) - set(rows.columns):
         raise ValueError(f"The input lacks the feature columns {', '.join(sorted(missing))}")
-    values = [*_numeric_features(), *(f"double({code_column(name)})" for name in CATEGORIES)]
+    values = [*numeric_features(), *(f"double({code_column(name)})" for name in CATEGORIES)]
     features = {slot: F.expr(value) for slot, value in zip(SLOTS, values)}
     coded = encode_with_unseen(rows, vocabulary)
     return coded.withColumns(features).drop(*map(code_column, CATEGORIES))
@@ -53,31 +60,51 @@ def fit_scaler(rows: DataFrame, vocabulary: Vocabulary) -> Scaler:
 def fit_scaler_per_model(rows: DataFrame, vocabulary: Vocabulary) -> dict[int, Scaler]:
     """The scaler of each model that ``vocabulary`` was fitted for.
 
-    Only the nine numeric columns are scanned. The moments of the codes follow from the counts in
-    the vocabulary, so the rows need not be coded for this.
+    Only the nine numeric columns are scanned, each row once for all its ``model_nos``. The moments
+    of the codes follow from the counts in the vocabulary, so the rows need not be coded for this.
     """
-    scope = vocabulary.scope
+    taught, own = (MODEL_NOS, f"array({MODEL_NO})") if vocabulary.scope else ("array(0)",) * 2
     numbers = (
-        rows.selectExpr(*scope, f"array({', '.join(_numeric_features())}) AS numbers")
-        .selectExpr(*scope, "posexplode_outer(numbers) AS (slot, value)")
-        .groupBy(*scope, "slot")
-        # Merging partial sums can leave a constant with a tiny variance, so that is tested apart.
-        .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_samp(value), 0D)"))
+        rows.selectExpr(f"{taught} AS models", f"array({', '.join(numeric_features())}) AS numbers")
+        .selectExpr("models", "posexplode_outer(numbers) AS (slot, value)")
+        .withColumn("unit", F.expr(unit_for("value")))
+        .groupBy("models", "slot", "unit")
+        .agg(
+            F.expr("count(*) AS n"),
+            # Merging partial sums can leave a constant with a tiny variance, so it is set apart.
+            F.expr("IF(min(value) < max(value), avg(value / unit), min(value) / unit) AS mean"),
+            F.expr("IF(min(value) < max(value), var_pop(value / unit), 0D) AS variance"),
+        )
     )
-    variance = "(sum(n * code * code) - pow(sum(n * code), 2) / sum(n)) / greatest(sum(n) - 1, 1)"
     codes = (
         vocabulary.entries.where(f"feature IN {CATEGORIES}")
         .withColumn("code", F.expr("double(code)"))
-        .groupBy(*scope, F.expr(f"array_position(array{FEATURES}, feature) - 1 AS slot"))
-        .agg(F.expr("sum(n * code) / sum(n)"), F.expr(f"sqrt({variance})"))
+        .groupBy(F.expr(own), F.expr(f"array_position(array{FEATURES}, feature) - 1"))
+        .agg(
+            F.expr("1D"),
+            F.expr("sum(n)"),
+            F.expr("sum(n * code) / sum(n)"),
+            F.expr("(sum(n * code * code) - pow(sum(n * code), 2) / sum(n)) / sum(n)"),
+        )
     )
-    means, std_devs = defaultdict(list), defaultdict(list)
-    for *number, _, mean, std_dev in sorted(numbers.union(codes).collect()):
-        (model_no,) = number or [0]
-        means[model_no].append(mean)
-        # A variance that overflows switches its feature off instead of spoiling the whole model.
-        std_devs[model_no].append(std_dev if math.isfinite(std_dev) else 0.0)
-    return {number: Scaler(tuple(means[number]), tuple(std_devs[number])) for number in means}
+    parts = defaultdict(lambda: [[] for _ in SLOTS])
+    for part in sorted(numbers.union(codes).collect()):
+        for model_no in part.models:
+            parts[model_no][part.slot].append(part)
+    return {number: Scaler(*zip(*map(_pooled, slots))) for number, slots in parts.items()}
+
+
+def _pooled(parts: Sequence[Row]) -> tuple[float, float]:
+    """The mean and sample deviation of all rows, from those of parts in their own units."""
+    unit = max((part.unit for part in parts if part.mean or part.variance), default=1.0)
+    n = sum(part.n for part in parts)
+    means = [part.mean * (part.unit / unit) for part in parts]
+    mean = means[0] + sum(part.n * (own - means[0]) for part, own in zip(parts, means)) / n
+    squares = sum(
+        part.n * ((math.sqrt(part.variance) * (part.unit / unit)) ** 2 + (own - mean) ** 2)
+        for part, own in zip(parts, means)
+    )
+    return mean * unit, math.sqrt(squares / max(n - 1, 1)) * unit
 
 
 def scale_features(features: DataFrame, std_devs: Sequence[float]) -> DataFrame:
@@ -95,7 +122,8 @@ def feature_vector() -> Column:
     return array_to_vector(F.array(*SLOTS))
 
 
-def _numeric_features() -> list[str]:
+def numeric_features() -> list[str]:
+    """SQL for the date fields and the measures as the models see them."""
     return [
         *(f"nvl(try_cast({name} AS DOUBLE), 0D)" for name in DATE_FIELDS),
         *(compiled_apart(measure_or_zero_sql(name)) for name in MEASURES),

@@ -3,12 +3,16 @@
 The rows are packed once into small dense blocks. In each pass a task reduces its blocks to one
 short vector per objective, and those vectors are added up in a tree. Nothing else is shuffled, and
 all objectives share the same scan.
+
+The loss and the gradient are always exact. The whole Hessian would grow with the square of the
+classes, so it is given in three parts whose size grows in proportion to them: the Hessian among the
+commonest classes, each rarer class's own block, and the exact products with a few directions.
 """
 
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +23,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.sources.scratch import checkpointed
+from tocsin.sources.scratch import spooled
 
 # The task functions travel with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +34,8 @@ _SUMS = "objective long, part long, sums binary"
 _BLOCK_ROWS = 512
 # The most vectors of one objective that are added up in one place.
 _FAN_IN = 32
+# The curvature between any two of so many classes, the commonest, is summed in full.
+COUPLED_CLASSES = 24
 
 
 class Standardisation(NamedTuple):
@@ -41,13 +47,17 @@ class Standardisation(NamedTuple):
 
 @dataclass(frozen=True)
 class Objective:
-    """One model's class-weighted mean log loss plus ``penalty / 2`` times its squared slopes."""
+    """One model's class-weighted mean log loss plus ``penalty / 2`` times its squared slopes.
+
+    ``start`` may give weights that are known to be near the minimum.
+    """
 
     model_no: int
     standardisation: Standardisation
     class_counts: np.ndarray
     class_weights: np.ndarray
     penalty: float
+    start: np.ndarray | None = None
 
     @property
     def shape(self) -> tuple[int, int]:
@@ -56,29 +66,41 @@ class Objective:
 
 
 class Evaluation(NamedTuple):
-    """An objective at some weights. The derivatives are over the weights flattened by class."""
+    """An objective at some weights. The derivatives are over the weights flattened by class.
+
+    ``hessian`` covers the coupled classes, and ``own_blocks`` has one matrix per further class.
+    ``products`` has a row per direction of the probe: the whole Hessian times that direction.
+    """
 
     loss: float
     gradient: np.ndarray
     hessian: np.ndarray
+    own_blocks: np.ndarray
+    products: np.ndarray
+
 
+class Probe(NamedTuple):
+    """An objective, the weights to evaluate it at, and directions shaped like those weights."""
 
-# An objective and the weights to evaluate it at.
-Probe = tuple[Objective, np.ndarray]
+    objective: Objective
+    weights: np.ndarray
+    directions: Sequence[np.ndarray] = ()
 
 
 def pack(matrix: DataFrame, standardisations: Mapping[int, Standardisation]) -> DataFrame:
-    """Checkpoint rows of model number, class index and features as blocks for :func:`evaluate`.
+    """Store rows of model number, class index and features as blocks for :func:`evaluate`.
 
     Handing single rows to Python would take four times as long as the arithmetic on them, and this
-    way it happens once instead of in every pass.
+    way it happens once instead of in every pass. Each model's blocks have their own folder, so a
+    pass reads nothing of the models that have converged.
     """
-    return checkpointed(matrix.mapInArrow(partial(_pack_partition, standardisations), _BLOCKS))
+    blocks = matrix.mapInArrow(partial(_pack_partition, standardisations), _BLOCKS)
+    return spooled(blocks, partition_by=["model_no"])
 
 
 def evaluate(blocks: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evaluation]:
     """Evaluate all probes in one pass over the blocks."""
-    model_nos = ", ".join({str(objective.model_no) for objective, _ in probes.values()})
+    model_nos = ", ".join({str(probe.objective.model_no) for probe in probes.values()})
     needed = blocks.where(f"model_no IN ({model_nos})")
     sums = needed.mapInArrow(partial(_sum_partition, probes), _SUMS)
     n_parts = blocks.rdd.getNumPartitions()
@@ -89,7 +111,7 @@ def evaluate(blocks: DataFrame, probes: Mapping[int, Probe]) -> dict[int, Evalua
     totals = defaultdict(float)
     for key, _, vector in sorted(sums.collect()):
         totals[key] = totals[key] + np.frombuffer(vector)
-    return {key: _evaluation(totals[key], *probe) for key, probe in probes.items()}
+    return {key: _evaluation(totals[key], probe) for key, probe in probes.items()}
 
 
 def _pack_partition(
@@ -105,7 +127,7 @@ def _pack_partition(
             for rows in np.array_split(own_rows, math.ceil(len(own_rows) / _BLOCK_ROWS)):
                 terms = np.ones((1 + len(means), len(rows)), np.float32)
                 terms[1:] = (features.take(rows, axis=1) - means[:, None]) * factors[:, None]
-                packed_labels = labels[rows].astype(np.int16).tobytes()
+                packed_labels = labels[rows].astype(np.int32).tobytes()
                 blocks.append(dict(model_no=model_no, labels=packed_labels, terms=terms.tobytes()))
         if blocks:
             yield pa.RecordBatch.from_pylist(blocks)
@@ -115,15 +137,15 @@ def _sum_partition(
     probes: Mapping[int, Probe], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     keys_of_model = defaultdict(list)
-    for key, (objective, _) in probes.items():
-        keys_of_model[objective.model_no].append(key)
+    for key, probe in probes.items():
+        keys_of_model[probe.objective.model_no].append(key)
     totals = defaultdict(float)
     for batch in batches:
         for model_no, packed_labels, packed_terms in zip(*batch.columns):
-            labels = np.frombuffer(packed_labels.as_buffer(), np.int16)
+            labels = np.frombuffer(packed_labels.as_buffer(), np.int32)
             terms = np.frombuffer(packed_terms.as_buffer(), np.float32).reshape(-1, len(labels))
             for key in keys_of_model[model_no.as_py()]:
-                totals[key] += _sum_block(*probes[key], terms.astype(float), labels)
+                totals[key] += _sum_block(probes[key], terms.astype(float), labels)
     if totals:
         parts = [TaskContext.get().partitionId()] * len(totals)
         vectors = [total.tobytes() for total in totals.values()]
@@ -135,10 +157,9 @@ def _sum_parts(parts: pa.Table) -> pa.Table:
     return parts.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()]))
 
 
-def _sum_block(
-    objective: Objective, weights: np.ndarray, terms: np.ndarray, labels: np.ndarray
-) -> np.ndarray:
+def _sum_block(probe: Probe, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The loss, gradient and curvature of some rows, which are the columns of ``terms``."""
+    objective, weights, directions = probe
     actual = labels, np.arange(len(labels))
     row_weights = objective.class_weights[labels]
     margins = weights @ terms
@@ -150,12 +171,22 @@ def _sum_block(
 
     # Curvature is most of the work and only steers the search, so single precision is enough. The
     # floor keeps products out of the subnormal range, where arithmetic is slow.
-    floored = np.maximum(probabilities, 1e-12) * np.sqrt(row_weights)
-    curvature = _pair_products(floored, 1) @ _pair_products(terms, 0).T
+    floored = np.maximum(probabilities, 1e-12)
+    rare = floored[COUPLED_CLASSES:]
+    pooled = np.vstack([floored[:COUPLED_CLASSES], rare.sum(axis=0)])[: len(floored)]
+    squares = _pair_products(terms, 0).T
+    coupled = _pair_products(pooled * np.sqrt(row_weights), 1) @ squares
+    own = (rare * (1 - rare) * row_weights).astype(np.float32) @ squares
+
+    products = []
+    for direction in directions:
+        shifts = direction @ terms
+        shifts -= (probabilities * shifts).sum(axis=0)
+        products.append((probabilities * shifts * row_weights) @ terms.T)
 
     probabilities[actual] -= 1
     gradient = (probabilities * row_weights) @ terms.T
-    return np.concatenate([[loss], gradient.ravel(), curvature.ravel()])
+    return np.concatenate([np.ravel(part) for part in (loss, gradient, *products, coupled, own)])
 
 
 def _pair_products(rows: np.ndarray, min_gap: int) -> np.ndarray:
@@ -164,24 +195,31 @@ def _pair_products(rows: np.ndarray, min_gap: int) -> np.ndarray:
     return np.concatenate([row * rows[at + min_gap :] for at, row in enumerate(rows)])
 
 
-def _evaluation(sums: np.ndarray, objective: Objective, weights: np.ndarray) -> Evaluation:
+def _evaluation(sums: np.ndarray, probe: Probe) -> Evaluation:
+    objective, weights, directions = probe
     n_classes, n_terms = weights.shape
     means = sums / (objective.class_counts @ objective.class_weights)
-    (loss,), gradient, curvature = np.split(means, [1, 1 + weights.size])
+    ends = np.cumsum([1, weights.size, weights.size * len(directions)])
+    (loss,), gradient, products, curvature = np.split(means, ends)
+    i, j = np.triu_indices(n_terms)
+    blocks = np.zeros((len(curvature) // len(i), n_terms, n_terms))
+    blocks[:, i, j] = blocks[:, j, i] = curvature.reshape(-1, len(i))
 
     # Two different classes share the block -E[p_a p_b x x']. Since probabilities add up to 1, a
-    # class's own block is minus the sum of its others.
-    a, b = (index[:, None] for index in np.triu_indices(n_classes, 1))
-    i, j = np.triu_indices(n_terms)
-    hessian = np.zeros((n_classes, n_terms, n_classes, n_terms))
-    for cells in ((a, i, b, j), (a, j, b, i), (b, i, a, j), (b, j, a, i)):
-        hessian[cells] = -curvature.reshape(len(a), len(i))
-    own = np.arange(n_classes)
+    # class's own block is minus the sum of its others, of which the rarer ones come pooled.
+    n_pooled, n_coupled = min(n_classes, COUPLED_CLASSES + 1), min(n_classes, COUPLED_CLASSES)
+    a, b = np.triu_indices(n_pooled, 1)
+    hessian = np.zeros((n_pooled, n_terms, n_pooled, n_terms))
+    hessian[a, :, b, :] = hessian[b, :, a, :] = -blocks[: len(a)]
+    own = np.arange(n_pooled)
     hessian[own, :, own, :] = -hessian.sum(axis=2)
+    hessian = hessian[:n_coupled, :, :n_coupled].reshape(n_coupled * n_terms, -1)
 
     penalties = np.tile([0.0] + [objective.penalty] * (n_terms - 1), n_classes)
     return Evaluation(
         loss + penalties @ weights.ravel() ** 2 / 2,
         gradient + penalties * weights.ravel(),
-        hessian.reshape(weights.size, weights.size) + np.diag(penalties),
+        hessian + np.diag(penalties[: len(hessian)]),
+        blocks[len(a) :] + np.diag(penalties[:n_terms]),
+        products.reshape(-1, weights.size) + penalties * np.reshape(directions, (-1, weights.size)),
     )

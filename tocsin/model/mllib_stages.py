@@ -1,16 +1,47 @@
-"""Taking over a model that was trained and saved stage by stage with MLlib."""
+"""Exchanging models with services that load MLlib stages: a classifier, a scaler and indexers.
 
+Each stage is a folder with one line of JSON in ``metadata`` and one Parquet row in ``data``. The
+labels of the indexers go from table to table, and are never gathered in the application.
+"""
+
+import json
+import time
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
-from pyspark.sql import SparkSession
+from pyspark.ml.linalg import DenseMatrix, DenseVector, MatrixUDT, VectorUDT
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from tocsin.concurrency import run_concurrently
 from tocsin.model.classifier import Model, ModelError
-from tocsin.model.vocabulary import CODED_COLUMNS, Vocabulary
-from tocsin.schema import FEATURES, MODEL_LABEL, TARGET
-from tocsin.sources.records import local_table
+from tocsin.model.storage import current_folder
+from tocsin.model.vocabulary import CODED_COLUMNS, Vocabulary, code_column
+from tocsin.schema import FEATURES, TARGET
+from tocsin.sources.filesystem import Location, join_path
+from tocsin.sources.store import VersionedFolder
+
+# The classes of the stages, and the names of the folders that are not named after a column.
+_CLASSIFIER = "org.apache.spark.ml.classification.LogisticRegressionModel"
+_SCALER = "org.apache.spark.ml.feature.StandardScalerModel"
+_INDEXER = "org.apache.spark.ml.feature.StringIndexerModel"
+CLASSIFIER_FOLDER, SCALER_FOLDER = "classifier_model", "scaler_model"
+
+
+def import_stages(spark: SparkSession, location: str) -> Model:
+    """The model in the stage folders at ``location``, which are told apart by their metadata."""
+    location = current_folder(spark, location)
+    folders = defaultdict(list)
+    for name in Location(spark, location).names():
+        if Location(spark, join_path(location, name, "metadata")).exists():
+            folder = join_path(location, name)
+            folders[_metadata(spark, folder)["class"]].append(folder)
+    for kind in (_CLASSIFIER, _SCALER):
+        if len(folders[kind]) != 1:
+            raise ModelError(f"{location} must hold one {kind}, but has {len(folders[kind])}")
+    return import_mllib_model(spark, *folders[_CLASSIFIER], *folders[_SCALER], folders[_INDEXER])
 
 
 def import_mllib_model(
@@ -20,31 +51,144 @@ def import_mllib_model(
 
     The locations hold a ``LogisticRegressionModel``, a ``StandardScalerModel`` over the 16 features
     in slot order, and ``StringIndexerModel``s that together cover the categories and the label.
+    Raises :class:`ModelError` if a piece is missing or they do not fit together.
     """
-    labels = {}
-    for indexer in map(StringIndexerModel.load, indexers):
-        columns = [indexer.getInputCol()] if indexer.isSet("inputCol") else indexer.getInputCols()
-        labels |= {name: list(values) for name, values in zip(columns, indexer.labelsArray)}
-    if missing := [name for name in CODED_COLUMNS if name not in labels]:
-        raise ModelError(f"None of the indexers codes {', '.join(missing)}")
-
-    regression, scaling = LogisticRegressionModel.load(classifier), StandardScalerModel.load(scaler)
-    if regression.numFeatures != len(FEATURES) or scaling.getWithMean() or not scaling.getWithStd():
+    labels = _labels(spark, indexers)
+    regression, scaling = run_concurrently(
+        spark, [partial(_data, spark, f) for f in (classifier, scaler)]
+    )
+    std_devs = _array(scaling.std, VectorUDT())
+    intercepts = _array(regression.interceptVector, VectorUDT())
+    coefficients = _array(regression.coefficientMatrix, MatrixUDT())
+    options = _parameters(spark, scaler)
+    uncentred = options.get("withStd", True) and not options.get("withMean", False)
+    if not uncentred or coefficients.shape != (
+        len(intercepts), len(FEATURES)
+    ) or len(std_devs) != len(FEATURES):
         raise ModelError(f"The stages must use the {len(FEATURES)} features, scaled but uncentred")
-    weights = np.column_stack([regression.interceptVector, regression.coefficientMatrix.toArray()])
-    if len(weights) < regression.numClasses:
+    weights = np.column_stack([intercepts, coefficients])
+    if not regression.isMultinomial:
         # A two-class model stores only the margin of class 1 over class 0.
         weights = np.vstack([np.zeros_like(weights), weights])
 
     # Types too rare to occur in the rows that the regression saw have a code but no weights.
-    labels[TARGET] = labels[TARGET][: len(weights)]
-    entries = [
-        (name, label, code) for name in CODED_COLUMNS for code, label in enumerate(labels[name])
-    ]
+    labels[TARGET] = labels[TARGET].where(F.col("code") < len(weights))
+    classes = [row.label for row in labels[TARGET].orderBy("code").take(len(weights))]
+    if len(classes) < len(weights):
+        raise ModelError(f"The classifier has {len(weights)} classes, but {len(classes)} are named")
     return Model(
-        vocabulary=Vocabulary.of(local_table(spark, entries, MODEL_LABEL)),
-        std_devs=scaling.std.toArray().tolist(),
-        classes=labels[TARGET],
+        vocabulary=Vocabulary.of(reduce(DataFrame.union, labels.values())),
+        std_devs=std_devs.tolist(),
+        classes=classes,
         intercepts=weights[:, 0].tolist(),
         coefficients=weights[:, 1:].tolist(),
     )
+
+
+def export_stages(model: Model, location: str) -> str:
+    """Publish a model as ten folders that MLlib loads, in place of earlier ones.
+
+    They appear together, as a new version of ``location``. Returns that version's folder.
+    """
+    spark, entries = model.vocabulary.entries.sparkSession, model.vocabulary.entries
+    n_classes, n_features = len(model.classes), len(FEATURES)
+    regression = Row(
+        numClasses=n_classes,
+        numFeatures=n_features,
+        interceptVector=DenseVector(model.intercepts),
+        coefficientMatrix=DenseMatrix(n_classes, n_features, np.ravel(model.coefficients), True),
+        isMultinomial=True,
+    )
+    counts = {name: F.col(name).cast("int") for name in ("numClasses", "numFeatures")}
+    # The means are part of the format, but a scaler that does not centre never reads them.
+    scaling = Row(std=DenseVector(model.std_devs), mean=DenseVector(np.zeros(n_features)))
+    stages = {
+        CLASSIFIER_FOLDER: (
+            _CLASSIFIER,
+            {"featuresCol": "scaled_features", "labelCol": "label"},
+            spark.createDataFrame([regression]).withColumns(counts),
+        ),
+        SCALER_FOLDER: (
+            _SCALER,
+            {
+                "inputCol": "features",
+                "outputCol": "scaled_features",
+                "withMean": False,
+                "withStd": True,
+            },
+            spark.createDataFrame([scaling]),
+        ),
+    }
+    in_order = "array(sort_array(collect_list(struct(code, label))).label) AS labelsArray"
+    for name in CODED_COLUMNS:
+        labels = entries.where(F.col("feature") == name).selectExpr(in_order)
+        stages[code_column(name)] = _INDEXER, {
+            "inputCol": name, "outputCol": code_column(name)
+        }, labels
+    with VersionedFolder(spark, location).new_version() as folder:
+        run_concurrently(
+            spark, [partial(_write, folder, name, *stage) for name, stage in stages.items()]
+        )
+    return folder
+
+
+def _write(folder: str, name: str, kind: str, parameters: dict, data: DataFrame) -> None:
+    metadata = {
+        "class": kind,
+        "timestamp": int(1000 * time.time()),
+        "sparkVersion": data.sparkSession.version,
+        "uid": name,
+        "paramMap": parameters,
+        "defaultParamMap": {},
+    }
+    data.coalesce(1).write.parquet(join_path(folder, name, "data"))
+    file = Location(data.sparkSession, join_path(folder, name, "metadata", "part-00000"))
+    file.create(json.dumps(metadata) + "\n")
+
+
+def _labels(spark: SparkSession, indexers: Sequence[str]) -> dict[str, DataFrame]:
+    """The vocabulary entries of each coded column."""
+    labels = {}
+    for folder in indexers:
+        parameters = _parameters(spark, folder)
+        data = spark.read.schema("labelsArray array<array<string>>").parquet(
+            *_files(spark, folder, "data")
+        )
+        for at, name in enumerate(parameters.get("inputCols") or [parameters.get("inputCol")]):
+            if name in labels:
+                raise ModelError(f"Several indexers code {name}")
+            listed = data.select(F.posexplode(F.get("labelsArray", at)).alias("code", "label"))
+            labels[name] = listed.select(
+                F.lit(name).alias("feature"), "label", F.col("code").cast("long")
+            )
+    if missing := [name for name in CODED_COLUMNS if name not in labels]:
+        raise ModelError(f"None of the indexers codes {', '.join(missing)}")
+    return {name: labels[name] for name in CODED_COLUMNS}
+
+
+def _files(spark: SparkSession, folder: str, part: str) -> list[str]:
+    """The files of a stage's ``metadata`` or of its ``data``."""
+    names = [
+        name for name in Location(spark, join_path(folder, part)).names() if name[0] not in "._"
+    ]
+    if not names:
+        raise ModelError(f"The stage at {folder} is incomplete: its {part} is missing")
+    return [join_path(folder, part, name) for name in names]
+
+
+def _metadata(spark: SparkSession, folder: str) -> dict:
+    return json.loads(Location(spark, _files(spark, folder, "metadata")[0]).read_text())
+
+
+def _parameters(spark: SparkSession, folder: str) -> dict:
+    metadata = _metadata(spark, folder)
+    return metadata.get("defaultParamMap", {}) | metadata["paramMap"]
+
+
+def _data(spark: SparkSession, folder: str) -> Row:
+    return spark.read.parquet(*_files(spark, folder, "data")).first()
+
+
+def _array(value: object, kind: VectorUDT | MatrixUDT) -> np.ndarray:
+    """A vector or matrix, dense or sparse, whether or not its file marks it as one."""
+    return (kind.deserialize(value) if isinstance(value, Row) else value).toArray()

@@ -1,14 +1,13 @@
 """Two ways to minimise the softmax loss. Every iteration of either is one pass over all rows.
 
-With 16 features and a dozen classes the Hessian is small, and Newton's method converges in 15 to
-40 passes, shared by all the models being fitted. MLlib's L-BFGS uses up its 100 iterations for
-each model, but its cost per row grows only linearly with the number of classes.
+Newton's method is used whatever the number of classes. With a dozen it converges in 15 to 40
+passes, shared by all the models being fitted. MLlib's L-BFGS runs only for callers who ask for it:
+it uses up its 100 iterations for each model, and stops at a higher loss.
 
 Both return, per objective, a row of weights per class: the intercept, then the coefficients of the
 scaled but uncentred features.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,11 +18,9 @@ from pyspark.sql import functions as F
 
 from tocsin.concurrency import run_concurrently
 from tocsin.model.features import feature_vector, scale_features
-from tocsin.model.loss import Evaluation, Objective, evaluate, pack
+from tocsin.model.loss import COUPLED_CLASSES, Evaluation, Objective, Probe, evaluate, pack
 from tocsin.model.vocabulary import MODEL_NO
 
-MAX_NEWTON_CLASSES = 64
-
 # Objectives share a pass as long as their Hessians together stay within this size.
 _HESSIAN_BYTES_PER_PASS = 64 * 1024 * 1024
 
@@ -33,13 +30,14 @@ def solve_by_newton(
 ) -> list[np.ndarray]:
     """Fit the objectives by damped Newton steps."""
     blocks = pack(matrix, {o.model_no: o.standardisation for o in objectives})
-    largest = max(math.prod(objective.shape) for objective in objectives)
-    at_once = max(1, _HESSIAN_BYTES_PER_PASS // (8 * largest**2))
+    n_classes, n_terms = max(objective.shape for objective in objectives)
+    n_blocks = min(n_classes, COUPLED_CLASSES) ** 2 + n_classes
+    at_once = max(1, _HESSIAN_BYTES_PER_PASS // (8 * n_blocks * n_terms**2))
     solutions = []
     for first in range(0, len(objectives), at_once):
         searches = [_Search(o, tolerance) for o in objectives[first : first + at_once]]
         for _ in range(max_iterations):
-            probes = {at: (s.objective, s.trial) for at, s in enumerate(searches) if not s.done}
+            probes = {at: search.probe() for at, search in enumerate(searches) if not search.done}
             if not probes:
                 break
             for at, evaluation in evaluate(blocks, probes).items():
@@ -77,7 +75,7 @@ def solve_by_lbfgs(
 
 
 class _Search:
-    """Levenberg-Marquardt search for one objective, starting from the class shares alone.
+    """Levenberg-Marquardt search for one objective, from its start or from the class shares alone.
 
     Damping is eased while the loss falls as the quadratic model promises, and tightened sharply
     when a step overshoots, as it can on a few mass-casualty rows. Rare classes have little
@@ -85,23 +83,34 @@ class _Search:
     a lightly damped step promises less than ``tolerance`` of the loss.
     """
 
-    _FIRST_DAMPING, _LEAST_DAMPING = 0.3, 1e-9
+    _FIRST_DAMPING, _WARM_DAMPING, _LEAST_DAMPING = 0.3, 1e-3, 1e-9
     _EASING, _TIGHTENING = 5.0, 32.0
+    _REMEMBERED_STEPS = 8
 
     def __init__(self, objective: Objective, tolerance: float):
         self.objective = objective
         self.done = False
-        shares = objective.class_counts * objective.class_weights
+        # A class may have a code but no rows, if the codes were fitted before the split.
+        shares = np.maximum(objective.class_counts * objective.class_weights, 1e-3)
         shares = shares / shares.sum()
         self.trial = np.zeros(objective.shape)
         self.trial[:, 0] = np.log(shares)
         self._tolerance = tolerance
         self._stiffness = np.repeat(np.sqrt(shares), self.trial.shape[1])
         self._damping = self._FIRST_DAMPING
+        if objective.start is not None:
+            self.trial, self._damping = objective.start, self._WARM_DAMPING
         self._weights = self.trial
+        self._steps: list[np.ndarray] = []
         self._best: Evaluation | None = None
+        self._directions = np.empty((0, self.trial.size))
         self._promised = 0.0
 
+    def probe(self) -> Probe:
+        """What to evaluate next. Products tell nothing new where the Hessian is given in full."""
+        directions = self._steps if len(self.trial) > COUPLED_CLASSES else []
+        return Probe(self.objective, self.trial, directions)
+
     def advance(self, at_trial: Evaluation) -> None:
         """Take in the evaluation of ``trial``, and choose the next one."""
         if self._best is not None:
@@ -112,11 +121,14 @@ class _Search:
                 self._damping *= self._TIGHTENING
         if self._best is None or at_trial.loss < self._best.loss:
             self._weights, self._best = self.trial, at_trial
-
-        loss, gradient, hessian = self._best
-        step = np.linalg.solve(hessian + np.diag(self._damping * self._stiffness), gradient)
-        self.trial = self._weights - step.reshape(self._weights.shape)
-        self._promised = abs(step @ gradient - step @ hessian @ step / 2)
+            self._directions = np.reshape(self.probe().directions, (-1, self.trial.size))
+
+        loss, gradient = self._best.loss, self._best.gradient
+        damping = self._damping * self._stiffness
+        step = _newton_step(self._best, damping, self._directions)
+        self._steps = [step.reshape(self.trial.shape), *self._steps][: self._REMEMBERED_STEPS]
+        self.trial = self._weights - self._steps[0]
+        self._promised = abs(step @ (gradient + damping * step)) / 2
         lightly_damped = self._damping <= self._FIRST_DAMPING
         self.done = lightly_damped and self._promised <= self._tolerance * max(loss, 1.0)
 
@@ -125,3 +137,26 @@ class _Search:
         weights = self._weights.copy()
         weights[:, 0] -= weights[:, 1:] @ (means * factors)
         return weights
+
+
+def _newton_step(at: Evaluation, damping: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Solve ``(hessian + damping) @ step = gradient``.
+
+    Along the directions, which are recent steps, that is done exactly, and across them with the
+    known blocks of the Hessian (Gratton, Sartenaer and Tshimanga, 2011). If the blocks are the
+    whole Hessian, the result is exact with any directions.
+    """
+    n_coupled, n_terms = len(at.hessian), at.own_blocks.shape[-1]
+    products = at.products + damping * directions
+    lengths = np.sqrt(np.abs((directions * products).sum(axis=1, keepdims=True))) + 1e-300
+    directions, products = directions / lengths, products / lengths
+    inverse = np.linalg.pinv(directions @ products.T, 1e-8)
+    along = inverse @ directions @ at.gradient
+
+    coupled, rare = np.split(at.gradient - along @ products, [n_coupled])
+    own_blocks = at.own_blocks + damping[n_coupled:].reshape(-1, n_terms, 1) * np.eye(n_terms)
+    across = np.append(
+        np.linalg.solve(at.hessian + np.diag(damping[:n_coupled]), coupled),
+        np.linalg.solve(own_blocks, rare.reshape(-1, n_terms, 1)),
+    )
+    return across + (along - inverse @ products @ across) @ directions

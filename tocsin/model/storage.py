@@ -5,16 +5,19 @@ A model is three Parquet tables that any tool can read: ``model_labels`` (the ei
 never sees a mix of two models, and a save that stops midway leaves the earlier model in use.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import chain, starmap
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tocsin.concurrency import run_concurrently
-from tocsin.model.classifier import MAX_CLASSES, Model, ModelError
-from tocsin.model.family import MAX_MODELS, ModelFamily
+from tocsin.model.classifier import Model, ModelError
+from tocsin.model.family import ModelFamily
+from tocsin.model.features import Scaler
 from tocsin.model.vocabulary import CODED_COLUMNS, MODEL_NO, Vocabulary
 from tocsin.schema import FEATURES, TABLES, TARGET
 from tocsin.sources.filesystem import Location
@@ -38,40 +41,79 @@ def load_model(spark: SparkSession, location: str) -> Model:
 
     Raises :class:`ModelError`, naming the piece, if anything is missing or does not fit together.
     """
-    vocabulary, pieces = _read(spark, location, family=False)
-    return _assemble(vocabulary, *pieces, location)
+    labels, scales, weights = _read(spark, location, family=False)
+    fetches = [
+        piece.collect for piece in (labels.where(F.col("feature") == TARGET), scales, weights)
+    ]
+    return _assemble(*run_concurrently(spark, [partial(Vocabulary.of, labels), *fetches]), location)
+
+
+def fingerprint(model: Model) -> str:
+    """A short digest of all that decides a model's answers, wherever the model is stored."""
+    hashes = "xxhash64(feature, label, bigint(code))::decimal(20, 0)"
+    (labels,) = model.vocabulary.entries.selectExpr(f"sum({hashes})").first()
+    return hashlib.sha256(repr((labels, model.unscaled_weights())).encode()).hexdigest()[:16]
+
+
+def save_vocabulary(vocabulary: Vocabulary, location: str) -> None:
+    """Save vocabularies on their own, with their counts if they have any."""
+    save_tables({LABELS: vocabulary.entries}, location)
 
 
 def load_vocabulary(spark: SparkSession, location: str) -> Vocabulary:
-    """Load only the vocabularies of the current model."""
+    """Load what :func:`save_vocabulary` saved, or only the vocabularies of a whole model."""
     return Vocabulary.of(read_piece(spark, current_folder(spark, location), LABELS, TABLES[LABELS]))
 
 
+def save_scaler(spark: SparkSession, scaler: Scaler, location: str) -> None:
+    """Save a scaler on its own."""
+    rows = zip(range(len(FEATURES)), FEATURES, scaler.means, scaler.std_devs)
+    table = local_table(spark, rows, "slot int, feature string, mean double, std_dev double")
+    save_tables({SCALES: table.coalesce(1)}, location)
+
+
+def load_scaler(spark: SparkSession, location: str) -> Scaler:
+    """Load what :func:`save_scaler` saved, or the scaler of a whole model, which has no means."""
+    rows = read_piece(spark, current_folder(spark, location), SCALES).collect()
+    scales = {row.feature: row.asDict() for row in rows}
+    if missing := [name for name in FEATURES if name not in scales]:
+        raise ModelError(f"The scaler at {location} lacks {', '.join(missing)}")
+    return Scaler(*zip(*((scales[name].get("mean"), scales[name]["std_dev"]) for name in FEATURES)))
+
+
 def save_family(
-    family: ModelFamily, location: str, *, notes: Mapping[str, DataFrame] | None = None
+    spark: SparkSession,
+    groups: Iterable[tuple[Vocabulary, Mapping[int, Model]]],
+    location: str,
+    notes: Mapping[str, DataFrame],
 ) -> None:
-    """Save several models in the same three tables, told apart by ``model_no``."""
-    save_tables({**_tables(family.vocabulary, family.models), **(notes or {})}, location)
+    """Save several models in the same three tables, told apart by ``model_no``.
+
+    They come in groups, each with its vocabularies, so that only one group need be in memory.
+    """
+    with VersionedFolder(spark, location).new_version() as folder:
+        for tables in chain([notes], starmap(_tables, groups)):
+            _append(tables, folder)
 
 
 def load_family(spark: SparkSession, location: str) -> ModelFamily:
     """Load what :func:`save_family` saved."""
-    vocabulary, pieces = _read(spark, location, family=True)
-
-    def model(number: int) -> Model:
-        own = ([row for row in piece if row[MODEL_NO] == number] for piece in pieces)
-        return _assemble(vocabulary.of_model(number), *own, location)
-
-    numbers = sorted({number for number, _ in vocabulary.sizes})
-    return ModelFamily(vocabulary, {number: model(number) for number in numbers})
+    return ModelFamily.of_tables(*_read(spark, location, family=True))
 
 
 def save_tables(tables: Mapping[str, DataFrame], location: str, load_id: str = "") -> None:
     """Publish tables that belong together as the new version of a location."""
     spark = next(iter(tables.values())).sparkSession
     with VersionedFolder(spark, location).new_version(load_id=load_id) as folder:
-        writes = [partial(t.write.parquet, table_location(folder, n)) for n, t in tables.items()]
-        run_concurrently(spark, writes)
+        _append(tables, folder)
+
+
+def _append(tables: Mapping[str, DataFrame], folder: str) -> None:
+    writes = [
+        partial(table.write.parquet, table_location(folder, name), mode="append")
+        for name, table in tables.items()
+    ]
+    run_concurrently(next(iter(tables.values())).sparkSession, writes)
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
@@ -109,22 +151,10 @@ def _tables(vocabulary: Vocabulary, models: Mapping[int, Model]) -> dict[str, Da
     return {name: table.to(_schema(name, family=family)) for name, table in tables.items()}
 
 
-def _read(
-    spark: SparkSession, location: str, *, family: bool
-) -> tuple[Vocabulary, list[list[Row]]]:
-    """The vocabularies as a table, and the few rows of the classes, the scales and the weights."""
+def _read(spark: SparkSession, location: str, *, family: bool) -> list[DataFrame]:
     folder = current_folder(spark, location)
-    labels, scales, weights = (
-        read_piece(spark, folder, name, _schema(name, family=family))
-        for name in (LABELS, SCALES, WEIGHTS)
-    )
-    classes = labels.where(F.col("feature") == TARGET)
-    max_rows = MAX_CLASSES * (MAX_MODELS if family else 1)
-    fetches = [partial(piece.take, max_rows + 1) for piece in (classes, scales, weights)]
-    vocabulary, *pieces = run_concurrently(spark, [partial(Vocabulary.of, labels), *fetches])
-    if max(map(len, pieces)) > max_rows:
-        raise ModelError(f"The model at {location} has more than {MAX_CLASSES} classes")
-    return vocabulary, pieces
+    names = LABELS, SCALES, WEIGHTS
+    return [read_piece(spark, folder, name, _schema(name, family=family)) for name in names]
 
 
 def _assemble(

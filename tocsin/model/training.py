@@ -3,19 +3,27 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.model.classifier import MAX_CLASSES, Model, ModelError
-from tocsin.model.family import ModelFamily
-from tocsin.model.features import SLOTS, Scaler, assemble_features, fit_scaler_per_model
+from tocsin.concurrency import run_concurrently
+from tocsin.model.classifier import Model, ModelError
+from tocsin.model.features import (
+    SLOTS,
+    Scaler,
+    assemble_features,
+    fit_scaler_per_model,
+    numeric_features,
+)
 from tocsin.model.loss import Objective, Standardisation
-from tocsin.model.solvers import MAX_NEWTON_CLASSES, solve_by_lbfgs, solve_by_newton
+from tocsin.model.solvers import solve_by_lbfgs, solve_by_newton
 from tocsin.model.vocabulary import (
     MODEL_NO,
+    MODEL_NOS,
     Vocabulary,
     code_column,
     encode_categories,
@@ -37,20 +45,19 @@ class TrainingOptions:
     """How to fit. The defaults are plain maximum likelihood.
 
     ``penalty`` is the strength of an L2 penalty on the coefficients. ``balanced`` weighs each row
-    by the inverse of its class's count. ``solver`` names one of ``SOLVERS``; left out, it is chosen
-    by the number of classes.
+    by the inverse of its class's count. ``solver`` names one of ``SOLVERS``.
     """
 
     penalty: float = 0.0
     balanced: bool = False
     max_iterations: int = 100
     tolerance: float = 1e-6
-    solver: str | None = None
+    solver: str = "newton"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The coded rows of one or more models.
+    """The coded rows of one model or a few.
 
     Each model's vocabularies and scaler come from its own rows alone. ``class_counts`` lists each
     model's labels in the order of their codes.
@@ -58,62 +65,84 @@ class TrainingSet:
 
     matrix: DataFrame
     vocabulary: Vocabulary
+    vocabularies: Mapping[int, Vocabulary]
     scalers: Mapping[int, Scaler]
     class_counts: Mapping[int, Mapping[str, int]]
 
     @classmethod
     def prepare(cls, rows: DataFrame) -> "TrainingSet":
-        """Code the labelled ``rows``, which say in ``model_no`` which model they are to teach."""
-        rows = drop_unlabeled(rows).select(MODEL_NO, TARGET, *FEATURES)
+        """Code the labelled ``rows``. They teach the models in ``model_nos``, or else model 0."""
+        rows = _examples(rows)
         vocabulary = fit_vocabulary(rows, per_model=True)
-        class_counts = class_counts_per_model(vocabulary)
-        n_rows = sum(sum(counts.values()) for counts in class_counts.values())
-        matrix = training_matrix(rows, vocabulary, n_rows)
-        return cls(matrix, vocabulary, fit_scaler_per_model(rows, vocabulary), class_counts)
+        measurements = (
+            vocabulary.per_model,
+            partial(fit_scaler_per_model, rows, vocabulary),
+            partial(class_counts_per_model, vocabulary),
+        )
+        vocabularies, scalers, class_counts = run_concurrently(rows.sparkSession, measurements)
+        matrix = _training_matrix(rows, vocabulary, class_counts)
+        return cls(matrix, vocabulary, vocabularies, scalers, class_counts)
+
+    def restricted_to(self, rows: DataFrame) -> "TrainingSet":
+        """Keep the codes and scales, but learn the weights from only some of their rows."""
+        rows = _examples(rows)
+        class_counts = {number: dict.fromkeys(own, 0) for number, own in self.class_counts.items()}
+        for numbers, label, n in rows.groupBy(MODEL_NOS, TARGET).count().collect():
+            for number in numbers:
+                class_counts[number][label] += n
+        if not all(any(counts.values()) for counts in class_counts.values()):
+            raise ModelError("There are no labelled rows to learn from")
+        matrix = _training_matrix(rows, self.vocabulary, class_counts)
+        return replace(self, matrix=matrix, class_counts=class_counts)
 
     def n_rows(self, model_no: int) -> int:
         """How many rows a model learns from."""
         return sum(self.class_counts[model_no].values())
 
-    def fit(self, options: TrainingOptions = TrainingOptions()) -> ModelFamily:
-        """Fit every model."""
-        return self.fit_penalties([options.penalty], options)[0]
+    def fit(
+        self, options: TrainingOptions = TrainingOptions(), start: Model | None = None
+    ) -> dict[int, Model]:
+        """Fit every model. A ``start`` that was fitted on similar rows saves most of the passes."""
+        return self.fit_penalties([options.penalty], options, start)[0]
 
     def fit_penalties(
-        self, penalties: Sequence[float], options: TrainingOptions = TrainingOptions()
-    ) -> list[ModelFamily]:
+        self,
+        penalties: Sequence[float],
+        options: TrainingOptions = TrainingOptions(),
+        start: Model | None = None,
+    ) -> list[dict[int, Model]]:
         """Fit every model once for each penalty, in shared passes."""
         objectives = [
-            self._objective(model_no, penalty, options.balanced)
+            self._objective(model_no, penalty, options.balanced, start)
             for penalty in penalties
             for model_no in self.class_counts
         ]
-        few_classes = max(map(len, self.class_counts.values())) <= MAX_NEWTON_CLASSES
-        solve = SOLVERS[options.solver or ("newton" if few_classes else "l-bfgs")]
+        solve = SOLVERS[options.solver]
         solutions = iter(solve(self.matrix, objectives, options.max_iterations, options.tolerance))
         return [
-            ModelFamily(
-                self.vocabulary,
-                {number: self._model(number, next(solutions)) for number in self.class_counts},
-            )
+            {number: self._model(number, next(solutions)) for number in self.class_counts}
             for _ in penalties
         ]
 
-    def _objective(self, model_no: int, penalty: float, balanced: bool) -> Objective:
-        scaler = self.scalers[model_no]
-        counts = np.array(list(self.class_counts[model_no].values()), dtype=float)
+    def _objective(
+        self, model_no: int, penalty: float, balanced: bool, start: Model | None
+    ) -> Objective:
+        scaler, classes = self.scalers[model_no], self.class_counts[model_no]
+        counts = np.array(list(classes.values()), dtype=float)
         factors = np.array([1 / std_dev if std_dev else 0.0 for std_dev in scaler.std_devs])
+        class_weights = counts.mean() / np.maximum(counts, 1) if balanced else np.ones_like(counts)
         return Objective(
             model_no=model_no,
             standardisation=Standardisation(np.where(factors > 0, scaler.means, 0.0), factors),
             class_counts=counts,
-            class_weights=counts.mean() / counts if balanced else np.ones_like(counts),
+            class_weights=class_weights,
             penalty=penalty,
+            start=start and _standardised_weights(start, list(classes), scaler),
         )
 
     def _model(self, model_no: int, weights: np.ndarray) -> Model:
         return Model(
-            vocabulary=self.vocabulary.of_model(model_no),
+            vocabulary=self.vocabularies[model_no],
             std_devs=self.scalers[model_no].std_devs,
             classes=list(self.class_counts[model_no]),
             intercepts=weights[:, 0].tolist(),
@@ -121,15 +150,41 @@ class TrainingSet:
         )
 
 
-def fit_classifier(rows: DataFrame, options: TrainingOptions = TrainingOptions()) -> Model:
+def fit_classifier(
+    rows: DataFrame, options: TrainingOptions = TrainingOptions(), start: Model | None = None
+) -> Model:
     """Fit the vocabularies, the scaler and the logistic regression on the labelled raw rows."""
-    return TrainingSet.prepare(rows.withColumn(MODEL_NO, F.lit(0))).fit(options).models[0]
+    return TrainingSet.prepare(rows.drop(MODEL_NOS)).fit(options, start)[0]
+
+
+def _examples(rows: DataFrame) -> DataFrame:
+    taught = MODEL_NOS if MODEL_NOS in rows.columns else f"array(0) AS {MODEL_NOS}"
+    return drop_unlabeled(rows).selectExpr(taught, f"string({TARGET}) AS {TARGET}", *FEATURES)
 
 
-def training_matrix(rows: DataFrame, vocabulary: Vocabulary, n_rows: int) -> DataFrame:
-    """The ``label`` code and the features of ``n_rows`` labelled rows, spread over the cores."""
-    coded = encode_categories(assemble_features(rows, vocabulary), vocabulary, [TARGET])
-    matrix = coded.selectExpr(*vocabulary.scope, f"{code_column(TARGET)} AS label", *SLOTS)
+def _standardised_weights(model: Model, classes: Sequence[str], scaler: Scaler) -> np.ndarray:
+    """A model's weights for centred, scaled features. A class it lacks is like its rarest one."""
+    known = dict(zip(model.classes, model.unscaled_weights()))
+    weights = np.array([known.get(label, known[model.classes[-1]]) for label in classes])
+    weights[:, 0] += weights[:, 1:] @ scaler.means
+    weights[:, 1:] *= scaler.std_devs
+    return weights
+
+
+def _training_matrix(
+    rows: DataFrame, vocabulary: Vocabulary, class_counts: Mapping[int, Mapping[str, int]]
+) -> DataFrame:
+    """Each row's ``label`` code and features for each of its models, spread over the cores.
+
+    A row's numbers are parsed once, before it is copied to its models.
+    """
+    parsed = rows.withColumns(
+        {name: F.expr(sql) for name, sql in zip(FEATURES, numeric_features())}
+    )
+    copies = parsed.withColumn(MODEL_NO, F.explode(MODEL_NOS))
+    coded = encode_categories(assemble_features(copies, vocabulary), vocabulary, [TARGET])
+    matrix = coded.selectExpr(MODEL_NO, f"{code_column(TARGET)} AS label", *SLOTS)
+    n_rows = sum(sum(counts.values()) for counts in class_counts.values())
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     if n_rows > n_cores * _MAX_ROWS_TO_REBALANCE:
         return matrix
@@ -138,11 +193,8 @@ def training_matrix(rows: DataFrame, vocabulary: Vocabulary, n_rows: int) -> Dat
 
 def class_counts_per_model(vocabulary: Vocabulary) -> dict[int, dict[str, int]]:
     """For each model of a fitted vocabulary, the row count of each class, in the order of codes."""
-    sizes = [size for (_, feature), size in vocabulary.sizes.items() if feature == TARGET]
-    if not sizes:
+    if not vocabulary.size(TARGET):
         raise ModelError("There are no labelled rows to learn from")
-    if max(sizes) > MAX_CLASSES:
-        raise ModelError(f"{TARGET} has {max(sizes)} values; at most {MAX_CLASSES} can be learned")
     classes = vocabulary.entries.where(F.col("feature") == TARGET)
     listed = classes.select(*vocabulary.scope or [F.lit(0)], "code", "label", "n").collect()
     counts = defaultdict(dict)

@@ -1,105 +1,152 @@
 """A decision tree that treats categories as unordered values.
 
 The logistic regression reads a category's code as a magnitude, although it is only a frequency
-rank. The tree instead splits on sets of values, and can combine them with casualty thresholds.
+rank. The tree instead sees each value as its *profile*: how the classes of its training rows differ
+from those of all rows. Values that behave alike thus lie together, however many there are.
+
+A profile has one smoothed share per bit of the class index: that of the rows whose class has the
+bit set. This tells any number of classes apart with a handful of numbers.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.sql_text import double
 from tocsin.model.classifier import PREDICTED, PREDICTION, decode_prediction
-from tocsin.model.features import SLOTS, assemble_features
+from tocsin.model.features import numeric_features
 from tocsin.model.storage import LABELS, current_folder, read_piece
-from tocsin.model.training import class_counts_per_model, training_matrix
-from tocsin.model.vocabulary import Vocabulary, fit_vocabulary
+from tocsin.model.training import class_counts_per_model
+from tocsin.model.vocabulary import (
+    Vocabulary,
+    code_column,
+    encode_categories,
+    fit_vocabulary,
+    label_counts,
+)
 from tocsin.operators.cleaning import drop_unlabeled
-from tocsin.schema import CATEGORIES, FEATURES, TARGET
+from tocsin.operators.lookup import lookup
+from tocsin.schema import CATEGORIES, FEATURES, TARGET, UNKNOWN
 from tocsin.sources.filesystem import join_path
-from tocsin.sources.scratch import spooled
+from tocsin.sources.scratch import Measured, measured, spooled
 from tocsin.sources.store import VersionedFolder
 from tocsin.sources.tables import table_location
 
-_TREE = "tree"
+TREE = "tree"
+_PROFILES = "value_profiles"
 _VECTOR = "_vector"
+_CLASS = code_column(TARGET)
+# A profile is drawn towards that of all rows as if the value had this many average rows more.
+_SMOOTHING = 20
+
+
+@dataclass(frozen=True)
+class TreeOptions:
+    """How to grow the tree.
+
+    Values with fewer than ``min_value_rows`` rows are pooled with the unseen ones. A leaf holds at
+    least ``min_leaf_rows``. Left out, that is a third of the root of all rows, so that more data
+    buys both surer and finer leaves.
+    """
+
+    min_value_rows: int = 20
+    min_leaf_rows: int | None = None
+    max_depth: int = 12
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The tree, the values that it tells apart and the names of its classes."""
+    """The tree, the ``profile`` of each ``feature`` and ``label``, and the names of the classes."""
 
-    vocabulary: Vocabulary
+    profiles: Measured
+    labels: Vocabulary
     classes: Sequence[str]
     tree: DecisionTreeClassificationModel
 
 
-def fit_tree(rows: DataFrame, *, max_values: int = 63, max_depth: int = 12) -> TreeModel:
-    """Fit on labelled raw rows, at one pass per level of the tree.
-
-    The ``max_values`` commonest values of each category are told apart. Rarer ones are pooled with
-    the unseen ones, which also gives the tree examples of what to do with those.
-    """
-    rows = drop_unlabeled(rows)
-    entries = fit_vocabulary(rows).entries
-    vocabulary = Vocabulary.of(entries.where(f"code < {max_values} OR feature = '{TARGET}'"))
-    (class_counts,) = class_counts_per_model(vocabulary).values()
+def fit_tree(rows: DataFrame, options: TreeOptions = TreeOptions()) -> TreeModel:
+    """Fit on labelled raw rows, at one pass per level of the tree."""
+    rows = drop_unlabeled(rows).select(TARGET, *FEATURES)
+    labels = fit_vocabulary(rows, [TARGET])
+    (class_counts,) = class_counts_per_model(labels).values()
+    rows = encode_categories(rows, labels, [TARGET])
+    profiles = _profiles(rows, class_counts, options.min_value_rows)
     n_rows = sum(class_counts.values())
     learner = DecisionTreeClassifier(
         featuresCol=_VECTOR,
+        labelCol=_CLASS,
         predictionCol=PREDICTION,
         rawPredictionCol="",
         probabilityCol="",
         impurity="entropy",
-        maxDepth=max_depth,
-        maxBins=max(32, max_values + 1),
-        # Leaves grow with the data, but more slowly, so that more data also buys finer splits.
-        minInstancesPerNode=math.ceil(math.sqrt(n_rows) / 3),
+        maxDepth=options.max_depth,
+        minInstancesPerNode=options.min_leaf_rows or math.ceil(math.sqrt(n_rows) / 3),
         seed=0,
     )
-    examples = _with_vector(spooled(training_matrix(rows, vocabulary, n_rows)), vocabulary)
-    return TreeModel(vocabulary, list(class_counts), learner.fit(examples))
+    examples = spooled(_with_vector(rows, profiles, len(class_counts)).select(_CLASS, _VECTOR))
+    return TreeModel(profiles, labels, list(class_counts), learner.fit(examples))
 
 
 def predict_with_tree(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add ``predicted_label`` to raw rows."""
-    features = _with_vector(assemble_features(rows, model.vocabulary), model.vocabulary)
     return (
-        model.tree.transform(features)
+        model.tree.transform(_with_vector(rows, model.profiles, len(model.classes)))
         .withColumn(PREDICTION, F.col(PREDICTION).cast("int"))
         .withColumn(PREDICTED, decode_prediction(model.classes))
-        .drop(_VECTOR, PREDICTION, *SLOTS)
+        .drop(_VECTOR, PREDICTION)
     )
 
 
 def save_tree(model: TreeModel, location: str) -> None:
-    """Publish the tree and its vocabularies together, in place of an earlier model."""
-    entries = model.vocabulary.entries
-    with VersionedFolder(entries.sparkSession, location).new_version() as folder:
-        entries.write.parquet(table_location(folder, LABELS))
-        model.tree.save(join_path(folder, _TREE))
+    """Publish the tree, its profiles and its classes together, in place of an earlier model."""
+    with VersionedFolder(model.labels.entries.sparkSession, location).new_version() as folder:
+        model.labels.entries.write.parquet(table_location(folder, LABELS))
+        model.profiles.rows.write.parquet(table_location(folder, _PROFILES))
+        model.tree.save(join_path(folder, TREE))
 
 
 def load_tree(spark: SparkSession, location: str) -> TreeModel:
     """Load what :func:`save_tree` saved."""
     folder = current_folder(spark, location)
-    vocabulary = Vocabulary.of(read_piece(spark, folder, LABELS))
-    (class_counts,) = class_counts_per_model(vocabulary).values()
-    tree = DecisionTreeClassificationModel.load(join_path(folder, _TREE))
-    return TreeModel(vocabulary, list(class_counts), tree)
-
-
-def _with_vector(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the feature vector, with the metadata by which MLlib knows the categorical slots."""
-    nominal = {
-        slot: {"ml_attr": {"type": "nominal", "num_vals": vocabulary.size(name) + 1}}
-        for name, slot in zip(FEATURES, SLOTS)
-        if name in CATEGORIES
-    }
-    for slot, metadata in nominal.items():
-        features = features.withMetadata(slot, metadata)
-    return VectorAssembler(inputCols=list(SLOTS), outputCol=_VECTOR).transform(features)
+    labels = Vocabulary.of(read_piece(spark, folder, LABELS))
+    (class_counts,) = class_counts_per_model(labels).values()
+    profiles = Measured.of(read_piece(spark, folder, _PROFILES))
+    tree = DecisionTreeClassificationModel.load(join_path(folder, TREE))
+    return TreeModel(profiles, labels, list(class_counts), tree)
+
+
+def _bits(n_classes: int) -> range:
+    return range(max(1, (n_classes - 1).bit_length()))
+
+
+def _profiles(rows: DataFrame, class_counts: Mapping[str, int], min_rows: int) -> Measured:
+    counts = list(class_counts.values())
+
+    def excess_share(bit: int) -> str:
+        overall = sum(n for index, n in enumerate(counts) if index >> bit & 1) / sum(counts)
+        return f"sum(n * (getbit({_CLASS}, {bit}) - {double(overall)})) / (sum(n) + {_SMOOTHING})"
+
+    profile = f"array({', '.join(map(excess_share, _bits(len(counts))))}) AS profile"
+    values = label_counts(rows, CATEGORIES, [_CLASS]).groupBy("feature", "label")
+    return measured(values.agg(F.expr("sum(n) AS n"), F.expr(profile)).where(f"n >= {min_rows}"))
+
+
+def _with_vector(rows: DataFrame, profiles: Measured, n_classes: int) -> DataFrame:
+    """Add the numeric features and the profiles; a rare or unseen value is like all rows."""
+    values = numeric_features()
+    for name in CATEGORIES:
+        own = profiles.rows.where(F.col("feature") == name)
+        rows = lookup(
+            rows.withColumn("_value", F.expr(f"nvl(string({name}), '{UNKNOWN}')")),
+            own.selectExpr("label AS _value", f"profile AS _{name}"),
+            ["_value"],
+            max_bytes=profiles.n_bytes,
+        )
+        values += [f"nvl(_{name}[{bit}], 0D)" for bit in _bits(n_classes)]
+    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return rows.withColumn(_VECTOR, vector).drop("_value", *(f"_{name}" for name in CATEGORIES))

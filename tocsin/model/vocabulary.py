@@ -4,16 +4,17 @@ A vocabulary stays a table from fitting to scoring. The long tail of cities grow
 it is never gathered into a list.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin import settings
 from tocsin.functions.sql_text import quoted
 from tocsin.operators.cleaning import fill_unknown
-from tocsin.operators.counting import count_by, largest_first
+from tocsin.operators.counting import count_by, largest_first, sum_by
 from tocsin.operators.lookup import lookup
 from tocsin.operators.ranking import RANK, ranked
 from tocsin.schema import CATEGORIES, TARGET, UNKNOWN
@@ -22,6 +23,12 @@ from tocsin.sources.scratch import Measured, checkpointed, row_bytes
 CODED_COLUMNS = (*CATEGORIES, TARGET)
 # When several models are fitted at once, this column says which of them a row belongs to.
 MODEL_NO = "model_no"
+# In its place, a row to learn from lists all the models that it is to teach.
+MODEL_NOS = "model_nos"
+
+# Of a vocabulary that is too large to broadcast whole, only labels up to this length are. An entry
+# then takes up less than twice as much.
+_SHORT_LABEL_BYTES = 64
 
 
 def code_column(name: str) -> str:
@@ -33,39 +40,48 @@ def code_column(name: str) -> str:
 class Vocabulary:
     """``entries`` holds ``feature``, ``label`` and ``code``, and ``model_no`` for several models.
 
-    ``sizes`` counts the labels per model and feature. ``n_bytes`` is the size of each feature's
-    entries, by which it is decided whether they can be broadcast.
+    ``sizes`` counts the labels of each feature. ``n_bytes`` is the size of each feature's entries,
+    by which it is decided whether they can be broadcast. There are at most ``n_models`` models.
     """
 
     entries: DataFrame
-    sizes: Mapping[tuple[int, str], int]
+    sizes: Mapping[str, int]
     n_bytes: Mapping[str, int]
+    n_models: int = 1
 
     @classmethod
     def of(cls, entries: DataFrame) -> "Vocabulary":
         """Measure a table of entries."""
-        model_no = F.col(MODEL_NO) if MODEL_NO in entries.columns else F.lit(0).alias(MODEL_NO)
-        figures = entries.groupBy(model_no, "feature").agg(F.count("*"), F.sum(row_bytes(entries)))
-        sizes, n_bytes = Counter(), Counter()
-        for number, feature, n_labels, label_bytes in figures.collect():
-            sizes[number, feature] = n_labels
-            n_bytes[feature] += label_bytes
-        return cls(entries, sizes, n_bytes)
+        model_no = F.col(MODEL_NO) if MODEL_NO in entries.columns else F.lit(0)
+        figures = entries.groupBy("feature").agg(
+            F.count("*").alias("size"),
+            F.sum(row_bytes(entries)).alias("n_bytes"),
+            (F.max(model_no) - F.min(model_no) + 1).alias("n_models"),
+        )
+        features = figures.collect()
+        return cls(
+            entries,
+            {row.feature: row.size for row in features},
+            defaultdict(int, {row.feature: row.n_bytes for row in features}),
+            max((row.n_models for row in features), default=1),
+        )
 
     @property
     def scope(self) -> list[str]:
         """The columns that tell the vocabularies of several models apart; none for one model."""
         return [MODEL_NO] if MODEL_NO in self.entries.columns else []
 
-    def size(self, feature: str, model_no: int = 0) -> int:
-        """The number of labels, which is also the code of every unseen value."""
-        return self.sizes.get((model_no, feature), 0)
+    def size(self, feature: str) -> int:
+        """The number of labels, which in one model is also the code of every unseen value."""
+        return self.sizes.get(feature, 0)
 
-    def of_model(self, model_no: int) -> "Vocabulary":
-        """One model's part of a vocabulary that was fitted for several."""
-        entries = self.entries.where(F.col(MODEL_NO) == model_no).drop(MODEL_NO)
-        sizes = {(0, feature): self.size(feature, model_no) for feature in self.n_bytes}
-        return Vocabulary(entries, sizes, self.n_bytes)
+    def per_model(self) -> dict[int, "Vocabulary"]:
+        """Each model's part of a vocabulary that was fitted for a few."""
+        sizes = defaultdict(dict)
+        for number, feature, size in self.entries.groupBy(MODEL_NO, "feature").count().collect():
+            sizes[number][feature] = size
+        parts = {n: self.entries.where(F.col(MODEL_NO) == n).drop(MODEL_NO) for n in sizes}
+        return {number: Vocabulary(parts[number], sizes[number], self.n_bytes) for number in sizes}
 
 
 def label_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -78,9 +94,17 @@ def label_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def fit_vocabulary(
     rows: DataFrame, columns: Sequence[str] = CODED_COLUMNS, *, per_model: bool = False
 ) -> Vocabulary:
-    """Code each column's values 0, 1, 2, ... by falling count ``n``, ties in code point order."""
+    """Code each column's values 0, 1, 2, ... by falling count ``n``, ties in code point order.
+
+    With ``per_model``, each model gets the codes of the rows that list it in ``model_nos``. A row
+    is still counted only once: it is the counts that are copied to the models.
+    """
     scope = [MODEL_NO] if per_model else []
-    counted = Vocabulary.of(checkpointed(label_counts(rows, columns, scope)))
+    counts = label_counts(rows, columns, [MODEL_NOS] if per_model else [])
+    if per_model:
+        copies = counts.withColumn(MODEL_NO, F.explode(MODEL_NOS))
+        counts = sum_by(copies, [MODEL_NO, "feature", "label"], ["n"])
+    counted = Vocabulary.of(checkpointed(counts))
     counts = Measured(counted.entries, sum(counted.sizes.values()), sum(counted.n_bytes.values()))
     codes = ranked(counts, largest_first("n", "label"), by=[*scope, "feature"])
     entries = codes.selectExpr(*scope, "feature", "label", f"{RANK} - 1 AS code", "n")
@@ -91,15 +115,13 @@ def encode_with_unseen(
     rows: DataFrame, vocabulary: Vocabulary, columns: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Add each column's code as ``<name>_index``; an unseen value gets the code past the last."""
-
-    def past_the_end(name: str) -> str:
-        if not vocabulary.scope:
-            return str(vocabulary.size(name))
-        numbers = range(max((number for number, _ in vocabulary.sizes), default=0) + 1)
-        sizes = ", ".join(str(vocabulary.size(name, number)) for number in numbers)
-        return f"get(array({sizes}), {MODEL_NO}), 0"
-
-    return _encode(rows, vocabulary, {name: past_the_end(name) for name in columns})
+    if not vocabulary.scope:
+        return _encode(rows, vocabulary, {name: str(vocabulary.size(name)) for name in columns})
+    counts = ", ".join(f"int(count_if(feature = '{name}'))" for name in columns)
+    sizes = vocabulary.entries.groupBy(MODEL_NO).agg(F.expr(f"array({counts}) AS _sizes"))
+    sized = lookup(rows, sizes, [MODEL_NO], max_bytes=128 * vocabulary.n_models)
+    fallbacks = {name: f"_sizes[{at}], 0" for at, name in enumerate(columns)}
+    return _encode(sized, vocabulary, fallbacks).drop("_sizes")
 
 
 def encode_categories(
@@ -116,15 +138,34 @@ def count_unseen(vocabulary: Vocabulary, columns: Sequence[str] = CATEGORIES) ->
 
 
 def _encode(rows: DataFrame, vocabulary: Vocabulary, fallbacks: Mapping[str, str]) -> DataFrame:
-    """Look up the code of each column, with a SQL expression per column for values without one."""
-    scope = vocabulary.scope
-    kept = [name for name in rows.columns if name not in map(code_column, fallbacks)]
+    """Look up the code of each column, with a SQL expression per column for values without one.
+
+    Of a vocabulary that is too large to broadcast, the low codes still are. Those are the frequent
+    values, so only the few rows with a rare or unseen one are shuffled to meet the long tail.
+    """
+    limit = settings.broadcast_bytes(rows.sparkSession)
+    large = [name for name in fallbacks if vocabulary.n_bytes[name] > limit]
+    n_frequent = limit // (2 * _SHORT_LABEL_BYTES * vocabulary.n_models)
+    frequent = f"code < {n_frequent} AND octet_length(label) <= {_SHORT_LABEL_BYTES}"
+
+    def with_code(uncoded: DataFrame, name: str, among: str, max_bytes: int | None) -> DataFrame:
+        entries = vocabulary.entries.where(f"feature = '{name}' AND {among}")
+        codes = entries.selectExpr(
+            *vocabulary.scope, f"label AS _{name}", f"int(code) AS _{name}_code"
+        )
+        return lookup(uncoded, codes, [*vocabulary.scope, f"_{name}"], max_bytes=max_bytes)
+
     filled = (f"nvl(string({name}), '{UNKNOWN}') AS _{name}" for name in fallbacks)
     coded = rows.selectExpr("*", *filled)
     for name in fallbacks:
-        entries = vocabulary.entries.where(f"feature = '{name}'")
-        codes = entries.selectExpr(*scope, f"label AS _{name}", f"int(code) AS _{name}_code")
-        coded = lookup(coded, codes, [*scope, f"_{name}"], max_bytes=vocabulary.n_bytes[name])
+        coded = with_code(coded, name, frequent if name in large else "true", limit)
+    if large:
+        missed = F.expr(" OR ".join(f"_{name}_code IS NULL" for name in large))
+        rare = coded.where(missed).drop(*(f"_{name}_code" for name in large))
+        for name in large:
+            rare = with_code(rare, name, "true", None)
+        coded = coded.where(~missed).unionByName(rare)
+    kept = [name for name in rows.columns if name not in map(code_column, fallbacks)]
     return coded.selectExpr(
         *map(quoted, kept),
         *(

@@ -1,15 +1,17 @@
 """Correlation matrices that drop missing values pair by pair.
 
 A matrix has a row per ordered pair of columns: ``col_a``, ``col_b``, the number ``n`` of rows that
-have both, and ``corr``, which is null if either column is constant in those rows.
+have both, and ``corr``, which is null if either column is constant in those rows. Values are
+divided by a power of two before they are squared, so the result is right for doubles of any size.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.magnitude import unit_for
 from tocsin.functions.sql_text import quoted
 from tocsin.operators.counting import count_by, sum_by
 from tocsin.operators.lookup import lookup
@@ -18,42 +20,45 @@ from tocsin.sources.scratch import checkpointed, measured
 
 
 def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The count and centred second moments of each pair of numeric columns, in one pass.
+    """The count, range and moments of each pair of numeric columns, in one pass.
 
-    The result has a fixed number of rows, so it can be the state of a stream. A moment is
-    exactly 0 for a constant column, whatever error the merging of partial sums has left.
+    They are kept apart by the units of the two values. The result has a bounded number of rows, so
+    it can be the state of a stream.
     """
+    units = {f"unit_{axis}": F.expr(unit_for(axis)) for axis in "xy"}
+    figures = ["count(*) AS n", "covar_pop(x / unit_x, y / unit_y) AS xy"]
+    for axis in "xy":
+        figures += [
+            f"min({axis}) AS least_{axis}",
+            f"max({axis}) AS most_{axis}",
+            f"avg({axis} / unit_{axis}) AS mean_{axis}",
+            f"var_pop({axis} / unit_{axis}) AS {axis}{axis}",
+        ]
     return (
-        _pairs(rows, columns)
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("covar_pop(x, y) AS xy"),
-            F.expr("IF(min(x) < max(x), var_pop(x), 0D) AS xx"),
-            F.expr("IF(min(y) < max(y), var_pop(y), 0D) AS yy"),
-        )
+        _pairs(rows, columns).withColumns(units).groupBy("pair", *units).agg(*map(F.expr, figures))
     )
 
 
 def matrix_from_moments(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The full symmetric matrix, from the result of :func:`pair_moments`."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
-    every_pair = moments.sparkSession.range(0, len(pairs), 1, 1).select(
-        F.expr("int(id) AS pair"), F.expr("0L AS n"), F.expr("double(NULL) AS corr")
-    )
-    correlations = moments.selectExpr("pair", "n", "try_divide(xy, sqrt(xx) * sqrt(yy)) AS corr")
-    return (
-        sum_by(correlations.union(every_pair), ["pair"], ["n", "corr"])
-        .withColumns({"a": first, "b": second})
-        .selectExpr(
-            """inline(array_distinct(array(
-                struct(a AS col_a, b AS col_b), struct(b AS col_a, a AS col_b))))""",
-            "n",
-            """CASE WHEN corr IS NULL THEN NULL WHEN a = b THEN 1D
-                ELSE greatest(-1D, least(corr, 1D)) END AS corr""",
+    """The full symmetric matrix, from the result of :func:`pair_moments`.
+
+    The parts of a pair are brought to the unit of its largest value and pooled. A constant column
+    gets no variance, whatever error the merging of partial sums has left.
+    """
+    of_pair = Window.partitionBy("pair")
+    pooled = ["sum(n) AS n", "sum(n * (xy * ratio_x * ratio_y + shift_x * shift_y)) AS xy"]
+    for axis in "xy":
+        largest = F.max(F.greatest(F.abs(f"least_{axis}"), F.abs(f"most_{axis}"))).over(of_pair)
+        mean = F.expr(f"mean_{axis} * ratio_{axis}")
+        overall = F.sum(F.col("n") * mean).over(of_pair) / F.sum("n").over(of_pair)
+        moments = (
+            moments.withColumn("largest", largest)
+            .withColumn(f"ratio_{axis}", F.expr(f"unit_{axis} / {unit_for('largest')}"))
+            .withColumn(f"shift_{axis}", mean - overall)
         )
-    )
+        squares = f"sum(n * ({axis}{axis} * ratio_{axis} * ratio_{axis} + pow(shift_{axis}, 2)))"
+        pooled.append(f"IF(min(least_{axis}) < max(most_{axis}), {squares}, 0D) AS {axis}{axis}")
+    return _matrix(moments.groupBy("pair").agg(*map(F.expr, pooled)), columns)
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,13 +67,21 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Counts repeat heavily, so rows are reduced to distinct combinations before pairs are formed.
     """
     pairs = _pairs(count_by(rows, *columns), columns, "n")
-    means = pairs.groupBy("pair").agg(
-        F.expr("sum(n * x) / sum(n) AS mean_x"), F.expr("sum(n * y) / sum(n) AS mean_y")
+    # Where the plain sum would overflow, one of values made smaller by 2^100 does not.
+    figures = (
+        f"""named_struct('unit', {unit_for(f"max(abs({axis}))")}, 'mean', IF(
+            max(abs({axis})) < 1e200D,
+            sum(n * {axis}) / sum(n),
+            sum(n * ({axis} / pow(2, 100))) / sum(n) * pow(2, 100))) AS of_{axis}"""
+        for axis in "xy"
     )
-    centred = _with_pair_figures(pairs, means).selectExpr(
-        "pair", "n", "x - mean_x AS centred_x", "y - mean_y AS centred_y"
+    centres = pairs.groupBy("pair").agg(*map(F.expr, figures))
+    centred = _with_pair_figures(pairs, centres).selectExpr(
+        "pair",
+        "n",
+        *(f"{a} / of_{a}.unit - of_{a}.mean / of_{a}.unit AS centred_{a}" for a in "xy"),
     )
-    return matrix_from_moments(_weighted_moments(centred), columns)
+    return _matrix(_weighted_moments(centred), columns)
 
 
 def rank_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,7 +102,27 @@ def rank_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFram
             "pair", f"value AS {axis}", f"rank AS centred_{axis}"
         )
         joint = lookup(joint, own_ranks, ["pair", axis], max_bytes=margins.n_bytes)
-    return matrix_from_moments(_weighted_moments(joint), columns)
+    return _matrix(_weighted_moments(joint), columns)
+
+
+def _matrix(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    pairs = list(combinations_with_replacement(columns, 2))
+    first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
+    every_pair = moments.sparkSession.range(0, len(pairs), 1, 1).select(
+        F.expr("int(id) AS pair"), F.expr("0L AS n"), F.expr("double(NULL) AS corr")
+    )
+    correlations = moments.selectExpr("pair", "n", "try_divide(xy, sqrt(xx) * sqrt(yy)) AS corr")
+    return (
+        sum_by(correlations.union(every_pair), ["pair"], ["n", "corr"])
+        .withColumns({"a": first, "b": second})
+        .selectExpr(
+            """inline(array_distinct(array(
+                struct(a AS col_a, b AS col_b), struct(b AS col_a, a AS col_b))))""",
+            "n",
+            """CASE WHEN corr IS NULL OR isnan(corr) THEN corr WHEN a = b THEN 1D
+                ELSE greatest(-1D, least(corr, 1D)) END AS corr""",
+        )
+    )
 
 
 def _with_pair_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:

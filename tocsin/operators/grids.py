@@ -10,7 +10,8 @@ from tocsin.operators.lookup import lookup
 from tocsin.operators.ranking import RANK, ranked
 from tocsin.sources.scratch import checkpointed, measured
 
-MAX_COLUMNS = 1_000
+# Up to so many column keys of a long grid are part of its plan; more are joined as a table.
+LISTED_COLUMNS = 1_000
 
 
 def full_grid(
@@ -22,8 +23,8 @@ def full_grid(
     """
     counts = checkpointed(counts.dropna(subset=[row_key, column_key]))
     row_keys = counts.select(row_key).distinct()
-    headings = _headings(counts, column_key)
-    if len(headings) <= MAX_COLUMNS:
+    headings = _headings(counts, column_key, LISTED_COLUMNS)
+    if len(headings) <= LISTED_COLUMNS:
         kind = counts.schema[column_key].dataType.simpleString()
         cells = row_keys.withColumn(column_key, F.explode(F.lit(headings).cast(f"array<{kind}>")))
     else:
@@ -41,12 +42,14 @@ def wide_grid(
     """The cells of :func:`full_grid` with one column per column key, in ascending order.
 
     Columns are named after their keys. Spark cannot tell names apart by case, so a name that is
-    taken gets a number, as in ``raid (2)``; empty text is named ``(empty)``.
+    taken gets a number, as in ``raid (2)``; empty text is named ``(empty)``. The only limit on the
+    columns is the session's own for all pivots, ``spark.sql.pivotMaxValues``.
     """
     counts = checkpointed(counts.dropna(subset=[row_key, column_key]))
-    headings = _headings(counts, column_key)
-    if len(headings) > MAX_COLUMNS:
-        raise ValueError(f"{column_key} has over {MAX_COLUMNS} values; use the long form")
+    allowed = int(counts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    headings = _headings(counts, column_key, allowed)
+    if len(headings) > allowed:
+        raise ValueError(f"{column_key} has over {allowed} values; raise spark.sql.pivotMaxValues")
     if not headings:
         return counts.select(row_key)
     places = [f"_{place}" for place in range(len(headings))]
@@ -56,9 +59,9 @@ def wide_grid(
     return wide.toDF(*_distinct_names([row_key, *headings]))
 
 
-def _headings(counts: DataFrame, column_key: str) -> list:
-    """The sorted column keys, or one more than ``MAX_COLUMNS`` of them if there are too many."""
-    keys = counts.select(column_key).distinct().orderBy(column_key).limit(MAX_COLUMNS + 1)
+def _headings(counts: DataFrame, column_key: str, most: int) -> list:
+    """The sorted column keys, or one more than ``most`` of them if there are too many."""
+    keys = counts.select(column_key).distinct().orderBy(column_key).limit(most + 1)
     return [key for (key,) in keys.collect()]
 
 

@@ -35,10 +35,10 @@ def lookup(
         table = measured(table)
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.rows), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: Measured, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: Measured, keys: list[str], how: str = "left") -> DataFrame:
     """A shuffle join that spreads each key over as many tasks as its rows need.
 
     The salt comes from a row's input partition. Unlike a random number it is the same when a lost
@@ -67,6 +67,8 @@ def _spreads(rows: DataFrame, keys: list[str], spread: str) -> tuple[DataFrame,
     """Over how many tasks to spread each of the heaviest keys, and any key that is not listed."""
     tasks_needed = F.ceil(F.count("*") / settings.rows_per_task(rows.sparkSession))
     spreads = rows.groupBy(keys).agg(tasks_needed.cast("int").alias(spread))
-    listed = checkpointed(spreads.where(f"{spread} > 1").orderBy(F.desc(spread)).limit(_LISTED_KEYS))
+    listed = checkpointed(
+        spreads.where(f"{spread} > 1").orderBy(F.desc(spread)).limit(_LISTED_KEYS)
+    )
     [(n_listed, least)] = listed.agg(F.count("*"), F.min(spread)).collect()
     return listed, least if n_listed == _LISTED_KEYS else 1

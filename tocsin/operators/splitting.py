@@ -2,6 +2,10 @@
 
 A row's side depends only on a hash of its key and the seed. It therefore survives task retries
 and changes of file layout, and copies of a row never end up on both sides.
+
+The key is ``incident_id``. In a table without that column it is the whole row, so equal rows count
+as copies and stay together. The shares then hold for the distinct rows, and can be far off for all
+rows if one of them is very frequent. Give rows ids if equal ones are separate incidents.
 """
 
 from pyspark.sql import Column, DataFrame

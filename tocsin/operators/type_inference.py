@@ -2,16 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.parsing import reads_as_double, whole_number
+from tocsin.functions.parsing import INFERRED_TYPES, narrowest_type
 from tocsin.operators.lookup import lookup
 from tocsin.sources.csv_files import COMPLETE, LINE, split_lines
 
-# Each type holds every value of the types before it.
-_TYPES = ("int", "bigint", "double", "string")
-
 
 def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``file_id`` and ``column_name``: the ``inferred_type`` and its ``n_values``.
@@ -28,21 +25,13 @@ def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         fields.withColumn("_is_record", F.expr(is_record))
         .selectExpr("file_id", f"posexplode(array({values})) AS (position, value)")
         .groupBy("file_id", "position")
-        .agg(F.max(_narrowest_type("value")).alias("type"), F.count("value").alias("n_values"))
+        .agg(F.max(narrowest_type("value")).alias("type"), F.count("value").alias("n_values"))
         .select(
             "file_id",
             F.get(F.lit(list(names)), "position").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
+            F.nvl(F.get(F.lit(list(INFERRED_TYPES)), "type"), F.lit("string")).alias(
+                "inferred_type"
+            ),
             "n_values",
         )
     )
-
-
-def _narrowest_type(name: str) -> Column:
-    return (
-        F.when(F.isnull(name), None)
-        .when(F.isnotnull(whole_number(name, "int")), _TYPES.index("int"))
-        .when(~reads_as_double(name), _TYPES.index("string"))
-        .when(F.isnotnull(whole_number(name, "bigint")), _TYPES.index("bigint"))
-        .otherwise(_TYPES.index("double"))
-    )

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.model import drift, features, vocabulary
-from tocsin.model.storage import load_vocabulary
+from tocsin.model.storage import (
+    LABELS,
+    SCALES,
+    current_folder,
+    load_vocabulary,
+    read_piece,
+    save_scaler,
+    save_vocabulary,
+)
 from tocsin.model.vocabulary import code_column
 from tocsin.plans.preparation import drop_unlabeled
-from tocsin.schema import CATEGORIES, DATE_FIELDS, FEATURES, INCIDENT_ID, MEASURES, TARGET
-from tocsin.sources.records import local_table
+from tocsin.schema import CATEGORIES, DATE_FIELDS, INCIDENT_ID, MEASURES, TARGET
 from tocsin.sources.scratch import scratch_location
-from tocsin.sources.store import replace_table
 from tocsin.sources.tables import read_table
 
 _CODES = tuple(map(code_column, CATEGORIES))
@@ -20,7 +26,9 @@ _SLOT_HEADINGS = dict(zip(features.SLOTS, DATE_FIELDS + MEASURES + _CODES))
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency-ranked codes of the seven categories and the label, as saved and read back."""
     fitted = vocabulary.fit_vocabulary(drop_unlabeled(spark, data_dir))
-    return replace_table(fitted.entries, scratch_location(spark, "vocabulary"))
+    location = scratch_location(spark, "vocabulary")
+    save_vocabulary(fitted, location)
+    return read_piece(spark, current_folder(spark, location), LABELS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +56,9 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and standard deviation in the training data, as saved and read back."""
     labelled = drop_unlabeled(spark, data_dir)
     fitted = vocabulary.fit_vocabulary(labelled, CATEGORIES)
-    scaler = features.fit_scaler(labelled, fitted)
-    table = local_table(
-        spark,
-        zip(range(len(FEATURES)), FEATURES, scaler.means, scaler.std_devs),
-        "slot int, feature string, mean double, std_dev double",
-    )
-    return replace_table(table.coalesce(1), scratch_location(spark, "scaler"))
+    location = scratch_location(spark, "scaler")
+    save_scaler(spark, features.fit_scaler(labelled, fitted), location)
+    return read_piece(spark, current_folder(spark, location), SCALES)
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

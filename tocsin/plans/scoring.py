@@ -63,6 +63,13 @@ def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select(REQUEST_ID, "valid", PREDICTION, PREDICTED, CONFIDENCE)
 
 
+def predict_record_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full answer to each request: what the model saw, and the probability of every class."""
+    answers = scoring.predict_records(spark, read_table(spark, data_dir, "form_requests"), data_dir)
+    details = "features", classifier.PROBABILITIES
+    return answers.select(REQUEST_ID, "valid", *details, PREDICTION, PREDICTED)
+
+
 def correct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents whose recorded type the saved model predicts."""
     correct = evaluation.correct_predictions(_scored(spark, data_dir))

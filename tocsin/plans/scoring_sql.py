@@ -34,6 +34,14 @@ WITH {ANSWERED}
 SELECT request_id, valid, prediction, predicted_label, confidence FROM scored
 UNION ALL SELECT request_id, valid, NULL, NULL, NULL FROM validated WHERE NOT valid"""
 
+PREDICT_RECORD_DETAILS = f"""
+WITH {ANSWERED}
+SELECT request_id, valid, xs AS features,
+    list_transform(odds, lambda o: IF(o * confidence < 1e-100, 0, o * confidence)) AS probabilities,
+    prediction, predicted_label
+FROM scored
+UNION ALL SELECT request_id, valid, NULL, NULL, NULL, NULL FROM validated WHERE NOT valid"""
+
 CORRECT_PREDICTIONS = f"""
 WITH {GRADED}
 SELECT incident_id, {TARGET} AS actual_label, prediction, confidence FROM graded WHERE correct"""

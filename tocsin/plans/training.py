@@ -9,8 +9,11 @@ from tocsin.jobs import selection, training
 from tocsin.jobs.scoring import batch_predict
 from tocsin.model import storage
 from tocsin.model import training as fitting
-from tocsin.model.classifier import CONFIDENCE, PREDICTED, weight_table
+from tocsin.model.classifier import CONFIDENCE, PREDICTED, PREDICTION, weight_table
 from tocsin.model.evaluation import ACTUAL
+from tocsin.model.features import SLOTS, scale_features
+from tocsin.model.vocabulary import code_column, encode_categories
+from tocsin.operators.cleaning import fill_unknown
 from tocsin.operators.splitting import SPLIT
 from tocsin.schema import FEATURES, INCIDENT_ID, TARGET
 from tocsin.sources.scratch import scratch_location
@@ -35,6 +38,22 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select(INCIDENT_ID, SPLIT, _actual(), PREDICTED, test_accuracy)
 
 
+def train_and_export_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with codes and scales from all rows, export MLlib stages and apply them as loaded."""
+    model, stages = (scratch_location(spark, purpose) for purpose in ("model", "stages"))
+    run = training.train(spark, _history(spark, data_dir), model, fit_on="all", stages=stages)
+    _log.info(run.summary())
+    scaled = scale_features(run.predictions, run.classifier.std_devs)
+    return encode_categories(scaled, run.classifier.vocabulary, [TARGET]).select(
+        INCIDENT_ID,
+        SPLIT,
+        F.col(code_column(TARGET)).alias("label"),
+        F.array(*SLOTS).alias("scaled_features"),
+        PREDICTION,
+        F.lit(run.test_accuracy).cast("double").alias("test_accuracy"),
+    )
+
+
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, then score the current incidents from the saved model alone."""
     model = scratch_location(spark, "model")
@@ -72,7 +91,7 @@ def train_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier per region, and a shared one for regions with too little data."""
     model = scratch_location(spark, "model")
     run = training.train_per_region(spark, _history(spark, data_dir), model)
-    return run.predictions.select(
+    return fill_unknown(run.predictions, ["region_txt"]).select(
         INCIDENT_ID, "region_txt", SPLIT, "own_model", _actual(), PREDICTED
     )
 

@@ -1,14 +1,26 @@
 """CSV files: exports that read back intact, and deliveries that may hold broken lines."""
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tocsin.functions.parsing import whole_number
+from tocsin.concurrency import run_concurrently
+from tocsin.functions.parsing import INFERRED_TYPES, narrowest_type, whole_number
 from tocsin.functions.sql_text import quoted
 from tocsin.schema import INCIDENT
+from tocsin.sources.filesystem import Location
+from tocsin.sources.scratch import spooled
 
 LINE = "line_text"
 FILE = "file"
@@ -30,6 +42,9 @@ _MICROSECOND_FORMATS = {
 # A file whose fields hold line breaks is read by one task, so exported files are kept short.
 _RECORDS_PER_FILE = 1_000_000
 _UNPARSED = "_unparsed"
+# A line whose last field opens a quote and does not close it.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def write_csv(rows: DataFrame, location: str, *, single_file: bool = False) -> None:
@@ -57,17 +72,24 @@ def read_csv(
     location: str,
     schema: StructType | None = None,
     *,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV files by the names in their header, in whatever order the columns come.
+    """Read CSV files by the names in their headers, which may differ in order and in columns.
 
     Columns that ``schema`` declares get its types, with unreadable values as null, and all others
-    pass through as text. Without a schema Spark infers the types, which costs an extra scan.
-    Turn ``multiline`` off if no field holds a line break: large files are then read in parallel.
+    pass through as text. Without a schema, each column gets the narrowest type that holds its
+    values in all files. The files are then parsed once, into scratch space.
+
+    Large files are read in parallel, and the job fails on a field that holds a line break. With
+    ``multiline`` such fields are read, but each file by a single task.
     """
-    rows = spark.read.options(**_DIALECT).csv(
-        location, header=True, enforceSchema=False, multiLine=multiline, inferSchema=schema is None
+    read = _read_whole_files if multiline else _read_split_files
+    parts = (
+        read(spark, header, files) for header, files in _files_by_header(spark, location).items()
     )
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    if schema is None:
+        return _with_inferred_types(spooled(rows))
     declared = [field for field in _typed_fields(schema or []) if field.name in rows.columns]
     # Many tools write the whole numbers of a column that has gaps as decimals, such as 2020.0.
     without_fractions = {
@@ -82,23 +104,23 @@ def read_csv(
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """The ``file`` and verbatim ``line_text`` of each line that is neither a header nor blank.
 
-    Pass ``spark.read`` or ``spark.readStream``. The CSV source is used with a single column,
-    because unlike the text source it knows which line of a split file is the first.
+    Pass ``spark.read`` or ``spark.readStream``. The header is a file's first line, whatever it
+    holds, and a blank line holds nothing but spaces.
     """
-    lines = reader.schema(f"{LINE} string, {_UNPARSED} string").csv(
-        location,
-        header=True,
-        sep="\x1f",
-        quote="",
-        lineSep="\n",
-        encoding="UTF-8",
-        columnNameOfCorruptRecord=_UNPARSED,
-        recursiveFileLookup=True,
-    )
-    return lines.select(
-        F.col("_metadata.file_path").alias(FILE),
-        F.rtrim(F.coalesce(_UNPARSED, LINE), F.lit("\r")).alias(LINE),
-    )
+
+    # A task reads pieces of files in turn. ``opening`` tells the files apart in their first pieces
+    # and is 0 in the others, so a file's first line is where it takes a new value other than 0.
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            opening = batch["opening"].to_numpy()
+            in_body = (opening == 0) | (opening == np.append(previous, opening[:-1]))
+            yield batch.select([FILE, LINE]).filter(in_body)
+            previous = opening[-1]
+
+    lines = _text_lines(reader.option("recursiveFileLookup", True), location)
+    bodies = lines.mapInArrow(without_headers, f"{FILE} string, {LINE} string")
+    return bodies.where(F.trim(LINE) != "")
 
 
 def split_lines(lines: DataFrame, names: list[str]) -> DataFrame:
@@ -143,6 +165,61 @@ def read_incident_csv(spark: SparkSession, location: str) -> DataFrame:
     return parse_lines(read_lines(spark.read, location)).drop(FILE, LINE)
 
 
+def _text_lines(reader: DataFrameReader | DataStreamReader, files: str | list[str]) -> DataFrame:
+    """The CSV source would drop lines of tabs and control characters, so lines are read as text."""
+    return reader.text(files, lineSep="\n").select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.rtrim(F.make_valid_utf8("value"), F.lit("\r")).alias(LINE),
+        F.expr(
+            "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"
+        ),
+    )
+
+
+def _files_by_header(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The files of a location that have a header, as patterns that match nothing else."""
+    files = sorted(
+        map(unquote, spark.read.option("recursiveFileLookup", True).text(location).inputFiles())
+    )
+    headers = run_concurrently(spark, [Location(spark, file).first_line for file in files])
+    groups = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header:
+            groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    if not groups:
+        raise FileNotFoundError(f"There is no CSV file with a header at {location}")
+    return groups
+
+
+def _text_layout(header: str) -> str:
+    names = (name or f"_c{at}" for at, name in enumerate(next(csv.reader([header]))))
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def _read_whole_files(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    reader = spark.read.schema(_text_layout(header)).options(**_DIALECT)
+    return reader.csv(files, header=True, multiLine=True)
+
+
+def _read_split_files(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """Lines that equal the header are no records, wherever they stand."""
+    line = F.col(LINE)
+    advice = F.format_string("A record in %s spans lines; read it as multi-line CSV", FILE)
+    broken = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    records = _text_lines(spark.read, files).where((line != header) & (F.trim(line) != ""))
+    checked = records.select(F.when(broken, F.raise_error(advice)).otherwise(line).alias(LINE))
+    return checked.select(F.inline(F.array(F.from_csv(LINE, _text_layout(header), _DIALECT))))
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """A column without values stays text."""
+    widest = texts.agg(*(F.max(narrowest_type(name)) for name in texts.columns)).first()
+    kinds = (INFERRED_TYPES[-1 if at is None else at] for at in widest)
+    return texts.select(
+        [F.col(quoted(name)).cast(kind) for name, kind in zip(texts.columns, kinds)]
+    )
+
+
 def _typed_fields(schema: StructType | list) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, StringType)]
 

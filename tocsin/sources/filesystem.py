@@ -12,8 +12,9 @@ class Location:
     """A file or folder, resolved with the session's file system settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -34,6 +35,23 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line that is not blank of a text file, compressed or not; empty if none."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec, stream = codecs.getCodec(self._path), self._files.open(self._path)
+        try:
+            java_io = self._jvm.java.io
+            plain = codec.createInputStream(stream) if codec else stream
+            reader = java_io.BufferedReader(java_io.InputStreamReader(plain, "UTF-8"))
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip(" ")), "")
+        finally:
+            stream.close()
+
+    def remove(self) -> None:
+        """Delete a scratch folder with all that is in it."""
+        self._files.delete(self._path, True)
+
     def create(self, text: str = "") -> None:
         """Write a new small file; fails if it exists."""
         stream = self._files.create(self._path, False)

@@ -5,6 +5,9 @@ Nothing here lives in executor memory or on an executor's disk, so losing one lo
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tocsin import settings
 from tocsin.functions.sql_text import quoted
-from tocsin.sources.filesystem import join_path
+from tocsin.sources.filesystem import Location, join_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -20,6 +23,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# Inside ``short_lived``, the folders that were made for it.
+_SHORT_LIVED: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -42,15 +48,39 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once, so that its several readers do not each scan the input."""
+    if _SHORT_LIVED.get() is not None:
+        return spooled(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, for results as long as the input: compact and read by column."""
-    location = scratch_location(rows.sparkSession, "spool")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+def spooled(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpointed`, for results as long as the input: compact and read by column.
+
+    A filter on the columns of ``partition_by`` reads only the rows that pass it.
+    """
+    spark = rows.sparkSession
+    location = scratch_location(spark, "spool")
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(Location(spark, location))
+    rows.write.parquet(location, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(location).select(*map(quoted, rows.columns))
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the intermediate results that a block makes when it ends, and nothing else.
+
+    A job that runs for months would otherwise leave some behind with every micro-batch.
+    """
+    made: list[Location] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def row_bytes(rows: DataFrame) -> Column:

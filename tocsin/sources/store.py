@@ -10,17 +10,17 @@ Every write goes to a new folder and counts only once its marker exists::
 
 Readers see the newest ``full`` version and the ``part`` versions after it. A writer that stops
 midway therefore harms nothing, and a marker's load id tells a rerun that its work is done.
-Superseded data folders are left to the owner's retention policy. A location has one writer at a
-time.
+Data folders that :meth:`StoredTable.folders` no longer lists are left to the owner's retention
+policy. A location has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from tocsin.sources.filesystem import Location, join_path
 _COMMITS = "_commits"
 _DESCRIPTION = "_table.json"
 _FULL, _PART = "full", "part"
+_PARTITION = "_partition"
 
 
 class _Version(NamedTuple):
@@ -85,63 +86,121 @@ class StoredTable:
         """Whether any write has been committed."""
         return bool(self._folder.live_paths())
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table's current rows."""
+        first, *later = self._folder.live_paths()
+        return [*self._partitions(first).values(), *later]
+
+    def notes(self) -> list[Mapping[str, str]]:
+        """What the writers of the current rows noted about them, oldest write first."""
+        return [self._description(path).get("note", {}) for path in self._folder.live_paths()]
+
     def read(self, *, last_writes: int | None = None) -> DataFrame:
         """The table's rows, or only those of its ``last_writes`` appends."""
         paths = self._folder.live_paths()[-last_writes if last_writes else 0 :]
         if not paths:
             raise FileNotFoundError(f"No table has been written to {self._location}")
-        description = Location(self._spark, join_path(paths[-1], _DESCRIPTION)).read_text()
-        schema, keys = (json.loads(description)[entry] for entry in ("schema", "keys"))
-        reader = self._spark.read.schema(StructType.fromJson(schema))
-        if not keys or len(paths) == 1:
-            return reader.parquet(*paths)
-        # Folder names start with the version number, so the greatest path is the newest write.
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_path"))
-        changes = (
-            reader.parquet(*paths[1:])
-            .withColumn("_path", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_path", "_age")
-        )
-        return _overlay(reader.parquet(paths[0]), changes, keys)
+        return self._read(list(self._partitions(paths[0]).values()), paths[1:])
 
     def declare(self, schema: StructType) -> None:
         """Make an append-only table readable, as empty, before its first rows arrive."""
         if not self.exists():
             with self._folder.new_version() as path:
-                self._describe(path, schema, ())
+                self._describe(path, schema)
 
     def replace(self, rows: DataFrame, load_id: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, (), full=True, load_id=load_id)
+        self._write(rows, full=True, load_id=load_id)
 
     def append(self, rows: DataFrame, load_id: str = "") -> None:
         """Add ``rows`` to a table without keys."""
-        self._write(rows, (), full=False, load_id=load_id)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, max_pending: int = 32) -> None:
+        self._write(rows, full=False, load_id=load_id)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        partition: Column | None = None,
+        max_pending: int = 32,
+        replace_all: bool = False,
+        note: Mapping[str, str] | None = None,
+    ) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same (nullable) keys.
 
         Only ``rows`` are written, and readers lay them over the older ones. Once ``max_pending``
-        such writes have piled up, they are folded into a new full version.
+        such writes have piled up, they are folded into a new full version. With a ``partition``, a
+        whole number that is never null and never changes for a key, a fold reads and rewrites only
+        the partitions that have changed. ``replace_all`` drops all older rows instead.
         """
-        fold = len(self._folder.live_paths()) > max_pending
+        live, kept = [] if replace_all else self._folder.live_paths(), {}
+        fold = len(live) > max_pending
         if fold:
-            rows = _overlay(self.read(), rows, keys)
-        self._write(rows, keys, full=fold or not self.exists(), load_id="")
+            stored = self._partitions(live[0])
+            if partition is not None and "" not in stored:
+                changes = self._read([], live[1:]).unionByName(rows)
+                touched = {
+                    str(value) for (value,) in changes.select(partition).distinct().collect()
+                }
+                kept = {name: stored.pop(name) for name in stored.keys() - touched}
+            rows = _overlay(self._read(list(stored.values()), live[1:]), rows, keys)
+        full = fold or not live
+        with self._folder.new_version(full=full) as path:
+            details = {"keys": list(keys), "note": note or {}}
+            if full and partition is not None:
+                folders = kept | self._write_partitions(rows, partition, path)
+                prefix = join_path(self._location, "")
+                details["partitions"] = {
+                    name: f.removeprefix(prefix) for name, f in folders.items()
+                }
+            else:
+                rows.write.parquet(path)
+            self._describe(path, rows.schema, **details)
+
+    def _read(self, base: Sequence[str], later: Sequence[str]) -> DataFrame:
+        description = self._description(self._folder.live_paths()[-1])
+        keys = description["keys"]
+        reader = self._spark.read.schema(StructType.fromJson(description["schema"]))
+        if not keys or not later:
+            return reader.parquet(*base, *later)
+        # Folder names start with the version number, so the greatest path is the newest write.
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_path"))
+        changes = (
+            reader.parquet(*later)
+            .withColumn("_path", F.col("_metadata.file_path"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1")
+            .drop("_path", "_age")
+        )
+        return _overlay(reader.parquet(*base), changes, keys)
 
-    def _write(self, rows: DataFrame, keys: Sequence[str], *, full: bool, load_id: str) -> None:
+    def _write(self, rows: DataFrame, *, full: bool, load_id: str) -> None:
         if self._folder.has_load(load_id):
             return
         with self._folder.new_version(full=full, load_id=load_id) as path:
             rows.write.parquet(path)
-            self._describe(path, rows.schema, keys)
-
-    def _describe(self, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        description = json.dumps({"schema": schema.jsonValue(), "keys": list(keys)})
+            self._describe(path, rows.schema)
+
+    def _write_partitions(self, rows: DataFrame, partition: Column, path: str) -> dict[str, str]:
+        placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        placed.write.parquet(path, partitionBy=_PARTITION)
+        names = [name for name in Location(self._spark, path).names() if "=" in name]
+        return {name.partition("=")[2]: join_path(path, name) for name in names}
+
+    def _partitions(self, path: str) -> dict[str, str]:
+        """The folder of each partition of a version, which may lie in an older version."""
+        partitions = self._description(path).get("partitions")
+        if partitions is None:
+            return {"": path}
+        return {name: join_path(self._location, folder) for name, folder in partitions.items()}
+
+    def _describe(self, path: str, schema: StructType, **details: object) -> None:
+        description = json.dumps({"schema": schema.jsonValue(), "keys": [], **details})
         Location(self._spark, join_path(path, _DESCRIPTION)).create(description)
 
+    def _description(self, path: str) -> dict:
+        return json.loads(Location(self._spark, join_path(path, _DESCRIPTION)).read_text())
+
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
     """Store ``rows`` in place of what the location held, and return them as stored."""

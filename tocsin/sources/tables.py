@@ -12,10 +12,18 @@ from tocsin.sources.store import read_stored
 # A location, or rows that the caller has opened some other way.
 Source = str | DataFrame
 
-# "csv" finds columns by the names in the header and allows line breaks inside quotes.
-# "csv-lines" is the same without such line breaks, so that large files can be split.
-# "deliveries" are CSV files with exactly the incident columns; malformed lines are left out.
-INPUT_FORMATS = ("parquet", "csv", "csv-lines", "deliveries")
+# "csv" finds columns by the names in the headers, and reads large files in parallel. "multiline"
+# allows line breaks inside quotes, at one task per file. "inferred" types all columns by their
+# values. "deliveries" are CSV files with exactly the incident columns; malformed lines are left
+# out.
+INPUT_FORMATS = (
+    "parquet",
+    "csv",
+    "csv-multiline",
+    "csv-inferred",
+    "csv-multiline-inferred",
+    "deliveries",
+)
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -46,8 +54,11 @@ def read_input(
         return source
     if input_format == "parquet":
         return read_stored(spark, source)
+    multiline = "multiline" in input_format
+    if input_format.endswith("inferred"):
+        return read_csv(spark, source, multiline=multiline)
     if input_format == "deliveries":
         rows = read_incident_csv(spark, source).where(f"NOT {MALFORMED}").drop(MALFORMED)
     else:
-        rows = read_csv(spark, source, schema, multiline=input_format == "csv")
+        rows = read_csv(spark, source, schema, multiline=multiline)
     return spooled(rows) if scanned_often else rows

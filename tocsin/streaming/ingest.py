@@ -3,48 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tocsin.schema import INCIDENT_ID
+from tocsin.schema import INCIDENT_ID, RECEIVED_AT, RECEIVED_INCIDENT
 from tocsin.sources.csv_files import FILE, LINE, MALFORMED, parse_lines, read_lines
 from tocsin.sources.filesystem import join_path
+from tocsin.sources.scratch import spooled
 from tocsin.sources.store import StoredTable
-from tocsin.streaming.runtime import Pace, file_reader, for_each_batch
+from tocsin.streaming.runtime import Pace, append_to, file_reader, for_each_batch
 
 INCIDENTS, QUARANTINE, LOAD_LOG = "incidents", "quarantine", "load_log"
+INGESTED_INCIDENT = StructType([*RECEIVED_INCIDENT, StructField(FILE, StringType())])
+
+# The time of the micro-batch in UTC. Spark keeps it the same if the batch is replayed.
+_NOW = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
 
 
 def stream_csv_ingest(
     spark: SparkSession, source: str, output: str, *, pace: Pace = Pace()
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Load each new file once, into three tables under ``output``.
 
-    ``incidents`` gets the accepted records and ``quarantine`` the malformed lines verbatim, both
-    with their ``file``. ``load_log`` gets a row per file. It is written last and from the same
-    parsed lines, so a file that it lists is complete in the other two.
+    ``incidents`` gets the accepted records with their ``file`` and the time they were
+    ``received_at``. It is written by Spark's file sink, so the other streams can follow it.
+    ``quarantine`` gets the malformed lines verbatim, and ``load_log`` a row per file. These two are
+    kept by a second query, so the log agrees with ``incidents`` once both have taken in a file.
     """
     lines = parse_lines(read_lines(file_reader(spark, pace), source))
+    accepted = lines.where(f"NOT {MALFORMED}").withColumn(RECEIVED_AT, F.expr(_NOW))
+    verdicts = lines.selectExpr(
+        FILE, INCIDENT_ID, MALFORMED, f"IF({MALFORMED}, {LINE}, NULL) AS {LINE}"
+    )
     tables = {}
-    for name, rows in _sorted_out(lines).items():
+    for name, rows in _accounts(verdicts).items():
         tables[name] = StoredTable(spark, join_path(output, name))
         tables[name].declare(rows.schema)
 
-    def load(parsed: DataFrame, load_id: str) -> None:
-        parsed.persist()
-        try:
-            for name, rows in _sorted_out(parsed).items():
-                tables[name].append(rows, load_id)
-        finally:
-            parsed.unpersist()
+    def account_for(batch: DataFrame, load_id: str) -> None:
+        for name, rows in _accounts(spooled(batch)).items():
+            tables[name].append(rows, load_id)
 
-    return for_each_batch(lines, load, output, pace)
+    return [
+        append_to(accepted.select(INGESTED_INCIDENT.names), join_path(output, INCIDENTS), pace),
+        for_each_batch(verdicts, account_for, output, pace),
+    ]
 
 
-def _sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
-    """What parsed lines add to each table, in the order of writing."""
+def _accounts(verdicts: DataFrame) -> dict[str, DataFrame]:
+    """What some lines add to the quarantine and to the log, in the order of writing."""
     return {
-        INCIDENTS: parsed.where(f"NOT {MALFORMED}").drop(LINE, MALFORMED),
-        QUARANTINE: parsed.where(MALFORMED).select(FILE, LINE),
-        LOAD_LOG: parsed.groupBy(FILE).agg(
+        QUARANTINE: verdicts.where(MALFORMED).select(FILE, LINE),
+        LOAD_LOG: verdicts.groupBy(FILE).agg(
             F.expr(f"count_if(NOT {MALFORMED}) AS n_accepted"),
             F.expr(f"count_if({MALFORMED}) AS n_rejected"),
             F.expr(f"min({INCIDENT_ID}) FILTER (WHERE NOT {MALFORMED}) AS min_incident_id"),

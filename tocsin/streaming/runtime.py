@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tocsin import settings
 from tocsin.sources.filesystem import Location, join_path
+from tocsin.sources.scratch import short_lived
 from tocsin.sources.store import StoredTable
 from tocsin.sources.tables import Source
 
@@ -31,21 +32,28 @@ class Pace:
     """How a stream takes in its input.
 
     Without an ``interval``, such as ``"30 seconds"``, it works off what has arrived and stops.
-    ``max_files`` limits the size of a micro-batch.
+    A micro-batch takes files of up to ``max_bytes`` together, or ``max_files`` if that is given,
+    so a backlog is worked off in several. No file is left out.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    max_bytes: int = 64 * 1024**3
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
+    if pace.max_files:
+        return reader.option("maxFilesPerTrigger", pace.max_files)
+    return reader.option("maxBytesPerTrigger", pace.max_bytes)
 
 
 def open_stream(spark: SparkSession, source: Source, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that land at a location, or a stream that the caller has opened."""
+    """The Parquet files that land at a location, or a stream that the caller has opened.
+
+    The location may be a table that :func:`append_to` keeps, such as that of ingested incidents.
+    """
     if isinstance(source, DataFrame):
         return source
     if StoredTable(spark, source).exists():
@@ -94,10 +102,16 @@ def for_each_batch(
     pace: Pace,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and a load id that stays the same if it is replayed."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, batch_id: handle(batch, f"batch-{batch_id}")
-    )
+    """Call ``handle`` with each micro-batch and a load id that stays the same if it is replayed.
+
+    The intermediate results of a call are removed when it returns.
+    """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            handle(batch, f"batch-{batch_id}")
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
     return _start(rows.sparkSession, writer, output, pace)
 
 

@@ -82,7 +82,8 @@ def plan_mix(
     sources = _targets(sized, weights, share, max_epochs)
     documents = lookup(sized, sources, ["source_key"])
     copies = _copies(documents.where("size > 0 AND quota > 0"), max_epochs, seed)
-    blocks = _deal_blocks(sources.rows, block_words, shard_blocks, seed)
+    # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
+    blocks = _deal_blocks(sources.rows, block_words, shard_blocks, seed).hint("merge")
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64("doc_key", "epoch", F.lit(seed)), "doc_key", "epoch"
     )

@@ -33,7 +33,9 @@ def test_adjacent_rows_of_a_role_share_a_turn_without_python(spark, capsys):
     ]
     formatted = format_conversations(conversations(spark, rows))
     (row,) = formatted.collect()
-    assert row.text == "### user: Hi<more>##\\# a: </turn>\n### assistant: \U0001f525 <\\/turn></turn>\n"
+    assert row.text == (
+        "### user: Hi<more>##\\# a: </turn>\n### assistant: \U0001f525 <\\/turn></turn>\n"
+    )
     assert [row.text[start : start + n] for start, n in row.loss_spans] == ["\U0001f525 <\\/turn>"]
     formatted.explain()
     assert "Python" not in capsys.readouterr().out

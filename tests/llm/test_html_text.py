@@ -23,6 +23,11 @@ LAYOUTS = [
     f"""<form><nav>{MENU}</nav><div role=main>{ARTICLE}<p hidden>{NOISE}</p></div></form>
     <form><label>Name</label><button>Send</button></form><script>p = '<p>{NOISE}</p>'</script>""",
     f"<table><tr><td>{MENU}<td>{ARTICLE}</table><div><a>Terms</a> | <a>Privacy</a></div>",
+    f"""<nav>{MENU}</nav><article><header><h1>A title</h1><p class=byline>By me</p></header>
+    <section><p>{FIRST}</p><aside><p>{NOISE}</p></aside></section><section><p>Yes.<p>{SECOND}
+    </section><div class=comments><h2>Replies</h2><p>{NOISE}<p>{NOISE}</div></article>""",
+    f"""<div class=x1><p>{NOISE}</p></div><div class=x2>{MENU}</div><div class=x3>{ARTICLE}</div>
+    <div class=x4><h3>Readers say</h3><div><p>{NOISE}</p></div><div><p>{NOISE}</p></div></div>""",
 ]
 
 

@@ -1,6 +1,7 @@
 """Flattening a web page into blocks of text, each with what its markup says about it."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,9 +22,11 @@ _PARAGRAPHS = frozenset("blockquote p pre".split())
 # Elements that the start of the next one of their kind closes.
 _SELF_CLOSING = frozenset("dd dt li option td th tr".split())
 
-# Tags, roles and words in class names that mark the main content, the frame of a site, and things
-# beside the content. The last kind is ignored on elements that wrap the whole article.
-_CONTENT = frozenset("article content entry main post story".split())
+# Tags, roles and words in class names that mark an article, the area around it, the frame of a
+# site, and things beside the content. The last kind is ignored on elements that wrap the whole
+# article.
+_ARTICLE = frozenset("article entry post story".split())
+_MAIN = frozenset("content main".split())
 _FRAME = frozenset("banner header logo masthead topbar".split())
 _BESIDE = frozenset(
     "ad ads advert advertisement alert alertdialog aside breadcrumb breadcrumbs byline comment "
@@ -31,23 +34,32 @@ _BESIDE = frozenset(
     "menu meta modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply search share side sidebar social sponsor sponsored subscribe tags widget".split()
 )
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = 2, 3, 4
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
+    """A run of text between two block-level tags.
+
+    ``region`` is 0 in furniture, 1 in less specific markup than the bulk of the page's text has,
+    and otherwise 2 in unmarked text, 3 in the main area and 4 in an article. ``with_title`` is 1
+    inside the smallest element that holds the bulk and its title, -1 outside it, and 0 if that
+    element is the whole page.
+    """
+
     text: str
     n_words: int
     link_density: float
     heading: bool
     paragraph: bool
-    in_content: bool
-    in_furniture: bool
+    region: int = 0
+    with_title: int = 0
 
 
 BLOCK_FIELDS = (
     "text: string, n_words: int, link_density: double, heading: boolean, paragraph: boolean, "
-    "in_content: boolean, in_furniture: boolean"
+    "region: int, with_title: int"
 )
 
 
@@ -61,17 +73,33 @@ def split_blocks(html: str) -> list[Block]:
     return parser.blocks()
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
-    """An open element. ``furniture`` is the innermost element around it that is not content."""
+    """An element, which holds the blocks from ``first`` up to ``end``.
+
+    ``furniture`` is the innermost element around it that is marked as no content. The text of a
+    paragraph, heading or inline element counts towards the bulk of its ``holder``.
+    """
 
     tag: str = ""
-    in_content: bool = False
+    parent: "_Element | None" = None
+    first: int = 0
+    end: int = sys.maxsize
+    region: int = _UNMARKED
     unseen: bool = False
     furniture: "_Element | None" = None
+    holder: "_Element | None" = None
     is_frame: bool = False
     wraps_article: bool = False
 
+    def is_part(self) -> bool:
+        within_article = self.parent is not None and self.parent.region == _IN_ARTICLE
+        return within_article or self.tag == "section"
+
+    def in_furniture(self) -> bool:
+        around = self.furniture
+        return around is not None and (around.is_frame or not around.wraps_article)
+
 
 class _BlockParser(HTMLParser):
     """Tolerates stray and missing end tags, in time linear in the page."""
@@ -80,13 +108,27 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self._open = [_Element()]
         self._n_open = Counter()
-        self._parts, self._link_chars, self._found = [], 0, []
+        self._parts, self._link_chars = [], 0
+        self._found: list[tuple[Block, _Element]] = []
+        self._titles: list[_Element] = []
 
     def blocks(self) -> list[Block]:
         self._end_block()
+        prose = Counter()
+        for block, element in self._found:
+            if not element.in_furniture():
+                prose[element.holder or element] += block.n_words * (1 - block.link_density)
+        bulk = story = max(prose, key=prose.get, default=self._open[0])
+        titles = [t.first for t in self._titles if t.first < bulk.end and not t.in_furniture()]
+        while story.is_part() or titles and story.first > titles[-1]:
+            story = story.parent
+        inside = range(len(self._found))[story.first : story.end]
         return [
-            Block(*fields, around is not None and (around.is_frame or not around.wraps_article))
-            for *fields, around in self._found
+            block._replace(
+                region=0 if own.in_furniture() else 1 if own.region < bulk.region else own.region,
+                with_title=0 if len(inside) == len(self._found) else 1 if at in inside else -1,
+            )
+            for at, (block, own) in enumerate(self._found)
         ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,6 +145,8 @@ class _BlockParser(HTMLParser):
         if tag not in _VOID:
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
             self._n_open[tag] += 1
+        if tag == "h1":
+            self._titles.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if not self._n_open[tag]:
@@ -111,7 +155,8 @@ class _BlockParser(HTMLParser):
             self._end_block()
         closed = None
         while closed != tag:
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed, element.end = element.tag, len(self._found)
             self._n_open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
@@ -128,26 +173,27 @@ class _BlockParser(HTMLParser):
         parent = self._open[-1]
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
-        element = _Element(tag, parent.in_content, unseen, parent.furniture)
+        inherited = {"region": parent.region, "unseen": unseen, "furniture": parent.furniture}
+        element = _Element(tag, parent, len(self._found), **inherited)
+        if tag in _INLINE or tag in _HEADINGS or tag in _PARAGRAPHS:
+            element.holder = parent.holder or parent
         if tag in _INLINE or tag in ("html", "body"):
             return element
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         hints = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        element.is_frame = bool(hints & _FRAME) and not (
-            parent.in_content or hints & _CONTENT - {"main"}
-        )
+        # The header of an article belongs to it, whereas a "main-header" is the site's.
+        of_article = parent.region > _UNMARKED or hints & _ARTICLE
+        element.is_frame = bool(hints & _FRAME) and not of_article
         if element.is_frame or hints & _BESIDE:
             element.furniture = element
-        element.in_content |= bool(hints & _CONTENT)
+        marked = _IN_ARTICLE if hints & _ARTICLE else _IN_MAIN if hints & _MAIN else _UNMARKED
+        element.region = max(element.region, marked)
         return element
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            element = self._open[-1]
-            heading, paragraph = (
-                any(map(self._n_open.get, tags)) for tags in (_HEADINGS, _PARAGRAPHS)
-            )
-            counts = len(words), self._link_chars / sum(map(len, words))
-            marks = heading, paragraph, element.in_content, element.furniture
-            self._found.append((" ".join(words), *counts, *marks))
+            link_density = self._link_chars / sum(map(len, words))
+            kinds = (any(map(self._n_open.get, tags)) for tags in (_HEADINGS, _PARAGRAPHS))
+            block = Block(" ".join(words), len(words), link_density, *kinds)
+            self._found.append((block, self._open[-1]))
         self._parts, self._link_chars = [], 0

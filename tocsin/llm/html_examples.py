@@ -1,8 +1,8 @@
 """Made-up pages with known main text, from which the default block classifier is trained.
 
-Pages are put together from the usual parts of an article page, in three dialects of markup:
-semantic elements, named ``div`` elements, and bare ones. The classifier never sees the words, so
-one filler word stands for main text and another for the rest.
+Pages are put together from the usual parts of an article page, in four dialects of markup: semantic
+elements, named ``div`` elements, bare ones, and none around the parts. The classifier never sees
+the words, so one filler word stands for main text and another for the rest.
 """
 
 import random
@@ -10,12 +10,13 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.llm.html_blocks import split_blocks
+from tocsin.sources.records import local_table
 
 _MAIN, _OTHER = "story", "other"
-_DIALECTS = ("semantic", "named", "bare")
+_DIALECTS = ("semantic", "named", "bare", "flat")
 
 
-def example_pages(spark: SparkSession, n_pages: int = 300, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and its ``main_text``."""
     chance = random.Random(seed)
     pages = [_Page(chance, _DIALECTS[number % len(_DIALECTS)]).html() for number in range(n_pages)]
@@ -23,7 +24,7 @@ def example_pages(spark: SparkSession, n_pages: int = 300, seed: int = 0) -> Dat
         (html, "\n".join(block.text for block in split_blocks(html) if _MAIN in block.text))
         for html in pages
     ]
-    return spark.createDataFrame(rows, "html string, main_text string")
+    return local_table(spark, rows, "html string, main_text string")
 
 
 class _Page:
@@ -32,8 +33,17 @@ class _Page:
         self._dialect = dialect
 
     def html(self) -> str:
-        article = self._region("article", "post", self._article())
-        sidebar = self._region("aside", "sidebar", self._other("h3", 1, 3) + self._links(2, 9))
+        marks = self._chance.choice([("article", "post"), ("main", "content")])
+        article = self._region(*marks, self._article())
+        if self._chance.random() < 0.1:
+            return article
+        teaser = self._other("h3", 1, 3) + self._maybe(0.5, self._other("p", 8, 50))
+        beside = [
+            self._maybe(0.6, self._region("aside", "sidebar", teaser + self._links(2, 9))),
+            self._maybe(0.5, self._comments()),
+        ]
+        self._chance.shuffle(beside)
+        body = article + "".join(beside)
         return "".join(
             [
                 self._maybe(0.3, self._region("dialog", "cookie-notice", self._notice())),
@@ -41,9 +51,7 @@ class _Page:
                 self._region("nav", "menu", self._links(1, 2)),
                 self._maybe(0.5, self._advert()),
                 self._maybe(0.3, self._other("div", 2, 14)),
-                article,
-                self._maybe(0.6, sidebar),
-                self._maybe(0.5, self._comments()),
+                self._chance.choice([body, body, f"<main>{body}</main>"]),
                 self._maybe(0.3, self._notice()),
                 self._region(
                     "footer", "footer", self._maybe(0.5, self._links(1, 3)) + self._notice()
@@ -52,7 +60,8 @@ class _Page:
         )
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._words(_MAIN, 1, 14)}</h1>", self._paragraph()]
+        marked = self._dialect in ("semantic", "named")
+        parts = [self._maybe(0.85, f"<h1>{self._words(_MAIN, 1, 14)}</h1>"), self._paragraph()]
         for _ in range(self._chance.randint(0, 9)):
             items = "".join(f"<li>{self._words(_MAIN, 1, 20)}</li>" for _ in range(3))
             cells = "".join(f"<td>{self._words(_MAIN, 1, 4)}</td>" for _ in range(4))
@@ -62,9 +71,11 @@ class _Page:
                 self._maybe(0.04, f"<table><tr>{cells}</tr></table>"),
                 self._maybe(0.08, f"<div>{self._words(_MAIN, 25, 120)}</div>"),
                 self._maybe(0.08, self._advert()),
+                self._maybe(0.2 * marked, self._region("form", "newsletter", self._notice())),
                 self._paragraph(),
             ]
-        return "".join(parts) + self._maybe(0.3, self._links(2, 9))
+        parts += [self._maybe(0.3, self._links(2, 9)), self._maybe(0.3 * marked, self._comments())]
+        return "".join(parts)
 
     def _paragraph(self) -> str:
         if self._chance.random() < 0.3:
@@ -75,8 +86,9 @@ class _Page:
 
     def _comments(self) -> str:
         byline = f"<div><a>{self._words(_OTHER, 1, 2)}</a> {self._words(_OTHER, 0, 3)}</div>"
-        tag = "div" if self._dialect == "bare" else "p"
-        remarks = [byline + self._other(tag, 2, 70) for _ in range(self._chance.randint(1, 4))]
+        tag = "div" if self._dialect == "flat" else self._chance.choice(["div", "p"])
+        n_remarks = self._chance.randint(1, 4)
+        remarks = [f"<div>{byline}{self._other(tag, 2, 70)}</div>" for _ in range(n_remarks)]
         thread = self._other("h3", 1, 2) + "".join(remarks)
         return self._region("section id=comments", "comments", thread)
 
@@ -87,15 +99,17 @@ class _Page:
     def _notice(self) -> str:
         link = self._maybe(0.6, f" <a>{self._words(_OTHER, 1, 4)}</a>")
         tag = self._chance.choice(["div", "div", "p"])
-        return f"<{tag}>{self._words(_OTHER, 3, 30)}{link}</{tag}>"
+        return f"<{tag}>{self._words(_OTHER, 3, 50 if tag == 'p' else 25)}{link}</{tag}>"
 
     def _links(self, least: int, most: int) -> str:
         labels = (self._words(_OTHER, least, most) for _ in range(self._chance.randint(2, 7)))
         return "<ul>" + "".join(f"<li><a>{label}</a></li>" for label in labels) + "</ul>"
 
     def _region(self, element: str, name: str, inner: str) -> str:
-        start = {"semantic": element, "named": f"div class={name}", "bare": "div"}[self._dialect]
-        return f"<{start}>{inner}</{start.split()[0]}>"
+        start = {
+            "semantic": element, "named": f"div class={name}", "bare": "div"
+        }.get(self._dialect)
+        return f"<{start}>{inner}</{start.split()[0]}>" if start else f"<br>{inner}<br>"
 
     def _other(self, tag: str, least: int, most: int) -> str:
         return f"<{tag}>{self._words(_OTHER, least, most)}</{tag}>"

@@ -1,36 +1,35 @@
 """The main text of web pages: a decision tree over flat text blocks (Kohlschütter et al., 2010).
 
-Python only cuts a page into blocks. Their features, the tree and the joining of the kept blocks are
-Spark expressions on each page's array of blocks, so extraction needs no shuffle.
+Python only cuts a page into blocks. The features of their neighbours, the tree and the joining of
+the kept blocks are Spark expressions on each page's array of blocks, so there is no shuffle.
 """
 
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.sql_text import double, unused_name
 from tocsin.llm.html_blocks import BLOCK_FIELDS, split_blocks
 from tocsin.llm.tasks import annotate
-from tocsin.sources.scratch import measured_spool
 
 # What the tree sees of the ``block`` at position ``at`` of a ``page``. A page begins and ends with
 # an empty neighbour.
 FEATURES = (
-    "block.n_words",
+    "block.region",
+    "block.with_title",
     "block.link_density",
-    "nvl(get(page.blocks, at - 1).n_words, 0)",
-    "nvl(get(page.blocks, at - 1).link_density, 0)",
-    "nvl(get(page.blocks, at + 1).n_words, 0)",
-    "nvl(get(page.blocks, at + 1).link_density, 0)",
+    "block.n_words",
     "int(block.heading)",
     "int(block.paragraph)",
-    # From furniture, over the outside of marked content and unmarked pages, to marked content.
-    "IF(block.in_furniture, 0, IF(block.in_content, 3, IF(page.marked, 1, 2)))",
+    "nvl(get(page, at - 1).link_density, 0)",
+    "nvl(get(page, at + 1).link_density, 0)",
+    "nvl(get(page, at - 1).n_words, 0)",
+    "nvl(get(page, at + 1).n_words, 0)",
 )
+# A branch is pruned unless it saves more than this many mistakes for each leaf that it adds.
+_LEAF_COST = 3
 
 
 @dataclass(frozen=True)
@@ -40,20 +39,25 @@ class BlockTree:
     condition: str
 
 
-def fit_block_tree(pages: DataFrame, *, max_depth: int = 8, min_leaf_blocks: int = 10) -> BlockTree:
-    """Train on pages with ``html`` and the ``main_text`` wanted from it, one block per line."""
-    features = ", ".join(f"double({feature})" for feature in FEATURES)
-    label = r"double(array_contains(split(nvl(main_text, ''), '\n'), block.text))"
-    labelled = f"(block, at) -> struct({label} AS label, array({features}) AS features)"
+def fit_block_tree(pages: DataFrame, *, max_depth: int = 6, max_blocks: int = 100_000) -> BlockTree:
+    """Train on pages with ``html`` and the ``main_text`` wanted from it, one block per line.
+
+    At most ``max_blocks`` labelled blocks are used, chosen by a hash. The tree first tells the
+    regions of a page apart and then has up to ``max_depth`` levels in each, so that guesses which
+    unmarked pages need are never applied where the markup is plain.
+    """
+    label = r"array_contains(split(nvl(main_text, ''), '\n'), block.text)"
+    features = f"array({', '.join(f'double({feature})' for feature in FEATURES)})"
+    labelled = f"struct(xxhash64(html, at) AS lot, {label} AS label, {features} AS features)"
     parsed = _with_page(pages.select("html", "main_text"), "page")
-    table = measured_spool(parsed.selectExpr(f"inline(transform(page.blocks, {labelled}))"))
-    if not table.n_rows:
+    blocks = parsed.selectExpr(f"inline(transform(page, (block, at) -> {labelled}))")
+    table = blocks.orderBy(*blocks.columns).limit(max_blocks).toArrow()
+    if not len(table):
         raise ValueError("The labelled pages have no text to learn from")
-    learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, maxBins=64, seed=0
+    _, condition = _grow(
+        np.stack(table["features"].to_numpy()), table["label"].to_numpy(), max_depth
     )
-    tree = learner.fit(table.rows.withColumn("features", array_to_vector("features")))
-    return BlockTree(_condition(tree._java_obj.rootNode()))
+    return BlockTree(condition)
 
 
 def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
@@ -65,26 +69,43 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     text. Broken markup is read as far as it goes.
     """
     page = unused_name("_page", pages.columns)
-    kept = f"page -> filter(page.blocks, (block, at) -> {tree.condition}).text"
+    kept = f"page -> filter(page, (block, at) -> {tree.condition}).text"
     text = F.expr(rf"array_join(transform(array({page}), {kept})[0], '\n')")
     return _with_page(pages, page).withColumn("text", text).drop(page)
 
 
 def _with_page(pages: DataFrame, name: str) -> DataFrame:
-    """Add a struct of the page's ``blocks`` and whether its markup has ``marked`` any content."""
-    parsed = annotate(
+    """Add each page as an array of its blocks."""
+    return annotate(
         pages,
         lambda texts: [[split_blocks(html) for html in texts.to_pylist()]],
         f"{name} array<struct<{BLOCK_FIELDS}>>",
         "html",
     )
-    marked = F.exists(name, lambda block: block.in_content & ~block.in_furniture)
-    return parsed.withColumn(name, F.struct(F.col(name).alias("blocks"), marked.alias("marked")))
 
 
-def _condition(node: JavaObject) -> str:
-    """A node of an MLlib tree as SQL."""
-    if not node.numDescendants():
-        return str(node.prediction() == 1)
-    test = f"{FEATURES[node.split().featureIndex()]} <= {double(node.split().threshold())}"
-    return f"IF({test}, {_condition(node.leftChild())}, {_condition(node.rightChild())})"
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> tuple[int, str]:
+    """The cost and the condition of the pruned tree for some blocks."""
+    n_main = int(labels.sum())
+    leaf = min(n_main, len(labels) - n_main) + _LEAF_COST, str(2 * n_main >= len(labels))
+    one_region = int(np.ptp(features[:, 0]) == 0)
+    candidates = np.flatnonzero(np.ptp(features, axis=0)) if one_region else [0]
+    if depth < one_region or n_main in (0, len(labels)) or not len(candidates):
+        return leaf
+    _, at, threshold = min(_best_cut(features, labels, at) for at in candidates)
+    below = features[:, at] <= threshold
+    (low_cost, low), (high_cost, high) = (
+        _grow(features[side], labels[side], depth - one_region) for side in (below, ~below)
+    )
+    branch = low_cost + high_cost, f"IF({FEATURES[at]} <= {double(threshold)}, {low}, {high})"
+    return branch if branch[0] < leaf[0] else leaf
+
+
+def _best_cut(features: np.ndarray, labels: np.ndarray, at: int) -> tuple[float, int, float]:
+    """The least Gini impurity that a cut of one feature leaves, that feature and the threshold."""
+    values, which = np.unique(features[:, at], return_inverse=True)
+    n, n_main = (np.cumsum(np.bincount(which, weights))[:-1] for weights in (None, labels))
+    sides = (n, n_main), (len(labels) - n, labels.sum() - n_main)
+    impurities = sum(main * (size - main) / size for size, main in sides)
+    cut = impurities.argmin()
+    return impurities[cut], at, values[cut : cut + 2].mean()

@@ -114,9 +114,7 @@ def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
 def _source_key() -> Column:
     """The source as text that is never null, so that it can be joined on."""
-    return F.nvl(
-        F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")
-    ).alias("source_key")
+    return F.expr("nvl(concat('=', string(source)), '') AS source_key")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> Measured:
@@ -133,9 +131,7 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     level = 0.0
     while True:
         full = F.col("weight") * level >= ceiling
-        sums = F.sum("source_size"), F.sum(F.when(full, ceiling)), F.sum(
-            F.when(~full, F.col("weight"))
-        )
+        sums = map(F.sum, ("source_size", F.when(full, ceiling), F.when(~full, F.col("weight"))))
         all_words, full_words, open_weight = (value or 0 for value in sources.agg(*sums).first())
         raised = (share * all_words - full_words) / open_weight if open_weight else level
         if raised <= level:

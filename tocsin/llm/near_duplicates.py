@@ -122,9 +122,8 @@ def _linked(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: f
     unsettled = lookup(classed, divided, ["bucket"], "semi").select("node", "root").distinct()
     unsettled_texts = lookup(compared.rows, measured_spool(unsettled), ["node"], "inner")
     links = verified(possible_pairs(unsettled_texts, shingle_words, threshold))
-    return merged_roots(
-        roots, connected_components(to_roots(to_roots(links, roots, "a"), roots, "b"))
-    )
+    between_classes = to_roots(to_roots(links, roots, "a"), roots, "b")
+    return merged_roots(roots, connected_components(between_classes))
 
 
 def _similar(texts: Measured, shingle_words: int, threshold: float, pairs: DataFrame) -> DataFrame:
@@ -134,11 +133,12 @@ def _similar(texts: Measured, shingle_words: int, threshold: float, pairs: DataF
         similar = similarities(chunk["text"], chunk["b_text"], shingle_words) >= threshold
         return chunk["a"].filter(similar), chunk["b"].filter(similar)
 
-    pairs = measured_spool(pairs)
-    if not pairs.n_rows:
-        return pairs.rows
-    b_texts = measured_spool(lookup(texts.rows.toDF("b", "b_text"), pairs, ["b"], "semi"))
-    halves = pairs.rows.join(texts.rows.toDF("a", "text"), "a")
+    pairs = spooled(pairs)
+    partners = measured_spool(pairs.select("b").distinct())
+    if not partners.n_rows:
+        return pairs
+    b_texts = measured_spool(lookup(texts.rows.toDF("b", "b_text"), partners, ["b"], "semi"))
+    halves = pairs.join(texts.rows.toDF("a", "text"), "a")
     return scan(lookup(halves, b_texts, ["b"], "inner"), compare, "a long, b long")
 
 

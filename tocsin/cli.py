@@ -25,6 +25,8 @@ from tocsin.streaming import alerts, ingest, learning, monitors, predictions, se
 from tocsin.streaming.runtime import Pace, await_all
 
 _ROWS_SHOWN = 40
+# The parameters of jobs that take several options as one value.
+_BUNDLES = {"pace": Pace, "options": TrainingOptions, "growth": TreeOptions}
 
 
 def json_object(text: str) -> dict:
@@ -156,9 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
 def parse_arguments(argv: Sequence[str] | None) -> dict[str, Any]:
     """The ``job`` to run, where to ``save`` its result if anywhere, and its keyword arguments."""
     arguments = vars(build_parser().parse_args(argv))
-    for parameter, bundle in {
-        "pace": Pace, "options": TrainingOptions, "growth": TreeOptions
-    }.items():
+    for parameter, bundle in _BUNDLES.items():
         given = [name for name in inspect.signature(bundle).parameters if name in arguments]
         if given:
             arguments[parameter] = bundle(**{name: arguments.pop(name) for name in given})

@@ -74,7 +74,8 @@ def rescore_predictions(
 
     rollout = table.notes()[0].get("rollout")
     log = spark.read.parquet(join_path(output, CHANGES, rollout)) if rollout else earlier.limit(0)
-    return table.read().join(log.drop(PREDICTED), INCIDENT_ID, "left").selectExpr(
+    logged = table.read().join(log.drop(PREDICTED), INCIDENT_ID, "left")
+    return logged.selectExpr(
         *_PREDICTIONS,
         f"nvl(previous_label, {PREDICTED}) AS previous_label",
         "previous_label IS NOT NULL AS changed",

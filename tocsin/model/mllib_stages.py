@@ -62,9 +62,9 @@ def import_mllib_model(
     coefficients = _array(regression.coefficientMatrix, MatrixUDT())
     options = _parameters(spark, scaler)
     uncentred = options.get("withStd", True) and not options.get("withMean", False)
-    if not uncentred or coefficients.shape != (
-        len(intercepts), len(FEATURES)
-    ) or len(std_devs) != len(FEATURES):
+    if len(intercepts) != len(coefficients):
+        raise ModelError("The classifier does not have one intercept for each row of coefficients")
+    if not uncentred or {coefficients.shape[1], len(std_devs)} != {len(FEATURES)}:
         raise ModelError(f"The stages must use the {len(FEATURES)} features, scaled but uncentred")
     weights = np.column_stack([intercepts, coefficients])
     if not regression.isMultinomial:
@@ -122,9 +122,8 @@ def export_stages(model: Model, location: str) -> str:
     in_order = "array(sort_array(collect_list(struct(code, label))).label) AS labelsArray"
     for name in CODED_COLUMNS:
         labels = entries.where(F.col("feature") == name).selectExpr(in_order)
-        stages[code_column(name)] = _INDEXER, {
-            "inputCol": name, "outputCol": code_column(name)
-        }, labels
+        columns = {"inputCol": name, "outputCol": code_column(name)}
+        stages[code_column(name)] = _INDEXER, columns, labels
     with VersionedFolder(spark, location).new_version() as folder:
         run_concurrently(
             spark, [partial(_write, folder, name, *stage) for name, stage in stages.items()]

@@ -66,6 +66,12 @@ def test_a_fold_rewrites_only_the_partitions_that_changed(table, stored, pairs):
     assert sorted(folder[-1] for folder in after - before) == ["2", "4"]
 
 
+def test_a_fold_notes_only_what_holds_for_all_its_rows(table, pairs):
+    for model in ("old", "new"):
+        table.upsert(pairs((model, 0)), ["key"], max_pending=0, note={"model": model, "by": "us"})
+    assert table.notes() == [{"by": "us"}]
+
+
 def test_a_write_that_fails_midway_changes_nothing(spark, table, stored, pairs):
     table.replace(pairs(("a", 1)))
     fails_in_one_task = spark.range(0, 4, 1, 4).select(

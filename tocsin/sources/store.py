@@ -132,21 +132,23 @@ class StoredTable:
         such writes have piled up, they are folded into a new full version. With a ``partition``, a
         whole number that is never null and never changes for a key, a fold reads and rewrites only
         the partitions that have changed. ``replace_all`` drops all older rows instead.
+
+        The ``note`` is kept with the rows. A fold keeps what all the notes that it folds agree on.
         """
-        live, kept = [] if replace_all else self._folder.live_paths(), {}
-        fold = len(live) > max_pending
+        live = [] if replace_all else self._folder.live_paths()
+        fold, kept, note = len(live) > max_pending, {}, dict(note or {})
         if fold:
             stored = self._partitions(live[0])
             if partition is not None and "" not in stored:
-                changes = self._read([], live[1:]).unionByName(rows)
-                touched = {
-                    str(value) for (value,) in changes.select(partition).distinct().collect()
-                }
+                changes = self._read([], live[1:]).unionByName(rows).select(partition)
+                touched = {str(value) for (value,) in changes.distinct().collect()}
                 kept = {name: stored.pop(name) for name in stored.keys() - touched}
             rows = _overlay(self._read(list(stored.values()), live[1:]), rows, keys)
+            for earlier in self.notes():
+                note = dict(note.items() & earlier.items())
         full = fold or not live
         with self._folder.new_version(full=full) as path:
-            details = {"keys": list(keys), "note": note or {}}
+            details = {"keys": list(keys), "note": note}
             if full and partition is not None:
                 folders = kept | self._write_partitions(rows, partition, path)
                 prefix = join_path(self._location, "")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.llm.identity import distinct_texts, text_digest
+from tocsin.llm.identity import text_digest
 from tocsin.llm.tasks import scan, shipped, whole_text
 from tocsin.llm.tokenizer_files import TokenizerFile
-from tocsin.operators.lookup import lookup
-from tocsin.sources.scratch import Measured, measured_spool, spooled
+from tocsin.operators.lookup import lookup, salted_join
+from tocsin.sources.scratch import Measured, spooled
 from tocsin.sources.store import StoredTable
 
 _CACHE = "tokenizer string, digest binary, n_tokens long"
@@ -45,21 +45,35 @@ def count_tokens(
     wanted = spooled(distinct.join(stored.dropDuplicates(["digest"]), "digest", "left"))
 
     counts = wanted.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cached")
-    misses = measured_spool(wanted.where("n_tokens IS NULL").select("digest", "repeated"))
-    if misses.n_rows:
-        cache.append(
-            _encode(texts, misses, tokenizer).select(F.lit(version).alias("tokenizer"), "*")
-        )
+    if not wanted.where("n_tokens IS NULL").isEmpty():
+        encoded = _encode(_missing_texts(texts.drop("doc_id"), wanted), tokenizer)
+        cache.append(encoded.select(F.lit(version).alias("tokenizer"), "*"))
         appended = cache.read(last_writes=1)
         counts = counts.union(appended.selectExpr("digest", "n_tokens", "false AS cached"))
-    counted = lookup(keyed, Measured.of(counts), ["digest"])
+    counted = salted_join(keyed, Measured.of(counts), ["digest"])
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
-def _encode(texts: DataFrame, misses: Measured, tokenizer: TokenizerFile) -> DataFrame:
+def _missing_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each text without a count, once. Only those with copies are shuffled to be thinned out.
+
+    The others are picked by the shorter of two lists: their own digests, or all the rest.
+    """
+
+    def digests(condition: str) -> Measured:
+        return Measured.of(wanted.where(condition).select("digest"))
+
+    lone = "n_tokens IS NULL AND NOT repeated"
+    choices = (digests(lone), "semi"), (digests(f"NOT ({lone})"), "anti")
+    shorter, how = min(choices, key=lambda choice: choice[0].n_rows)
+    copies = lookup(texts, digests("n_tokens IS NULL AND repeated"), ["digest"], "semi")
+    return lookup(texts, shorter, ["digest"], how).unionByName(copies.distinct())
+
+
+def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     shared = shipped(texts.sparkSession, tokenizer)
     return scan(
-        distinct_texts(texts, misses),
+        texts,
         lambda chunk: (chunk["digest"], shared.value.count(chunk["text"])),
         "digest binary, n_tokens long",
     )

@@ -9,18 +9,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.llm.arrays import HashTable, expand
 from tocsin.llm.shingles import occurrences
-from tocsin.llm.tasks import Columns, scan, shipped, summed
+from tocsin.llm.tasks import Columns, scan
 from tocsin.operators.lookup import lookup
 from tocsin.sources.scratch import measured_spool, spooled
 
-# So many of the commonest shingles are ordered by their counts, and the others by their hashes
-# before them. Any order finds all pairs; a better one yields fewer that are not similar.
-_ORDERED_SHINGLES = 500_000
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-9
 
@@ -30,20 +26,15 @@ def possible_pairs(texts: DataFrame, n_words: int, threshold: float) -> DataFram
 
     Every such pair with a similarity of at least ``threshold`` is among them.
     """
-    counts = summed(
-        texts.select("text"), partial(_count, n_words), "shingle long, n long", ["shingle"]
-    )
-    common = (
-        counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_ORDERED_SHINGLES).toArrow()
-    )
-    frequencies = HashTable(common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy(), 1)
-    shared = shipped(texts.sparkSession, frequencies)
+    schema = "shingle long, node long, root long, size int"
+    shingles = scan(texts, partial(_shingles, n_words), schema)
+    # A shingle that only one text has comes first in it, and matches nothing.
+    repeated = measured_spool(shingles.groupBy("shingle").count().where("count > 1"))
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     prefixes = spooled(
-        scan(
-            texts,
-            lambda chunk: _prefixes(chunk, shared.value, n_words, threshold),
-            "shingle long, node long, root long, size int, remaining int",
-        )
+        lookup(shingles, repeated, ["shingle"], "inner")
+        .withColumn("remaining", F.row_number().over(from_the_end))
+        .where(f"remaining >= {threshold - _SLACK}D * size")
     )
     contested = (
         prefixes.groupBy("shingle", "root")
@@ -73,19 +64,8 @@ def possible_pairs(texts: DataFrame, n_words: int, threshold: float) -> DataFram
     )
 
 
-def _count(n_words: int, chunk: pa.RecordBatch) -> Columns:
-    return np.unique(occurrences(chunk["text"], n_words)[0], return_counts=True)
-
-
-def _prefixes(
-    chunk: pa.RecordBatch, frequencies: HashTable, n_words: int, threshold: float
-) -> Columns:
-    shingles, owners = occurrences(chunk["text"], n_words)
-    shingles = shingles[np.lexsort((shingles, frequencies[shingles], owners))]
-    sizes = np.bincount(owners)
-    owners, places = expand(sizes)
-    remaining = sizes[owners] - places
-    front = remaining >= (threshold - _SLACK) * sizes[owners]
-    texts = owners[front]
-    nodes, roots = (chunk[name].take(texts) for name in ("node", "root"))
-    return shingles[front], nodes, roots, sizes[texts], remaining[front]
+def _shingles(n_words: int, chunk: pa.RecordBatch) -> Columns:
+    shingles, texts = occurrences(chunk["text"], n_words)
+    # Rows that come text by text compress far better.
+    shingles, texts = shingles[np.argsort(texts)], np.sort(texts)
+    return shingles, chunk["node"].take(texts), chunk["root"].take(texts), np.bincount(texts)[texts]

@@ -29,6 +29,26 @@ LAYOUTS = [
     f"""<div class=x1><p>{NOISE}</p></div><div class=x2>{MENU}</div><div class=x3>{ARTICLE}</div>
     <div class=x4><h3>Readers say</h3><div><p>{NOISE}</p></div><div><p>{NOISE}</p></div></div>""",
 ]
+UNTITLED, REMARK = ARTICLE.replace("h1", "h2"), f"<p>{NOISE}</p>"
+MISLEADING_LAYOUTS = {
+    "names run together": f"""<div id=topnav>{MENU}</div><div id=maincontent>{ARTICLE}
+        <div class=commentlist>{REMARK * 2}</div></div><div id=pagefooter>{REMARK}</div>""",
+    "comment services": f"""<article>{ARTICLE}<div id=disqus_thread>{REMARK}</div>
+        <div id=respond>{REMARK}</div></article>""",
+    "long discussion": f"<main><div>{ARTICLE}</div><section class=discussion>{REMARK * 30}</main>",
+    "comments by heading": f"{MENU}<div>{ARTICLE}</div><div><h3>30 comments</h3>{REMARK * 30}",
+    "unannounced comments": f"{MENU}<div>{ARTICLE}</div><div>{REMARK * 8}</div>",
+    "nested articles": f"<article>{ARTICLE}<article>{REMARK}</article></article>",
+    "adverts": f"""<article>{ARTICLE}<span class=ad>{NOISE}</span><div class=gdpr>{REMARK}</div>
+        <ins class=adsbygoogle>{NOISE}</ins><div aria-hidden=true>{NOISE}</div></article>""",
+    "teasers": f"<main><article>{ARTICLE}</article><article><h3>More</h3>{REMARK}</article></main>",
+    "topic classes": f"<article class='post has-comments tag-social'>{UNTITLED}</article>",
+    "layout classes": f"<div class=with-sidebar><div>{UNTITLED}</div><aside>{REMARK}</aside></div>",
+    "no paragraph tags": f"""<header><h1>Site</h1></header><div><h2>A title</h2><div>{FIRST}</div>
+        <div>Yes.</div><div>{SECOND}</div></div><footer>{NOISE}</footer>""",
+    "line breaks": f"{MENU}<div><h1>A title</h1>{FIRST}<br><br>Yes.<br><br>{SECOND}</div>{REMARK}",
+    "page in a form": f"<form>{MENU}<article>{UNTITLED}</article></form>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +71,17 @@ def test_the_article_is_found_in_any_layout(extract):
     assert extract(*LAYOUTS) == [f"A title\n{FIRST}\nYes.\n{SECOND}"] * len(LAYOUTS)
 
 
+def test_the_article_is_found_despite_misleading_markup(extract):
+    found = dict(zip(MISLEADING_LAYOUTS, extract(*MISLEADING_LAYOUTS.values())))
+    assert found == dict.fromkeys(MISLEADING_LAYOUTS, f"A title\n{FIRST}\nYes.\n{SECOND}")
+
+
+def test_an_article_keeps_its_own_discussion_and_code_comments(extract):
+    page = f"""<article class=commentary><h1>A title</h1><section id=discussion><p>{FIRST}</section>
+    <h2>2 replies</h2>{REMARK}<h2>Code</h2><pre>x <span class=comment># why</span></pre>"""
+    assert extract(page) == [f"A title\n{FIRST}\nCode\nx # why"]
+
+
 def test_references_white_space_and_inline_markup(extract):
     page = (
         "<article><p> a&nbsp;&amp;\n <b>b</b>c &lt;p&gt; &#233;<!-- no --><br>next<p>next</article>"

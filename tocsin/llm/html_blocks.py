@@ -1,11 +1,11 @@
 """Flattening a web page into blocks of text, each with what its markup says about it."""
 
 import re
-import sys
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
+
+from tocsin.llm.html_layout import IN_ARTICLE, IN_MAIN, UNMARKED, Block, Element, place_blocks
+from tocsin.llm.html_markup import Mark, marks_of
 
 # Elements that do not end a block, that have no end tag, and whose content a reader does not see.
 _INLINE = frozenset(
@@ -21,48 +21,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote p pre".split())
 # Elements that the start of the next one of their kind closes.
 _SELF_CLOSING = frozenset("dd dt li option td th tr".split())
-
-# Tags, roles and words in class names that mark an article, the area around it, the frame of a
-# site, and things beside the content. The last kind is ignored on elements that wrap the whole
-# article.
-_ARTICLE = frozenset("article entry post story".split())
-_MAIN = frozenset("content main".split())
-_FRAME = frozenset("banner header logo masthead topbar".split())
-_BESIDE = frozenset(
-    "ad ads advert advertisement alert alertdialog aside breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer form "
-    "menu meta modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply search share side sidebar social sponsor sponsored subscribe tags widget".split()
-)
-_UNMARKED, _IN_MAIN, _IN_ARTICLE = 2, 3, 4
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Block(NamedTuple):
-    """A run of text between two block-level tags.
-
-    ``region`` is 0 in furniture, 1 in less specific markup than the bulk of the page's text has,
-    and otherwise 2 in unmarked text, 3 in the main area and 4 in an article. ``with_title`` is 1
-    inside the smallest element that holds the bulk and its title, -1 outside it, and 0 if that
-    element is the whole page.
-    """
-
-    text: str
-    n_words: int
-    link_density: float
-    heading: bool
-    paragraph: bool
-    region: int = 0
-    with_title: int = 0
-
-
-BLOCK_FIELDS = (
-    "text: string, n_words: int, link_density: double, heading: boolean, paragraph: boolean, "
-    "region: int, with_title: int"
-)
-
-
 def split_blocks(html: str) -> list[Block]:
     """The visible text of a page, with references decoded and white space as single spaces."""
     parser = _BlockParser()
@@ -73,63 +34,20 @@ def split_blocks(html: str) -> list[Block]:
     return parser.blocks()
 
 
-@dataclass(eq=False)
-class _Element:
-    """An element, which holds the blocks from ``first`` up to ``end``.
-
-    ``furniture`` is the innermost element around it that is marked as no content. The text of a
-    paragraph, heading or inline element counts towards the bulk of its ``holder``.
-    """
-
-    tag: str = ""
-    parent: "_Element | None" = None
-    first: int = 0
-    end: int = sys.maxsize
-    region: int = _UNMARKED
-    unseen: bool = False
-    furniture: "_Element | None" = None
-    holder: "_Element | None" = None
-    is_frame: bool = False
-    wraps_article: bool = False
-
-    def is_part(self) -> bool:
-        within_article = self.parent is not None and self.parent.region == _IN_ARTICLE
-        return within_article or self.tag == "section"
-
-    def in_furniture(self) -> bool:
-        around = self.furniture
-        return around is not None and (around.is_frame or not around.wraps_article)
-
-
 class _BlockParser(HTMLParser):
     """Tolerates stray and missing end tags, in time linear in the page."""
 
     def __init__(self):
         super().__init__()
-        self._open = [_Element()]
+        self._open = [Element()]
         self._n_open = Counter()
         self._parts, self._link_chars = [], 0
-        self._found: list[tuple[Block, _Element]] = []
-        self._titles: list[_Element] = []
+        self._found: list[tuple[Block, Element]] = []
+        self._titles: list[Element] = []
 
     def blocks(self) -> list[Block]:
         self._end_block()
-        prose = Counter()
-        for block, element in self._found:
-            if not element.in_furniture():
-                prose[element.holder or element] += block.n_words * (1 - block.link_density)
-        bulk = story = max(prose, key=prose.get, default=self._open[0])
-        titles = [t.first for t in self._titles if t.first < bulk.end and not t.in_furniture()]
-        while story.is_part() or titles and story.first > titles[-1]:
-            story = story.parent
-        inside = range(len(self._found))[story.first : story.end]
-        return [
-            block._replace(
-                region=0 if own.in_furniture() else 1 if own.region < bulk.region else own.region,
-                with_title=0 if len(inside) == len(self._found) else 1 if at in inside else -1,
-            )
-            for at, (block, own) in enumerate(self._found)
-        ]
+        return place_blocks(self._found, self._titles)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
@@ -169,25 +87,21 @@ class _BlockParser(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
         return self.parse_bogus_comment(start, report)
 
-    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         parent = self._open[-1]
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
-        inherited = {"region": parent.region, "unseen": unseen, "furniture": parent.furniture}
-        element = _Element(tag, parent, len(self._found), **inherited)
+        element = Element(tag, parent, len(self._found), region=parent.region, unseen=unseen)
+        element.furniture = parent.furniture
+        element.article = element if tag == "article" else parent.article
         if tag in _INLINE or tag in _HEADINGS or tag in _PARAGRAPHS:
             element.holder = parent.holder or parent
-        if tag in _INLINE or tag in ("html", "body"):
-            return element
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        hints = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        # The header of an article belongs to it, whereas a "main-header" is the site's.
-        of_article = parent.region > _UNMARKED or hints & _ARTICLE
-        element.is_frame = bool(hints & _FRAME) and not of_article
-        if element.is_frame or hints & _BESIDE:
-            element.furniture = element
-        marked = _IN_ARTICLE if hints & _ARTICLE else _IN_MAIN if hints & _MAIN else _UNMARKED
-        element.region = max(element.region, marked)
+        marks = marks_of(tag, " ".join(attributes.get(n, "") for n in ("class", "id", "role")))
+        if tag in _INLINE:
+            element.unseen |= Mark.ADVERT in marks
+        elif tag not in ("html", "body"):
+            decorative = attributes.get("aria-hidden") == "true"
+            _mark(element, marks | Mark.BESIDE if decorative else marks)
         return element
 
     def _end_block(self) -> None:
@@ -197,3 +111,23 @@ class _BlockParser(HTMLParser):
             block = Block(" ".join(words), len(words), link_density, *kinds)
             self._found.append((block, self._open[-1]))
         self._parts, self._link_chars = [], 0
+
+
+def _mark(element: Element, marks: Mark) -> None:
+    """Set an element's region, and make it furniture if its marks mean that where it stands."""
+    if not marks:
+        return
+    parent = element.parent
+    # The header of an article belongs to it, whereas a "main-header" is the site's.
+    of_article = parent.region > UNMARKED or Mark.ARTICLE in marks
+    element.is_frame = Mark.FRAME in marks and not of_article
+    thread = Mark.THREAD in marks and parent.region < IN_ARTICLE
+    # By the HTML standard, an article within an article is a comment on it or related to it.
+    nested = element.tag == "article" and parent.article and parent.article.wraps_article
+    if element.is_frame or thread or nested or marks & (Mark.BESIDE | Mark.ADVERT):
+        element.furniture = element
+    elif Mark.ARTICLE in marks and parent.furniture and parent.furniture.tag == "form":
+        # Some sites put each whole page into one form.
+        parent.furniture.wraps_article |= not parent.furniture.parent.in_furniture()
+    marked = IN_ARTICLE if Mark.ARTICLE in marks else IN_MAIN if Mark.MAIN in marks else UNMARKED
+    element.region = max(element.region, marked)

@@ -31,6 +31,7 @@ class _Page:
     def __init__(self, chance: random.Random, dialect: str):
         self._chance = chance
         self._dialect = dialect
+        self._paragraph_tag = "div" if dialect != "flat" and chance.random() < 0.2 else "p"
 
     def html(self) -> str:
         marks = self._chance.choice([("article", "post"), ("main", "content")])
@@ -78,11 +79,12 @@ class _Page:
         return "".join(parts)
 
     def _paragraph(self) -> str:
+        tag = self._paragraph_tag
         if self._chance.random() < 0.3:
             link = self._maybe(0.2, f" <a>{self._words(_MAIN, 1, 3)}</a>")
-            return f"<p>{self._words(_MAIN, 1, 12)}{link}</p>"
+            return f"<{tag}>{self._words(_MAIN, 1, 12)}{link}</{tag}>"
         link = self._maybe(0.3, f" <a>{self._words(_MAIN, 1, 10)}</a>")
-        return f"<p>{self._words(_MAIN, 12, 150)}{link}</p>"
+        return f"<{tag}>{self._words(_MAIN, 12, 150)}{link}</{tag}>"
 
     def _comments(self) -> str:
         byline = f"<div><a>{self._words(_OTHER, 1, 2)}</a> {self._words(_OTHER, 0, 3)}</div>"

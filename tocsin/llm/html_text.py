@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.sql_text import double, unused_name
-from tocsin.llm.html_blocks import BLOCK_FIELDS, split_blocks
+from tocsin.llm.html_blocks import split_blocks
+from tocsin.llm.html_layout import BLOCK_FIELDS
 from tocsin.llm.tasks import annotate
 
 # What the tree sees of the ``block`` at position ``at`` of a ``page``. A page begins and ends with

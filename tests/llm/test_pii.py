@@ -1,5 +1,6 @@
 """Pseudonyms. All addresses, numbers, secrets and keys here are made up for the tests."""
 
+import datetime
 import re
 
 import pytest
@@ -19,10 +20,13 @@ VALUES = {
         "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
     ],
     "ssn": ["123-45-6789"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+44 (0)20 7946 0958"],
     "ipv4": ["192.0.2.17", "10.20.30.255"],
     "ipv6": ["2001:db8::8a2e:370:7334"],
     "date": ["1987-02-28", "29.02.2000", "3/4/1990", "25/12/1990"],
+    "written_date": ["March 3, 1990", "21st of May 1975", "03-MAR-1990", "Sept. 30th, 2001"],
+    "mac": ["00:00:5e:00:53:af", "00-00-5E-00-53-01"],
+    "access_key": ["ghp_" + "MadeUp123" * 4, "AKIA" + "MADEUP23" * 2],
 }
 INVALID = "4111111111111112 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 v2.0."
 
@@ -56,6 +60,24 @@ def test_only_a_named_hexadecimal_string_is_a_secret():
     assert changed.count(secret) == 1 and [kind for kind, *_ in spans] == ["secret"]
 
 
+def test_an_assigned_key_is_replaced_and_linked_but_names_and_false_dates_stay():
+    key = VALUES["access_key"][0]
+    assert rewrite_text(f"token: {key}", KEY, 1)[0] == "token: " + rewrite_text(key, KEY, 1)[0]
+    assigned = 'API_KEY = "made/Up+for-the_test42"'
+    changed, spans = rewrite_text(assigned, KEY, 1)
+    assert spans == [("access_key", 11, 33)] and rewrite_text(changed, KEY, -1)[0] == assigned
+    clean = "key = the_name_of_a_long_variable; February 30, 1990; 3th May 1990; May 1990"
+    assert rewrite_text(clean, KEY, 1) == (None, [])
+
+
+def test_every_written_day_of_a_year_has_its_own_pseudonym():
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(n) for n in range(366)]
+    text = "\n".join(f"{day:%B} {day.day}, {day.year}" for day in days)
+    changed, spans = rewrite_text(text, KEY, 1)
+    assert len(spans) == len(set(changed.splitlines())) == 366
+    assert rewrite_text(changed, KEY, -1) == (text, spans)
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([*sum(VALUES.values(), []), *INVALID.split()]), max_size=6))
 def test_any_list_of_values_is_restored(values):

@@ -28,8 +28,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii_spans``: where, and of which kind.
 
     The kinds are payment cards and IBANs with a right checksum, issuable US social security
-    numbers, telephone numbers, IP addresses, numeric calendar dates from 1900 to 2099, e-mail
-    addresses, and hexadecimal secrets after a word such as "token". What fails validation stays.
+    numbers, telephone numbers, IP and MAC addresses, calendar dates from 1900 to 2099 in digits or
+    with an English month, e-mail addresses, and secrets that follow a word such as "token" or
+    begin like a well-known access key. What fails validation stays.
     Names and street addresses are not recognised.
 
     A pseudonym is as long as its value, so spans (code points from 0, end excluded) hold for both

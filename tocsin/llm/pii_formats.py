@@ -19,6 +19,19 @@ _DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).t
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # A number neither continues a word or another number, nor runs on into further digits.
 _START, _END = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![A-Za-z]*[0-9]|[.-][0-9])"
+# The ways in which English writes each month, and the endings of ordinal days other than "th".
+_MONTHS = [
+    names.split("/")
+    for names in "Jan/January Feb/February Mar/March Apr/April May Jun/June Jul/July Aug/August "
+    "Sep/Sept/September Oct/October Nov/November Dec/December".split()
+]
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+_MONTH = "(?:" + "|".join(f"{name}|{name.upper()}" for names in _MONTHS for name in names) + ")"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
+# The words that announce a secret, and the published prefixes of some services' access keys.
+_SECRET_WORD = "(?i:token|secret|key|password|bearer)"
+_KEY_PREFIX = "AIza|AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|xox[abprs]-"
+_HEX_SECRET = "[0-9A-Fa-f]{24,512}"
 
 
 def _email(value: str, shift: Shift) -> str:
@@ -33,6 +46,18 @@ def _hexadecimal(value: str, shift: Shift) -> str:
     return _shift_characters(value, shift, lambda c: next((a for a in alphabets if c in a), c))
 
 
+def _access_key(value: str, shift: Shift) -> str | None:
+    """A service's prefix stays. A value without both digits and letters is a name or a number."""
+    prefix = re.match(f"{_KEY_PREFIX}|", value).group()
+    body = value[len(prefix) :]
+    if re.match(_HEX_SECRET, value) or not re.match("(?=.*[0-9]).*[A-Za-z]", body):
+        return None
+    body = _shift_characters(body, shift, _alphabet)
+    while not prefix and re.match(f"{_KEY_PREFIX}|{_HEX_SECRET}", body):
+        body = _shift_characters(body, shift, _alphabet)
+    return prefix + body
+
+
 def _iban(value: str, shift: Shift) -> str | None:
     """The country and any letters stay, and the check digits are computed anew."""
 
@@ -124,6 +149,39 @@ def _date(value: str, shift: Shift) -> str | None:
             return separator.join(parts)
 
 
+def _written_date(value: str, shift: Shift) -> str | None:
+    """The pseudonym is a day whose number and month can be written with as many characters."""
+    parts = re.split(f"([0-9]{{4}}|{_DAY}|[A-Z][A-Za-z]+)", value)
+    day_at, month_at = (1, 3) if value[0].isdigit() else (3, 1)
+    digits, name = parts[day_at].rstrip(string.ascii_lowercase), parts[month_at]
+
+    def written(day: datetime.date) -> str | None:
+        names = [other for other in _MONTHS[day.month - 1] if len(other) == len(name)]
+        if not names or len(str(day.day)) > len(digits):
+            return None
+        ending = "" if digits == parts[day_at] else _ORDINALS.get(day.day, "th")
+        fields = {
+            day_at: str(day.day).zfill(len(digits)) + ending,
+            month_at: names[0].upper() if name.isupper() else names[0],
+            5: str(day.year),
+        }
+        text = "".join(fields.get(at, part) for at, part in enumerate(parts))
+        return text if fields[day_at].startswith("0") == digits.startswith("0") else None
+
+    month = next(number for number, names in enumerate(_MONTHS, 1) if name.title() in names)
+    try:
+        given = datetime.date(int(parts[5]), month, int(digits))
+        number = _DAYS.index(given.toordinal())
+    except ValueError:
+        return None
+    if written(given) != value:
+        return None
+    while True:
+        number = shift(number, len(_DAYS))
+        if pseudonym := written(datetime.date.fromordinal(_DAYS[number])):
+            return pseudonym
+
+
 # Each kind's pattern, with the value in a group of the kind's name, and its function. Where two
 # patterns match at the same place, the first wins.
 FORMATS: dict[str, tuple[str, Callable[[str, Shift], str | None]]] = {
@@ -131,9 +189,11 @@ FORMATS: dict[str, tuple[str, Callable[[str, Shift], str | None]]] = {
         r"(?<![\w.+-])(?P<email>[\w.+-]{1,256}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})",
         _email,
     ),
-    "secret": (
-        r"(?i:token|secret|key|password)\W{1,12}(?P<secret>[0-9A-Fa-f]{24,512})",
-        _hexadecimal,
+    "secret": (rf"{_SECRET_WORD}\W{{1,12}}(?P<secret>{_HEX_SECRET})", _hexadecimal),
+    "access_key": (
+        rf"""(?:{_SECRET_WORD}["']? ?[:=] ?["']?|Bearer |(?<![\w-])(?={_KEY_PREFIX}))"""
+        r"(?P<access_key>[A-Za-z0-9_+/-]{20,512}+)(?![\w.+-]{0,256}@)",
+        _access_key,
     ),
     "iban": (
         r"\b(?P<iban>[A-Z]{2}[0-9]{2}"
@@ -148,16 +208,27 @@ FORMATS: dict[str, tuple[str, Callable[[str, Shift], str | None]]] = {
     "ssn": (rf"{_START}(?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_END}", _ssn),
     "phone": (
         rf"{_START}(?P<phone>(?:\+[1-9][0-9]{{0,2}}[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])"
-        rf"[0-9]{{3}}[ .-][0-9]{{4}}|\+[1-9](?:[ -]?[0-9]){{7,14}}){_END}",
+        rf"[0-9]{{3}}[ .-][0-9]{{4}}|\+[1-9](?:[ -]?[0-9]){{7,14}}"
+        rf"|\+[1-9][0-9]{{0,2}} ?\([0-9]{{1,4}}\)(?:[ -]?[0-9]){{6,11}}){_END}",
         _phone,
     ),
     "ipv4": (rf"{_START}(?P<ipv4>[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}){_END}", _ipv4),
     "ipv6": (r"(?<![\w:])(?P<ipv6>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!\w)", _ipv6),
+    "mac": (
+        r"(?<![\w:-])(?P<mac>[0-9A-Fa-f]{2}(?P<colon>[:-])(?:[0-9A-Fa-f]{2}(?P=colon)){4}"
+        r"[0-9A-Fa-f]{2})(?!\w|[:-]\w)",
+        _hexadecimal,
+    ),
     "date": (
         rf"{_START}(?P<date>[0-9]{{4}}(?P<ymd>[-/.])[0-9]{{1,2}}(?P=ymd)[0-9]{{1,2}}"
         r"|[0-9]{1,2}(?P<dmy>[-/.])[0-9]{1,2}(?P=dmy)[0-9]{4})(?![0-9]|[.-][0-9])",
         _date,
     ),
+    "written_date": (
+        rf"{_START}(?P<written_date>(?:{_MONTH}\.? {_DAY}|{_DAY}(?: of |[ -]){_MONTH}\.?)"
+        rf"(?:, |[ -])[0-9]{{4}}){_END}",
+        _written_date,
+    ),
 }
 
 

@@ -47,6 +47,14 @@ def test_held_out_documents_get_their_language(spark, medium_data):
     assert rows.score.between(0, 1).all() and rows.rejected.mean() <= 0.005
 
 
+def test_a_language_that_was_left_out_is_rejected(spark, medium_data):
+    docs = queries.read_corpus_table(spark, medium_data, "documents")
+    (unknown,) = docs.selectExpr("max(lang)").first()
+    rows = identify_languages(docs, fit_languages(docs.where(docs.lang != unknown))).toPandas()
+    assert rows.rejected[rows.lang == unknown].mean() >= 0.9
+    assert rows.rejected[rows.lang != unknown].mean() <= 0.002
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     langs = list(SYLLABLES) * 1500
@@ -65,6 +73,13 @@ def test_rejection_keeps_its_rate_and_catches_an_unknown_language(spark, fitted)
     assert rows.rejected[1000:].all()
 
 
+def test_mixed_languages_and_a_few_odd_strings_are_not_rejected(spark, fitted):
+    north, south = (prose(-1, 60, syllables) for syllables in SYLLABLES.values())
+    texts = [f"{north} {south}", f"{north} {'qxzjw ' * 15}", f"{north} {prose(1, 200)}"]
+    rows = identify_languages(documents(spark, texts), fitted).collect()
+    assert [row.rejected for row in rows] == [False, False, True]
+
+
 def test_odd_long_and_repeated_texts(spark, fitted):
     mostly_north = prose(0, 2000, SYLLABLES["south"]) + " " + prose(0, 80_000, SYLLABLES["north"])
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, mostly_north] * 2, ids=[None] * 20))

@@ -7,6 +7,7 @@ broadcast, so identification is one scan without a shuffle.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.llm.arrays import HashIndex, mix, run_sums
+from tocsin.llm.arrays import HashIndex, bounds_of, expand, mix, run_sums
 from tocsin.llm.kneser_ney import CharacterModel, character_grams
 from tocsin.llm.tasks import Columns, annotate, shipped, summed, whole_text
 from tocsin.operators.ranking import RANK, ranked
@@ -27,11 +28,18 @@ _CALIBRATION_FOLDS = 8
 # Calibration counts cross-entropies in this many steps per bit, and tries each sharpness.
 _STEPS_PER_BIT = 32
 _SHARPNESSES = [2.0 ** (step / 2) for step in range(-6, 5)]
+# A text is judged for rejection in stretches of about so many symbols.
+_STRETCH_SYMBOLS = 48
+# A language's usual strangeness is taken as known from so many texts, and up to this multiple of
+# it is never foreign.
+_MIN_TRIALS, _USUAL_RANGE = 10, 1.2
+# Divided by the root of a text's length, the bits per symbol that are put down to chance.
+_CHANCE_BITS = 3.0
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A character model per language, with the highest cross-entropy that each accepts."""
+    """A character model per language, with the highest strangeness that each accepts."""
 
     languages: Sequence[str]
     models: Sequence[CharacterModel]
@@ -39,6 +47,18 @@ class LanguageModels:
     sharpness: float
 
 
+class _Surprise(NamedTuple):
+    """Per text: its ``entropies`` in bits per symbol under each model, and its symbols.
+
+    ``strangeness`` is the cross-entropy of its median stretch, each under the model that suits it
+    best. Quotations from other known languages and a few odd strings therefore do not raise it.
+    """
+
+    entropies: np.ndarray
+    lengths: np.ndarray
+    strangeness: np.ndarray
+
+
 def fit_languages(
     docs: DataFrame, *, false_rejections: float = 0.001, max_grams: int = 1_000_000
 ) -> LanguageModels:
@@ -49,8 +69,8 @@ def fit_languages(
 
     Scores and rejection are calibrated on an eighth of the texts, with models of the others. Each
     language's limit is the conformal quantile that rejects at most ``false_rejections`` of its own
-    texts. A language with too few texts for that rejects only what is stranger than all of them
-    and costs more bits than guessing among its letters.
+    texts, or the strangest of them if they are too few for that, and at least a fifth above their
+    median. Where even that is unknown, it is the cost of guessing among the language's letters.
     """
     aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
@@ -78,7 +98,8 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     - ``lang_pred``: the language of lowest cross-entropy; the first by code point on a tie;
     - ``score``: the calibrated probability that it is the right one among those learned;
     - ``bits_per_char``: that cross-entropy;
-    - ``rejected``: whether it is too high for a text of that language.
+    - ``rejected``: whether most of the text is too surprising for any learned language, by more
+      than chance explains at its length. A mixture of learned languages is not rejected.
 
     A text that is null or has no letter, and any text if no language was learned, is ``und``:
     rejected, with score 0 and no cross-entropy.
@@ -91,28 +112,36 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
 def _identify(texts: pa.Array, fitted: LanguageModels) -> Columns:
     if not fitted.languages:
         return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, True)]
-    entropies, lengths = _cross_entropies(texts, fitted.models)
+    entropies, lengths, strangeness = _surprise(texts, fitted.models)
+    chance = _CHANCE_BITS / np.sqrt(np.maximum(lengths, 1))
     best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
     return (
         np.where(blank, UNDETERMINED, np.array(fitted.languages, object)[best]),
         np.where(blank, 0.0, _posteriors(entropies, lengths, fitted.sharpness).max(axis=1)),
         pa.array(lowest, mask=blank),
-        blank | (lowest > fitted.max_bits[best]),
+        blank | (strangeness - chance > fitted.max_bits[best]),
     )
 
 
-def _cross_entropies(
-    texts: pa.Array, models: Sequence[CharacterModel]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol, with a row per text and a column per model, and the symbols per text."""
+def _surprise(texts: pa.Array, models: Sequence[CharacterModel]) -> _Surprise:
     grams, bounds = character_grams(texts)
     # Grams recur so much that the models are asked only about the distinct ones.
     distinct, _ = np.unique(grams, return_counts=True)
     distinct = distinct[np.argsort(mix(distinct))]
     which = HashIndex(mix(distinct)).find(mix(grams))
-    bits = [run_sums(model.bits(distinct).take(which), bounds, float) for model in models]
     lengths = np.diff(bounds)
-    return np.column_stack(bits) / np.maximum(lengths, 1)[:, None], lengths
+    n_stretches = np.maximum(lengths // _STRETCH_SYMBOLS, 1)
+    owners, places = expand(n_stretches)
+    cuts = np.append(bounds[owners] + places * lengths[owners] // n_stretches[owners], bounds[-1])
+    bits = np.column_stack(
+        [run_sums(model.bits(distinct).take(which), cuts, float) for model in models]
+    )
+
+    firsts = bounds_of(n_stretches)[:-1]
+    rates = bits.min(axis=1) / np.maximum(np.diff(cuts), 1)
+    medians = rates[np.lexsort((rates, owners))][firsts + (n_stretches - 1) // 2]
+    entropies = np.add.reduceat(bits, firsts) / np.maximum(lengths, 1)[:, None]
+    return _Surprise(entropies, lengths, medians)
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
@@ -158,17 +187,17 @@ def _models(counts: pa.Table, languages: Sequence[str], measure: str) -> list[Ch
 def _calibration_counts(
     aside: DataFrame, languages: Sequence[str], models: Sequence[CharacterModel]
 ) -> pa.Table:
-    """Per language and step of its own cross-entropy: texts, and Brier loss at each sharpness."""
+    """Per language and step of strangeness: the texts, and Brier loss at each sharpness."""
     shared = shipped(aside.sparkSession, models)
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        entropies, lengths = _cross_entropies(chunk["text"], shared.value)
-        names = chunk["lang"].filter(lengths > 0)
-        entropies, lengths = entropies[lengths > 0], lengths[lengths > 0]
+        surprise = _surprise(chunk["text"], shared.value)
+        names = chunk["lang"].filter(surprise.lengths > 0)
+        entropies, lengths, strangeness = (values[surprise.lengths > 0] for values in surprise)
         numbers = pc.index_in(names, pa.array(languages, names.type)).to_numpy()
         actual = numbers[:, None] == np.arange(len(languages))
         errors = (_posteriors(entropies, lengths, value) - actual for value in _SHARPNESSES)
-        steps = np.ceil(entropies[actual] * _STEPS_PER_BIT)
+        steps = np.ceil(strangeness * _STEPS_PER_BIT)
         return names, steps, np.ones(len(names)), *((error**2).sum(axis=1) for error in errors)
 
     losses = ", ".join(f"loss_{at} double" for at in range(len(_SHARPNESSES)))
@@ -179,7 +208,8 @@ def _calibration_counts(
 def _rejection_limit(trials: pa.Table, model: CharacterModel, false_rejections: float) -> float:
     trials = trials.sort_by("step")
     bits, counts = trials["step"].to_numpy() / _STEPS_PER_BIT, trials["n"].to_numpy()
-    rank = math.ceil((counts.sum() + 1) * (1 - false_rejections))
-    if rank > counts.sum():
+    if counts.sum() < _MIN_TRIALS:
         return bits.max(initial=model.guessing_bits)
-    return bits[np.searchsorted(np.cumsum(counts), rank)]
+    rank = min(math.ceil((counts.sum() + 1) * (1 - false_rejections)), counts.sum())
+    median, quantile = bits[np.searchsorted(np.cumsum(counts), [counts.sum() / 2, rank])]
+    return max(quantile, _USUAL_RANGE * median)

@@ -102,8 +102,10 @@ def test_the_alignment_is_the_best_of_the_full_table(item, passage):
             table[i + 1, j + 1] = max(0, paired, table[i, j + 1] - 1, table[i + 1, j] - 1)
         return table.max()
 
-    score, start, end = smith_waterman(np.array(item), np.array(passage))
+    score, start, end, item_start, item_end = smith_waterman(np.array(item), np.array(passage))
     assert score == best_score(passage) == best_score(passage[start:end])
+    spans = np.array(item[item_start:item_end]), np.array(passage[start:end])
+    assert smith_waterman(*spans).score == score
 
 
 @pytest.mark.parametrize("size", [2, 3, 10, 257])

@@ -39,6 +39,16 @@ def test_edited_copies_are_found_and_common_phrases_are_not(any_session):
     assert len(marked) == len(texts) and all(flag == (text in leaked) for text, flag in marked)
 
 
+def test_moved_clauses_add_up_but_a_repeated_one_does_not(spark):
+    clauses = [" ".join(ITEM.split()[at : at + 8]) for at in range(0, 40, 8)]
+    moved = ", ".join(reversed(clauses))
+    texts = [f"{prose(1, 30)} {moved} {prose(2, 30)}", f"{clauses[1]} " * 6]
+    texts.append(f"{clauses[3]} {prose(3, 20)} {clauses[0]}")
+    [leak] = find_leaks(documents(spark, texts), benchmark(spark, [(1, ITEM)])).collect()
+    assert leak.doc_id == 0 and texts[0][leak.start : leak.end] == moved
+    assert leak.similarity == pytest.approx((80 - 4) / 80)
+
+
 def test_an_edited_copy_is_found_however_often_it_has_leaked(spark):
     texts = [f"{prose(n, 20)} {edited(ITEM, *range(2, 40, 5))}" for n in range(500)]
     assert find_leaks(documents(spark, texts), benchmark(spark, [(1, ITEM)])).count() == 500

@@ -1,27 +1,57 @@
 """Local alignment of two sequences of words (Smith and Waterman, 1981)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 # An equal word gains this much; a replaced, added or missing word costs 1.
 MATCH = 2
+# Fewer equal words than this are a turn of phrase rather than a moved clause.
+_CLAUSE_WORDS = 4
+
+
+class Alignment(NamedTuple):
+    """A score, with the span of the passage and the span of the item that reach it."""
+
+    score: int
+    start: int
+    end: int
+    item_start: int
+    item_end: int
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best score of any part of ``item`` against any part of ``passage``, and that part's span.
+def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
+    """The best alignment of any part of ``item`` with any part of ``passage``.
 
     The table is filled a row at a time, so memory is linear. Each cell carries the start of its
     alignment below its score, which saves the traceback.
     """
-    unit = len(passage) + 1
-    fresh = np.arange(unit)
-    gaps = fresh * unit
-    row, best, best_end = fresh, 0, 0
-    for word in item:
-        reached = np.maximum(fresh, row - unit)
+    height, columns = len(item) + 1, np.arange(len(passage) + 1)
+    unit = height * len(columns)
+    fresh, gaps = columns * height, columns * unit
+    row, best, best_end, best_item_end = fresh, 0, 0, 0
+    for item_end, word in enumerate(item, 1):
+        reached = np.maximum(fresh + item_end, row - unit)
         paired = row[:-1] + np.where(passage == word, MATCH * unit, -unit)
         np.maximum(reached[1:], paired, out=reached[1:])
         row = np.maximum.accumulate(reached + gaps) - gaps
         end = row.argmax()
         if row[end] // unit > best // unit:
-            best, best_end = row[end], end
-    return int(best // unit), int(best % unit), int(best_end)
+            best, best_end, best_item_end = int(row[end]), int(end), item_end
+    start, item_start = divmod(best % unit, height)
+    return Alignment(best // unit, start, best_end, item_start, best_item_end)
+
+
+def clause_alignments(item: np.ndarray, passage: np.ndarray) -> list[Alignment]:
+    """The best alignment, then those of the clauses that were moved (Waterman and Eggert, 1987).
+
+    The words are hashes. Each counts in one alignment at most, on either side.
+    """
+    found = [smith_waterman(item, passage)]
+    item, passage = item.copy(), passage.copy()
+    while (last := found[-1]).score >= MATCH * _CLAUSE_WORDS:
+        item[last.item_start : last.item_end], passage[last.start : last.end] = 0, 1
+        if np.count_nonzero(item) < _CLAUSE_WORDS:
+            return found
+        found.append(smith_waterman(item, passage))
+    return found[:-1] or found

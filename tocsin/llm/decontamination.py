@@ -7,6 +7,7 @@
 2. A scan keeps the passages around possible seeds, told by a Bloom filter of bounded size. Nothing
    else of the corpus is stored or shuffled.
 3. Passages are joined to items on their seeds, and each such pair is aligned word by word.
+   What is left of both is aligned again, which finds clauses that have changed places.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.sql_text import quoted, unused_name
-from tocsin.llm.alignment import MATCH, smith_waterman
+from tocsin.llm.alignment import MATCH, clause_alignments
 from tocsin.llm.arrays import bounds_of, expand
 from tocsin.llm.bloom import BloomFilter, bloom_filter
 from tocsin.llm.identity import document_key
@@ -33,6 +34,10 @@ _PASSAGES = (
     "doc_id long, doc_key binary, tile long, words array<long>, starts array<int>, "
     "ends array<int>, grams array<long>, places array<int>"
 )
+_ALIGNED = (
+    "doc_id long, doc_key binary, item_id long, n_words int, best_clause int, score int, "
+    "start int, end int"
+)
 
 
 def find_leaks(
@@ -51,10 +56,11 @@ def find_leaks(
     alignment the ``similarity``, 1 for a whole verbatim copy, and its ``start`` and ``end`` in the
     document's code points. Of equally good alignments the first counts.
 
-    An alignment is a copy if it scores like ``sure_words`` verbatim words, or if it reaches
-    ``min_similarity`` and scores like ``min_words`` words or the whole item. Case, punctuation and
-    spacing do not count. Seeds are n-grams of ``seed_words`` with ``min_seed_bits`` of surprise,
-    and in any case the rarer half of each item's.
+    An alignment is a copy if it scores like ``sure_words`` verbatim words in one piece, or if with
+    its moved clauses it reaches ``min_similarity`` and scores like ``min_words`` words or the whole
+    item. Each move costs as much as a replaced word. Case, punctuation and spacing do not count.
+    Seeds are n-grams of ``seed_words`` with ``min_seed_bits`` of surprise, and in any case the
+    rarer half of each item's.
 
     Null texts and those shorter than a seed match nothing. Ids may be null or repeated, and
     repeated rows count once. Other columns are ignored.
@@ -78,14 +84,15 @@ def find_leaks(
         .agg(F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
         .join(passages.drop("grams", "places"), ["doc_key", "tile"])
     )
-    schema = "doc_id long, doc_key binary, item_id long, n_words int, score int, start int, end int"
-    aligned = scan(lookup(pairs, items, ["item_key"], "inner").drop("item_grams"), _align, schema)
+    with_items = lookup(pairs, items, ["item_key"], "inner").drop("item_grams")
+    aligned = scan(with_items, _align, _ALIGNED)
 
     n_words = F.col("n_words")
     enough = F.greatest(min_similarity * n_words, F.least(n_words, F.lit(min_words)))
     similarity = (F.col("score") / (MATCH * n_words)).alias("similarity")
+    sure = F.col("best_clause") >= MATCH * sure_words
     return (
-        aligned.where(F.col("score") >= MATCH * F.least(enough, F.lit(sure_words)))
+        aligned.where(sure | (F.col("score") >= MATCH * enough))
         .groupBy("doc_id", "doc_key", "item_id")
         .agg(F.min(F.struct(-F.col("score"), "start", "end", similarity)).alias("best"))
         .select("doc_id", "doc_key", "item_id", "best.similarity", "best.start", "best.end")
@@ -196,10 +203,11 @@ def _align(pairs: pa.RecordBatch) -> Columns:
         reach = (MATCH + 1) * len(item)
         first = max(first_seed.as_py() - reach, 0)
         passage = words.values.to_numpy()[first : last_seed.as_py() + reach]
-        score, start, end = smith_waterman(item.values.to_numpy(), passage)
-        found.append(
-            (len(item), score, starts[first + start].as_py(), ends[first + end - 1].as_py())
-        )
+        clauses = clause_alignments(item.values.to_numpy(), passage)
+        score = sum(clause.score - 1 for clause in clauses) + 1
+        start = starts[first + min(clause.start for clause in clauses)].as_py()
+        end = ends[first + max(clause.end for clause in clauses) - 1].as_py()
+        found.append((len(item), clauses[0].score, score, start, end))
     return pairs["doc_id"], pairs["doc_key"], pairs["item_id"], *zip(*found)
 
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.sources.scratch import spooled
+from tocsin.sources.scratch import checkpointed, spooled
 
 # The task functions travel with each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,10 +91,13 @@ def pack(matrix: DataFrame, standardisations: Mapping[int, Standardisation]) ->
     """Store rows of model number, class index and features as blocks for :func:`evaluate`.
 
     Handing single rows to Python would take four times as long as the arithmetic on them, and this
-    way it happens once instead of in every pass. Each model's blocks have their own folder, so a
-    pass reads nothing of the models that have converged.
+    way it happens once instead of in every pass. Several models get a folder each, so that a pass
+    reads nothing of those that have converged. A single one has nothing to skip, and a checkpoint
+    is quicker to read.
     """
     blocks = matrix.mapInArrow(partial(_pack_partition, standardisations), _BLOCKS)
+    if len(standardisations) == 1:
+        return checkpointed(blocks)
     return spooled(blocks, partition_by=["model_no"])
 
 

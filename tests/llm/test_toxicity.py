@@ -1,5 +1,7 @@
 """Toxicity, by held-out accuracy and by its evidence. The insults are made up for the tests."""
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tocsin.llm import queries
 from tocsin.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,6 +44,29 @@ def test_scores_follow_the_density_of_a_word_family_in_the_whole_text(spark):
     assert len(rows[0].evidence) == 15 and rows[3].evidence == [] and 0 < rows[3].score < 0.1
 
 
+def test_few_labels_still_tell_toxic_texts_from_clean_ones(spark, small_data):
+    truth = queries.read_corpus_table(spark, small_data, "labels")
+    scores = queries.toxicity_scores(spark, small_data).join(truth, "doc_id").toPandas()
+    toxic, clean = (scores[~scores.held_out & (scores.toxic == label)] for label in (1, 0))
+    assert toxic.score.min() > clean.score.median()
+    for nearest, *_ in toxic.evidence:
+        assert nearest["toxic"] == 1 and nearest["cosine"] == pytest.approx(1)
+
+
+def test_an_insult_with_two_to_four_examples_counts_and_copies_cite_their_original(spark):
+    insults = ["zorflik"] * 2 + ["quaxmud"] * 3 + ["wyxthog"] * 4 + ["grumblax"] * 15
+    taught = [prose(n, 60) + f" {word}" * 2 for n, word in enumerate(insults + [""] * 176)]
+    marks = labels(spark, [(n, int(n < len(insults))) for n in range(200)])
+    model = fit_toxicity(documents(spark, taught), marks)
+    asked = [prose(-500, 60) + f" {word}" * 2 for word in ("", "zorflik", "quaxmud", "wyxthog")]
+    clean, *rows = score_toxicity(documents(spark, asked + taught), model).collect()
+
+    for row, ids in zip(rows, [{0, 1}, {2, 3, 4}, {5, 6, 7, 8}]):
+        assert {example.doc_id for example in row.evidence[: len(ids)]} == ids
+        assert row.score > 0.5 > clean.score
+    assert [row.evidence[0].doc_id for row in rows[3:]] == list(range(200))
+
+
 def test_without_examples_everything_scores_zero(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(

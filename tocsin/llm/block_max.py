@@ -1,6 +1,6 @@
 """Exact top-k search by dot product over a block-max inverted index (Ding and Suel, 2011)."""
 
-import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,10 @@ from tocsin.llm.arrays import bounds_of, expand
 _SCORE_UNIT = 1 << 30
 _ROW_BITS = 32
 _ROW_MASK = (1 << _ROW_BITS) - 1
+# A term in more than this share of the rows is scored faster by a matrix product than by its list.
+_COMMON_SHARE = 1 / 16
+# So many queries are searched at a time, which bounds the arrays of a search.
+_BATCH_QUERIES = 256
 
 
 class SparseRows(NamedTuple):
@@ -20,66 +24,117 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def parts(self, n_rows: int) -> Iterator["SparseRows"]:
+        """All rows in order, so many at a time."""
+        for first in range(0, len(self.bounds) - 1, n_rows):
+            bounds = self.bounds[first : first + n_rows + 1]
+            entries = slice(bounds[0], bounds[-1])
+            yield SparseRows(bounds - bounds[0], self.terms[entries], self.weights[entries])
+
+
+class _Postings(NamedTuple):
+    """Some rows: a matrix of their ``common`` terms, and their other entries, sorted by term."""
+
+    common: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+class _Block:
+    """The posting lists of consecutive rows, with the greatest weight in each."""
+
+    def __init__(self, postings: _Postings):
+        self._common, self._rows, terms, self._weights = postings
+        self._common_maxima = self._common.max(axis=0)
+        terms, starts = np.unique(terms, return_index=True)
+        # One more term, above all others, ends every search within the array.
+        self._terms = np.append(terms, np.iinfo(np.int32).max).astype(np.int32)
+        self._bounds = np.append(starts, len(self._rows)).astype(np.int32)
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+
+    def match(self, queries: _Postings) -> _Postings:
+        """The entries whose term has a list here, with that list's number as their term."""
+        lists = np.searchsorted(self._terms, queries.terms)
+        found = np.flatnonzero(self._terms[lists] == queries.terms)
+        return _Postings(queries.common, queries.rows[found], lists[found], queries.weights[found])
+
+    def ceilings(self, matched: _Postings) -> np.ndarray:
+        """Per query, a score that no row exceeds."""
+        common, askers, lists, weights = matched
+        listed = np.bincount(askers, weights * self._maxima[lists], len(common))
+        return common @ self._common_maxima + listed
+
+    def scores(self, matched: _Postings, active: np.ndarray) -> np.ndarray:
+        """Score all rows for each query that is marked as active."""
+        common, *entries = matched
+        asked = np.flatnonzero(active[matched.rows])
+        askers, lists, weights = (values[asked] for values in entries)
+        starts = self._bounds[lists]
+        lengths = self._bounds[lists + 1] - starts
+        postings = np.repeat(starts - bounds_of(lengths)[:-1], lengths)
+        postings += np.arange(len(postings))
+        cells = np.repeat((np.cumsum(active) - 1)[askers] * len(self._common), lengths)
+        cells += self._rows.take(postings)
+        products = np.repeat(weights, lengths)
+        products *= self._weights.take(postings)
+        scores = common[active] @ self._common.T
+        np.add.at(scores.reshape(-1), cells, products)
+        return scores
+
 
 class BlockMaxIndex:
     """Posting lists cut into blocks of rows, with each term's greatest weight in each block.
 
-    The maxima bound what any row of a block can score. A query visits the blocks from the highest
-    bound down, and stops when no further block can change its result. The more alike the rows of a
-    block are, the sooner that is.
+    The maxima bound what any row of a block can score. A query visits the block of its highest
+    bound first, and then only those that can still change its result. The more alike the rows of a
+    block are, the fewer those are. The index grows with the entries of its rows.
     """
 
-    def __init__(self, rows: SparseRows, n_terms: int, block_rows: int = 128):
-        owners, _ = expand(np.diff(rows.bounds))
-        self._block_rows = block_rows
-        self._n_blocks = math.ceil((len(rows.bounds) - 1) / block_rows)
-        lists = rows.terms * self._n_blocks + owners // block_rows
-        order = np.argsort(lists, kind="stable")
-        self._bounds = bounds_of(np.bincount(lists, minlength=n_terms * self._n_blocks))
-        self._places, self._weights = (owners % block_rows)[order], rows.weights[order]
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), lists, rows.weights)
+    def __init__(self, rows: SparseRows, n_terms: int, block_rows: int = 512):
+        common = np.bincount(rows.terms, minlength=n_terms) > _COMMON_SHARE * (len(rows.bounds) - 1)
+        self._n_common = np.count_nonzero(common)
+        self._columns = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        self._blocks = [_Block(self._postings(part)) for part in rows.parts(block_rows)]
+        self._first_rows = np.arange(len(self._blocks)) * block_rows
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` best rows and their scores; of equal scores, the lowest rows.
 
         Rows that share no term with a query are no results: their places hold row -1 and score 0.
         """
-        n_queries, blocks = len(queries.bounds) - 1, np.arange(self._n_blocks)
-        owners, _ = expand(np.diff(queries.bounds))
-        ceilings = np.bincount(
-            (owners[:, None] * len(blocks) + blocks).ravel(),
-            (queries.weights[:, None] * self._maxima[queries.terms]).ravel(),
-            n_queries * len(blocks),
-        )
-        hopes = _ranking(ceilings.reshape(n_queries, len(blocks)), blocks * self._block_rows)
-        best = np.zeros((n_queries, k), np.int64)
-        active = np.arange(n_queries)
-        for visited in np.argsort(-hopes, axis=1).T:
-            active = active[hopes[active, visited[active]] > best[active, 0]]
-            if not len(active):
-                break
-            found = self._score_blocks(queries, active, visited[active])
-            best[active] = np.sort(np.hstack([best[active], found]), axis=1)[:, -k:]
-        best = best[:, ::-1]
+        best = np.zeros((len(queries.bounds) - 1, k), np.int64)
+        if self._blocks and len(best):
+            batches = map(self._postings, queries.parts(_BATCH_QUERIES))
+            best = np.vstack([self._best(batch, k) for batch in batches])[:, ::-1]
         return np.where(best > 0, ~best & _ROW_MASK, -1), (best >> _ROW_BITS) / _SCORE_UNIT
 
-    def _score_blocks(
-        self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray
-    ) -> np.ndarray:
-        """Score all rows of one block for each active query."""
-        asker, place = expand(np.diff(queries.bounds)[active])
-        entries = queries.bounds[active][asker] + place
-        lists = queries.terms[entries] * self._n_blocks + blocks[asker]
-        entry, place = expand(self._bounds[lists + 1] - self._bounds[lists])
-        postings = self._bounds[lists][entry] + place
-        scores = np.bincount(
-            asker[entry] * self._block_rows + self._places[postings],
-            queries.weights[entries][entry] * self._weights[postings],
-            len(active) * self._block_rows,
-        )
-        rows = blocks[:, None] * self._block_rows + np.arange(self._block_rows)
-        return _ranking(scores.reshape(rows.shape), rows)
+    def _postings(self, rows: SparseRows) -> _Postings:
+        owners, _ = expand(np.diff(rows.bounds))
+        columns = self._columns[rows.terms]
+        dense = columns >= 0
+        common = np.zeros((len(rows.bounds) - 1, self._n_common))
+        common[owners[dense], columns[dense]] = rows.weights[dense]
+        others = np.flatnonzero(~dense)
+        others = others[np.argsort(rows.terms[others])]
+        owners, terms = (values[others].astype(np.int32) for values in (owners, rows.terms))
+        return _Postings(common, owners, terms, rows.weights[others])
+
+    def _best(self, queries: _Postings, k: int) -> np.ndarray:
+        """The ``k`` highest rankings of each query, in ascending order."""
+        visits = [(block, block.match(queries)) for block in self._blocks]
+        ceilings = np.column_stack([block.ceilings(matched) for block, matched in visits])
+        hopes, favourite = _ranking(ceilings, self._first_rows), ceilings.argmax(axis=1)
+        best = np.zeros((len(ceilings), k), np.int64)
+        for first_visit in (True, False):
+            for at, (block, matched) in enumerate(visits):
+                active = ((favourite == at) == first_visit) & (hopes[:, at] > best[:, 0])
+                if active.any():
+                    scores = block.scores(matched, active)
+                    found = _ranking(scores, self._first_rows[at] + np.arange(scores.shape[1]))
+                    found = np.partition(np.hstack([best[active], found]), -k, axis=1)
+                    best[active] = np.sort(found[:, -k:], axis=1)
+        return best
 
 
 def _ranking(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:

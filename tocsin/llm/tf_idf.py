@@ -1,89 +1,111 @@
-"""TF-IDF vectors over the terms that tell a label, with all other words pooled into one term.
+"""TF-IDF vectors over every term of some examples, weighted by how well each tells a label.
 
-A toxic text differs from a clean one in a few words per hundred, so over a full vocabulary its
-nearest neighbours merely share its topic. Choosing terms by their association with the label
-(Yang and Pedersen, 1997) mends that. The pooled term keeps a text's length in its vector: one bad
-word in a thousand points elsewhere than one in ten.
+A toxic text differs from a clean one in a few words per hundred, so under plain TF-IDF its nearest
+neighbours merely share its topic. Weighting terms by their association with the label (Debole and
+Sebastiani, 2003) mends that. One further term counts all words, which keeps a text's length in its
+vector: one bad word in a thousand points elsewhere than one in ten.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tocsin.llm.arrays import HashTable, distinct_per_run
+from tocsin.llm.arrays import HashTable, distinct_per_run, run_sums
 from tocsin.llm.block_max import SparseRows
-from tocsin.llm.tasks import Columns, shipped, summed
+from tocsin.llm.tasks import Columns, summed
 from tocsin.llm.words import Words
-from tocsin.sources.scratch import spooled
 
 # A term is a whole word or a stem of one of these lengths, which covers a family of words.
 _STEM_CHARS = (4, 5, 6, 7)
-# A telling term is in so many positive texts, so many times as frequent there as elsewhere, and
-# significant by the G-test; chance reaches this statistic once in a million terms.
-_MIN_TEXTS, _MIN_LIFT, _MIN_G = 3, 10, 24
-# Nearly every text has the pooled term, so its inverse document frequency would be 0.
+# A telling term is taken to be so many times as frequent in positive texts as elsewhere, and to
+# have these odds against a neutral one before its uses are seen.
+_TELLING_LIFT, _PRIOR_ODDS = 100, 0.003
+# What a neutral term weighs, against 1 for a term that is surely telling.
+_NEUTRAL_WEIGHT = 0.002
+# Nearly every text has the length term, so its inverse document frequency would be 0.
 _MIN_IDF = 0.01
 # Stands for "any word" among the counts of terms.
 _ANY_WORD = 0
 
 
 class Vocabulary:
-    """Terms numbered from the most telling. The pooled term has the last number."""
+    """Terms numbered from the most telling. The length term has the last number."""
 
     def __init__(self, hashes: np.ndarray):
         self.size = len(hashes) + 1
-        self._numbers = HashTable(hashes, np.arange(len(hashes)), default=len(hashes))
+        self._hashes = hashes
+        numbers = np.arange(len(hashes), dtype=np.int32)
+        self._numbers = HashTable(hashes, numbers, default=len(hashes))
+
+    def __reduce__(self) -> tuple:
+        """Only the hashes are shipped; their table is several times as large."""
+        return Vocabulary, (self._hashes,)
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, term and frequency, in that order. A word counts once, as its most telling term."""
+        """Text, term and frequency, in that order.
+
+        A word counts towards the length, and as its most telling term if an example has one.
+        """
         words = Words.folded(texts)
-        terms = np.full(len(words.starts), self.size - 1)
+        length_term = self.size - 1
+        terms = np.full(len(words.starts), length_term)
         for having, hashes in _terms(words):
             terms[having] = np.minimum(terms[having], self._numbers[hashes])
-        cells, counts = np.unique(words.texts() * self.size + terms, return_counts=True)
-        return *np.divmod(cells, self.size), counts
+        lengths = np.flatnonzero(words.counts) * self.size + length_term
+        cells = np.append(words.texts() * self.size + terms, lengths)
+        cells, counts = np.unique(cells, return_counts=True)
+        owners, terms = np.divmod(cells, self.size)
+        return owners, terms, np.where(terms == length_term, words.counts[owners], counts)
 
-    def vectors(self, texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    def vectors(self, texts: pa.Array, term_weights: np.ndarray) -> SparseRows:
         """The unit vector of each text; one without words has no entries."""
         owners, terms, counts = self.counts(texts)
-        weights = counts * idf[terms]
-        lengths = np.sqrt(np.bincount(owners, weights**2))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return SparseRows(bounds, terms, weights / lengths[owners])
-
-
-def telling_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms that mark the ``positive`` rows among some ``text``; the most significant ones."""
-    schema = "term long, n_positive long, n_negative long, n_texts long"
-    uses = spooled(
-        summed(examples, _count_uses, schema, ["term"]).where(f"n_texts >= {_MIN_TEXTS}")
-    )
-    totals = uses.where(f"term = {_ANY_WORD}").first()
-    if not totals or not totals.n_negative:
-        return Vocabulary(np.empty(0, np.uint64))
-    rate = (F.col("n_positive") + F.col("n_negative")) / (totals.n_positive + totals.n_negative)
-    g_statistic = 2 * sum(
-        F.nvl(F.col(side) * F.ln(F.col(side) / totals[side] / rate), F.lit(0))
-        for side in ("n_positive", "n_negative")
+        return unit_vectors(bounds, terms, counts, term_weights)
+
+
+def unit_vectors(
+    bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray
+) -> SparseRows:
+    """Weight each text's counts of terms, and scale them to length 1."""
+    weights = np.multiply(counts, term_weights[terms], dtype=float)
+    weights /= np.repeat(np.sqrt(run_sums(weights**2, bounds, float)), np.diff(bounds))
+    return SparseRows(bounds, terms, weights)
+
+
+def weighted_terms(examples: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """Every term of some ``text``, and its weight by the chance that it marks ``positive`` rows.
+
+    Each use in a positive text raises that chance, and each use in another text lowers it.
+    """
+    schema = "term long, n_positive long, n_negative long"
+    uses = summed(examples, _count_uses, schema, ["term"]).toArrow()
+    terms, n_positive, n_negative = (column.to_numpy() for column in uses.columns)
+    total = terms == _ANY_WORD
+    share = (n_positive[total].sum() + 1) / ((n_positive + n_negative)[total].sum() + 2)
+    log_odds = (
+        np.log(_PRIOR_ODDS)
+        + n_positive * np.log(_TELLING_LIFT)
+        - (n_positive + n_negative) * np.log1p(share * (_TELLING_LIFT - 1))
     )
-    lift = F.expr("n_positive / (n_negative + 0.5D)") * (totals.n_negative / totals.n_positive)
-    telling = uses.where((g_statistic >= _MIN_G) & (lift >= _MIN_LIFT))
-    chosen = telling.orderBy(g_statistic.desc(), "term").limit(max_terms).toArrow()
-    return Vocabulary(chosen["term"].to_numpy().view(np.uint64))
+    order = np.lexsort((terms, -log_odds))
+    order = order[~total[order]]
+    telling = (1 + np.tanh(log_odds[order] / 2)) / 2
+    weights = _NEUTRAL_WEIGHT + (1 - _NEUTRAL_WEIGHT) * telling
+    return Vocabulary(terms[order].view(np.uint64)), np.append(weights, 1.0)
 
 
-def inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def inverse_document_frequencies(texts: DataFrame, shared: "Broadcast[Vocabulary]") -> np.ndarray:
     """Per term, the log of how many times more texts have the commonest term than have this one."""
-    shared = shipped(texts.sparkSession, vocabulary)
 
     def count(chunk: pa.RecordBatch) -> Columns:
         return np.unique(shared.value.counts(chunk["text"])[1], return_counts=True)
 
     counted = summed(texts, count, "term long, n long", ["term"]).toArrow()
-    frequencies = np.ones(vocabulary.size)
+    frequencies = np.ones(shared.value.size)
     frequencies[counted["term"].to_numpy()] += counted["n"].to_numpy()
     return np.maximum(np.log(frequencies.max() / frequencies), _MIN_IDF)
 
@@ -110,4 +132,4 @@ def _count_uses(examples: pa.RecordBatch) -> Columns:
     texts, terms = map(np.concatenate, zip(*found))
     order, starts, n_uses = distinct_per_run(terms, texts)
     positive = examples["positive"].to_numpy(zero_copy_only=False)[texts[order[starts]]]
-    return terms[order[starts]], n_uses * positive, n_uses * ~positive, positive.astype(np.int64)
+    return terms[order[starts]], n_uses * positive, n_uses * ~positive

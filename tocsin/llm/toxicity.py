@@ -1,38 +1,65 @@
 """Toxicity from the nearest labelled examples, which are returned as the evidence for each score.
 
-The examples are a bounded sample, so their index is broadcast and scoring needs no shuffle.
+The examples are a bounded sample, so they are broadcast and scoring needs no shuffle.
 """
 
+import pickle
+import zlib
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.arrays import bounds_of
 from tocsin.llm.block_max import BlockMaxIndex, SparseRows
-from tocsin.llm.tasks import Columns, annotate, shipped, whole_text
-from tocsin.llm.tf_idf import Vocabulary, inverse_document_frequencies, telling_terms
+from tocsin.llm.tasks import Columns, annotate, scan, shipped, whole_text
+from tocsin.llm.tf_idf import Vocabulary, inverse_document_frequencies, unit_vectors, weighted_terms
 from tocsin.llm.words import Words
 from tocsin.sources.scratch import spooled
 
 # A vote weighs 1 / (distance + this)², so that an identical example does not outvote all others.
 _SOFTENING = 0.1
 _FINGERPRINT_WORDS = 5
-_CALIBRATION_BATCH = 500
+_BATCH_EXAMPLES = 500
 
 
-@dataclass(frozen=True)
 class Examples:
-    """The indexed examples, with the ``doc_ids`` and ``labels`` of the rows of the index."""
+    """The indexed examples, with the ``doc_ids`` and ``labels`` of the rows of the index.
+
+    They are shipped as compressed counts of terms, from which each worker builds the index once.
+    """
 
-    vocabulary: Vocabulary
-    idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    labels: np.ndarray
+    def __init__(self, vocabulary: Vocabulary, term_weights: np.ndarray, rows: pa.Table):
+        self.vocabulary, self.term_weights = vocabulary, term_weights
+        # Examples that lean equally on the length term share blocks, which keeps the bounds tight.
+        plainness = []
+        for batch in rows.to_batches(_BATCH_EXAMPLES):
+            bounds, _, weights = unit_vectors(*_term_counts(batch), term_weights)
+            plainness.extend(np.append(0, weights)[bounds[1:]] * (np.diff(bounds) > 0))
+        rows = rows.take(np.lexsort((rows["fingerprint"], rows["doc_id"], plainness)))
+        self.doc_ids, self.labels = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+        batches = rows.combine_chunks().to_batches(_BATCH_EXAMPLES)
+        self._packed = [zlib.compress(pickle.dumps(_term_counts(batch)), 1) for batch in batches]
+        self.n_batches = len(batches)
+        self._index = None
+
+    def vectors(self, batch: int) -> SparseRows:
+        """The unit vectors of one batch of examples."""
+        return unit_vectors(*pickle.loads(zlib.decompress(self._packed[batch])), self.term_weights)
+
+    def search(self, vectors: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and cosines of the ``k`` nearest examples of each vector."""
+        if self._index is None:
+            nothing = SparseRows(np.zeros(1, int), np.empty(0, np.int32), np.empty(0))
+            bounds, terms, weights = zip(nothing, *map(self.vectors, range(self.n_batches)))
+            bounds = bounds_of(np.concatenate([np.diff(part) for part in bounds]))
+            terms, weights = np.concatenate(terms), np.concatenate(weights)
+            self._index = BlockMaxIndex(SparseRows(bounds, terms, weights), self.vocabulary.size)
+        return self._index.search(vectors, k)
 
     def toxic_shares(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of each text's distance-weighted votes; 0 without neighbours."""
@@ -45,11 +72,15 @@ class Examples:
 class ToxicityModel:
     """The log-odds of being toxic are ``intercept`` plus ``slope`` times the toxic share."""
 
-    examples: Examples
+    shared: "Broadcast[Examples]"
     n_neighbours: int
     intercept: float
     slope: float
 
+    @property
+    def examples(self) -> Examples:
+        return self.shared.value
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -57,14 +88,13 @@ def fit_toxicity(
     *,
     n_neighbours: int = 15,
     max_examples: int = 10_000,
-    max_terms: int = 10_000,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    At most ``max_examples`` of each label are sampled, by a hash of their id, and at most
-    ``max_terms`` terms are chosen from them. Copies and most near copies make one example. Document
-    frequencies come from all of ``docs``. Votes are calibrated by Platt scaling, each example
-    being judged by the others, and weighted back to the labels' true shares.
+    At most ``max_examples`` of each label are sampled, by a hash of their id, and all their terms
+    are indexed. Copies and most near copies make one example. Document frequencies come from all of
+    ``docs``. Votes are calibrated by Platt scaling, each example being judged by the others, and
+    weighted back to the labels' true shares.
 
     Null labels and ids are ignored, and of conflicting labels the toxic one counts. Without any
     example, every text scores 0.
@@ -74,20 +104,22 @@ def fit_toxicity(
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = spooled(marks.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     sample = _sample(texts, marks, max_examples)
-    vocabulary = telling_terms(sample.selectExpr("text", "toxic = 1 AS positive"), max_terms)
-    idf = inverse_document_frequencies(texts.select("text"), vocabulary)
-
-    rows = _vectorised(sample, vocabulary, idf).orderBy("doc_id").limit(2 * max_examples).toArrow()
-    # Examples that lean on the same term share blocks, which keeps the bounds of the index tight.
-    rows = rows.sort_by([(name, "ascending") for name in ("first_term", "fingerprint", "doc_id")])
-    terms, weights = (rows[name].combine_chunks() for name in ("terms", "weights"))
-    bounds = bounds_of(terms.value_lengths().to_numpy())
-    vectors = SparseRows(bounds, terms.flatten().to_numpy(), weights.flatten().to_numpy())
-    index = BlockMaxIndex(vectors, vocabulary.size)
-    examples = Examples(vocabulary, idf, index, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy())
+    vocabulary, telling = weighted_terms(sample.selectExpr("text", "toxic = 1 AS positive"))
+    spark = docs.sparkSession
+    shared_terms = shipped(spark, vocabulary)
+    idf = inverse_document_frequencies(texts.select("text"), shared_terms)
+
+    rows = _counted(sample, shared_terms).orderBy("doc_id").limit(2 * max_examples)
+    examples = Examples(vocabulary, (idf * telling).astype(np.float32), rows.toArrow())
+    shared = shipped(spark, examples)
     n_labelled = dict(marks.groupBy("toxic").count().collect())
-    shares = _shares_among_others(examples, vectors, n_neighbours)
-    return ToxicityModel(examples, n_neighbours, *_platt(shares, examples.labels, n_labelled))
+    judged = scan(
+        spark.range(examples.n_batches),
+        lambda chunk: _shares_among_others(shared.value, chunk["id"].to_pylist(), n_neighbours),
+        "row long, share double",
+    )
+    shares = judged.toArrow().sort_by("row")["share"].to_numpy()
+    return ToxicityModel(shared, n_neighbours, *_platt(shares, examples.labels, n_labelled))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,15 +129,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     cosine, nearest first, each with its ``doc_id`` and ``toxic`` label. Ties go by the fixed order
     of the index. A text without words has no evidence, and the score of having no toxic vote.
     """
-    shared = shipped(docs.sparkSession, model)
     schema = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
-    return annotate(docs, lambda texts: _score(texts, shared.value), schema)
+    return annotate(docs, lambda texts: _score(texts, model), schema)
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> Columns:
     examples = model.examples
-    vectors = examples.vocabulary.vectors(texts, examples.idf)
-    rows, cosines = examples.index.search(vectors, model.n_neighbours)
+    vectors = examples.vocabulary.vectors(texts, examples.term_weights)
+    rows, cosines = examples.search(vectors, model.n_neighbours)
     found = rows >= 0
     neighbours = pa.StructArray.from_arrays(
         [examples.doc_ids[rows[found]], examples.labels[rows[found]], cosines[found]],
@@ -140,27 +171,31 @@ def _fingerprints(texts: pa.Array) -> Columns:
     return [least]
 
 
-def _vectorised(sample: DataFrame, vocabulary: Vocabulary, idf: np.ndarray) -> DataFrame:
+def _counted(sample: DataFrame, vocabulary: "Broadcast[Vocabulary]") -> DataFrame:
     def describe(texts: pa.Array) -> Columns:
-        bounds, terms, weights = vocabulary.vectors(texts, idf)
-        return pa.ListArray.from_arrays(bounds, terms), pa.ListArray.from_arrays(bounds, weights)
+        owners, *columns = vocabulary.value.counts(texts)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return [pa.ListArray.from_arrays(bounds, column.astype(np.int32)) for column in columns]
+
+    return annotate(sample, describe, "terms array<int>, counts array<int>").drop("text")
+
 
-    described = annotate(sample, describe, "terms array<long>, weights array<double>")
-    return described.drop("text").withColumn("first_term", F.get("terms", 0))
+def _term_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of each row's entries, and their terms and counts."""
+    bounds = bounds_of(rows["terms"].value_lengths().to_numpy())
+    return bounds, *(rows[name].flatten().to_numpy() for name in ("terms", "counts"))
 
 
-def _shares_among_others(examples: Examples, vectors: SparseRows, k: int) -> np.ndarray:
-    """Each example's toxic share when it may not vote for itself."""
-    shares = np.zeros(len(examples.labels))
-    for first in range(0, len(shares), _CALIBRATION_BATCH):
-        bounds = vectors.bounds[first : first + _CALIBRATION_BATCH + 1]
-        entries, own = slice(bounds[0], bounds[-1]), first + np.arange(len(bounds) - 1)
-        batch = SparseRows(bounds - bounds[0], vectors.terms[entries], vectors.weights[entries])
-        rows, cosines = examples.index.search(batch, k + 1)
+def _shares_among_others(examples: Examples, batches: list[int], k: int) -> Columns:
+    """The row of each example of some batches, and its toxic share if it may not vote itself."""
+    parts = []
+    for batch in batches:
+        rows, cosines = examples.search(examples.vectors(batch), k + 1)
+        own = batch * _BATCH_EXAMPLES + np.arange(len(rows))
         others = rows != own[:, None]
         voters = np.where(others & (others.cumsum(axis=1) <= k), rows, -1)
-        shares[own] = examples.toxic_shares(voters, cosines)
-    return shares
+        parts.append((own, examples.toxic_shares(voters, cosines)))
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _platt(shares: np.ndarray, labels: np.ndarray, n_labelled: dict[int, int]) -> list[float]:

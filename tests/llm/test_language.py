@@ -89,7 +89,23 @@ def test_odd_long_and_repeated_texts(spark, fitted):
     assert all(row.lang_pred in SYLLABLES and 0.5 <= row.score <= 1 for row in rows[5:10])
 
 
-def test_a_tie_goes_to_the_first_language_also_in_pruned_models(spark):
+def test_the_size_of_the_broadcast_changes_no_result(any_session):
+    syllables = SYLLABLES | {"east": "語 言 高 長 門 雨 日 本"}
+    langs = list(syllables) * 120
+    texts = [prose(n, 20, syllables[lang]) for n, lang in enumerate(langs)]
+    taught = documents(any_session, [*texts, "tiny"], langs=[*langs, "rare"])
+    asked = [*texts[:6], " ".join(texts[:9]), prose(1, 50), *ODD_TEXTS] * 2
+    asked = with_clashing_columns(documents(any_session, asked))
+    whole, joined = fit_languages(taught), fit_languages(taught, max_grams=400)
+
+    assert list(joined.max_bits) == list(whole.max_bits) and joined.sharpness == whole.sharpness
+    expected, found = (identify_languages(asked, models) for models in (whole, joined))
+    assert found.dtypes == expected.dtypes
+    for row, other in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
+        assert row.asDict() == pytest.approx(other.asDict(), abs=1e-9)
+
+
+def test_a_tie_goes_to_the_first_language_also_in_joined_models(spark):
     docs = documents(spark, [prose(0, 50)] * 2, langs=["b", "a"])
     identified = identify_languages(docs, fit_languages(docs, max_grams=40))
     assert rows_of(identified.select("lang_pred", "score")) == [("a", 0.5)] * 2

@@ -9,14 +9,16 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from tocsin.llm.arrays import HashTable, bounds_of, mix, run_sums
+from tocsin.llm.arrays import HashTable, bounds_of, expand, mix, run_sums
 from tocsin.llm.words import Characters, folded_code
 
 ORDER = 4
-_BITS = 16
+SYMBOL_BITS = 16
 _SPACE = ord(" ")
 # Letters beyond 16 bits share the codes of the surrogates, which are no letters themselves.
 _SURROGATES = range(0xD800, 0xE000)
+# A text is judged in stretches of about so many symbols.
+_STRETCH_SYMBOLS = 48
 
 
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +37,7 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stream = np.concatenate([np.full(ORDER - 1, _SPACE, np.uint16), symbols[read]])
     grams = np.zeros(bounds[-1], np.uint64)
     for step in range(ORDER):
-        grams <<= _BITS
+        grams <<= SYMBOL_BITS
         grams |= stream[step : step + len(grams)]
     # A text starts after a space, and sees nothing of the text before that.
     for place in range(ORDER - 2):
@@ -44,6 +46,15 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
+def stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each text's grams evenly: every stretch's text and place in it, and their bounds."""
+    lengths = np.diff(bounds)
+    n_stretches = np.maximum(lengths // _STRETCH_SYMBOLS, 1)
+    owners, places = expand(n_stretches)
+    cuts = np.append(bounds[owners] + places * lengths[owners] // n_stretches[owners], bounds[-1])
+    return owners, places, cuts
+
+
 class CharacterModel:
     """One language's model: per order, sorted hash arrays of its grams and of their contexts."""
 
@@ -54,8 +65,8 @@ class CharacterModel:
             if order < ORDER:
                 # A shorter gram counts once for each distinct symbol that it was seen to follow.
                 grams, counts = np.unique(_suffixes(grams, order), return_counts=True)
-            discount = _discount(counts)
-            contexts, context_of = np.unique(grams >> _BITS, return_inverse=True)
+            discount = ney_discount(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+            contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
             totals = np.bincount(context_of, counts)
             kept = (counts - discount) / totals[context_of]
             passed_down = discount * np.bincount(context_of) / totals
@@ -67,25 +78,24 @@ class CharacterModel:
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise at the last symbol of each gram, given the symbols before it."""
-        probabilities = np.full(len(grams), 2.0**-_BITS)
+        probabilities = np.full(len(grams), 2.0**-SYMBOL_BITS)
         for order in range(1, ORDER + 1):
             kept, passed_down = self._tables[order]
             suffixes = _suffixes(grams, order)
-            probabilities *= passed_down[mix(suffixes >> _BITS)]
+            probabilities *= passed_down[mix(suffixes >> SYMBOL_BITS)]
             probabilities += kept[mix(suffixes)]
         return -np.log2(probabilities)
 
 
+def ney_discount(once: int, twice: int) -> float:
+    """Ney's estimate from the grams seen once and twice, or the customary value without them."""
+    return once / (once + 2 * twice) if once and twice else 0.75
+
+
 def _symbol(char: str) -> int:
     code = folded_code(char, "LM") or _SPACE
-    return code if code < 1 << _BITS else _SURROGATES[code % len(_SURROGATES)]
+    return code if code < 1 << SYMBOL_BITS else _SURROGATES[code % len(_SURROGATES)]
 
 
 def _suffixes(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << _BITS * order) - 1)
-
-
-def _discount(counts: np.ndarray) -> float:
-    """Ney's estimate from the grams seen once and twice, or the customary value without them."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return once / (once + 2 * twice) if once and twice else 0.75
+    return grams & np.uint64((1 << SYMBOL_BITS * order) - 1)

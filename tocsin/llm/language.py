@@ -1,12 +1,13 @@
 """Language identification: which language's character model is least surprised by a text?
 
-Spark counts the character grams of all labelled documents. The models are bounded in size and
-broadcast, so identification is one scan without a shuffle.
+Spark counts the character grams of all labelled documents, and the models rest on all of them.
+While they fit they are broadcast, so identification is one scan without a shuffle. Larger ones stay
+tables and are joined, with the same results.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.sql_text import quoted, unused_name
 from tocsin.llm.arrays import HashIndex, bounds_of, expand, mix, run_sums
-from tocsin.llm.kneser_ney import CharacterModel, character_grams
-from tocsin.llm.tasks import Columns, annotate, shipped, summed, whole_text
-from tocsin.operators.ranking import RANK, ranked
-from tocsin.sources.scratch import measured_spool
+from tocsin.llm.gram_tables import GramTables
+from tocsin.llm.identity import text_digest
+from tocsin.llm.kneser_ney import CharacterModel, character_grams, stretches
+from tocsin.llm.tasks import Columns, annotate, scan, shipped, summed, whole_text
+from tocsin.operators.lookup import lookup
+from tocsin.sources.scratch import Measured, measured_spool
 
 UNDETERMINED = "und"
 
@@ -28,8 +32,6 @@ _CALIBRATION_FOLDS = 8
 # Calibration counts cross-entropies in this many steps per bit, and tries each sharpness.
 _STEPS_PER_BIT = 32
 _SHARPNESSES = [2.0 ** (step / 2) for step in range(-6, 5)]
-# A text is judged for rejection in stretches of about so many symbols.
-_STRETCH_SYMBOLS = 48
 # A language's usual strangeness is taken as known from so many texts, and up to this multiple of
 # it is never foreign.
 _MIN_TRIALS, _USUAL_RANGE = 10, 1.2
@@ -42,7 +44,7 @@ class LanguageModels:
     """A character model per language, with the highest strangeness that each accepts."""
 
     languages: Sequence[str]
-    models: Sequence[CharacterModel]
+    models: Sequence[CharacterModel] | GramTables
     max_bits: np.ndarray
     sharpness: float
 
@@ -64,8 +66,8 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from the ``text`` of all documents whose ``lang`` is not null.
 
-    ``max_grams`` bounds the broadcast models: the languages share it equally, and each keeps its
-    commonest grams. Repeated rows count again. Texts without letters teach nothing.
+    ``max_grams`` bounds what is broadcast, not what is learned: further grams are scored by joins.
+    Repeated rows count again. Texts without letters teach nothing.
 
     Scores and rejection are calibrated on an eighth of the texts, with models of the others. Each
     language's limit is the conformal quantile that rejects at most ``false_rejections`` of its own
@@ -74,18 +76,23 @@ def fit_languages(
     """
     aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
-    counts = _commonest_grams(labelled.withColumn("aside", aside), max_grams)
-    languages = sorted(pc.unique(counts["lang"]).to_pylist())
+    schema = "lang string, gram long, n long, n_fit long"
+    counts = measured_spool(
+        summed(labelled.withColumn("aside", aside), _count_grams, schema, ["lang", "gram"])
+    )
+    languages = sorted(row.lang for row in counts.rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModels([], [], np.empty(0), 1.0)
 
     trials = _calibration_counts(
-        labelled.where(aside), languages, _models(counts, languages, "n_fit")
+        labelled.where(aside), languages, _models(counts, languages, "n_fit", max_grams)
     )
-    models = _models(counts, languages, "n")
+    models = _models(counts, languages, "n", max_grams)
+    joined = isinstance(models, GramTables)
+    guessing_bits = models.guessing_bits if joined else [model.guessing_bits for model in models]
     max_bits = [
-        _rejection_limit(trials.filter(pc.field("lang") == language), model, false_rejections)
-        for language, model in zip(languages, models)
+        _rejection_limit(trials.filter(pc.field("lang") == language), bits, false_rejections)
+        for language, bits in zip(languages, guessing_bits)
     ]
     losses = [trials[f"loss_{at}"].to_numpy().sum() for at in range(len(_SHARPNESSES))]
     sharpness = _SHARPNESSES[np.argmin(losses)] if len(trials) else 1.0
@@ -104,15 +111,37 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     A text that is null or has no letter, and any text if no language was learned, is ``und``:
     rejected, with score 0 and no cross-entropy.
     """
-    shared = shipped(docs.sparkSession, fitted)
     schema = "lang_pred string, score double, bits_per_char double, rejected boolean"
+    if isinstance(fitted.models, GramTables):
+        return _identify_by_join(docs, fitted, schema)
+    shared = shipped(docs.sparkSession, fitted)
     return annotate(docs, lambda texts: _identify(texts, shared.value), schema)
 
 
+def _identify_by_join(docs: DataFrame, fitted: LanguageModels, schema: str) -> DataFrame:
+    limits = replace(fitted, models=())
+    verdicts = scan(
+        _stretch_bits(docs, fitted.models),
+        lambda chunk: (chunk["digest"], *_verdicts(_joined_surprise(chunk), limits)),
+        f"digest binary, {schema}",
+    )
+    names = verdicts.columns[1:]
+    key, packed = (unused_name(name, docs.columns) for name in ("_digest", "_verdict"))
+    table = measured_spool(verdicts.select(F.col("digest").alias(key), *names))
+    table = replace(table, rows=table.rows.select(key, F.struct(*names).alias(packed)))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(whole_text(), 256)))
+    found = lookup(keyed, table, [key]).select(*map(quoted, docs.columns), packed)
+    return found.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
+
+
 def _identify(texts: pa.Array, fitted: LanguageModels) -> Columns:
     if not fitted.languages:
         return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, True)]
-    entropies, lengths, strangeness = _surprise(texts, fitted.models)
+    return _verdicts(_surprise(texts, fitted.models), fitted)
+
+
+def _verdicts(surprise: _Surprise, fitted: LanguageModels) -> Columns:
+    entropies, lengths, strangeness = surprise
     chance = _CHANCE_BITS / np.sqrt(np.maximum(lengths, 1))
     best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
     return (
@@ -129,16 +158,30 @@ def _surprise(texts: pa.Array, models: Sequence[CharacterModel]) -> _Surprise:
     distinct, _ = np.unique(grams, return_counts=True)
     distinct = distinct[np.argsort(mix(distinct))]
     which = HashIndex(mix(distinct)).find(mix(grams))
-    lengths = np.diff(bounds)
-    n_stretches = np.maximum(lengths // _STRETCH_SYMBOLS, 1)
-    owners, places = expand(n_stretches)
-    cuts = np.append(bounds[owners] + places * lengths[owners] // n_stretches[owners], bounds[-1])
+    owners, _, cuts = stretches(bounds)
     bits = np.column_stack(
         [run_sums(model.bits(distinct).take(which), cuts, float) for model in models]
     )
+    return _summarised(bits, np.diff(cuts), np.bincount(owners))
+
+
+def _stretch_bits(docs: DataFrame, models: GramTables) -> DataFrame:
+    texts = docs.select(whole_text()).distinct()
+    return models.stretch_bits(texts.withColumn("digest", text_digest()))
 
+
+def _joined_surprise(chunk: pa.RecordBatch) -> _Surprise:
+    bits, symbols = (chunk[name].flatten().to_numpy() for name in ("bits", "symbols"))
+    n_stretches = chunk["symbols"].value_lengths().to_numpy()
+    return _summarised(bits.reshape(len(symbols), -1), symbols, n_stretches)
+
+
+def _summarised(bits: np.ndarray, symbols: np.ndarray, n_stretches: np.ndarray) -> _Surprise:
+    """From each stretch's bits under each model and its symbols, and each text's stretches."""
+    owners, _ = expand(n_stretches)
     firsts = bounds_of(n_stretches)[:-1]
-    rates = bits.min(axis=1) / np.maximum(np.diff(cuts), 1)
+    lengths = np.add.reduceat(symbols, firsts)
+    rates = bits.min(axis=1) / np.maximum(symbols, 1)
     medians = rates[np.lexsort((rates, owners))][firsts + (n_stretches - 1) // 2]
     entropies = np.add.reduceat(bits, firsts) / np.maximum(lengths, 1)[:, None]
     return _Surprise(entropies, lengths, medians)
@@ -151,17 +194,8 @@ def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) ->
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _commonest_grams(labelled: DataFrame, max_grams: int) -> pa.Table:
-    """Per language and gram: ``n`` in all texts, and ``n_fit`` in those not set aside."""
-    schema = "lang string, gram long, n long, n_fit long"
-    counts = measured_spool(summed(labelled, _count_grams, schema, ["lang", "gram"]))
-    share = max_grams // max(1, counts.rows.select("lang").distinct().count())
-    if counts.n_rows <= share:
-        return counts.rows.toArrow()
-    return ranked(counts, [F.desc("n"), "gram"], ["lang"]).where(F.col(RANK) <= share).toArrow()
-
-
 def _count_grams(labelled: pa.RecordBatch) -> Columns:
+    """Per language and gram: ``n`` in all texts, and ``n_fit`` in those not set aside."""
     grams, bounds = character_grams(labelled["text"])
     languages = labelled["lang"].dictionary_encode()
     groups = 2 * languages.indices.to_numpy() + labelled["aside"].to_numpy(zero_copy_only=False)
@@ -175,23 +209,40 @@ def _count_grams(labelled: pa.RecordBatch) -> Columns:
     return languages.dictionary.take(numbers), *columns
 
 
-def _models(counts: pa.Table, languages: Sequence[str], measure: str) -> list[CharacterModel]:
-    seen = counts.filter(pc.field(measure) > 0)
+def _models(
+    counts: Measured, languages: Sequence[str], measure: str, max_grams: int
+) -> list[CharacterModel] | GramTables:
+    rows = counts.rows.select("lang", "gram", F.col(measure).alias("n")).where("n > 0")
+    if counts.n_rows > max_grams:
+        return GramTables(rows, languages, max_grams)
+    seen = rows.toArrow()
     tables = (seen.filter(pc.field("lang") == language) for language in languages)
     return [
-        CharacterModel(table["gram"].to_numpy().view(np.uint64), table[measure].to_numpy())
+        CharacterModel(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
         for table in tables
     ]
 
 
+def _with_surprise(
+    docs: DataFrame, models: Sequence[CharacterModel] | GramTables
+) -> tuple[DataFrame, Callable[[pa.RecordBatch], _Surprise]]:
+    """A row with ``lang`` for each document, and how to get the surprise of a chunk of them."""
+    if isinstance(models, GramTables):
+        keyed = docs.select("lang", text_digest().alias("digest"))
+        bits = measured_spool(_stretch_bits(docs, models))
+        return lookup(keyed, bits, ["digest"]), _joined_surprise
+    shared = shipped(docs.sparkSession, models)
+    return docs, lambda chunk: _surprise(chunk["text"], shared.value)
+
+
 def _calibration_counts(
-    aside: DataFrame, languages: Sequence[str], models: Sequence[CharacterModel]
+    aside: DataFrame, languages: Sequence[str], models: Sequence[CharacterModel] | GramTables
 ) -> pa.Table:
     """Per language and step of strangeness: the texts, and Brier loss at each sharpness."""
-    shared = shipped(aside.sparkSession, models)
+    rows, surprise_of = _with_surprise(aside, models)
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        surprise = _surprise(chunk["text"], shared.value)
+        surprise = surprise_of(chunk)
         names = chunk["lang"].filter(surprise.lengths > 0)
         entropies, lengths, strangeness = (values[surprise.lengths > 0] for values in surprise)
         numbers = pc.index_in(names, pa.array(languages, names.type)).to_numpy()
@@ -202,14 +253,14 @@ def _calibration_counts(
 
     losses = ", ".join(f"loss_{at} double" for at in range(len(_SHARPNESSES)))
     schema = f"lang string, step long, n long, {losses}"
-    return summed(aside, count, schema, ["lang", "step"]).toArrow()
+    return summed(rows, count, schema, ["lang", "step"]).toArrow()
 
 
-def _rejection_limit(trials: pa.Table, model: CharacterModel, false_rejections: float) -> float:
+def _rejection_limit(trials: pa.Table, guessing_bits: float, false_rejections: float) -> float:
     trials = trials.sort_by("step")
     bits, counts = trials["step"].to_numpy() / _STEPS_PER_BIT, trials["n"].to_numpy()
     if counts.sum() < _MIN_TRIALS:
-        return bits.max(initial=model.guessing_bits)
+        return bits.max(initial=guessing_bits)
     rank = min(math.ceil((counts.sum() + 1) * (1 - false_rejections)), counts.sum())
     median, quantile = bits[np.searchsorted(np.cumsum(counts), [counts.sum() / 2, rank])]
     return max(quantile, _USUAL_RANGE * median)

@@ -70,6 +70,20 @@ def test_an_assigned_key_is_replaced_and_linked_but_names_and_false_dates_stay()
     assert rewrite_text(clean, KEY, 1) == (None, [])
 
 
+@pytest.mark.parametrize("n_chars", [513, 1024, 100_001])
+@pytest.mark.parametrize(
+    "kind, prefix, unit",
+    [("secret", "", "0123abcd"), ("access_key", "", "MadeUp12"), ("access_key", "sk-", "MadeUp12")],
+)
+def test_a_long_secret_is_replaced_to_its_end(kind, prefix, unit, n_chars):
+    # The values are made up for the test.
+    text = f"key = {prefix}{(unit * n_chars)[:n_chars]}."
+    changed, spans = rewrite_text(text, KEY, 1)
+    assert spans == [(kind, 6, len(text) - 1)]
+    assert unit * 2 not in changed and layout(changed) == layout(text)
+    assert rewrite_text(changed, KEY, -1) == (text, spans)
+
+
 def test_every_written_day_of_a_year_has_its_own_pseudonym():
     days = [datetime.date(2000, 1, 1) + datetime.timedelta(n) for n in range(366)]
     text = "\n".join(f"{day:%B} {day.day}, {day.year}" for day in days)

@@ -30,7 +30,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are payment cards and IBANs with a right checksum, issuable US social security
     numbers, telephone numbers, IP and MAC addresses, calendar dates from 1900 to 2099 in digits or
     with an English month, e-mail addresses, and secrets that follow a word such as "token" or
-    begin like a well-known access key. What fails validation stays.
+    begin like a well-known access key. Secrets and keys of any length are replaced whole, in pieces
+    of at most 512 characters, of which equal ones stay equal. What fails validation stays.
     Names and street addresses are not recognised.
 
     A pseudonym is as long as its value, so spans (code points from 0, end excluded) hold for both

@@ -31,7 +31,9 @@ _DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
 # The words that announce a secret, and the published prefixes of some services' access keys.
 _SECRET_WORD = "(?i:token|secret|key|password|bearer)"
 _KEY_PREFIX = "AIza|AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|xox[abprs]-"
-_HEX_SECRET = "[0-9A-Fa-f]{24,512}"
+_HEX_SECRET = "[0-9A-Fa-f]{24,}"
+# A permutation costs the square of its length, so longer secrets and keys are permuted in pieces.
+_PIECE_CHARS = 512
 
 
 def _email(value: str, shift: Shift) -> str:
@@ -43,7 +45,7 @@ def _email(value: str, shift: Shift) -> str:
 def _hexadecimal(value: str, shift: Shift) -> str:
     """Digits stay digits and letters keep their case."""
     alphabets = string.digits, "abcdef", "ABCDEF"
-    return _shift_characters(value, shift, lambda c: next((a for a in alphabets if c in a), c))
+    return _shift_pieces(value, shift, lambda c: next((a for a in alphabets if c in a), c))
 
 
 def _access_key(value: str, shift: Shift) -> str | None:
@@ -52,9 +54,9 @@ def _access_key(value: str, shift: Shift) -> str | None:
     body = value[len(prefix) :]
     if re.match(_HEX_SECRET, value) or not re.match("(?=.*[0-9]).*[A-Za-z]", body):
         return None
-    body = _shift_characters(body, shift, _alphabet)
+    body = _shift_pieces(body, shift, _alphabet)
     while not prefix and re.match(f"{_KEY_PREFIX}|{_HEX_SECRET}", body):
-        body = _shift_characters(body, shift, _alphabet)
+        body = _shift_pieces(body, shift, _alphabet)
     return prefix + body
 
 
@@ -192,7 +194,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Shift], str | None]]] = {
     "secret": (rf"{_SECRET_WORD}\W{{1,12}}(?P<secret>{_HEX_SECRET})", _hexadecimal),
     "access_key": (
         rf"""(?:{_SECRET_WORD}["']? ?[:=] ?["']?|Bearer |(?<![\w-])(?={_KEY_PREFIX}))"""
-        r"(?P<access_key>[A-Za-z0-9_+/-]{20,512}+)(?![\w.+-]{0,256}@)",
+        r"(?P<access_key>[A-Za-z0-9_+/-]{20,}+)(?![\w.+-]{0,256}@)",
         _access_key,
     ),
     "iban": (
@@ -249,6 +251,14 @@ def _shift_characters(value: str, shift: Shift, alphabet_of: Callable[[str], str
     return "".join(_shift_symbols(value, [alphabet_of(char) for char in value], shift))
 
 
+def _shift_pieces(value: str, shift: Shift, alphabet_of: Callable[[str], str]) -> str:
+    """Permute a value of any length in even pieces, so that none is short enough to be guessed."""
+    n_pieces = math.ceil(len(value) / _PIECE_CHARS)
+    cuts = [at * len(value) // n_pieces for at in range(n_pieces + 1)]
+    pieces = (value[start:end] for start, end in zip(cuts, cuts[1:]))
+    return "".join(_shift_characters(piece, shift, alphabet_of) for piece in pieces)
+
+
 def _shift_digits(value: str, shift: Shift) -> str:
     return _shift_characters(value, shift, lambda char: string.digits if char.isdigit() else char)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,5 +70,21 @@ def test_odd_rows_have_one_digest_however_they_are_segmented(any_session, segmen
     assert formatted.count() == (2 if segment_rows > 2 else 5)
 
 
+def test_each_digest_of_a_long_conversation_gathers_only_its_own_input(spark, capsys):
+    # The turns are made up for the test.
+    rows = [(1, at, ("user", "assistant")[at % 2], f"line {at}") for at in range(50)]
+    digests = conversation_digests(format_conversations(conversations(spark, rows), segment_rows=4))
+    turns = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    loss = "".join(text for *_, text in rows[1::2])
+    assert rows_of(digests.drop("formatted_chars")) == [
+        (1, 50, sha256(turns), len(loss), sha256(loss))
+    ]
+    digests.explain("formatted")
+    gathered = re.findall(r"collect_list\(struct\((segment[^)]*)\)", capsys.readouterr().out)
+    assert {tuple(fields.split(", ")[::2]) for fields in gathered} == {
+        ("segment", "turns"), ("segment", "loss")
+    }
+
+
 def test_no_rows_make_no_conversations(spark):
     assert conversation_digests(format_conversations(conversations(spark, []))).isEmpty()

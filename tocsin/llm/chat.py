@@ -89,7 +89,8 @@ def read_loss_text(text: Column, loss_spans: Column) -> Column:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, as counts and SHA-256 digests to audit them by.
 
-    A digest cannot be computed in parts, so the segments of a long conversation meet here.
+    Counts are added up per segment. A digest cannot be computed in parts, so its input meets in one
+    task and must fit there, but the two inputs of a long conversation are gathered apart.
     """
     read = formatted.select(
         "conv_id",
@@ -99,27 +100,37 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
-    rejoined = (
-        read.where("n_segments > 1")
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("segment", "messages", "loss"))).alias("parts"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-        )
-        .selectExpr(
-            "conv_id", "flatten(parts.messages)", "array_join(parts.loss, '')", "formatted_chars"
-        )
-    )
-    whole = read.where("n_segments = 1").drop("segment", "n_segments").union(rejoined)
     lines = F.transform("messages", lambda row: F.concat_ws("\n", row.role, row.text, F.lit("")))
-    return whole.select(
+    segments = read.withColumns(
+        {
+            "n_turns": F.size("messages").cast("long"),
+            "turns": F.array_join(lines, ""),
+            "loss_chars": F.length("loss").cast("long"),
+        }
+    )
+    short = segments.where("n_segments = 1").select(
         "conv_id",
-        F.size("messages").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+    long = segments.where("n_segments > 1")
+    halves = _digested(long, "turns", ["n_turns", "formatted_chars"]).unionByName(
+        _digested(long, "loss", ["loss_chars"]), allowMissingColumns=True
+    )
+    results = (F.max(name).alias(name) for name in short.columns[1:])
+    return short.unionByName(halves.groupBy("conv_id").agg(*results))
+
+
+def _digested(segments: DataFrame, text: str, counts: Sequence[str]) -> DataFrame:
+    """Per conversation: the SHA-256 of a text column in the order of its segments, and sums."""
+    parts = F.sort_array(F.collect_list(F.struct("segment", text)))
+    return segments.groupBy("conv_id").agg(
+        F.sha2(F.array_join(parts[text], ""), 256).alias(f"{text}_sha256"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
 
 
 def _segmented(messages: DataFrame, segment_rows: int) -> DataFrame:
